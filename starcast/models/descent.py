@@ -1,0 +1,261 @@
+"""Stochastic gradient descent on sharded ratings, for factorisation machines and their relatives.
+
+Each *field* of a rating (its user, its movie, ...) selects a vector and a bias. The estimate is an
+intercept, plus the biases, plus the dot products of every two of the vectors.
+
+Every shard descends on its own copy of the parameters it touches, and a shuffle by id then merges
+the copies. Adding up changes is right for an id that moved little; averaging them is right for one
+that settled in every shard. ``_damping`` gives the exact blend of the two for a quadratic error.
+It also combines the steps of one mini-batch, so a movie that everyone rated stays stable.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import AccumulatorParam
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.columns import PAIR, USERS
+from starcast.functions.arrays import list_column, matrix, run_starts, slices, values
+from starcast.models.shards import Shards
+from starcast.operators.keyed import union_all
+from starcast.scratch import discard, materialize
+
+_RATINGS_PER_BATCH = 1024
+_MERGES_PER_PLAN = 10
+_KEYS = ["field", "id", "shard"]
+_KEY_SCHEMA = "field int, id bigint, shard int"
+_COPY_SCHEMA = f"{_KEY_SCHEMA}, numbers array<float>"
+_CHANGE_SCHEMA = f"{_COPY_SCHEMA}, change array<float>, load array<float>"
+
+
+@dataclass(frozen=True)
+class Field:
+    """``key`` is the id column. ``weight`` names a column that scales the field, if any.
+
+    A ``pooled`` field stands for the mean over all the ids in that column among the user's ratings.
+    """
+
+    key: str
+    weight: str | None = None
+    pooled: bool = False
+
+
+@dataclass(frozen=True)
+class Descent:
+    """``steps[p][t]`` is the step size of pass p in trial t. Without an intercept, no biases."""
+
+    size: int
+    steps: Sequence[Sequence[float]]
+    intercept: float | None = None
+    penalty: float = 0.0
+    passes_per_merge: int = 1
+    seed: int = 0
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The parameters of one id: per trial the vector, followed by the bias if there is one."""
+        return len(self.steps[0]), self.size + (self.intercept is not None)
+
+
+class Descended(NamedTuple):
+    """A table ``(key, features)`` per field, and per pass and trial the RMSE met on the way."""
+
+    tables: dict[Field, DataFrame]
+    errors: np.ndarray
+
+
+def descend(
+    ratings: DataFrame, total: int, starts: Mapping[Field, DataFrame], descent: Descent
+) -> Descended:
+    """Fit ``total`` ratings, starting from a table ``(key, features)`` for each field."""
+    fields = list(starts)
+    shards = Shards(ratings, USERS, total, len(fields) * int(np.prod(descent.shape)))
+    squared_errors = ratings.sparkSession.sparkContext.accumulator({}, _ByShardAndPass())
+    copies = union_all(
+        shards.address(table, field.key).selectExpr(
+            f"{number} AS field",
+            f"bigint({field.key}) AS id",
+            "shard",
+            "CAST(features AS array<float>) AS numbers",
+        )
+        for number, (field, table) in enumerate(starts.items())
+    )
+
+    def run(copies: DataFrame, passes: range) -> DataFrame:
+        is_last = passes.stop == len(descent.steps)
+
+        def train(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            changes, errors = _train_shard(rows, sent, fields, descent, passes)
+            squared_errors.add(errors)
+            return changes
+
+        owner = F.expr(f"int(pmod(xxhash64(field, id), {shards.count}))")
+        changes = shards.apply(train, copies, _CHANGE_SCHEMA).withColumn("owner", owner)
+        by_owner = changes.repartitionById(shards.count, "owner").groupBy("owner")
+        return by_owner.applyInArrow(lambda rows: _merge(rows, descent, is_last), _COPY_SCHEMA)
+
+    stored = copies
+    for merge, part in enumerate(slices(len(descent.steps), descent.passes_per_merge), start=1):
+        copies = run(copies, range(part.start, part.stop))
+        if merge % _MERGES_PER_PLAN == 0 or part.stop == len(descent.steps):
+            outdated, stored = stored, materialize(copies, "descent")
+            discard(outdated)
+            copies = stored
+
+    errors = np.zeros(np.shape(descent.steps))
+    for (_, number), sums in squared_errors.value.items():
+        errors[number] += sums
+    tables = {
+        field: stored.where(f"field = {number}").select("id", "numbers").toDF(field.key, "features")
+        for number, field in enumerate(fields)
+    }
+    return Descended(tables, np.sqrt(errors / max(total, 1)))
+
+
+class _ByShardAndPass(AccumulatorParam):
+    """Keyed, so a task that runs twice replaces its figures instead of doubling them."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, known: dict, more: dict) -> dict:
+        known.update(more)
+        return known
+
+
+def _damping(loads: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The share of several simultaneous changes that remains if they are made one after another.
+
+    A change with load a (step size times curvature) removes 1 - exp(-a) of the error before it.
+    """
+    in_turn = -np.expm1(-np.add.reduceat(loads, starts))
+    at_once = np.add.reduceat(-np.expm1(-loads), starts)
+    return np.divide(in_turn, at_once, out=np.ones_like(at_once), where=at_once > 0)
+
+
+def _merge(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
+    """Combine the copies of each id. Every sender gets the result back; at the end only one."""
+    changes = changes.sort_by([(name, "ascending") for name in _KEYS])
+    first = np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id")))
+    starts, counts = np.unique(first, return_counts=True)
+    damping = _damping(matrix(changes, "load", descent.shape[0], 1), starts)
+    merged = matrix(changes, "numbers", *descent.shape)[starts]
+    merged += damping * np.add.reduceat(matrix(changes, "change", *descent.shape), starts)
+    if is_last:
+        return changes.select(_KEYS).take(starts).append_column("numbers", list_column(merged))
+    return changes.select(_KEYS).append_column("numbers", list_column(merged.repeat(counts, axis=0)))
+
+
+def _train_shard(
+    ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], descent: Descent, passes: range
+) -> tuple[pa.Table, dict]:
+    """Make some passes over one shard. The outcome does not depend on the order of its rows."""
+    shard = ratings["shard"][0].as_py()
+    random = np.random.default_rng([descent.seed, shard, passes.start])
+    batches = _batches(ratings, copies, fields, random)
+    start = matrix(copies, "numbers", *descent.shape)
+    numbers, load = start.copy(), np.zeros(start.shape[:2], dtype=np.float32)
+    errors = {}
+    # A step size that is too large ends in NaN, which the caller reports as divergence.
+    with np.errstate(over="ignore", invalid="ignore"):
+        for number in passes:
+            step = np.array(descent.steps[number], dtype=np.float32)
+            order = random.permutation(len(batches))
+            errors[shard, number] = sum(batches[b].learn(numbers, load, step, descent) for b in order)
+        change = list_column(numbers - start)
+    changes = copies.select([*_KEYS, "numbers"]).append_column("change", change)
+    return changes.append_column("load", list_column(load)), errors
+
+
+def _batches(
+    ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], random: np.random.Generator
+) -> list[_Batch]:
+    """Mini-batches of whole users, the users in random order."""
+    ratings = ratings.sort_by([(name, "ascending") for name in PAIR])
+    turn = random.permutation(ratings.num_rows)[run_starts(values(ratings, "user_id"))]
+    ratings = ratings.take(np.argsort(turn, kind="stable"))
+    user_start = run_starts(values(ratings, "user_id"))
+
+    slots, weights = [], []
+    for number, field in enumerate(fields):
+        own = np.flatnonzero(values(copies, "field") == number)
+        slots.append(own[pd.Index(values(copies, "id")[own]).get_indexer(values(ratings, field.key))])
+        weights.append(values(ratings, field.weight) if field.weight else np.ones(len(turn)))
+    slots, weights = np.array(slots), np.array(weights, dtype=np.float32)
+    stars = values(ratings, "rating").astype(np.float32)
+
+    cuts = np.flatnonzero(np.diff(user_start // _RATINGS_PER_BATCH)) + 1
+    return [
+        _Batch(fields, stars[rows], slots[:, rows], weights[:, rows], user_start[rows] - rows[0])
+        for rows in np.split(np.arange(len(turn)), cuts)
+    ]
+
+
+class _Batch:
+    """Ratings that are learned from together. ``slots[f]`` locates their parameters of field f."""
+
+    def __init__(self, fields, stars, slots, weights, user_start):
+        self.fields, self.stars, self.slots = fields, stars, slots
+        self.weights = weights[..., None, None]
+        self.user_starts, self.user, sizes = np.unique(
+            user_start, return_inverse=True, return_counts=True
+        )
+        self.user_share = (1 / sizes).astype(np.float32)[self.user, None, None]
+        self.by_slot = [np.argsort(slot, kind="stable") for slot in slots]
+        self.runs = [np.unique(s[o], return_index=True) for s, o in zip(slots, self.by_slot)]
+
+    def learn(self, numbers, load, step, descent: Descent) -> np.ndarray:
+        """Move ``numbers`` against the error, add to ``load`` and return the squared errors."""
+        inputs = [self._input(number, numbers) for number in range(len(self.fields))]
+        pooled = [self._pool(field, vector) for field, vector in zip(self.fields, inputs)]
+        total = sum(pooled[1:], pooled[0])
+        # The estimate's slope in a vector is the sum of all other vectors; in a bias it is 1.
+        slopes = [total - vector for vector in inputs]
+        doubled = 0
+        if descent.intercept is not None:
+            doubled = 2 * descent.intercept + total[..., -1]
+            for slope in slopes:
+                slope[..., -1] = 1
+        for field, vector, slope in zip(self.fields, inputs, slopes):
+            doubled = doubled + self._pool(field, np.einsum("rtk,rtk->rt", vector, slope))
+        error = self.stars[:, None] - doubled / 2
+
+        for number, slope in enumerate(slopes):
+            pull, curvature = self._gradient(number, slope, error[..., None])
+            order, (slots, starts) = self.by_slot[number], self.runs[number]
+            loads = step * (curvature[order] + descent.penalty)
+            shrink = np.diff(starts, append=len(order)).astype(np.float32) * descent.penalty
+            current = numbers[slots]
+            move = np.add.reduceat(pull[order], starts) - shrink[:, None, None] * current
+            numbers[slots] = current + (step * _damping(loads, starts))[..., None] * move
+            load[slots] += np.add.reduceat(loads, starts)
+        return np.square(error, dtype=np.float64).sum(axis=0)
+
+    def _input(self, number: int, numbers: np.ndarray) -> np.ndarray:
+        field, vectors = self.fields[number], numbers[self.slots[number]]
+        if field.pooled:
+            return vectors * self.user_share
+        return vectors * self.weights[number] if field.weight else vectors
+
+    def _pool(self, field: Field, per_rating: np.ndarray) -> np.ndarray:
+        """For a pooled field, each rating's sum over all ratings of its user."""
+        if not field.pooled:
+            return per_rating
+        return np.add.reduceat(per_rating, self.user_starts)[self.user]
+
+    def _gradient(self, number: int, slope, error) -> tuple[np.ndarray, np.ndarray]:
+        field = self.fields[number]
+        if field.weight:
+            slope = slope * self.weights[number]
+        pull = slope * error
+        if field.pooled:
+            pull = self._pool(field, pull) * self.user_share
+        return pull, np.einsum("rtk,rtk->rt", slope, slope)
