@@ -1,0 +1,25 @@
+"""The fixed hold-out on which the prediction queries are judged."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.columns import PAIR
+from starcast.models.training import Training
+from starcast.scratch import materialize
+from starcast.sources.tables import load_ratings
+
+
+def hold_out(
+    spark: SparkSession, data_dir: str, one_in: int = 5, keep: tuple[str, ...] = ()
+) -> tuple[Training, DataFrame]:
+    """The training set, and the held-out ratings: those whose id is divisible by ``one_in``."""
+    columns = [*PAIR, "rating", *keep]
+    ratings = load_ratings(spark, data_dir).selectExpr(*columns, f"rating_id % {one_in} = 0 AS held")
+    stored = materialize(ratings, "hold-out")
+    return Training(stored.where("NOT held").select(columns)), stored.where("held").select(columns)
+
+
+def train_on_all(spark: SparkSession, data_dir: str) -> Training:
+    """All current ratings as a training set."""
+    return Training.of(load_ratings(spark, data_dir).select(*PAIR, "rating"))
