@@ -1,11 +1,3 @@
 """Starcast: profile star ratings, predict the missing ones and blend the predictions on Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few functions that run inside tasks travel with the task, so executors need numpy, pandas and
-# pyarrow but no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,8 +20,9 @@ from starcast.models.least_squares import LeastSquares, solve_side
 from starcast.models.ridge import shard_both_sides
 from starcast.models.training import Training, shared
 from starcast.operators.ranking import with_position
-from starcast.parallel import run_each, task_count
+from starcast.parallel import run_each
 from starcast.scratch import checkpoint_folder, discard, materialize
+from starcast.tasks import task_count
 
 MLLIB_MAX_IDS = 2**31 - 1
 MLLIB_MAX_RATINGS_PER_ID = 10_000_000

@@ -11,10 +11,11 @@ from starcast.columns import MOVIES, PAIR, USERS, Side
 from starcast.functions.stars import clip, number
 from starcast.models.training import Training, shared
 from starcast.operators.keyed import lookup
+from starcast.parallel import run_together
 from starcast.scratch import materialize
 
 # Sweeps are chained into one plan, which reuses the shuffled ratings, but plans must stay short.
-_SWEEPS_PER_PLAN = 10
+_SWEEPS_PER_PLAN = 3
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,23 @@ class Biases:
 @shared
 def fit_biases(training: Training, settings: BiasSettings) -> Biases:
     """Start from zero; each sweep refits all movie biases, then all user biases."""
-    centred = training.ratings.select(*PAIR, (F.col("rating") - number(training.mean)).alias("gap"))
-    users = training.spark.createDataFrame([], "user_id bigint, user_bias double")
-    movies = training.spark.createDataFrame([], "movie_id bigint, movie_bias double")
-    for sweep in range(1, settings.sweeps + 1):
-        movies = _refit(centred, MOVIES, users if sweep > 1 else None, settings.movie_damping)
-        if sweep == settings.sweeps or sweep % _SWEEPS_PER_PLAN == 0:
+    mean, n_users, n_movies = run_together(
+        training.spark,
+        lambda: training.mean,
+        lambda: training.count_ids(USERS),
+        lambda: training.count_ids(MOVIES),
+    )
+    centred = training.ratings.select(*PAIR, (F.col("rating") - number(mean)).alias("gap"))
+    users = training.users.selectExpr("user_id", "0D AS user_bias")
+    movies = training.movies.selectExpr("movie_id", "0D AS movie_bias")
+    for remaining in reversed(range(settings.sweeps)):
+        with_users = lookup(centred, users, "user_id", n_keys=n_users)
+        movies = _refit(with_users, MOVIES, settings.movie_damping)
+        if remaining % _SWEEPS_PER_PLAN == 0:
             movies = materialize(movies, "movie-biases")
-        users = _refit(centred, USERS, movies, settings.user_damping)
-    return Biases(training.mean, materialize(users, "user-biases"), movies)
+        with_movies = lookup(centred, movies, "movie_id", n_keys=n_movies)
+        users = _refit(with_movies, USERS, settings.user_damping)
+    return Biases(mean, materialize(users, "user-biases"), movies)
 
 
 @shared
@@ -77,9 +86,6 @@ def predict_baseline(
     return rows if explain else rows.drop("user_bias", "movie_bias")
 
 
-def _refit(centred: DataFrame, side: Side, others: DataFrame | None, damping: float) -> DataFrame:
-    rows, rest = centred, "gap"
-    if others is not None:
-        rows, rest = lookup(centred, others, side.other.key), f"gap - {side.other.name}_bias"
-    bias = f"sum({rest}) / (double({damping}) + count(*)) AS {side.name}_bias"
-    return rows.groupBy(side.key).agg(F.expr(bias))
+def _refit(rows: DataFrame, side: Side, damping: float) -> DataFrame:
+    bias = f"sum(gap - {side.other.name}_bias) / (double({damping}) + count(*))"
+    return rows.groupBy(side.key).agg(F.expr(f"{bias} AS {side.name}_bias"))

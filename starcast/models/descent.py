@@ -5,8 +5,8 @@ intercept, plus the biases, plus the dot products of every two of the vectors.
 
 Every shard descends on its own copy of the parameters it touches, and a shuffle by id then merges
 the copies. Adding up changes is right for an id that moved little; averaging them is right for one
-that settled in every shard. ``_damping`` gives the exact blend of the two for a quadratic error.
-It also combines the steps of one mini-batch, so a movie that everyone rated stays stable.
+that settled in every shard. ``_Sharers.damping`` moves between the two as a quadratic error
+would. It also combines the steps of one mini-batch, so a movie that everyone rated stays stable.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, USERS
-from starcast.functions.arrays import list_column, matrix, run_starts, slices, values
+from starcast.functions.arrays import list_column, matrix, run_starts, slices, stable_order, values
 from starcast.models.shards import Shards
 from starcast.operators.keyed import union_all
 from starcast.scratch import discard, materialize
 
 _RATINGS_PER_BATCH = 1024
-_MERGES_PER_PLAN = 10
+_MERGES_PER_PLAN = 5
 _KEYS = ["field", "id", "shard"]
 _KEY_SCHEMA = "field int, id bigint, shard int"
 _COPY_SCHEMA = f"{_KEY_SCHEMA}, numbers array<float>"
@@ -64,6 +64,11 @@ class Descent:
         """The parameters of one id: per trial the vector, followed by the bias if there is one."""
         return len(self.steps[0]), self.size + (self.intercept is not None)
 
+    @property
+    def load_shape(self) -> tuple[int, int]:
+        """How hard one id was pushed: per trial a figure for the vector, and one for the bias."""
+        return len(self.steps[0]), 1 + (self.intercept is not None)
+
 
 class Descended(NamedTuple):
     """A table ``(key, features)`` per field, and per pass and trial the RMSE met on the way."""
@@ -131,27 +136,52 @@ class _ByShardAndPass(AccumulatorParam):
         return known
 
 
-def _damping(loads: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The share of several simultaneous changes that remains if they are made one after another.
+class _Sharers:
+    """Rows grouped by a key that they share; ``keys[g]`` is that of group g, ``of[r]`` r's group."""
 
-    A change with load a (step size times curvature) removes 1 - exp(-a) of the error before it.
-    """
-    in_turn = -np.expm1(-np.add.reduceat(loads, starts))
-    at_once = np.add.reduceat(-np.expm1(-loads), starts)
-    return np.divide(in_turn, at_once, out=np.ones_like(at_once), where=at_once > 0)
+    def __init__(self, keys: np.ndarray):
+        self.of, self.keys = pd.factorize(keys)
+        self.sizes = np.bincount(self.of)
+        order = stable_order(self.of)
+        self.first = order[np.cumsum(self.sizes) - self.sizes]
+        # Most groups are a single row and need no adding.
+        self._several = np.flatnonzero(self.sizes > 1)
+        self._rows = order[np.repeat(self.sizes > 1, self.sizes)]
+        self._starts = np.cumsum(self.sizes[self._several]) - self.sizes[self._several]
+
+    def sum(self, rows: np.ndarray) -> np.ndarray:
+        sums = rows.take(self.first, axis=0)
+        sums[self._several] = np.add.reduceat(rows.take(self._rows, axis=0), self._starts)
+        return sums
+
+    def damping(self, loads: np.ndarray) -> np.ndarray:
+        """The share of a group's simultaneous changes that remains if they are made in turn.
+
+        A change with load a (step size times curvature) removes 1 - exp(-a) of the error before it.
+        """
+        in_turn, at_once = -np.expm1(-self.sum(loads)), self.sum(-np.expm1(-loads))
+        return np.divide(in_turn, at_once, out=np.ones_like(at_once), where=at_once > 0)
+
+
+def _scale(moves: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Multiply vectors by the first of the factors and biases, if there are any, by the last."""
+    scaled = moves * factors[..., :1]
+    scaled[..., -1] = moves[..., -1] * factors[..., -1]
+    return scaled
 
 
 def _merge(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
     """Combine the copies of each id. Every sender gets the result back; at the end only one."""
     changes = changes.sort_by([(name, "ascending") for name in _KEYS])
-    first = np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id")))
-    starts, counts = np.unique(first, return_counts=True)
-    damping = _damping(matrix(changes, "load", descent.shape[0], 1), starts)
-    merged = matrix(changes, "numbers", *descent.shape)[starts]
-    merged += damping * np.add.reduceat(matrix(changes, "change", *descent.shape), starts)
+    copies = _Sharers(np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id"))))
+    damping = copies.damping(matrix(changes, "load", *descent.load_shape))
+    merged = matrix(changes, "numbers", *descent.shape)[copies.first]
+    merged += _scale(copies.sum(matrix(changes, "change", *descent.shape)), damping)
     if is_last:
-        return changes.select(_KEYS).take(starts).append_column("numbers", list_column(merged))
-    return changes.select(_KEYS).append_column("numbers", list_column(merged.repeat(counts, axis=0)))
+        changes = changes.select(_KEYS).take(copies.first)
+    else:
+        changes, merged = changes.select(_KEYS), merged[copies.of]
+    return changes.append_column("numbers", list_column(merged))
 
 
 def _train_shard(
@@ -162,14 +192,14 @@ def _train_shard(
     random = np.random.default_rng([descent.seed, shard, passes.start])
     batches = _batches(ratings, copies, fields, random)
     start = matrix(copies, "numbers", *descent.shape)
-    numbers, load = start.copy(), np.zeros(start.shape[:2], dtype=np.float32)
+    numbers, load = start.copy(), np.zeros((len(start), *descent.load_shape), dtype=np.float32)
     errors = {}
     # A step size that is too large ends in NaN, which the caller reports as divergence.
     with np.errstate(over="ignore", invalid="ignore"):
         for number in passes:
-            step = np.array(descent.steps[number], dtype=np.float32)
-            order = random.permutation(len(batches))
-            errors[shard, number] = sum(batches[b].learn(numbers, load, step, descent) for b in order)
+            step = np.array(descent.steps[number], dtype=np.float32)[:, None]
+            random.shuffle(batches)
+            errors[shard, number] = sum(b.learn(numbers, load, step, descent) for b in batches)
         change = list_column(numbers - start)
     changes = copies.select([*_KEYS, "numbers"]).append_column("change", change)
     return changes.append_column("load", list_column(load)), errors
@@ -181,81 +211,86 @@ def _batches(
     """Mini-batches of whole users, the users in random order."""
     ratings = ratings.sort_by([(name, "ascending") for name in PAIR])
     turn = random.permutation(ratings.num_rows)[run_starts(values(ratings, "user_id"))]
-    ratings = ratings.take(np.argsort(turn, kind="stable"))
-    user_start = run_starts(values(ratings, "user_id"))
+    ratings = ratings.take(stable_order(turn))
+    user = run_starts(values(ratings, "user_id"))
 
     slots, weights = [], []
     for number, field in enumerate(fields):
         own = np.flatnonzero(values(copies, "field") == number)
-        slots.append(own[pd.Index(values(copies, "id")[own]).get_indexer(values(ratings, field.key))])
-        weights.append(values(ratings, field.weight) if field.weight else np.ones(len(turn)))
+        ids = pd.Index(values(copies, "id")[own])
+        slots.append(own[ids.get_indexer(values(ratings, field.key))])
+        weights.append(values(ratings, field.weight) if field.weight else np.ones(len(user)))
     slots, weights = np.array(slots), np.array(weights, dtype=np.float32)
     stars = values(ratings, "rating").astype(np.float32)
 
-    cuts = np.flatnonzero(np.diff(user_start // _RATINGS_PER_BATCH)) + 1
+    cuts = np.flatnonzero(np.diff(user // _RATINGS_PER_BATCH)) + 1
     return [
-        _Batch(fields, stars[rows], slots[:, rows], weights[:, rows], user_start[rows] - rows[0])
-        for rows in np.split(np.arange(len(turn)), cuts)
+        _Batch(fields, stars[rows], slots[:, rows], weights[:, rows], user[rows])
+        for rows in np.split(np.arange(len(user)), cuts)
     ]
 
 
 class _Batch:
     """Ratings that are learned from together. ``slots[f]`` locates their parameters of field f."""
 
-    def __init__(self, fields, stars, slots, weights, user_start):
-        self.fields, self.stars, self.slots = fields, stars, slots
+    def __init__(
+        self,
+        fields: Sequence[Field],
+        stars: np.ndarray,
+        slots: np.ndarray,
+        weights: np.ndarray,
+        user: np.ndarray,
+    ):
+        self.fields, self.stars, self.slots = fields, stars[:, None], slots
+        self.sharers, self.users = [_Sharers(slot) for slot in slots], _Sharers(user)
+        weights[[field.pooled for field in fields]] /= self.users.sizes[self.users.of]
         self.weights = weights[..., None, None]
-        self.user_starts, self.user, sizes = np.unique(
-            user_start, return_inverse=True, return_counts=True
-        )
-        self.user_share = (1 / sizes).astype(np.float32)[self.user, None, None]
-        self.by_slot = [np.argsort(slot, kind="stable") for slot in slots]
-        self.runs = [np.unique(s[o], return_index=True) for s, o in zip(slots, self.by_slot)]
 
-    def learn(self, numbers, load, step, descent: Descent) -> np.ndarray:
+    def learn(
+        self, numbers: np.ndarray, load: np.ndarray, step: np.ndarray, descent: Descent
+    ) -> np.ndarray:
         """Move ``numbers`` against the error, add to ``load`` and return the squared errors."""
-        inputs = [self._input(number, numbers) for number in range(len(self.fields))]
-        pooled = [self._pool(field, vector) for field, vector in zip(self.fields, inputs)]
-        total = sum(pooled[1:], pooled[0])
-        # The estimate's slope in a vector is the sum of all other vectors; in a bias it is 1.
+        estimate, slopes = self._estimate(numbers, descent.intercept)
+        error = self.stars - estimate
+        for number, (sharers, slope) in enumerate(zip(self.sharers, slopes)):
+            pull = self._weigh(number, self._pool(number, slope * error[..., None]))
+            loads = step * (self._curvature(number, slope, descent) + descent.penalty)
+            current, move = numbers.take(sharers.keys, axis=0), sharers.sum(pull)
+            if descent.penalty:
+                move -= np.float32(descent.penalty * sharers.sizes)[:, None, None] * current
+            numbers[sharers.keys] = current + _scale(move, step * sharers.damping(loads))
+            load[sharers.keys] += sharers.sum(loads)
+        return np.square(error, dtype=np.float64).sum(axis=0)
+
+    def _estimate(
+        self, numbers: np.ndarray, intercept: float | None
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The estimates, and their slope in each field: the other vectors' sum, and 1 in a bias."""
+        inputs = [self._weigh(f, numbers.take(slot, axis=0)) for f, slot in enumerate(self.slots)]
+        first, *rest = (self._pool(f, vector) for f, vector in enumerate(inputs))
+        total = sum(rest, first)
         slopes = [total - vector for vector in inputs]
         doubled = 0
-        if descent.intercept is not None:
-            doubled = 2 * descent.intercept + total[..., -1]
+        if intercept is not None:
+            doubled = 2 * intercept + total[..., -1]
             for slope in slopes:
                 slope[..., -1] = 1
-        for field, vector, slope in zip(self.fields, inputs, slopes):
-            doubled = doubled + self._pool(field, np.einsum("rtk,rtk->rt", vector, slope))
-        error = self.stars[:, None] - doubled / 2
-
-        for number, slope in enumerate(slopes):
-            pull, curvature = self._gradient(number, slope, error[..., None])
-            order, (slots, starts) = self.by_slot[number], self.runs[number]
-            loads = step * (curvature[order] + descent.penalty)
-            shrink = np.diff(starts, append=len(order)).astype(np.float32) * descent.penalty
-            current = numbers[slots]
-            move = np.add.reduceat(pull[order], starts) - shrink[:, None, None] * current
-            numbers[slots] = current + (step * _damping(loads, starts))[..., None] * move
-            load[slots] += np.add.reduceat(loads, starts)
-        return np.square(error, dtype=np.float64).sum(axis=0)
+        for number, (vector, slope) in enumerate(zip(inputs, slopes)):
+            doubled = doubled + self._pool(number, np.einsum("rtk,rtk->rt", vector, slope))
+        return doubled / 2, slopes
 
-    def _input(self, number: int, numbers: np.ndarray) -> np.ndarray:
-        field, vectors = self.fields[number], numbers[self.slots[number]]
-        if field.pooled:
-            return vectors * self.user_share
-        return vectors * self.weights[number] if field.weight else vectors
+    def _curvature(self, number: int, slope: np.ndarray, descent: Descent) -> np.ndarray:
+        curvature = np.ones((len(slope), *descent.load_shape), dtype=np.float32)
+        in_vector = slope[..., : descent.size]
+        curvature[..., 0] = np.einsum("rtk,rtk->rt", in_vector, in_vector)
+        return curvature * self.weights[number] ** 2 if self.fields[number].weight else curvature
 
-    def _pool(self, field: Field, per_rating: np.ndarray) -> np.ndarray:
+    def _weigh(self, number: int, per_rating: np.ndarray) -> np.ndarray:
+        field = self.fields[number]
+        return per_rating * self.weights[number] if field.weight or field.pooled else per_rating
+
+    def _pool(self, number: int, per_rating: np.ndarray) -> np.ndarray:
         """For a pooled field, each rating's sum over all ratings of its user."""
-        if not field.pooled:
+        if not self.fields[number].pooled:
             return per_rating
-        return np.add.reduceat(per_rating, self.user_starts)[self.user]
-
-    def _gradient(self, number: int, slope, error) -> tuple[np.ndarray, np.ndarray]:
-        field = self.fields[number]
-        if field.weight:
-            slope = slope * self.weights[number]
-        pull = slope * error
-        if field.pooled:
-            pull = self._pool(field, pull) * self.user_share
-        return pull, np.einsum("rtk,rtk->rt", slope, slope)
+        return self.users.sum(per_rating).take(self.users.of, axis=0)

@@ -46,8 +46,8 @@ class MachineSettings:
     step: float
     peak_step: float
     penalty: float
-    start_spread: float
     passes_per_merge: int
+    start_spread: float = 0.02
     seed: int = 0
 
     def steps(self) -> list[list[float]]:
@@ -57,10 +57,10 @@ class MachineSettings:
 
 
 BIASED_MF = MachineSettings(
-    size=100, passes=30, step=0.001, peak_step=0.001, penalty=0.001, start_spread=0.05, passes_per_merge=6
+    size=100, passes=30, step=0.001, peak_step=0.001, penalty=0.001, passes_per_merge=10
 )
 FM = MachineSettings(
-    size=20, passes=40, step=0.001, peak_step=0.03, penalty=0.08, start_spread=0.1, passes_per_merge=4
+    size=20, passes=40, step=0.001, peak_step=0.04, penalty=0.06, passes_per_merge=5
 )
 
 

@@ -20,8 +20,9 @@ from starcast.columns import PAIR
 from starcast.functions.arrays import UNITS, matrix, run_starts, settled, slices, values
 from starcast.models.factors import Factors
 from starcast.operators.ranking import top_k
-from starcast.parallel import apply_per_task, run_together, task_count
+from starcast.parallel import run_together
 from starcast.scratch import materialize
+from starcast.tasks import apply_per_task, task_count
 
 log = logging.getLogger(__name__)
 

@@ -38,7 +38,7 @@ class SgdSettings:
     passes: int = 20
     decay: float = 1.2
     start: str = "global_mean"
-    passes_per_merge: int = 2
+    passes_per_merge: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, Side
-from starcast.parallel import apply_per_task, task_count
 from starcast.scratch import materialize
+from starcast.tasks import apply_per_task, task_count
 
 SMALLEST_SHARD = 20_000
 # A shard of r ratings may need a vector for each of them. This bounds r times the vector's width.

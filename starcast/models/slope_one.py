@@ -66,9 +66,9 @@ def _sum_differences(tile: Tile) -> Iterator[dict]:
 
     # If a hub user is asked about a movie they rated, all their other movies are relevant. Those
     # not seen above have only that user in common with it, so their sum follows from the totals.
-    for hub, ratings in zip(tile.hubs, tile.hub_ratings):
-        movie = np.flatnonzero((tile.hub_request >= 0) & ~np.isnan(ratings))
-        request, own = tile.hub_request[movie], ratings[movie]
+    for hub, ratings, requests in zip(tile.hubs, tile.hub_ratings, tile.hub_requests):
+        movie = np.flatnonzero((requests >= 0) & ~np.isnan(ratings))
+        request, own = requests[movie], ratings[movie]
         unseen = hub.size - 1 - count[request]
         total[request] += unseen * own - (hub.total - own - witnessed[request])
         count[request] += unseen

@@ -92,6 +92,10 @@ class Training:
         """``users`` or ``movies``."""
         return self.users if side == USERS else self.movies
 
+    @shared
+    def count_ids(self, side: Side) -> int:
+        return self.of_side(side).count()
+
     @property
     @shared
     def rescaled(self) -> Training:

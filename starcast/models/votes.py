@@ -19,7 +19,6 @@ from starcast.functions.stars import rmse, settle
 from starcast.models.training import Training
 from starcast.operators.keyed import lookup
 from starcast.operators.ranking import mark_best
-from starcast.parallel import run_together
 
 _ESTIMATES = {
     "plain": "try_divide(stars, n_used)",
@@ -30,20 +29,20 @@ METHODS = tuple(_ESTIMATES)
 
 
 def predict_by_votes(
-    training: Training, pairs: DataFrame, lists: DataFrame, side: Side
+    training: Training, pairs: DataFrame, voters: DataFrame, side: Side
 ) -> DataFrame:
-    """``pairs`` with ``n_used`` and a column per method, from stored lists of one measure."""
-    sums = _votes(training, pairs, lists, side).groupBy(PAIR).agg(*_vote_sums())
+    """``pairs`` with ``n_used`` and a column per method, from their voters under one measure."""
+    sums = _with_voter_means(training, voters, side).groupBy(PAIR).agg(*_vote_sums())
     rows = _with_means(training, pairs, side).join(sums, PAIR, "left")
     return rows.select(*pairs.columns, F.expr("int(coalesce(n_used, 0)) AS n_used"), *_estimates())
 
 
 def tune_list_length(
-    training: Training, held_out: DataFrame, lists: DataFrame, side: Side, lengths: Sequence[int]
+    training: Training, held_out: DataFrame, voters: DataFrame, side: Side, lengths: Sequence[int]
 ) -> DataFrame:
-    """``(method, k, n, rmse, is_best)`` for lists cut to each length; votes are gathered once."""
+    """``(method, k, n, rmse, is_best)`` for each list length, from the voters of the longest."""
     each_length = F.explode(F.lit(sorted(set(lengths)))).alias("k")
-    votes = _votes(training, held_out, lists, side).select("*", each_length).where("rank <= k")
+    votes = _with_voter_means(training, voters, side).select("*", each_length).where("rank <= k")
     sums = votes.groupBy(*PAIR, "k").agg(*_vote_sums())
     cases = _with_means(training, held_out, side).select("*", each_length)
     estimates = cases.join(sums, [*PAIR, "k"], "left").select("k", "rating", *_estimates())
@@ -59,20 +58,17 @@ def tune_list_length(
     return mark_best(scores, [settle("rmse"), "k"], "method")
 
 
-def _votes(training: Training, pairs: DataFrame, lists: DataFrame, side: Side) -> DataFrame:
-    """One row per pair and voter, with the voter's rank, similarity, rating and mean.
+def voters_in_lists(
+    training: Training, pairs: DataFrame, lists: DataFrame, side: Side
+) -> DataFrame:
+    """What ``NeighbourSearch.voters`` returns, from lists of one measure that were stored earlier.
 
     The voters are the overlap of two sets: the entity's list and the link's raters. Each pair walks
     through the shorter one, so a link rated by millions costs no more than the list is long.
     """
     entity, link = side.key, side.other.key
-    entities, links = run_together(
-        training.spark, lambda: training.of_side(side), lambda: training.of_side(side.other)
-    )
-    means = entities.selectExpr(entity, f"{side.name}_mean AS voter_mean")
-    ballots = training.ratings.join(means, entity).selectExpr(
-        f"{entity} AS neighbour_id", link, "rating AS vote", "voter_mean"
-    )
+    links = training.of_side(side.other)
+    ballots = training.ratings.selectExpr(f"{entity} AS neighbour_id", link, "rating AS vote")
     lists = lists.select(entity, "neighbour_id", "rank", "similarity")
     lengths = lists.groupBy(entity).agg(F.count("*").alias("list_length"))
     asked = pairs.select(PAIR).distinct().join(links.select(link, "n_ratings"), link)
@@ -85,6 +81,11 @@ def _votes(training: Training, pairs: DataFrame, lists: DataFrame, side: Side) -
     return through_raters.unionByName(through_list)
 
 
+def _with_voter_means(training: Training, voters: DataFrame, side: Side) -> DataFrame:
+    means = training.of_side(side).select(side.key, f"{side.name}_mean")
+    return voters.join(means.toDF("neighbour_id", "voter_mean"), "neighbour_id")
+
+
 def _vote_sums() -> list[Column]:
     return [
         F.expr("count(*) AS n_used"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Settings, names and scores are collected; anything longer than this is data and is refused.
 MAX_COLLECTED_ROWS = 10_000
+# About 12 MB of rows with a key and a number.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def last_write(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -21,14 +23,22 @@ def last_write(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join many rows to a freshly aggregated table that has one row per key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    n_keys: int | None = None,
+) -> DataFrame:
+    """Join many rows to a narrow, freshly aggregated table that has one row per key.
 
     Spark cannot split a hot partition of a join whose other side ends in an aggregate. Rebalancing
     gives that side a shuffle of its own: adaptive execution then measures it, broadcasts it if it
-    is small, and otherwise splits the hot keys of ``rows``. Stored tables need only a plain join.
+    is small, and otherwise splits the hot keys of ``rows``. A caller that has counted the keys
+    saves that shuffle when they are few. Stored tables need only a plain join.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    is_small = n_keys is not None and n_keys <= MAX_BROADCAST_KEYS
+    return rows.join(table.hint("broadcast" if is_small else "rebalance"), on, how)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import settled, values
 from starcast.functions.stars import MAX_STARS, MIN_STARS
+from starcast.tasks import map_batches
 
 # What one shared link adds to each sum. x and y are the two ratings, as arrays or Spark columns.
 TERMS = {
@@ -102,7 +103,7 @@ def measured(sums: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         }
         return pa.record_batch({"entity": batch["entity"], "other": batch["other"], **results})
 
-    return sums.mapInArrow(evaluate, pair_schema(measures))
+    return map_batches(sums, evaluate, pair_schema(measures))
 
 
 def pair_schema(measures: Iterable[str]) -> str:

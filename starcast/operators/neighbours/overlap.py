@@ -30,8 +30,9 @@ from starcast.columns import Side
 from starcast.operators.neighbours.measures import Measure, measured, sum_columns
 from starcast.operators.neighbours.tile import PATTERN_BASE, Hub, Tile
 from starcast.operators.ranking import with_group_position
-from starcast.parallel import apply_per_task, run_together, task_count
+from starcast.parallel import run_together
 from starcast.scratch import materialize
+from starcast.tasks import apply_per_task, task_count
 
 # A link becomes a hub if its matches exceed this share of those of all smaller links together.
 _HUB_SHARE = 0.25
@@ -85,10 +86,11 @@ class Overlap:
 
     def in_tiles(self, work: TileWork, schema: str) -> DataFrame:
         """Run ``work`` on every tile; it yields the columns of ``schema`` in batches."""
-        hubs, arrow_schema = self.hubs, to_arrow_schema(StructType.fromDDL(schema))
+        hubs, pattern_sizes = self.hubs, self.pattern_sizes
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(requests: pa.Table, lists: pa.Table) -> pa.Table:
-            parts = work(Tile(requests, lists, hubs))
+            parts = work(Tile(requests, lists, hubs, pattern_sizes))
             batches = [pa.record_batch(dict(part), schema=arrow_schema) for part in parts]
             return pa.Table.from_batches(batches, arrow_schema)
 

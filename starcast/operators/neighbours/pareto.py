@@ -21,14 +21,8 @@ from starcast.columns import USERS
 from starcast.functions.arrays import run_starts, spans, stable_order
 from starcast.functions.stars import MAX_STARS
 from starcast.operators.keyed import lookup
-from starcast.operators.neighbours.measures import SHARED_LINKS, Measure, measured, sum_columns
-from starcast.operators.neighbours.nearest import (
-    LIST_SCHEMA,
-    MAX_HUBS,
-    best_in_block,
-    best_of,
-    named_lists,
-)
+from starcast.operators.neighbours.measures import Measure, measured, sum_columns
+from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import Overlap, TileLimits
 from starcast.operators.neighbours.tile import Groups, Pairs, Tile
 from starcast.scratch import materialize
@@ -46,15 +40,23 @@ class _Front(NamedTuple):
     n_considered: np.ndarray
 
 
+class ParetoSearch(NeighbourSearch):
+    """A search that chooses each user's neighbours among that user's candidates."""
+
+    def candidates_in_tile(self, tile: Tile) -> Iterator[tuple[Pairs, np.ndarray]]:
+        return ((front.pairs, front.candidates) for front in _fronts(tile, self.k))
+
+    def heavy_candidates(self, overlap: Overlap, measures: Mapping[str, Measure]) -> DataFrame:
+        return measured(_judge_heavy(overlap, measures).where("is_candidate"), measures)
+
+
 def candidate_counts(
-    ratings: DataFrame, *, only: DataFrame | None = None, limits: TileLimits = TileLimits()
+    ratings: DataFrame, only: DataFrame | None = None, limits: TileLimits = TileLimits()
 ) -> DataFrame:
     """Per user: the numbers of candidates and of dominated users, and the smallest candidate."""
-    overlap = Overlap(ratings, USERS, only=only, max_hubs=MAX_HUBS, depth=1, limits=limits)
-    pattern_sizes = overlap.pattern_sizes
 
     def work(tile: Tile) -> Iterator[dict]:
-        for pairs, candidates, n_candidates, n_considered in _fronts(tile, pattern_sizes, 1):
+        for pairs, candidates, n_candidates, n_considered in _fronts(tile, 1):
             first = np.full(len(pairs.askers), len(tile.ids) - 1)
             np.minimum.at(first, pairs.left[candidates], pairs.right[candidates])
             yield {
@@ -64,6 +66,7 @@ def candidate_counts(
                 "first_candidate": np.ma.array(tile.ids[first], mask=n_candidates == 0),
             }
 
+    overlap = ParetoSearch(USERS, {}, k=1, limits=limits).plan(ratings, only=only)
     counts = overlap.in_tiles(work, _COUNT_SCHEMA)
     if overlap.has_heavy:
         heavy = _judge_heavy(overlap, {}).groupBy("entity")
@@ -89,34 +92,6 @@ def candidate_counts(
     )
 
 
-def pareto_neighbours(
-    ratings: DataFrame,
-    measures: Mapping[str, Measure],
-    k: int,
-    *,
-    only: DataFrame | None = None,
-    limits: TileLimits = TileLimits(),
-) -> DataFrame:
-    """Like ``nearest_neighbours`` of users, but among each user's candidates.
-
-    The lists of a user do not depend on who else is in ``only``, so a large run can be made in
-    parts and the parts united.
-    """
-    overlap = Overlap(ratings, USERS, only=only, max_hubs=MAX_HUBS, depth=k, limits=limits)
-    pattern_sizes = overlap.pattern_sizes
-
-    def work(tile: Tile) -> Iterator[dict]:
-        for front in _fronts(tile, pattern_sizes, k):
-            yield from best_in_block(front.pairs, front.candidates, measures, k)
-
-    lists = overlap.in_tiles(work, LIST_SCHEMA)
-    if overlap.has_heavy:
-        columns = {"n_common": SHARED_LINKS, **measures}
-        candidates = measured(_judge_heavy(overlap, columns).where("is_candidate"), columns)
-        lists = lists.unionByName(best_of(candidates, measures, k))
-    return named_lists(lists, USERS, measures)
-
-
 def _judge_heavy(overlap: Overlap, measures: Mapping[str, Measure]) -> DataFrame:
     """``(entity, other, is_candidate)`` and the measures' sums for users too heavy for a tile.
 
@@ -170,7 +145,7 @@ def _dominated_profiles(cells: DataFrame) -> DataFrame:
     )
 
 
-def _fronts(tile: Tile, pattern_sizes: Mapping[int, int], depth: int) -> Iterator[_Front]:
+def _fronts(tile: Tile, depth: int) -> Iterator[_Front]:
     """The candidates of a tile's askers.
 
     Strangers, who share only hubs with the asker, are judged a whole pattern at a time, and only
@@ -180,13 +155,13 @@ def _fronts(tile: Tile, pattern_sizes: Mapping[int, int], depth: int) -> Iterato
     stars = tile.pattern_stars
     by_pattern = Groups(tile.pattern, len(stars))
     for own, askers in tile.askers_by_pattern():
-        sizes = np.array([pattern_sizes.get(p, 0) - (p == own) for p in range(len(stars))])
+        sizes = np.array([tile.pattern_sizes.get(p, 0) - (p == own) for p in range(len(stars))])
         close = np.where((stars > 0) & (stars[own] > 0), MAX_STARS - abs(stars - stars[own]), 0)
         covers = (close[:, None] >= close).all(axis=2)
         shares_hub = close.any(axis=1)
         unbeaten = shares_hub & ~(covers & ~covers.T)[sizes > 0].any(axis=0)
 
-        for pairs in tile.blocks(askers):
+        for pairs in tile.blocks(askers, extra_work=depth):
             pattern, n_askers = tile.pattern[pairs.right], len(pairs.askers)
             met = np.bincount(pairs.left * len(stars) + pattern, minlength=n_askers * len(stars))
             met = met.reshape(n_askers, len(stars))

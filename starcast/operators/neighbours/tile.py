@@ -5,7 +5,7 @@ Inside a tile an entity is its position in ``Tile.ids``, so positions compare as
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -56,10 +56,20 @@ class Groups:
 
 
 class Tile:
-    """The entities that ask, and the rater lists of their links laid end to end."""
+    """The entities that ask, and the rater lists of their links laid end to end.
 
-    def __init__(self, requests: pa.Table, lists: pa.Table, hubs: Sequence[Hub]):
-        self.requests, self.lists, self.hubs = requests, lists, hubs
+    ``pattern_sizes`` counts the entities of each hub pattern in the whole data, not in this tile.
+    """
+
+    def __init__(
+        self,
+        requests: pa.Table,
+        lists: pa.Table,
+        hubs: Sequence[Hub],
+        pattern_sizes: Mapping[int, int],
+    ):
+        self.requests, self.lists = requests, lists
+        self.hubs, self.pattern_sizes = hubs, pattern_sizes
 
         def of_everyone(name: str) -> np.ndarray:
             return np.concatenate([values(requests, name), flat_values(lists, name)])
@@ -105,25 +115,33 @@ class Tile:
         return np.append(self.starts, 0)[number], np.append(self.sizes, 0)[number]
 
     @cached_property
-    def hub_request(self) -> np.ndarray:
-        """For each entity, its request for the first hub, or -1."""
-        request = np.full(len(self.ids), -1)
-        for hub in self.hubs[:1]:
+    def hub_requests(self) -> np.ndarray:
+        """For each hub and entity, the entity's request for that hub, or -1."""
+        requests = np.full(self.hub_ratings.shape, -1)
+        for hub, of_entity in zip(self.hubs, requests):
             asked = np.flatnonzero(values(self.requests, "link") == hub.link)
-            request[self.asker[asked]] = asked
-        return request
+            of_entity[self.asker[asked]] = asked
+        return requests
+
+    @cached_property
+    def reach(self) -> np.ndarray:
+        """For each entity, the total length of the rater lists that it goes through."""
+        reach = np.bincount(self.rater[self.own], self.sizes[self.own_list], len(self.ids))
+        if "link" in self.requests.column_names:
+            return reach + np.bincount(self.asker, self.wanted_lists[1], len(self.ids))
+        return reach
 
     def askers_by_pattern(self) -> Iterator[tuple[int, np.ndarray]]:
         patterns = self.pattern[self.askers]
         for pattern in np.flatnonzero(np.bincount(patterns)):
             yield pattern, self.askers[patterns == pattern]
 
-    def blocks(self, askers: np.ndarray, larger_ids_only: bool = False) -> Iterator[Pairs]:
+    def blocks(
+        self, askers: np.ndarray, larger_ids_only: bool = False, extra_work: int = 0
+    ) -> Iterator[Pairs]:
         """The pairs of the askers, in blocks small enough for the processor's cache."""
-        work = np.bincount(self.rater[self.own], self.sizes[self.own_list], len(self.ids))
-        if "link" in self.requests.column_names:
-            work = work + np.bincount(self.asker, self.wanted_lists[1], len(self.ids))
-        cuts = np.flatnonzero(np.diff(np.cumsum(work[askers]) // _MATCHES_PER_BLOCK)) + 1
+        work = np.cumsum(self.reach[askers] + extra_work)
+        cuts = np.flatnonzero(np.diff(work // _MATCHES_PER_BLOCK)) + 1
         for part in np.split(askers, cuts):
             for block in slices(len(part), self.per_block):
                 pairs = Pairs(self, part[block], larger_ids_only)
@@ -187,15 +205,15 @@ class Pairs:
         return self._sums[term]
 
     def witnesses(self) -> Witnesses:
-        """The other raters of each wanted link; of a hub, those that the asker meets elsewhere."""
+        """The other raters of each wanted link; of a hub, only those in the block's pairs."""
         tile = self.tile
         left, request = tile.requests_of.members(self.askers)
         starts, sizes = tile.wanted_lists
         which, entry = spans(starts[request], sizes[request])
         listed = (request[which], left[which], tile.rater[entry], tile.value[entry])
         found = [_rows_where(self.askers[listed[1]] != listed[2], listed)]
-        for ratings in tile.hub_ratings[:1]:
-            asked, rating = tile.hub_request[self.askers][self.left], ratings[self.right]
+        for ratings, requests in zip(tile.hub_ratings, tile.hub_requests):
+            asked, rating = requests[self.askers][self.left], ratings[self.right]
             met = (asked, self.left, self.right, rating)
             found.append(_rows_where((asked >= 0) & ~np.isnan(rating), met))
         return Witnesses(*map(np.concatenate, zip(*found)))

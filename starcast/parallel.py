@@ -1,15 +1,13 @@
-"""Dividing work among tasks, and running independent Spark jobs side by side."""
+"""Running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -17,31 +15,6 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 8
 
 
-def task_count(spark: SparkSession, work: float, smallest: float, largest: float) -> int:
-    """Use all cores if each gets ``smallest`` units of work; give no task over ``largest``."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / smallest))
-    return max(1, worthwhile, math.ceil(work / largest))
-
-
-def apply_per_task(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    tasks: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``work`` on the rows of both tables that share a ``key`` from 0 to ``tasks`` - 1.
-
-    The key is the partition number, so no two groups collide in one task as hashed keys would.
-    """
-    # Fresh column identities, or Spark cannot tell two tables of common origin apart.
-    left_groups, right_groups = (
-        rows.toDF(*rows.columns).repartitionById(tasks, key).groupBy(key) for rows in (left, right)
-    )
-    return left_groups.cogroup(right_groups).applyInArrow(work, schema)
-
-
 def run_each(
     spark: SparkSession,
     job: Callable[[Item], Result],

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""The Spark settings that the jobs run best with. None of them changes a result."""
 
 from __future__ import annotations
 
@@ -6,16 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Given to any session that reads the tables, unless it has its own value.
+RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative models run the same few dozen plans many times over.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let the equal stages of an iterative fit share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column makes building a plan several times slower.
+    # Thirty models run the same few hundred stages many times over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Call sites and formatted plans, recorded for every column and stage, slow iteration down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -24,6 +30,14 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Results never depend on it: any session of your own works too."""
-    builder = SparkSession.builder.appName("starcast").config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session. ``settings`` win over the defaults above."""
+    chosen = {**RUNTIME_DEFAULTS, **STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("starcast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Prepare a session that was started elsewhere."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -1,7 +1,9 @@
-"""Folder listings and marker files on whatever file system Spark is configured for."""
+"""Folder listings and small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, and fail if it is already there."""
     filesystem, hadoop_path = locate(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)

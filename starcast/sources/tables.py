@@ -8,6 +8,7 @@ from starcast.columns import PAIR, Side
 from starcast.functions.stars import MAX_STARS, MIN_STARS, is_finite
 from starcast.functions.vectors import is_usable
 from starcast.operators.keyed import collect_bounded, last_write
+from starcast.session import apply_runtime_defaults
 
 SCHEMAS = {
     "ratings": "rating_id bigint, user_id bigint, movie_id bigint, rating int, "
@@ -30,6 +31,7 @@ STORED_FACTORS = 8
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, dirt included."""
+    apply_runtime_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

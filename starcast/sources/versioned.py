@@ -36,7 +36,7 @@ class VersionedFolder:
         number = 1 + max((version.number for version in self._begun()), default=0)
         path = f"{self.root}/v{number:05d}" + (f"-{tag}" if tag else "")
         write(path)
-        filesystem.create_marker(self.spark, f"{path}/{_FINISHED}")
+        filesystem.create_file(self.spark, f"{path}/{_FINISHED}")
         return path
 
     def history(self) -> Iterator[Version]:
