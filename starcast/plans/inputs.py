@@ -1,13 +1,14 @@
-"""The fixed hold-out on which the prediction queries are judged."""
+"""What the named queries start from: the fixed hold-out, all ratings, the saved factor model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.columns import PAIR
+from starcast.columns import MOVIES, PAIR, USERS
+from starcast.models.factors import Factors
 from starcast.models.training import Training
 from starcast.scratch import materialize
-from starcast.sources.tables import load_ratings
+from starcast.sources.tables import STORED_FACTORS, load_factors, load_ratings
 
 
 def hold_out(
@@ -23,3 +24,9 @@ def hold_out(
 def train_on_all(spark: SparkSession, data_dir: str) -> Training:
     """All current ratings as a training set."""
     return Training.of(load_ratings(spark, data_dir).select(*PAIR, "rating"))
+
+
+def saved_factors(spark: SparkSession, data_dir: str) -> Factors:
+    """The usable vectors of the saved factor model."""
+    users, movies = (load_factors(spark, data_dir, side) for side in (USERS, MOVIES))
+    return Factors(users, movies, STORED_FACTORS)

@@ -9,7 +9,7 @@ from starcast.functions.stars import nearest_star, settle, star_above, star_belo
 from starcast.models.direct import direct_scores, predict_direct, recovered_movie_means
 from starcast.models.registry import STANDARD_MODELS
 from starcast.parallel import run_each
-from starcast.plans.holdout import hold_out
+from starcast.plans.inputs import hold_out
 from starcast.scratch import new_folder
 from starcast.sources.csv_files import read_deviations, write_deviations
 
@@ -52,22 +52,22 @@ def recover_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean plus a damped user bias and movie bias."""
-    return explained(spark, data_dir, "baseline")
+    return STANDARD_MODELS["baseline"].using(explain=True).predict(*hold_out(spark, data_dir))
 
 
 def predict_slope_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's mean plus the movie's average lead over the user's other movies."""
-    return explained(spark, data_dir, "slope_one")
+    return STANDARD_MODELS["slope_one"].using(explain=True).predict(*hold_out(spark, data_dir))
 
 
 def predict_knn_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias model corrected by the user's 60 most similar movies."""
-    return explained(spark, data_dir, "knn_item")
+    return STANDARD_MODELS["knn_item"].using(explain=True).predict(*hold_out(spark, data_dir))
 
 
 def predict_knn_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias model corrected by the movie's 300 most similar raters."""
-    return explained(spark, data_dir, "knn_user")
+    return STANDARD_MODELS["knn_user"].using(explain=True).predict(*hold_out(spark, data_dir))
 
 
 def predict_rescaled_baseline_slope_one(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +80,6 @@ def predict_rescaled_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compared(spark, data_dir, "knn_item_rescaled", "knn_user_rescaled")
 
 
-def explained(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    """The held-out ratings with a standard model's prediction and the columns that explain it."""
-    return STANDARD_MODELS[model].using(explain=True).predict(*hold_out(spark, data_dir))
-
-
 def _compared(spark: SparkSession, data_dir: str, first: str, second: str) -> DataFrame:
     training, held_out = hold_out(spark, data_dir)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.columns import PAIR
 from starcast.models.direct import screening_effect
 from starcast.operators import normalization, profiling
-from starcast.plans.holdout import hold_out, train_on_all
+from starcast.plans.inputs import hold_out, train_on_all
 from starcast.sources.tables import current_ratings, load, load_ratings, valid_ratings
 
 

@@ -1,7 +1,9 @@
-"""Comparing a Spark result with the rows that DuckDB computes from plain SQL."""
+"""Collecting Spark results, and comparing them with what DuckDB computes from plain SQL."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,20 @@ from pyspark.sql import DataFrame
 from starcast.sources.tables import SCHEMAS
 
 
+def collect_all(queries: Mapping[Hashable, Callable[[], DataFrame]]) -> dict[Hashable, Future]:
+    """Run many small queries at once. Each failure surfaces only in the test that asks for it."""
+    with ThreadPoolExecutor(8) as pool:
+        return {key: pool.submit(lambda run=run: run().toArrow()) for key, run in queries.items()}
+
+
+def as_dict(rows: DataFrame, *value: str) -> dict:
+    """The named columns by user-movie pair; one name gives plain values."""
+    collected = rows.select("user_id", "movie_id", *value).collect()
+    result = {row[:2]: row[2] if len(value) == 1 else row[2:] for row in collected}
+    assert len(result) == len(collected), "a pair occurs twice"
+    return result
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
