@@ -163,6 +163,10 @@ class _Sharers:
         return np.divide(in_turn, at_once, out=np.ones_like(at_once), where=at_once > 0)
 
 
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("rtk,rtk->rt", left, right)
+
+
 def _scale(moves: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Multiply vectors by the first of the factors and biases, if there are any, by the last."""
     scaled = moves * factors[..., :1]
@@ -250,39 +254,49 @@ class _Batch:
         self, numbers: np.ndarray, load: np.ndarray, step: np.ndarray, descent: Descent
     ) -> np.ndarray:
         """Move ``numbers`` against the error, add to ``load`` and return the squared errors."""
-        estimate, slopes = self._estimate(numbers, descent.intercept)
-        error = self.stars - estimate
+        inputs = [self._weigh(f, numbers.take(slot, axis=0)) for f, slot in enumerate(self.slots)]
+        estimate, slopes = self._estimate(inputs, descent)
+        error = (self.stars - estimate)[..., None]
         for number, (sharers, slope) in enumerate(zip(self.sharers, slopes)):
-            pull = self._weigh(number, self._pool(number, slope * error[..., None]))
+            pull = self._pool(number, slope * error)
+            if self.fields[number].pooled:
+                own = inputs[number][..., : descent.size]
+                pull[..., : descent.size] -= self._pool(number, error) * own
             loads = step * (self._curvature(number, slope, descent) + descent.penalty)
-            current, move = numbers.take(sharers.keys, axis=0), sharers.sum(pull)
+            current = numbers.take(sharers.keys, axis=0)
+            move = sharers.sum(self._weigh(number, pull))
             if descent.penalty:
                 move -= np.float32(descent.penalty * sharers.sizes)[:, None, None] * current
             numbers[sharers.keys] = current + _scale(move, step * sharers.damping(loads))
             load[sharers.keys] += sharers.sum(loads)
-        return np.square(error, dtype=np.float64).sum(axis=0)
+        return np.square(error, dtype=np.float64).sum(axis=(0, 2))
 
     def _estimate(
-        self, numbers: np.ndarray, intercept: float | None
+        self, inputs: list[np.ndarray], descent: Descent
     ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The estimates, and their slope in each field: the other vectors' sum, and 1 in a bias."""
-        inputs = [self._weigh(f, numbers.take(slot, axis=0)) for f, slot in enumerate(self.slots)]
-        first, *rest = (self._pool(f, vector) for f, vector in enumerate(inputs))
-        total = sum(rest, first)
-        slopes = [total - vector for vector in inputs]
-        doubled = 0
-        if intercept is not None:
-            doubled = 2 * intercept + total[..., -1]
-            for slope in slopes:
+        """The estimates, and their slope in each field: the other vectors' sum, and 1 in a bias.
+
+        The ids of a pooled field also meet each other. Its slope is therefore the sum of all
+        vectors, and each id's product with itself is taken out afterwards.
+        """
+        vectors = [self._pool(number, rows) for number, rows in enumerate(inputs)]
+        total = sum(vectors[1:], vectors[0])
+        doubled = 0 if descent.intercept is None else 2 * descent.intercept + total[..., -1]
+        slopes = []
+        for number, (field, vector) in enumerate(zip(self.fields, vectors)):
+            slope = total.copy() if field.pooled else total - vector
+            if descent.intercept is not None:
                 slope[..., -1] = 1
-        for number, (vector, slope) in enumerate(zip(inputs, slopes)):
-            doubled = doubled + self._pool(number, np.einsum("rtk,rtk->rt", vector, slope))
+            doubled = doubled + _dots(vector, slope)
+            if field.pooled:
+                own = inputs[number][..., : descent.size]
+                doubled -= self._pool(number, _dots(own, own))
+            slopes.append(slope)
         return doubled / 2, slopes
 
     def _curvature(self, number: int, slope: np.ndarray, descent: Descent) -> np.ndarray:
         curvature = np.ones((len(slope), *descent.load_shape), dtype=np.float32)
-        in_vector = slope[..., : descent.size]
-        curvature[..., 0] = np.einsum("rtk,rtk->rt", in_vector, in_vector)
+        curvature[..., 0] = _dots(slope[..., : descent.size], slope[..., : descent.size])
         return curvature * self.weights[number] ** 2 if self.fields[number].weight else curvature
 
     def _weigh(self, number: int, per_rating: np.ndarray) -> np.ndarray:

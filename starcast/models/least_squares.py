@@ -20,8 +20,8 @@ from starcast.scratch import discard, materialize
 
 _SCHEMA = "id bigint, n_used bigint, is_solved boolean, numbers array<double>"
 _NUMBERS_AT_ONCE = 1 << 20
-_NONNEGATIVE_SWEEPS = 500
-_NONNEGATIVE_TOLERANCE = 1e-9
+_MAX_PIVOTS = 1000
+_PULL_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,7 @@ class LeastSquares:
         penalty = np.array(self.penalties) * (n_ratings if self.per_rating else 1)
         gram = equations[..., :-1] + penalty[:, None, None] * np.eye(self.size)
         target = np.broadcast_to(equations[..., -1], gram.shape[:-1])
-        vectors = np.linalg.solve(gram, target[..., None])[..., 0]
-        return _project(gram, target, vectors) if self.nonnegative else vectors
+        return (_solve_nonnegative if self.nonnegative else _solve)(gram, target)
 
 
 def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataFrame:
@@ -108,17 +107,25 @@ def _equations(
             yield ids[alike[part]], count, np.concatenate(sides, axis=-1)
 
 
-def _project(gram: np.ndarray, target: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The non-negative solution, by coordinate descent from the free one."""
-    vectors = np.maximum(start, 0)
-    for _ in range(_NONNEGATIVE_SWEEPS):
-        before = vectors.copy()
-        for k in range(vectors.shape[-1]):
-            slope = target[..., k] - (gram[..., k, :] * vectors).sum(axis=-1)
-            vectors[..., k] = np.maximum(vectors[..., k] + slope / gram[..., k, k], 0)
-        if np.abs(vectors - before).max(initial=0) < _NONNEGATIVE_TOLERANCE:
+def _solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(gram, target[..., None])[..., 0]
+
+
+def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Exact, by principal pivoting: entries change between free and zero until none wants to.
+
+    Changing all at once is quick but can cycle; changing only the first always ends (Murty, 1974).
+    """
+    free, size = np.ones(target.shape, dtype=bool), target.shape[-1]
+    for attempt in range(_MAX_PIVOTS):
+        among_free = np.where(free[..., None] & free[..., None, :], gram, np.eye(size))
+        vectors = _solve(among_free, target * free)
+        pull = target - (gram @ vectors[..., None])[..., 0]
+        restless = np.where(free, vectors < 0, pull > _PULL_TOLERANCE * (1 + np.abs(target)))
+        if not restless.any():
             break
-    return vectors
+        free ^= restless if attempt < size else restless & (restless.cumsum(axis=-1) == 1)
+    return np.maximum(vectors, 0)
 
 
 def _result(ids: np.ndarray, n_used: int, is_solved: bool, numbers: np.ndarray) -> pa.Table:

@@ -51,7 +51,7 @@ estimates AS (
 ),
 baseline AS (SELECT * EXCLUDE (estimate), {clipped("estimate")} AS prediction FROM estimates)"""
 
-_SLOPE_ONE = f"""{STATISTICS},
+SLOPE_ONE = f"""{STATISTICS},
 differences AS (
     SELECT a.movie_id AS i, b.movie_id AS j, avg(a.rating - b.rating) AS difference
     FROM train a JOIN train b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
@@ -92,8 +92,8 @@ _KNN = f"""
     FROM estimates LEFT JOIN {{name}}_votes USING (user_id, movie_id)
 )"""
 
-_KNN_ITEM = _KNN.format(name="knn_item", entity="movie_id", link="user_id", k=60)
-_KNN_USER = _KNN.format(name="knn_user", entity="user_id", link="movie_id", k=300)
+KNN_ITEM = _KNN.format(name="knn_item", entity="movie_id", link="user_id", k=60)
+KNN_USER = _KNN.format(name="knn_user", entity="user_id", link="movie_id", k=300)
 KNN_USER_350 = _KNN.format(name="knn_user", entity="user_id", link="movie_id", k=350)
 
 PREDICT_GLOBAL_AND_USER = f"""WITH {HOLD_OUT}, {DIRECT_SCORES}
@@ -126,20 +126,20 @@ FROM test LEFT JOIN users USING (user_id) LEFT JOIN normalised USING (movie_id)"
 
 PREDICT_BASELINE = f"WITH {HOLD_OUT}, {BIAS_ESTIMATES} SELECT * FROM baseline"
 
-PREDICT_SLOPE_ONE = f"WITH {HOLD_OUT}, {_SLOPE_ONE} SELECT * FROM slope_one"
+PREDICT_SLOPE_ONE = f"WITH {HOLD_OUT}, {SLOPE_ONE} SELECT * FROM slope_one"
 
-PREDICT_KNN_ITEM = f"WITH {HOLD_OUT}, {BIAS_ESTIMATES}, {_KNN_ITEM} SELECT * FROM knn_item"
+PREDICT_KNN_ITEM = f"WITH {HOLD_OUT}, {BIAS_ESTIMATES}, {KNN_ITEM} SELECT * FROM knn_item"
 
-PREDICT_KNN_USER = f"WITH {HOLD_OUT}, {BIAS_ESTIMATES}, {_KNN_USER} SELECT * FROM knn_user"
+PREDICT_KNN_USER = f"WITH {HOLD_OUT}, {BIAS_ESTIMATES}, {KNN_USER} SELECT * FROM knn_user"
 
-PREDICT_RESCALED_BASELINE_SLOPE_ONE = f"""WITH {RESCALED_HOLD_OUT}, {BIAS_ESTIMATES}, {_SLOPE_ONE}
+PREDICT_RESCALED_BASELINE_SLOPE_ONE = f"""WITH {RESCALED_HOLD_OUT}, {BIAS_ESTIMATES}, {SLOPE_ONE}
 SELECT user_id, movie_id, rating,
        baseline.prediction + coalesce(deviation, 0) AS baseline_rescaled,
        slope_one.prediction + coalesce(deviation, 0) AS slope_one_rescaled
 FROM baseline JOIN slope_one USING (user_id, movie_id, rating)
 LEFT JOIN deviations USING (user_id)"""
 
-PREDICT_RESCALED_KNN = f"""WITH {RESCALED_HOLD_OUT}, {BIAS_ESTIMATES}, {_KNN_ITEM}, {_KNN_USER}
+PREDICT_RESCALED_KNN = f"""WITH {RESCALED_HOLD_OUT}, {BIAS_ESTIMATES}, {KNN_ITEM}, {KNN_USER}
 SELECT user_id, movie_id, rating,
        knn_item.prediction + coalesce(deviation, 0) AS knn_item_rescaled,
        knn_user.prediction + coalesce(deviation, 0) AS knn_user_rescaled

@@ -85,7 +85,10 @@ def read_weights(spark: SparkSession, path: str) -> dict[str, float]:
 
 
 def _read(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_FORMAT, mode=mode).csv(path)
+    """``path`` is a file, a folder of parts, or a job's output folder with its versions."""
+    version = VersionedFolder(spark, path).current()
+    reader = spark.read.schema(schema).options(**CSV_FORMAT, mode=mode)
+    return reader.csv(version.path if version else path)
 
 
 def _read_named(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:
