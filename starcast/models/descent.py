@@ -11,7 +11,7 @@ would. It also combines the steps of one mini-batch, so a movie that everyone ra
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,16 +25,18 @@ from pyspark.sql import functions as F
 from starcast.columns import PAIR, USERS
 from starcast.functions.arrays import list_column, matrix, run_starts, slices, stable_order, values
 from starcast.models.shards import Shards
-from starcast.operators.keyed import union_all
 from starcast.scratch import discard, materialize
 
 _RATINGS_PER_BATCH = 1024
-_MERGES_PER_PLAN = 5
+_MERGES_PER_PLAN = 4
 _KEYS = ["field", "id", "shard"]
 _KEY_SCHEMA = "field int, id bigint, shard int"
 _COPY_SCHEMA = f"{_KEY_SCHEMA}, numbers array<float>"
 _CHANGE_SCHEMA = f"{_COPY_SCHEMA}, change array<float>, load array<float>"
 
+# From a field's number and one rating for each of some ids, the first parameters of those ids.
+Start = Callable[[int, pa.Table], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Field:
@@ -77,28 +79,27 @@ class Descended(NamedTuple):
     errors: np.ndarray
 
 
+def uniform_start(ids: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """``size`` numbers from 0 to 1 per id, which look random and are the same in every shard."""
+    offsets = np.random.default_rng(seed).integers(0, 2**64, size, dtype=np.uint64)
+    entries = (pd.util.hash_array(ids)[:, None] + offsets).ravel()
+    return pd.util.hash_array(entries).reshape(-1, size) / 2.0**64
+
+
 def descend(
-    ratings: DataFrame, total: int, starts: Mapping[Field, DataFrame], descent: Descent
+    ratings: DataFrame, total: int, fields: Sequence[Field], start: Start, descent: Descent
 ) -> Descended:
-    """Fit ``total`` ratings, starting from a table ``(key, features)`` for each field."""
-    fields = list(starts)
+    """Fit ``total`` ratings, which hold the columns that the fields and ``start`` read."""
+    spark = ratings.sparkSession
     shards = Shards(ratings, USERS, total, len(fields) * int(np.prod(descent.shape)))
-    squared_errors = ratings.sparkSession.sparkContext.accumulator({}, _ByShardAndPass())
-    copies = union_all(
-        shards.address(table, field.key).selectExpr(
-            f"{number} AS field",
-            f"bigint({field.key}) AS id",
-            "shard",
-            "CAST(features AS array<float>) AS numbers",
-        )
-        for number, (field, table) in enumerate(starts.items())
-    )
+    squared_errors = spark.sparkContext.accumulator({}, _ByShardAndPass())
 
     def run(copies: DataFrame, passes: range) -> DataFrame:
         is_last = passes.stop == len(descent.steps)
 
         def train(rows: pa.Table, sent: pa.Table) -> pa.Table:
-            changes, errors = _train_shard(rows, sent, fields, descent, passes)
+            current = sent if passes.start else _first_copies(rows, fields, start, descent)
+            changes, errors = _train_shard(rows, current, fields, descent, passes)
             squared_errors.add(errors)
             return changes
 
@@ -107,7 +108,7 @@ def descend(
         by_owner = changes.repartitionById(shards.count, "owner").groupBy("owner")
         return by_owner.applyInArrow(lambda rows: _merge(rows, descent, is_last), _COPY_SCHEMA)
 
-    stored = copies
+    stored = copies = spark.createDataFrame([], _COPY_SCHEMA).limit(0)
     for merge, part in enumerate(slices(len(descent.steps), descent.passes_per_merge), start=1):
         copies = run(copies, range(part.start, part.stop))
         if merge % _MERGES_PER_PLAN == 0 or part.stop == len(descent.steps):
@@ -188,6 +189,19 @@ def _merge(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
     return changes.append_column("numbers", list_column(merged))
 
 
+def _first_copies(
+    ratings: pa.Table, fields: Sequence[Field], start: Start, descent: Descent
+) -> pa.Table:
+    """A shard's parameters before any pass. All trials start alike."""
+    copies = []
+    for number, field in enumerate(fields):
+        ids, first = np.unique(values(ratings, field.key), return_index=True)
+        numbers = np.tile(start(number, ratings.take(first)).astype(np.float32), descent.shape[0])
+        columns = [np.full(len(ids), number, np.int32), ids.astype(np.int64), ratings["shard"].take(first)]
+        copies.append(pa.table([*columns, list_column(numbers)], names=[*_KEYS, "numbers"]))
+    return pa.concat_tables(copies)
+
+
 def _train_shard(
     ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], descent: Descent, passes: range
 ) -> tuple[pa.Table, dict]:

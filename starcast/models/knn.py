@@ -14,7 +14,7 @@ from starcast.functions.stars import clip
 from starcast.models.baseline import BiasSettings, fit_biases, residuals
 from starcast.models.training import Training
 from starcast.operators.neighbours.measures import Measure, shrunk_cosine
-from starcast.operators.neighbours.overlap import Overlap, TileLimits
+from starcast.operators.neighbours.overlap import MAX_HUBS, Overlap, TileLimits
 from starcast.operators.neighbours.tile import Tile
 from starcast.operators.ranking import top_k
 
@@ -39,7 +39,8 @@ def predict_knn(
     """
     similarity = shrunk_cosine(shrinkage)
     # One shared link gives similarity 0, so those who meet on a single hub alone never count.
-    overlap = Overlap(residuals(training, biases), side, wanted=pairs, max_hubs=1, limits=limits)
+    rest = residuals(training, biases)
+    overlap = Overlap(rest, side, wanted=pairs, max_hubs=MAX_HUBS, limits=limits)
     votes = overlap.in_tiles(lambda tile: _sum_votes(tile, similarity, k), _SCHEMA)
     if overlap.has_heavy:
         witnesses = overlap.heavy_witnesses(similarity).where("measure > 0")
@@ -64,6 +65,8 @@ def _sum_votes(tile: Tile, measure: Measure, k: int) -> Iterator[dict]:
     count, weight, weighted = np.zeros(n_requests, np.int64), *np.zeros((2, n_requests))
     for pairs in tile.blocks(tile.askers):
         request, left, right, residual = pairs.witnesses()
+        if len(tile.hubs) > 1:
+            pairs.include(left, right)
         similarity = np.append(measure(pairs.sum_of), 0)[pairs.find(left, right)]
         voters = np.flatnonzero(similarity > 0)
         np.add.at(count, request[voters], 1)

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
+from starcast.functions.arrays import values
 from starcast.functions.stars import clip, number
-from starcast.functions.vectors import dot, uniform_vector
-from starcast.models.descent import Descent, Field, descend
+from starcast.functions.vectors import dot
+from starcast.models.descent import Descent, Field, descend, uniform_start
 from starcast.models.training import Training
 from starcast.operators.history import with_previous_movie
 from starcast.scratch import materialize
@@ -109,12 +111,11 @@ def fit_machine(
     training: Training, examples: DataFrame, fields: Sequence[Field], settings: MachineSettings
 ) -> Machine:
     """Fit a machine to ``examples``: the training ratings with the columns of the fields."""
-    starts = {}
-    for index, field in enumerate(fields):
-        spread = settings.start_spread
-        vector = uniform_vector(field.key, settings.size, settings.seed + index, -spread, spread)
-        ids = examples.select(field.key).distinct()
-        starts[field] = ids.withColumn("features", F.array_append(vector, 0.0))
+
+    def start(index: int, rows: pa.Table) -> np.ndarray:
+        drawn = uniform_start(values(rows, fields[index].key), settings.size, settings.seed + index)
+        return np.column_stack([(2 * drawn - 1) * settings.start_spread, np.zeros(len(drawn))])
+
     descent = Descent(
         settings.size,
         settings.steps(),
@@ -123,7 +124,7 @@ def fit_machine(
         passes_per_merge=settings.passes_per_merge,
         seed=settings.seed,
     )
-    tables, errors = descend(examples, training.size, starts, descent)
+    tables, errors = descend(examples, training.size, fields, start, descent)
     log.info("machine of %d fields: training error by pass %s", len(fields), errors[:, 0].round(4))
     return Machine(training, settings.size, tables)
 

@@ -6,10 +6,14 @@ A registry is a plain dict from name to ``Model``. Add your own predictor with
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, USERS
 from starcast.models.als import predict_als
@@ -21,6 +25,10 @@ from starcast.models.ridge import predict_ridge
 from starcast.models.sgd import predict_sgd
 from starcast.models.slope_one import predict_slope_one
 from starcast.models.training import Predictor, Training, rescaled
+from starcast.parallel import run_each
+from starcast.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,6 +38,16 @@ class Model:
     predictor: Predictor
     parameters: Mapping[str, object] = field(default_factory=dict)
 
+    @classmethod
+    def of_estimator(cls, estimator: Estimator) -> Model:
+        """A model from a ``pyspark.ml`` estimator or pipeline that adds a ``prediction`` column."""
+
+        def fit_and_predict(training: Training, pairs: DataFrame) -> DataFrame:
+            predicted = estimator.fit(training.ratings).transform(pairs)
+            return predicted.selectExpr(*pairs.columns, "double(prediction)")
+
+        return cls(fit_and_predict)
+
     def predict(self, training: Training, pairs: DataFrame) -> DataFrame:
         return self.predictor(training, pairs, **self.parameters)
 
@@ -62,3 +80,22 @@ STANDARD_MODELS = {
     **{f"{name}_rescaled": model.rescaled() for name, model in _FITTED.items()},
     **DIRECT_SCORERS,
 }
+
+
+def run_models(
+    training: Training, pairs: DataFrame, models: Mapping[str, Model]
+) -> tuple[list[DataFrame], dict[str, float]]:
+    """Each model's stored predictions, with its name as ``model``, and the seconds that it took.
+
+    The models run side by side, so their times overlap.
+    """
+    seconds = {}
+
+    def run(name: str) -> DataFrame:
+        started = time.monotonic()
+        predictions = materialize(models[name].predict(training, pairs), "member")
+        seconds[name] = time.monotonic() - started
+        log.info("model %s took %.1f s", name, seconds[name])
+        return predictions.withColumn("model", F.lit(name))
+
+    return run_each(training.spark, run, models), seconds

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, PAIR, USERS, Side
@@ -21,7 +21,7 @@ from starcast.models.training import Training
 from starcast.operators.evaluation import macro_rmse
 from starcast.operators.keyed import union_all
 from starcast.parallel import run_each
-from starcast.scratch import discard
+from starcast.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,15 @@ class RidgeFit:
     def factors(self, trial: int = 0) -> Factors:
         return self.after_turn[len(self.errors[trial])].trial(trial)
 
+    def history(self, spark: SparkSession) -> DataFrame:
+        """``errors`` as a table."""
+        rows = [
+            (trial, turn, error)
+            for trial, errors in enumerate(self.errors)
+            for turn, error in enumerate(errors, start=1)
+        ]
+        return spark.createDataFrame(rows, "trial int, turn int, training_error double")
+
     def held_out_errors(self, training: Training, held_out: DataFrame, total: int) -> dict[int, float]:
         """Each trial's error by movie on ``total`` other ratings, with the model's fallbacks."""
         latest = self.after_turn[max(self.after_turn)]
@@ -78,9 +87,10 @@ def fit_ridge(
     problem = LeastSquares(size, tuple(penalties))
     shards = shard_both_sides(training, len(penalties) * size)
     start = F.flatten(F.array_repeat(uniform_vector("movie_id", size, seed), len(penalties)))
-    vectors = {MOVIES: training.movies.select("movie_id", start.alias("features"))}
+    movies = materialize(training.movies.select("movie_id", start.alias("features")), "start")
+    vectors = {MOVIES: movies}
     fit = RidgeFit([[] for _ in penalties], {})
-    running, made = set(range(len(penalties))), []
+    running, made = set(range(len(penalties))), [movies]
 
     for turn, side in enumerate(cycle((USERS, MOVIES)), start=1):
         vectors[side] = solve_side(shards[side], vectors[side.other], problem)

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, PAIR, USERS, Side
-from starcast.functions.stars import number
-from starcast.functions.vectors import dot, uniform_vector
-from starcast.models.descent import Descent, Field, descend
+from starcast.functions.arrays import values
+from starcast.functions.vectors import dot
+from starcast.models.descent import Descent, Field, descend, uniform_start
 from starcast.models.factors import Factors
 from starcast.models.training import Training
 
@@ -45,13 +45,11 @@ class SgdSettings:
         if self.start not in STARTS:
             raise ValueError(f"start must be one of {STARTS}")
 
-    def start_vector(self, side: Side, mean: float | None, user_mean: Column) -> Column:
+    def plain_start(self, side: Side, means: np.ndarray) -> np.ndarray:
+        """The start vectors, without noise, of ids whose estimates are to begin at ``means``."""
         if self.start == "global_mean":
-            entry = None if mean is None else math.sqrt(max(mean, 0) / self.size)
-            return F.array_repeat(number(entry), self.size)
-        noise = uniform_vector(side.key, self.size, self.seed, high=_NOISE)
-        first = user_mean if side == USERS else number(1)
-        return F.concat(F.array(first), F.slice(noise, 2, self.size - 1))
+            return np.sqrt(np.maximum(means, 0) / self.size)[:, None] * np.ones(self.size)
+        return np.outer(means if side == USERS else np.ones(len(means)), np.eye(self.size)[0])
 
 
 @dataclass(frozen=True)
@@ -69,7 +67,9 @@ class SgdFit:
         rows = rows.withColumn("trial", F.explode(F.lit(list(range(self.factors.trials)))))
         for side in (USERS, MOVIES):
             name = f"{side.name}_features"
-            start = self.settings.start_vector(side, self.mean, number(self.mean))
+            start = F.lit(None)
+            if self.mean is not None:
+                start = F.lit(self.settings.plain_start(side, np.array([self.mean]))[0])
             fitted = F.expr(f"slice({name}, trial * {size} + 1, {size})")
             rows = rows.withColumn(name, F.coalesce(fitted.cast("array<double>"), start))
         product = dot("user_features", "movie_features", size)
@@ -78,20 +78,29 @@ class SgdFit:
 
 def fit_sgd(training: Training, steps: Sequence[float], settings: SgdSettings) -> SgdFit:
     """Fit one model per initial step size, all in the same Spark stages."""
-    starts = {}
-    for side in (USERS, MOVIES):
-        vector = settings.start_vector(side, training.mean, F.col("user_mean"))
-        features = F.flatten(F.array_repeat(vector, len(steps))).alias("features")
-        starts[Field(side.key)] = training.of_side(side).select(side.key, features)
+    sides, mean = (USERS, MOVIES), training.mean
+    ratings = training.ratings.select(*PAIR, "rating")
+    if settings.start == "user_mean":
+        ratings = ratings.join(training.users.select("user_id", "user_mean"), "user_id")
+
+    def start(number: int, rows: pa.Table) -> np.ndarray:
+        side = sides[number]
+        if settings.start == "global_mean":
+            return settings.plain_start(side, np.full(rows.num_rows, mean))
+        vectors = _NOISE * uniform_start(values(rows, side.key), settings.size, settings.seed + number)
+        vectors[:, 0] = settings.plain_start(side, values(rows, "user_mean"))[:, 0]
+        return vectors
+
     schedule = [[s / settings.decay ** (p + 1) for s in steps] for p in range(settings.passes)]
     descent = Descent(
         settings.size, schedule, passes_per_merge=settings.passes_per_merge, seed=settings.seed
     )
-    tables, errors = descend(training.ratings.select(*PAIR, "rating"), training.size, starts, descent)
+    fields = [Field(side.key) for side in sides]
+    tables, errors = descend(ratings, training.size, fields, start, descent)
     for done, pass_errors in enumerate(errors, start=1):
         log.info("gradient descent, pass %d: training error %s", done, pass_errors.round(6))
     factors = Factors(*tables.values(), settings.size, len(steps))
-    return SgdFit(factors, errors, settings, training.mean)
+    return SgdFit(factors, errors, settings, mean)
 
 
 def predict_sgd(

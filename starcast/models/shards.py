@@ -1,7 +1,7 @@
 """Cutting ratings into bounded shards, and sending each shard the vectors that it needs.
 
-A vector travels once per shard that uses it, not once per rating, and no table of vectors is ever
-broadcast or collected.
+A vector travels once per shard that uses it, not once per rating, so neither side's vectors
+have to fit on one machine.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ class Shards:
     def address(self, vectors: DataFrame, key: str) -> DataFrame:
         """A copy of each row of ``vectors`` for every shard whose rows mention its ``key``."""
         routes = self._routes[key] if key in self._routes else self._needs(key)
-        return routes.join(vectors, key)
+        # Spark takes an array for one number when it guesses sizes, so it must not choose here.
+        return routes.hint("shuffle_hash").join(vectors, key)
 
     def apply(
         self, work: Callable[[pa.Table, pa.Table], pa.Table], addressed: DataFrame, schema: str

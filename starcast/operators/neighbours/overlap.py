@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,8 @@ from starcast.parallel import run_together
 from starcast.scratch import materialize
 from starcast.tasks import apply_per_task, task_count
 
+# Each further hub multiplies the number of rating patterns by six.
+MAX_HUBS = 3
 # A link becomes a hub if its matches exceed this share of those of all smaller links together.
 _HUB_SHARE = 0.25
 _SMALLEST_TILE = 100_000
@@ -94,8 +96,9 @@ class Overlap:
             batches = [pa.record_batch(dict(part), schema=arrow_schema) for part in parts]
             return pa.Table.from_batches(batches, arrow_schema)
 
-        requests = self.entities.where("tile IS NOT NULL")
-        requests = requests.select("tile", "entity", *self.hub_columns)
+        requests = self.entities.where("tile IS NOT NULL").selectExpr(
+            "tile", "entity", "hub_reach IS NOT NULL AS unrolls_hubs", *self.hub_columns
+        )
         if self.wanted is not None:
             requests = self.wanted.join(requests, "entity")
         lists = self._rater_lists()
@@ -140,6 +143,9 @@ class Overlap:
         rest = [link.size for link in largest[count:]]
         return [Hub(*link) for link in largest[:count]], max(rest, default=0)
 
+    def _is_hub(self) -> Column:
+        return F.col("link").isin([hub.link for hub in self.hubs])
+
     def _visits(self) -> DataFrame:
         """Each link whose raters an entity needs to see; a wanted link has no value."""
         if self.wanted is None:
@@ -148,7 +154,10 @@ class Overlap:
 
     def _profile_entities(self, side: Side, only: DataFrame | None) -> DataFrame:
         """Per entity with ratings: its reach, whether it asks, and its rating of each hub."""
-        is_hub = F.col("link").isin([hub.link for hub in self.hubs])
+        is_hub = self._is_hub()
+        unrolled = F.sum(F.when(is_hub & F.isnull("value"), F.col("size")))
+        # Without stand-ins, who has several hubs and wants one must see all its raters after all.
+        has_several = F.count_if(is_hub & F.isnotnull("value")) > 1
         asks = "true" if self.wanted is None else "bool_or(value IS NULL)"
         hub_ratings = [
             F.max(F.when(F.col("link") == hub.link, F.col("value"))).alias(name)
@@ -160,11 +169,13 @@ class Overlap:
             .groupBy("entity")
             .agg(
                 F.sum(F.when(is_hub, 0).otherwise(F.col("size"))).alias("reach"),
+                F.when(has_several & F.lit(not self.depth), unrolled).alias("hub_reach"),
                 F.expr(f"{asks} AS asks"),
                 F.count("value").alias("n_rated"),
                 *hub_ratings,
             )
             .where("n_rated > 0")
+            .withColumn("reach", F.expr("reach + coalesce(hub_reach, 0)"))
         )
         if only is None:
             return entities
@@ -184,6 +195,7 @@ class Overlap:
                 f"count_if(asks AND reach > {reach}) AS heavy",
                 f"coalesce(sum(reach + {4 * self.depth}) {light}, 0) AS work",
                 f"coalesce(max(reach) {light}, 0) AS reach",
+                f"count(hub_reach) {light} AS unrolling",
             )
             return entities.groupBy("pattern").agg(*map(F.expr, figures)).collect()
 
@@ -197,6 +209,7 @@ class Overlap:
         self.reach = max((p.reach for p in patterns), default=0)
         self.pattern_sizes = {p.pattern: p.size for p in patterns}
         self.has_heavy = any(p.heavy for p in patterns)
+        self.unrolls_hubs = any(p.unrolling for p in patterns)
         work = sum(p.work for p in patterns)
         self.tiles = task_count(self.spark, work, _SMALLEST_TILE, self.limits.matches)
         tile = f"if(asks AND reach <= {reach}, int(pmod(xxhash64(entity), {self.tiles})), NULL)"
@@ -204,7 +217,9 @@ class Overlap:
 
     def _rater_lists(self) -> DataFrame:
         """One row per link and tile that needs it, with the link's raters in order of id."""
-        visits = self._visits().where(~F.col("link").isin([hub.link for hub in self.hubs]))
+        visits = self._visits() if self.unrolls_hubs else self._visits().where(~self._is_hub())
+        needs_raters = ~self._is_hub() | F.expr("value IS NULL AND hub_reach IS NOT NULL")
+        tile = F.when(needs_raters, F.col("tile"))
         if self.largest_link > self.reach:
             # Only heavy entities visit such a link, so its raters are never gathered.
             visits = visits.join(self.links.where(f"size > {self.reach}"), "link", "left_anti")
@@ -213,7 +228,7 @@ class Overlap:
         lists = (
             visits.join(self.entities, "entity")
             .groupBy("link")
-            .agg(F.collect_list(rater).alias("raters"), F.collect_set("tile").alias("tiles"))
+            .agg(F.collect_list(rater).alias("raters"), F.collect_set(tile).alias("tiles"))
         )
         return _addressed(lists.withColumn("raters", F.sort_array("raters")), fields)
 

@@ -86,10 +86,10 @@ class Tile:
         self.requests_of = Groups(self.asker, len(self.ids))
         self.askers = np.flatnonzero(self.requests_of.sizes)
 
-        # The askers' own ratings are among the lists; a list without a link holds stand-ins.
+        # The askers' own ratings are among the lists; those of hubs and stand-ins do not count.
         own = np.flatnonzero((self.requests_of.sizes > 0)[self.rater])
         own_list = np.searchsorted(self.starts, own, side="right") - 1
-        is_rating = pc.is_valid(lists["link"]).to_numpy(zero_copy_only=False)[own_list]
+        is_rating = ~self._is_hub_or_none(lists)[own_list]
         self.own, self.own_list = own[is_rating], own_list[is_rating]
         self.own_of = Groups(self.rater[self.own], len(self.ids))
         self.per_block = max(1, min(len(self.askers), _SLOTS // max(1, len(self.ids))))
@@ -111,15 +111,17 @@ class Tile:
     def wanted_lists(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the rater list of each request's link; size 0 if there is none."""
         found = pc.index_in(self.requests["link"], self.lists["link"].combine_chunks())
-        number = found.fill_null(-1).to_numpy()
+        is_listed = values(self.requests, "unrolls_hubs") | ~self._is_hub_or_none(self.requests)
+        number = np.where(is_listed, found.fill_null(-1).to_numpy(), -1)
         return np.append(self.starts, 0)[number], np.append(self.sizes, 0)[number]
 
     @cached_property
     def hub_requests(self) -> np.ndarray:
-        """For each hub and entity, the entity's request for that hub, or -1."""
+        """For each hub and entity, the entity's request for that hub if it has no list, or -1."""
         requests = np.full(self.hub_ratings.shape, -1)
+        unlisted = self.wanted_lists[1] == 0
         for hub, of_entity in zip(self.hubs, requests):
-            asked = np.flatnonzero(values(self.requests, "link") == hub.link)
+            asked = np.flatnonzero(unlisted & (values(self.requests, "link") == hub.link))
             of_entity[self.asker[asked]] = asked
         return requests
 
@@ -148,6 +150,10 @@ class Tile:
                 yield pairs
                 self.slots[pairs.slot(pairs.left, pairs.right)] = -1
 
+    def _is_hub_or_none(self, rows: pa.Table) -> np.ndarray:
+        special = pa.array([None, *(hub.link for hub in self.hubs)], rows["link"].type)
+        return pc.is_in(rows["link"], special).to_numpy(zero_copy_only=False)
+
 
 class Pairs:
     """A block of askers and everyone they meet: pair p is ``askers[left[p]]`` and ``right[p]``.

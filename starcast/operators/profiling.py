@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import MOVIES, PAIR, USERS
+from starcast.columns import MOVIES, PAIR, USERS, Side
 from starcast.functions.stars import STARS, histogram_bin, settle, star_median
 from starcast.operators.normalization import normalize, user_habits
 from starcast.operators.ranking import with_position
@@ -118,6 +118,12 @@ def participation(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataFra
     )
 
 
+def inactive(ratings: DataFrame, side: Side, active_from: int = ACTIVE_FROM) -> DataFrame:
+    """The ids of one side that have fewer ratings than ``active_from``, with ``n_ratings``."""
+    counts = ratings.groupBy(side.key).agg(F.count("*").alias("n_ratings"))
+    return counts.where(F.col("n_ratings") < active_from)
+
+
 def spammers(ratings: DataFrame, rule: SpammerRule = SpammerRule()) -> DataFrame:
     """The users whom the rule flags, with their kind, count, mean and variance."""
     users = ratings.groupBy("user_id").agg(

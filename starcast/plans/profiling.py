@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import PAIR
+from starcast.columns import PAIR, USERS
 from starcast.models.direct import screening_effect
 from starcast.operators import normalization, profiling
 from starcast.plans.inputs import hold_out, train_on_all
@@ -34,6 +34,11 @@ def participation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.participation(load_ratings(spark, data_dir))
 
 
+def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users with too few ratings for their taste to be learned well, and their counts."""
+    return profiling.inactive(load_ratings(spark, data_dir), USERS)
+
+
 def spammer_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who give nearly always the same stars, or seem to rate at random."""
     return profiling.spammers(load_ratings(spark, data_dir))

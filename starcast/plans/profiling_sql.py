@@ -37,6 +37,8 @@ SELECT side, count(n) AS n_ids, count(*) FILTER (n < 100) AS n_inactive, avg(n)
 FROM (VALUES ('user'), ('movie')) sides(side) LEFT JOIN counts USING (side)
 GROUP BY side"""
 
+INACTIVE_USERS = f"{_PROFILE} SELECT user_id, n_ratings FROM users WHERE n_ratings < 100"
+
 SPAMMER_SCREEN = f"""{_PROFILE},
 judged AS (SELECT * REPLACE (round(variance, 9) AS variance) FROM users WHERE n_ratings >= 10)
 SELECT user_id, if(variance < 0.1, 'uniform', 'random') AS kind, n_ratings,

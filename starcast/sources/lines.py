@@ -43,12 +43,6 @@ def read_line_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).options(**LINE_LOG_FORMAT).csv(path).fillna("")
 
 
-def stream_line_log(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """The lines of line logs as they arrive in a folder; ``options`` go to the file source."""
-    reader = spark.readStream.schema(LINE_SCHEMA).options(**LINE_LOG_FORMAT, **options)
-    return reader.csv(folder).fillna("")
-
-
 def judge_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``movie_id``, ``rating`` and a ``verdict`` to each line.
 

@@ -35,11 +35,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: object) -> DataFrame:
-    """Rows of a table's schema as their Parquet files arrive; ``options`` go to the file source."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
-
-
 def valid_ratings(log: DataFrame) -> DataFrame:
     """The rows of a rating log that have both ids and a rating on the star scale."""
     return log.where(

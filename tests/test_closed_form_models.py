@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from starcast.columns import MOVIES, USERS
 from starcast.models.baseline import BiasSettings, predict_baseline
 from starcast.models.direct import direct_scores
 from starcast.models.knn import predict_knn
-from starcast.models.registry import STANDARD_MODELS
+from starcast.models.registry import STANDARD_MODELS, Model
 from starcast.models.slope_one import predict_slope_one
 from starcast.models.training import Training
 from starcast.operators import keyed, normalization
 from starcast.operators.neighbours.overlap import TileLimits
-from tests.comparison import as_dict, assert_same_table, collect_all
+from starcast.plans.predictions_sql import PREDICT_SLOPE_ONE
+from starcast.plans.validation import cross_validate_slope_one_and_biased_mf
+from tests.comparison import as_dict, assert_same_table, collect_all, run_sql
 from tests.tables import PAIRS, crowded_ratings, frame
 
 SIX_RATINGS = [(1, 1, 5), (1, 2, 3), (2, 1, 4), (2, 3, 2), (3, 2, 1), (3, 3, 5)]
@@ -64,6 +69,23 @@ def test_the_rescaling_wrapper_agrees_with_the_built_in_scorer(spark, training,
     assert_same_table(wrapped, predictions["movie_median_rescaled"].result())
 
 
+def test_an_estimator_serves_as_a_model(spark):
+    training = Training(frame(spark, [(user, 1, user) for user in (1, 2, 3)]))
+    features = VectorAssembler(inputCols=["user_id"], outputCol="features")
+    model = Model.of_estimator(Pipeline(stages=[features, LinearRegression(labelCol="rating")]))
+    (row,) = model.predict(training, frame(spark, [(4, 1)], PAIRS)).collect()
+    assert tuple(row) == pytest.approx((4, 1, 4))
+
+
+def test_the_first_fold_of_a_cross_validation_is_the_hold_out(spark, small_dir):
+    report = cross_validate_slope_one_and_biased_mf(spark, small_dir).toPandas()
+    rows = run_sql(PREDICT_SLOPE_ONE, small_dir).to_pandas()
+    first = report.set_index(["model", "fold"]).loc["slope_one", 0]
+    assert first.n == len(rows)
+    assert first.rmse**2 == pytest.approx(((rows.prediction - rows.rating) ** 2).mean())
+    assert len(report) == 10 and report.cv_rmse.max() < 0.9 * rows.rating.std()
+
+
 def test_medians_of_fractional_ratings(spark):
     rows = [(1, 1, 0.5), (1, 2, 2.25), (1, 3, 7.0), (2, 1, 3.0)]
     training = Training(frame(spark, rows, f"{PAIRS}, rating double"))

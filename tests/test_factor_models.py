@@ -225,7 +225,10 @@ def test_the_machine_follows_its_definition_and_its_gradient(spark):
     predicted = as_dict(Machine(Training(examples), 2, tables).predict(examples), "prediction")
     assert predicted == pytest.approx({row[:2]: estimate(start, *row) for row in rows})
 
-    moved = descend(examples, len(rows), tables, Descent(2, [[0.001]], intercept=3.0)).tables
+    def given(number, ratings):
+        return start[number, ratings[fields[number].key].to_numpy()]
+
+    moved = descend(examples, len(rows), fields, given, Descent(2, [[0.001]], intercept=3.0)).tables
     for number, field in enumerate(fields):
         for key, vector in vectors_of(moved[field]).items():
             for entry, value in enumerate(vector):

@@ -9,7 +9,8 @@ import pytest
 from starcast.models.factors import Factors
 from starcast.models.training import Training
 from starcast.sources import lines
-from starcast.sources.tables import SCHEMAS, stream_table
+from starcast.sources.arrivals import stream_line_log, stream_table
+from starcast.sources.tables import SCHEMAS
 from starcast.streaming import predictions, ratings
 from starcast.streaming.sinks import Outputs, UpsertTable
 from tests.tables import NAN, frame
@@ -25,7 +26,7 @@ def deliver(spark, tmp_path):
         inbox, writer = f"{tmp_path}/inbox", frame(spark, rows, SCHEMAS[table]).write.mode("append")
         if table.endswith("_lines"):
             writer.options(**lines.LINE_LOG_FORMAT).csv(inbox)
-            stream = lines.stream_line_log(spark, inbox)
+            stream = stream_line_log(spark, inbox)
         else:
             writer.parquet(inbox)
             stream = stream_table(spark, inbox, table)
