@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Eighteen digits always fit a 64-bit id. \z, unlike $, does not accept a trailing line break.
-PAIR_ID = r"\Ar([0-9]{1,18})_c([0-9]{1,18})\z"
+# Eighteen digits always fit a 64-bit id.
+PAIR_ID = r"r([0-9]{1,18})_c([0-9]{1,18})"
 
 
 def format_pair_id(user: Column | str = "user_id", movie: Column | str = "movie_id") -> Column:
@@ -19,7 +19,8 @@ def parse_pair_id(text: Column | str, offset: int = 0) -> dict[str, Column]:
 
     ``offset=-1`` turns ids that count from one into matrix positions that count from zero.
     """
+    # Unlike $, the anchor \z does not accept a trailing line break.
     return {
-        name: F.regexp_extract(text, PAIR_ID, group).try_cast("bigint") + offset
+        name: F.regexp_extract(text, rf"\A{PAIR_ID}\z", group).try_cast("bigint") + offset
         for group, name in enumerate(("user_id", "movie_id"), start=1)
     }

@@ -27,7 +27,11 @@ def is_usable(vector: str, size: int) -> Column:
 
 def weighted_sum(vector: str, weights: Sequence[float | None]) -> Column:
     """The sum of weight times entry; null if an entry is. A weight of None skips its entry."""
-    terms = [f"double('{float(w)!r}') * {vector}[{i}]" for i, w in enumerate(weights) if w is not None]
+    terms = [
+        f"double('{float(weight)!r}') * {vector}[{position}]"
+        for position, weight in enumerate(weights)
+        if weight is not None
+    ]
     return F.expr(" + ".join(terms) or "double(NULL)")
 
 

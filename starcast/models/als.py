@@ -124,7 +124,7 @@ def als_trainer(training: Training) -> MllibAls | ShardedAls:
     """The trainer that suits a training set."""
 
     def suits_mllib(side: Side) -> bool:
-        ids, most = training.of_side(side).selectExpr("count(*)", "max(n_ratings)").first()
+        ids, most = training.census(side)
         return 0 < ids <= MLLIB_MAX_IDS and most <= MLLIB_MAX_RATINGS_PER_ID
 
     trainer = MllibAls if all(run_each(training.spark, suits_mllib, _SIDES)) else ShardedAls

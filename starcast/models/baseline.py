@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from starcast.columns import MOVIES, PAIR, USERS, Side
 from starcast.functions.stars import clip, number
 from starcast.models.training import Training, shared
-from starcast.operators.keyed import lookup
+from starcast.operators.keyed import lookup, may_broadcast
 from starcast.parallel import run_together
 from starcast.scratch import materialize
+from starcast.tasks import task_count
 
-# Sweeps are chained into one plan, which reuses the shuffled ratings, but plans must stay short.
-_SWEEPS_PER_PLAN = 3
+# Chained sweeps save a write each, but a long plan is slow to optimise.
+_SWEEPS_PER_PLAN = 5
+_SMALLEST_PART = 50_000
+_LARGEST_PART = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -47,23 +50,38 @@ class Biases:
 @shared
 def fit_biases(training: Training, settings: BiasSettings) -> Biases:
     """Start from zero; each sweep refits all movie biases, then all user biases."""
-    mean, n_users, n_movies = run_together(
+    mean, user_census, movie_census = run_together(
         training.spark,
         lambda: training.mean,
-        lambda: training.count_ids(USERS),
-        lambda: training.count_ids(MOVIES),
+        lambda: training.census(USERS),
+        lambda: training.census(MOVIES),
     )
     centred = training.ratings.select(*PAIR, (F.col("rating") - number(mean)).alias("gap"))
+    # If movie biases can be broadcast and no user is hot, the ratings are laid out by user once.
+    # User biases are then used where they are computed, and a sweep shuffles only sums per movie.
+    parts = task_count(training.spark, training.size, _SMALLEST_PART, _LARGEST_PART)
+    has_hot_user = user_census.most_ratings > training.size / parts
+    by_user = may_broadcast(movie_census.n_ids) and not has_hot_user
+    if by_user:
+        centred = centred.repartition(parts, "user_id").persist()
+        centred.count()
+
     users = training.users.selectExpr("user_id", "0D AS user_bias")
     movies = training.movies.selectExpr("movie_id", "0D AS movie_bias")
-    for remaining in reversed(range(settings.sweeps)):
-        with_users = lookup(centred, users, "user_id", n_keys=n_users)
-        movies = _refit(with_users, MOVIES, settings.movie_damping)
-        if remaining % _SWEEPS_PER_PLAN == 0:
-            movies = materialize(movies, "movie-biases")
-        with_movies = lookup(centred, movies, "movie_id", n_keys=n_movies)
-        users = _refit(with_movies, USERS, settings.user_damping)
-    return Biases(mean, materialize(users, "user-biases"), movies)
+    try:
+        for remaining in reversed(range(settings.sweeps)):
+            if by_user:
+                with_users = centred.join(users.hint("shuffle_hash"), "user_id")
+            else:
+                with_users = lookup(centred, users, "user_id", n_keys=user_census.n_ids)
+            movies = _refit(with_users, MOVIES, settings.movie_damping)
+            if remaining % _SWEEPS_PER_PLAN == 0:
+                movies = materialize(movies, "movie-biases")
+            with_movies = lookup(centred, movies, "movie_id", n_keys=movie_census.n_ids)
+            users = _refit(with_movies, USERS, settings.user_damping)
+        return Biases(mean, materialize(users, "user-biases"), movies)
+    finally:
+        centred.unpersist()
 
 
 @shared

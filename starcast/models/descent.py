@@ -1,12 +1,9 @@
 """Stochastic gradient descent on sharded ratings, for factorisation machines and their relatives.
 
-Each *field* of a rating (its user, its movie, ...) selects a vector and a bias. The estimate is an
-intercept, plus the biases, plus the dot products of every two of the vectors.
-
-Every shard descends on its own copy of the parameters it touches, and a shuffle by id then merges
-the copies. Adding up changes is right for an id that moved little; averaging them is right for one
-that settled in every shard. ``_Sharers.damping`` moves between the two as a quadratic error
-would. It also combines the steps of one mini-batch, so a movie that everyone rated stays stable.
+Ratings are sharded by user. Every shard descends for a few passes on its own copy of the parameters
+that it touches, and a shuffle by id then merges the copies. Adding up their changes is right for an
+id that moved little; averaging them is right for one that settled in every shard. The merge moves
+between the two by the *loads* that ``minibatch`` describes.
 """
 
 from __future__ import annotations
@@ -18,21 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import AccumulatorParam
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, USERS
 from starcast.functions.arrays import list_column, matrix, run_starts, slices, stable_order, values
+from starcast.models.minibatch import Batch, Parameters, PooledSelection, Selection, Sharers, Step
 from starcast.models.shards import Shards
 from starcast.scratch import discard, materialize
+from starcast.tasks import apply_per_task
 
 _RATINGS_PER_BATCH = 1024
 _MERGES_PER_PLAN = 4
 _KEYS = ["field", "id", "shard"]
-_KEY_SCHEMA = "field int, id bigint, shard int"
-_COPY_SCHEMA = f"{_KEY_SCHEMA}, numbers array<float>"
-_CHANGE_SCHEMA = f"{_COPY_SCHEMA}, change array<float>, load array<float>"
+_COPY_SCHEMA = "field int, id bigint, shard int, numbers array<float>"
+_CHANGE_SCHEMA = f"{_COPY_SCHEMA}, change array<float>, loads array<float>"
 
 # From a field's number and one rating for each of some ids, the first parameters of those ids.
 Start = Callable[[int, pa.Table], np.ndarray]
@@ -62,14 +60,13 @@ class Descent:
     seed: int = 0
 
     @property
-    def shape(self) -> tuple[int, int]:
-        """The parameters of one id: per trial the vector, followed by the bias if there is one."""
-        return len(self.steps[0]), self.size + (self.intercept is not None)
+    def trials(self) -> int:
+        return len(self.steps[0])
 
-    @property
-    def load_shape(self) -> tuple[int, int]:
-        """How hard one id was pushed: per trial a figure for the vector, and one for the bias."""
-        return len(self.steps[0]), 1 + (self.intercept is not None)
+    def unpack(self, rows: pa.Table, name: str) -> list[np.ndarray]:
+        """Vectors and biases ``[row, trial, entry]`` of a column that holds both for each trial."""
+        numbers = matrix(rows, name, self.trials, self.size + (self.intercept is not None))
+        return np.split(numbers, [self.size], axis=2)
 
 
 class Descended(NamedTuple):
@@ -90,103 +87,45 @@ def descend(
     ratings: DataFrame, total: int, fields: Sequence[Field], start: Start, descent: Descent
 ) -> Descended:
     """Fit ``total`` ratings, which hold the columns that the fields and ``start`` read."""
-    spark = ratings.sparkSession
-    shards = Shards(ratings, USERS, total, len(fields) * int(np.prod(descent.shape)))
-    squared_errors = spark.sparkContext.accumulator({}, _ByShardAndPass())
+    shards = Shards(ratings, USERS, total, len(fields) * descent.trials * (descent.size + 1))
+    # Per pass, each trial's squared errors and then their count. A rerun task adds to both alike.
+    tally = ratings.sparkSession.sparkContext.accumulator(0.0, AddingAccumulatorParam(0.0))
 
-    def run(copies: DataFrame, passes: range) -> DataFrame:
-        is_last = passes.stop == len(descent.steps)
-
-        def train(rows: pa.Table, sent: pa.Table) -> pa.Table:
-            current = sent if passes.start else _first_copies(rows, fields, start, descent)
+    def train(copies: DataFrame | None, passes: slice) -> DataFrame:
+        def go_on(rows: pa.Table, current: pa.Table) -> pa.Table:
             changes, errors = _train_shard(rows, current, fields, descent, passes)
-            squared_errors.add(errors)
+            tally.add(errors)
             return changes
 
-        owner = F.expr(f"int(pmod(xxhash64(field, id), {shards.count}))")
-        changes = shards.apply(train, copies, _CHANGE_SCHEMA).withColumn("owner", owner)
-        by_owner = changes.repartitionById(shards.count, "owner").groupBy("owner")
-        return by_owner.applyInArrow(lambda rows: _merge(rows, descent, is_last), _COPY_SCHEMA)
-
-    stored = copies = spark.createDataFrame([], _COPY_SCHEMA).limit(0)
-    for merge, part in enumerate(slices(len(descent.steps), descent.passes_per_merge), start=1):
-        copies = run(copies, range(part.start, part.stop))
-        if merge % _MERGES_PER_PLAN == 0 or part.stop == len(descent.steps):
-            outdated, stored = stored, materialize(copies, "descent")
-            discard(outdated)
-            copies = stored
-
-    errors = np.zeros(np.shape(descent.steps))
-    for (_, number), sums in squared_errors.value.items():
-        errors[number] += sums
-    tables = {
-        field: stored.where(f"field = {number}").select("id", "numbers").toDF(field.key, "features")
-        for number, field in enumerate(fields)
-    }
-    return Descended(tables, np.sqrt(errors / max(total, 1)))
-
-
-class _ByShardAndPass(AccumulatorParam):
-    """Keyed, so a task that runs twice replaces its figures instead of doubling them."""
-
-    def zero(self, value: dict) -> dict:
-        return {}
+        def begin(rows: pa.Table) -> pa.Table:
+            return go_on(rows, _first_copies(rows, fields, start, descent))
 
-    def addInPlace(self, known: dict, more: dict) -> dict:
-        known.update(more)
-        return known
+        if copies is None:
+            return shards.apply(begin, _CHANGE_SCHEMA)
+        return shards.apply(go_on, _CHANGE_SCHEMA, copies)
 
+    def merge(changes: DataFrame, is_last: bool) -> DataFrame:
+        def merge_part(rows: pa.Table) -> pa.Table:
+            return _merge_copies(rows, descent, is_last)
 
-class _Sharers:
-    """Rows grouped by a key that they share; ``keys[g]`` is that of group g, ``of[r]`` r's group."""
-
-    def __init__(self, keys: np.ndarray):
-        self.of, self.keys = pd.factorize(keys)
-        self.sizes = np.bincount(self.of)
-        order = stable_order(self.of)
-        self.first = order[np.cumsum(self.sizes) - self.sizes]
-        # Most groups are a single row and need no adding.
-        self._several = np.flatnonzero(self.sizes > 1)
-        self._rows = order[np.repeat(self.sizes > 1, self.sizes)]
-        self._starts = np.cumsum(self.sizes[self._several]) - self.sizes[self._several]
-
-    def sum(self, rows: np.ndarray) -> np.ndarray:
-        sums = rows.take(self.first, axis=0)
-        sums[self._several] = np.add.reduceat(rows.take(self._rows, axis=0), self._starts)
-        return sums
-
-    def damping(self, loads: np.ndarray) -> np.ndarray:
-        """The share of a group's simultaneous changes that remains if they are made in turn.
-
-        A change with load a (step size times curvature) removes 1 - exp(-a) of the error before it.
-        """
-        in_turn, at_once = -np.expm1(-self.sum(loads)), self.sum(-np.expm1(-loads))
-        return np.divide(in_turn, at_once, out=np.ones_like(at_once), where=at_once > 0)
-
-
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("rtk,rtk->rt", left, right)
-
-
-def _scale(moves: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Multiply vectors by the first of the factors and biases, if there are any, by the last."""
-    scaled = moves * factors[..., :1]
-    scaled[..., -1] = moves[..., -1] * factors[..., -1]
-    return scaled
+        parts = changes.withColumn("part", F.expr(f"int(pmod(xxhash64(id), {shards.count}))"))
+        return apply_per_task([parts], "part", shards.count, merge_part, _COPY_SCHEMA)
 
+    copies, outdated = None, []
+    for merges, passes in enumerate(slices(len(descent.steps), descent.passes_per_merge), start=1):
+        is_last = passes.stop == len(descent.steps)
+        copies = merge(train(copies, passes), is_last)
+        if is_last or merges % _MERGES_PER_PLAN == 0:
+            copies = materialize(copies, "descent")
+            discard(*outdated)
+            outdated = [copies]
 
-def _merge(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
-    """Combine the copies of each id. Every sender gets the result back; at the end only one."""
-    changes = changes.sort_by([(name, "ascending") for name in _KEYS])
-    copies = _Sharers(np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id"))))
-    damping = copies.damping(matrix(changes, "load", *descent.load_shape))
-    merged = matrix(changes, "numbers", *descent.shape)[copies.first]
-    merged += _scale(copies.sum(matrix(changes, "change", *descent.shape)), damping)
-    if is_last:
-        changes = changes.select(_KEYS).take(copies.first)
-    else:
-        changes, merged = changes.select(_KEYS), merged[copies.of]
-    return changes.append_column("numbers", list_column(merged))
+    sums = tally.value + np.zeros((len(descent.steps), descent.trials + 1))
+    tables = {
+        field: copies.where(f"field = {number}").select("id", "numbers").toDF(field.key, "features")
+        for number, field in enumerate(fields)
+    }
+    return Descended(tables, np.sqrt(sums[:, :-1] / np.maximum(sums[:, -1:], 1)))
 
 
 def _first_copies(
@@ -196,129 +135,85 @@ def _first_copies(
     copies = []
     for number, field in enumerate(fields):
         ids, first = np.unique(values(ratings, field.key), return_index=True)
-        numbers = np.tile(start(number, ratings.take(first)).astype(np.float32), descent.shape[0])
-        columns = [np.full(len(ids), number, np.int32), ids.astype(np.int64), ratings["shard"].take(first)]
-        copies.append(pa.table([*columns, list_column(numbers)], names=[*_KEYS, "numbers"]))
+        examples = ratings.take(first)
+        columns = {
+            "field": np.full(len(ids), number, np.int32),
+            "id": ids.astype(np.int64),
+            "shard": examples["shard"],
+            "numbers": list_column(np.tile(np.float32(start(number, examples)), descent.trials)),
+        }
+        copies.append(pa.table(columns))
     return pa.concat_tables(copies)
 
 
 def _train_shard(
-    ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], descent: Descent, passes: range
-) -> tuple[pa.Table, dict]:
+    ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], descent: Descent, passes: slice
+) -> tuple[pa.Table, np.ndarray]:
     """Make some passes over one shard. The outcome does not depend on the order of its rows."""
-    shard = ratings["shard"][0].as_py()
-    random = np.random.default_rng([descent.seed, shard, passes.start])
-    batches = _batches(ratings, copies, fields, random)
-    start = matrix(copies, "numbers", *descent.shape)
-    numbers, load = start.copy(), np.zeros((len(start), *descent.load_shape), dtype=np.float32)
-    errors = {}
+    random = np.random.default_rng([descent.seed, ratings["shard"][0].as_py(), passes.start])
+    batches = _batches(ratings, copies, fields, descent.intercept or 0.0, random)
+    before = descent.unpack(copies, "numbers")
+    trials = [[Parameters(part[:, trial]) for part in before] for trial in range(descent.trials)]
+    errors = np.zeros((len(descent.steps), descent.trials + 1))
+    errors[passes, -1] = ratings.num_rows
+
     # A step size that is too large ends in NaN, which the caller reports as divergence.
     with np.errstate(over="ignore", invalid="ignore"):
-        for number in passes:
-            step = np.array(descent.steps[number], dtype=np.float32)[:, None]
+        for number in range(passes.start, passes.stop):
             random.shuffle(batches)
-            errors[shard, number] = sum(b.learn(numbers, load, step, descent) for b in batches)
-        change = list_column(numbers - start)
-    changes = copies.select([*_KEYS, "numbers"]).append_column("change", change)
-    return changes.append_column("load", list_column(load)), errors
+            for trial, (vectors, biases) in enumerate(trials):
+                step = Step(float(descent.steps[number][trial]), descent.penalty)
+                errors[number, trial] = sum(batch.learn(vectors, biases, step) for batch in batches)
+        after = [part for trial in trials for part in trial]
+        change = np.hstack([part.rows for part in after]) - matrix(copies, "numbers", -1)
+
+    loads = np.column_stack([part.loads for part in after])
+    changes = copies.select([*_KEYS, "numbers"]).append_column("change", list_column(change))
+    return changes.append_column("loads", list_column(loads)), errors
 
 
 def _batches(
-    ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], random: np.random.Generator
-) -> list[_Batch]:
+    ratings: pa.Table,
+    copies: pa.Table,
+    fields: Sequence[Field],
+    intercept: float,
+    random: np.random.Generator,
+) -> list[Batch]:
     """Mini-batches of whole users, the users in random order."""
     ratings = ratings.sort_by([(name, "ascending") for name in PAIR])
     turn = random.permutation(ratings.num_rows)[run_starts(values(ratings, "user_id"))]
     ratings = ratings.take(stable_order(turn))
     user = run_starts(values(ratings, "user_id"))
+    cuts = np.flatnonzero(np.diff(user // _RATINGS_PER_BATCH)) + 1
 
-    slots, weights = [], []
-    for number, field in enumerate(fields):
+    def selections(number: int, field: Field) -> list[Selection]:
         own = np.flatnonzero(values(copies, "field") == number)
-        ids = pd.Index(values(copies, "id")[own])
-        slots.append(own[ids.get_indexer(values(ratings, field.key))])
-        weights.append(values(ratings, field.weight) if field.weight else np.ones(len(user)))
-    slots, weights = np.array(slots), np.array(weights, dtype=np.float32)
-    stars = values(ratings, "rating").astype(np.float32)
+        found = pd.Index(values(copies, "id")[own]).get_indexer(values(ratings, field.key))
+        slots = np.split(own[found], cuts)
+        if field.pooled:
+            return list(map(PooledSelection, slots, np.split(user, cuts)))
+        if field.weight:
+            weights = np.split(np.float32(values(ratings, field.weight)), cuts)
+            return list(map(Selection, slots, weights))
+        return list(map(Selection, slots))
 
-    cuts = np.flatnonzero(np.diff(user // _RATINGS_PER_BATCH)) + 1
-    return [
-        _Batch(fields, stars[rows], slots[:, rows], weights[:, rows], user[rows])
-        for rows in np.split(np.arange(len(user)), cuts)
-    ]
+    targets = np.split(np.float32(values(ratings, "rating") - intercept), cuts)
+    by_field = [selections(number, field) for number, field in enumerate(fields)]
+    return list(map(Batch, targets, zip(*by_field)))
 
 
-class _Batch:
-    """Ratings that are learned from together. ``slots[f]`` locates their parameters of field f."""
-
-    def __init__(
-        self,
-        fields: Sequence[Field],
-        stars: np.ndarray,
-        slots: np.ndarray,
-        weights: np.ndarray,
-        user: np.ndarray,
-    ):
-        self.fields, self.stars, self.slots = fields, stars[:, None], slots
-        self.sharers, self.users = [_Sharers(slot) for slot in slots], _Sharers(user)
-        weights[[field.pooled for field in fields]] /= self.users.sizes[self.users.of]
-        self.weights = weights[..., None, None]
-
-    def learn(
-        self, numbers: np.ndarray, load: np.ndarray, step: np.ndarray, descent: Descent
-    ) -> np.ndarray:
-        """Move ``numbers`` against the error, add to ``load`` and return the squared errors."""
-        inputs = [self._weigh(f, numbers.take(slot, axis=0)) for f, slot in enumerate(self.slots)]
-        estimate, slopes = self._estimate(inputs, descent)
-        error = (self.stars - estimate)[..., None]
-        for number, (sharers, slope) in enumerate(zip(self.sharers, slopes)):
-            pull = self._pool(number, slope * error)
-            if self.fields[number].pooled:
-                own = inputs[number][..., : descent.size]
-                pull[..., : descent.size] -= self._pool(number, error) * own
-            loads = step * (self._curvature(number, slope, descent) + descent.penalty)
-            current = numbers.take(sharers.keys, axis=0)
-            move = sharers.sum(self._weigh(number, pull))
-            if descent.penalty:
-                move -= np.float32(descent.penalty * sharers.sizes)[:, None, None] * current
-            numbers[sharers.keys] = current + _scale(move, step * sharers.damping(loads))
-            load[sharers.keys] += sharers.sum(loads)
-        return np.square(error, dtype=np.float64).sum(axis=(0, 2))
-
-    def _estimate(
-        self, inputs: list[np.ndarray], descent: Descent
-    ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The estimates, and their slope in each field: the other vectors' sum, and 1 in a bias.
-
-        The ids of a pooled field also meet each other. Its slope is therefore the sum of all
-        vectors, and each id's product with itself is taken out afterwards.
-        """
-        vectors = [self._pool(number, rows) for number, rows in enumerate(inputs)]
-        total = sum(vectors[1:], vectors[0])
-        doubled = 0 if descent.intercept is None else 2 * descent.intercept + total[..., -1]
-        slopes = []
-        for number, (field, vector) in enumerate(zip(self.fields, vectors)):
-            slope = total.copy() if field.pooled else total - vector
-            if descent.intercept is not None:
-                slope[..., -1] = 1
-            doubled = doubled + _dots(vector, slope)
-            if field.pooled:
-                own = inputs[number][..., : descent.size]
-                doubled -= self._pool(number, _dots(own, own))
-            slopes.append(slope)
-        return doubled / 2, slopes
-
-    def _curvature(self, number: int, slope: np.ndarray, descent: Descent) -> np.ndarray:
-        curvature = np.ones((len(slope), *descent.load_shape), dtype=np.float32)
-        curvature[..., 0] = _dots(slope[..., : descent.size], slope[..., : descent.size])
-        return curvature * self.weights[number] ** 2 if self.fields[number].weight else curvature
-
-    def _weigh(self, number: int, per_rating: np.ndarray) -> np.ndarray:
-        field = self.fields[number]
-        return per_rating * self.weights[number] if field.weight or field.pooled else per_rating
-
-    def _pool(self, number: int, per_rating: np.ndarray) -> np.ndarray:
-        """For a pooled field, each rating's sum over all ratings of its user."""
-        if not self.fields[number].pooled:
-            return per_rating
-        return self.users.sum(per_rating).take(self.users.of, axis=0)
+def _merge_copies(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
+    """Combine the copies of each id. Every sender gets the result back; at the end only one."""
+    changes = changes.sort_by([(name, "ascending") for name in _KEYS])
+    copies = Sharers(np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id"))))
+    loads = matrix(changes, "loads", descent.trials, 2)
+    moves = [
+        copies.sum(part) * copies.damping(loads[..., number])
+        for number, part in enumerate(descent.unpack(changes, "change"))
+    ]
+    merged = matrix(changes, "numbers", descent.trials, -1)[copies.first] + np.dstack(moves)
+    if is_last:
+        receivers = changes.select(_KEYS).take(copies.first)
+    else:
+        receivers, merged = changes.select(_KEYS), merged[copies.of]
+    return receivers.append_column("numbers", list_column(merged))

@@ -84,7 +84,9 @@ def predict_direct(training: Training, pairs: DataFrame, scorer: str) -> DataFra
     return direct_scores(training, pairs, [scorer]).withColumnRenamed(scorer, "prediction")
 
 
-def recovered_movie_means(training: Training, pairs: DataFrame, methods: Sequence[str]) -> DataFrame:
+def recovered_movie_means(
+    training: Training, pairs: DataFrame, methods: Sequence[str]
+) -> DataFrame:
     """Add ``by_<method>``: the movie's mean normalised rating, put back on the user's scale.
 
     A movie without normalised ratings counts as 0. A user without the needed habit gets null.
@@ -164,7 +166,9 @@ def _term_builders(
 
 
 def _means(training: Training, side: Side) -> _Term:
-    mean, table = run_together(training.spark, lambda: training.mean, lambda: training.of_side(side))
+    mean, table = run_together(
+        training.spark, lambda: training.mean, lambda: training.of_side(side)
+    )
     return _Term(mean, side, table, f"{side.name}_mean")
 
 
@@ -172,8 +176,8 @@ def _means(training: Training, side: Side) -> _Term:
 def _medians(training: Training, side: Side) -> _Term:
     if training.in_whole_stars:
         return _Term(training.mean, side, training.of_side(side), "star_median")
-    medians = materialize(grouped_median(training.ratings, side.key, "rating"), "medians")
-    return _Term(training.mean, side, medians, "median")
+    medians = grouped_median(training.ratings, side.key, "rating", training.size)
+    return _Term(training.mean, side, materialize(medians, "medians"), "median")
 
 
 @shared
@@ -181,4 +185,4 @@ def _overall_median(training: Training) -> float | None:
     if training.in_whole_stars or not training.size:
         return training.star_median
     as_one = training.ratings.withColumn("everyone", F.lit(0))
-    return grouped_median(as_one, "everyone", "rating").first().median
+    return grouped_median(as_one, "everyone", "rating", training.size).first().median

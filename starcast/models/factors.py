@@ -40,7 +40,8 @@ class Factors:
         """Add ``user_features`` and ``movie_features``, null for an id without a vector."""
         users = self.users.selectExpr("user_id", "features AS user_features")
         movies = self.movies.selectExpr("movie_id", "features AS movie_features")
-        return pairs.join(movies, "movie_id", "left").join(users, "user_id", "left")
+        # Users are the likelier side to need a shuffle, so they come while the rows are narrow.
+        return pairs.join(users, "user_id", "left").join(movies, "movie_id", "left")
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction``: the unclipped dot product, null if a vector is missing."""
@@ -71,8 +72,8 @@ class Factors:
         )
         scored = shards.apply(
             lambda rows, vectors: _score_shard(rows.drop_columns("shard"), vectors, shape),
-            users.unionByName(movies, allowMissingColumns=True),
             f"{pairs.schema.toNullable().toDDL()}, seen boolean, products array<double>",
+            users.unionByName(movies, allowMissingColumns=True),
         )
         each = scored.select("*", F.posexplode("products").alias("trial", "product"))
         return each.selectExpr(*pairs.columns, "if(seen, product, NULL) AS prediction", "trial")

@@ -40,13 +40,24 @@ class LeastSquares:
         if min(self.penalties) <= 0:
             raise ValueError("a penalty must be above 0, or ids with few ratings have no solution")
 
+    def fit(self, others: np.ndarray, stars: np.ndarray) -> np.ndarray:
+        """Vectors ``[id, penalty, k]`` from a batch of ``_by_count``, with n ratings per id."""
+        n_ratings = others.shape[-1]
+        if n_ratings >= self.size or self.nonnegative:
+            return self.solve(_normal_equations(others, stars), n_ratings)
+        # The solution is a mix of the n other vectors, and n equations give their shares.
+        kernel = others.mT @ others + self._penalty(n_ratings) * np.eye(n_ratings)
+        return (others @ np.linalg.solve(kernel, stars))[..., 0]
+
     def solve(self, equations: np.ndarray, n_ratings: int) -> np.ndarray:
         """Vectors ``[id, penalty, k]`` from ``[id, penalty, k, k + 1]``: X'X beside X'y."""
-        penalty = np.array(self.penalties) * (n_ratings if self.per_rating else 1)
-        gram = equations[..., :-1] + penalty[:, None, None] * np.eye(self.size)
+        gram = equations[..., :-1] + self._penalty(n_ratings) * np.eye(self.size)
         target = np.broadcast_to(equations[..., -1], gram.shape[:-1])
         return (_solve_nonnegative if self.nonnegative else _solve)(gram, target)
 
+    def _penalty(self, n_ratings: int) -> np.ndarray:
+        return np.array(self.penalties)[:, None, None] * (n_ratings if self.per_rating else 1)
+
 
 def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataFrame:
     """The stored table ``(id of the sharded side, n_used, features)``.
@@ -58,23 +69,28 @@ def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataF
 
     def solve_shard(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
         parts = [_result(np.empty(0, np.int64), 0, True, np.empty((0, 0)))]
-        for ids, n_used, equations in _equations(ratings, vectors, key, other, problem):
-            is_hot = np.isin(ids, hot_ids)
+        for ids, others, stars in _by_count(ratings, vectors, key, other, problem):
+            n_used, is_hot = others.shape[-1], np.isin(ids, hot_ids)
             if is_hot.any():
-                parts.append(_result(ids[is_hot], n_used, False, equations[is_hot]))
-                ids, equations = ids[~is_hot], equations[~is_hot]
-            parts.append(_result(ids, n_used, True, problem.solve(equations, n_used)))
-        return pa.concat_tables(parts)
-
-    def solve_hot(parts: pa.Table) -> pa.Table:
-        equations = matrix(parts, "numbers", -1, problem.size, problem.size + 1).sum(axis=0)
-        n_used = values(parts, "n_used").sum()
-        return _result(values(parts, "id")[:1], n_used, True, problem.solve(equations[None], n_used))
+                equations = _normal_equations(others[is_hot], stars[is_hot])
+                parts.append(_result(ids[is_hot], n_used, False, equations))
+                ids, others, stars = ids[~is_hot], others[~is_hot], stars[~is_hot]
+            parts.append(_result(ids, n_used, True, problem.fit(others, stars)))
+        return pa.Table.from_batches(parts)
+
+    def solve_hot(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_used = equations = 0
+        for batch in parts:
+            hot_id = values(batch, "id")[:1]
+            n_used += values(batch, "n_used").sum()
+            equations += matrix(batch, "numbers", -1, problem.size, problem.size + 1).sum(axis=0)
+        yield _result(hot_id, n_used, True, problem.solve(equations[None], n_used))
 
     def store(rows: DataFrame) -> DataFrame:
         return materialize(rows.selectExpr(f"id AS {key}", "n_used", "numbers AS features"), key)
 
-    results = shards.apply(solve_shard, shards.address(fixed.select(other, "features"), other), _SCHEMA)
+    addressed = shards.address(fixed.select(other, "features"), other)
+    results = shards.apply(solve_shard, _SCHEMA, addressed)
     if not hot_ids:
         return store(results)
     results = materialize(results, "equations")
@@ -84,10 +100,10 @@ def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataF
     return solved
 
 
-def _equations(
+def _by_count(
     ratings: pa.Table, vectors: pa.Table, key: str, other: str, problem: LeastSquares
-) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """The normal equations of a shard, batched over ids with the same number of ratings."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of ids with n ratings each: ids, vectors ``[id, penalty, k, n]``, stars to match."""
     if not vectors.num_rows:
         return
     features = matrix(vectors, "features", -1, problem.size)
@@ -102,9 +118,12 @@ def _equations(
         per_id = len(problem.penalties) * problem.size * max(count, problem.size)
         for part in slices(len(alike), _NUMBERS_AT_ONCE // per_id):
             rows = starts[alike[part], None] + np.arange(count)
-            design = features[vector[rows]].transpose(0, 2, 3, 1)
-            sides = [design @ design.swapaxes(2, 3), design @ stars[rows][:, None, :, None]]
-            yield ids[alike[part]], count, np.concatenate(sides, axis=-1)
+            others = features[vector[rows]].transpose(0, 2, 3, 1)
+            yield ids[alike[part]], others, stars[rows][:, None, :, None]
+
+
+def _normal_equations(others: np.ndarray, stars: np.ndarray) -> np.ndarray:
+    return np.concatenate([others @ others.mT, others @ stars], axis=-1)
 
 
 def _solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -128,8 +147,8 @@ def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.maximum(vectors, 0)
 
 
-def _result(ids: np.ndarray, n_used: int, is_solved: bool, numbers: np.ndarray) -> pa.Table:
-    return pa.table(
+def _result(ids: np.ndarray, n_used: int, is_solved: bool, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
         {
             "id": ids,
             "n_used": np.full(len(ids), n_used, dtype=np.int64),

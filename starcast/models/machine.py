@@ -95,7 +95,7 @@ class Machine:
         )
 
     def _pooled(self, field: Field, table: DataFrame) -> DataFrame:
-        """Per user: the mean parameters of the pooled ids, and their interactions among themselves."""
+        """Per user: the mean parameters of the pooled ids, and the dot products among them."""
         mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(self.size + 1))})")
         own_squares = F.avg(dot("features", "features", self.size)) / F.count("*")
         users = (

@@ -1,0 +1,174 @@
+"""One gradient step of a factorisation machine on a small batch of ratings.
+
+Each *field* of a rating (its user, its movie, ...) selects a vector and a bias. The estimate is the
+sum of the biases plus the dot products of every two of the vectors.
+
+The *load* of a step is its size times the curvature of the error. A step with load a removes the
+share 1 - exp(-a) of the error before it. That tells how far to damp steps that hit one id at the
+same time, so that a movie which everyone rated moves as if they had come in turn.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+from starcast.functions.arrays import stable_order
+
+# Keeps the damping at 1 where nothing moves.
+_NO_LOAD = 1e-30
+
+
+class Sharers:
+    """Rows grouped by a key that they share: row r is in group ``of[r]``, of key ``keys[g]``."""
+
+    def __init__(self, keys: np.ndarray):
+        self.of, self.keys = pd.factorize(keys)
+        self.sizes = np.bincount(self.of)
+        order = stable_order(self.of)
+        self.first = order[np.cumsum(self.sizes) - self.sizes]
+        self._are_runs = bool(np.all(np.diff(self.of) >= 0))
+        # Most groups are a single row and need no adding.
+        self._several = np.flatnonzero(self.sizes > 1)
+        self._rows = order[np.repeat(self.sizes > 1, self.sizes)]
+        self._starts = np.cumsum(self.sizes[self._several]) - self.sizes[self._several]
+
+    def sum(self, rows: np.ndarray) -> np.ndarray:
+        if self._are_runs:
+            return np.add.reduceat(rows, self.first)
+        sums = rows.take(self.first, axis=0)
+        sums[self._several] = np.add.reduceat(rows.take(self._rows, axis=0), self._starts)
+        return sums
+
+    def damping(self, loads: np.ndarray) -> np.ndarray:
+        """The share of a group's simultaneous changes that remains if they are made in turn."""
+        shared = loads.take(self._rows, axis=0)
+        in_turn = np.expm1(-np.add.reduceat(shared, self._starts))
+        at_once = np.add.reduceat(np.expm1(-shared), self._starts)
+        shares = np.ones((len(self.keys), *loads.shape[1:]), dtype=loads.dtype)
+        shares[self._several] = (in_turn - _NO_LOAD) / (at_once - _NO_LOAD)
+        return shares[..., None]
+
+
+class Parameters:
+    """The vectors or the biases of a shard, a row per field and id, and each row's total load."""
+
+    def __init__(self, start: np.ndarray):
+        self.rows = start.copy()
+        self.loads = np.zeros(len(start), dtype=np.float32)
+
+
+class Step(NamedTuple):
+    size: float
+    penalty: float
+
+
+class Selection:
+    """One field of a batch: the row of parameters that each rating selects, and its weight."""
+
+    def __init__(self, slots: np.ndarray, weights: np.ndarray | None = None):
+        self.slots, self.weights, self.ids = slots, weights, Sharers(slots)
+        self.counts = np.float32(self.ids.sizes)[:, None]
+
+    def read(self, parameters: Parameters) -> np.ndarray:
+        """What the field adds to each rating."""
+        return self._weigh(parameters.rows.take(self.slots, axis=0))
+
+    def within(self, vectors: Parameters) -> np.ndarray | float:
+        """The dot products among the field's own vectors; a single vector has none."""
+        return 0.0
+
+    def move_vectors(
+        self, vectors: Parameters, others: np.ndarray, errors: np.ndarray, step: Step
+    ) -> None:
+        """``others`` is each rating's sum of the vectors of all other fields."""
+        slopes = self._weigh(others)
+        self._move(vectors, slopes * (step.size * errors), _dots(slopes, slopes), step)
+
+    def move_biases(self, biases: Parameters, errors: np.ndarray, step: Step) -> None:
+        curvature = np.ones(len(errors), np.float32) if self.weights is None else self.weights**2
+        self._move(biases, self._weigh(step.size * errors), curvature, step)
+
+    def _move(
+        self, parameters: Parameters, changes: np.ndarray, curvature: np.ndarray, step: Step
+    ) -> None:
+        loads = step.size * (curvature + step.penalty)
+        current, moves = parameters.rows.take(self.ids.keys, axis=0), self.ids.sum(changes)
+        damping = self.ids.damping(loads)
+        moves *= damping
+        if step.penalty:
+            current *= 1 - step.size * step.penalty * self.counts * damping
+        current += moves
+        parameters.rows[self.ids.keys] = current
+        np.add.at(parameters.loads, self.slots, loads)
+
+    def _weigh(self, rows: np.ndarray) -> np.ndarray:
+        return rows if self.weights is None else rows * self.weights[:, None]
+
+
+class PooledSelection(Selection):
+    """A field for which each rating takes the mean over what all ratings of its user select."""
+
+    def __init__(self, slots: np.ndarray, users: np.ndarray):
+        self.users = Sharers(users)
+        super().__init__(slots, np.float32(1 / self.users.sizes)[self.users.of])
+
+    def read(self, parameters: Parameters) -> np.ndarray:
+        return self._pool(super().read(parameters))
+
+    def within(self, vectors: Parameters) -> np.ndarray:
+        own = super().read(vectors)
+        return self._pool(_dots(own, self._pool(own) - own)) / 2
+
+    def move_vectors(
+        self, vectors: Parameters, others: np.ndarray, errors: np.ndarray, step: Step
+    ) -> None:
+        # A pooled vector meets all vectors of each of the user's ratings, except for itself.
+        own = super().read(vectors)
+        everything = others + self._pool(own)
+        pulls = self._pool(everything * errors) - own * self._pool(errors)
+        self._move(vectors, step.size * self._weigh(pulls), _dots(everything, everything), step)
+
+    def move_biases(self, biases: Parameters, errors: np.ndarray, step: Step) -> None:
+        changes = step.size * self._weigh(self._pool(errors))
+        self._move(biases, changes, np.ones_like(self.weights), step)
+
+    def _pool(self, rows: np.ndarray) -> np.ndarray:
+        return self.users.sum(rows).take(self.users.of, axis=0)
+
+
+class Batch(NamedTuple):
+    """Ratings that are learned from together. ``targets`` are their stars minus the intercept."""
+
+    targets: np.ndarray
+    fields: Sequence[Selection]
+
+    def learn(self, vectors: Parameters, biases: Parameters, step: Step) -> float:
+        """Move the parameters against the error, and return its sum of squares before the move."""
+        has_biases = biases.rows.size > 0
+        selected = [field.read(vectors) for field in self.fields]
+        others = _sums_of_others(selected)
+        estimates = sum(map(_dots, selected, others)) / 2
+        for field in self.fields:
+            estimates += field.within(vectors) + (field.read(biases)[:, 0] if has_biases else 0)
+
+        errors = (self.targets - estimates)[:, None]
+        for field, rest in zip(self.fields, others):
+            field.move_vectors(vectors, rest, errors, step)
+            if has_biases:
+                field.move_biases(biases, errors, step)
+        return np.square(errors, dtype=np.float64).sum()
+
+
+def _sums_of_others(vectors: list[np.ndarray]) -> list[np.ndarray]:
+    if len(vectors) == 2:
+        return vectors[::-1]
+    total = sum(vectors[1:], vectors[0])
+    return [total - vector for vector in vectors]
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("rk,rk->r", left, right)

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
-from starcast.functions.arrays import UNITS, matrix, run_starts, settled, slices, values
+from starcast.functions.arrays import UNITS, Groups, matrix, run_starts, settled, slices, values
 from starcast.models.factors import Factors
 from starcast.operators.ranking import top_k
 from starcast.parallel import run_together
@@ -27,9 +29,11 @@ from starcast.tasks import apply_per_task, task_count
 log = logging.getLogger(__name__)
 
 _SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 18
 _SMALLEST_TILE = 2_000_000
-_LANES = 256
+# Movies are dealt into lanes, whose peak scores give a cheap bar; a step is one movie per lane.
+_LANES = 128
+_FIRST_DEPTH = 8
 _PROBE_SPACE = 1 << 40
 
 
@@ -47,7 +51,7 @@ def top_movies(
 ) -> DataFrame:
     """The exact k best movies of every user, leaving out the user-movie pairs in ``rated``.
 
-    The score matrix is cut into tiles. A task multiplies its tile in memory and emits k rows per
+    The score matrix is cut into tiles. A task searches its tile in memory and emits k rows per
     user, so user-movie pairs never become rows.
     """
     spark, size = rated.sparkSession, factors.size
@@ -68,12 +72,12 @@ def top_movies(
     for table, key in zip((factors.users, factors.movies), PAIR):
         excluded = excluded.join(table.select(key), key, "left_semi")
     users = place(factors.users.select("user_id", "features"))
+    asking = users.unionByName(place(excluded), allowMissingColumns=True)
     best = apply_per_task(
-        users.unionByName(place(excluded), allowMissingColumns=True),
-        place(factors.movies.select("movie_id", "features")),
+        [asking, place(factors.movies.select("movie_id", "features"))],
         "tile",
         rows * columns,
-        lambda asking, movies: _best_in_tile(asking, movies, size, k),
+        lambda askers, movies: _best_in_tile(askers, movies, size, k),
         _SCHEMA,
     )
     return best if columns == 1 else top_k(best, ["user_id"], [F.desc("score"), "movie_id"], k)
@@ -86,7 +90,7 @@ def shortlisted_top_movies(
 
     Few movies are ever among anyone's best. Exact lists of a sample of users, the probes, name
     them. The sample grows until, leaving each probe out in turn, the others' shortlist misses at
-    most ``miss_rate`` of its list. A user who has rated too much of the shortlist is scored exactly.
+    most ``miss_rate`` of its list. Whoever has rated too much of the shortlist is scored exactly.
     """
     n_users = factors.users.count()
     while True:
@@ -113,49 +117,79 @@ def shortlisted_top_movies(
 
 
 def _best_in_tile(asking: pa.Table, movies: pa.Table, size: int, k: int) -> pa.Table:
+    """``asking`` holds the tile's users with their vectors, and the pairs that they have rated."""
     is_user = pc.field("movie_id").is_null()
-    users, rated, movies = asking.filter(is_user), asking.filter(~is_user), movies.sort_by("movie_id")
-    rated_user, rated_movie = (
-        pc.index_in(rated[key], table[key].combine_chunks()).to_numpy()
-        for key, table in zip(PAIR, (users, movies))
-    )
-    by_user = np.argsort(rated_user)
-    rated_user, rated_movie = rated_user[by_user], rated_movie[by_user]
-
-    lanes = max(_LANES, k)
-    catalogue = np.zeros((size, (movies.num_rows // lanes + 1) * lanes))
-    catalogue[:, : movies.num_rows] = matrix(movies, "features", size).T
-    tastes = matrix(users, "features", size)
+    users, rated = asking.filter(is_user), asking.filter(~is_user)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for part in slices(users.num_rows, _SCORES_AT_ONCE // catalogue.shape[1]):
-        scores = tastes[part] @ catalogue
-        scores[:, movies.num_rows :] = -np.inf
-        own = slice(*np.searchsorted(rated_user, [part.start, part.stop]))
-        scores[rated_user[own] - part.start, rated_movie[own]] = -np.inf
-        user, movie = _contenders(scores.reshape(len(scores), -1, lanes), k)
-        found.append((user + part.start, movie, settled(scores[user, movie])))
+    if users.num_rows and movies.num_rows:
+        found.extend(_ScoreTile(users, movies, rated, size, k).contenders())
 
     user, movie, score = map(np.concatenate, zip(*found))
     order = np.lexsort((movie, -score, user))
     rank = np.arange(len(order)) - run_starts(user[order]) + 1
-    kept = order[rank <= k]
-    return pa.table(
-        {
-            "user_id": values(users, "user_id")[user[kept]],
-            "rank": rank[rank <= k].astype(np.int32),
-            "movie_id": values(movies, "movie_id")[movie[kept]],
-            "score": score[kept],
-        }
-    )
+    ranked = [user[order], rank.astype(np.int32), movie[order], score[order]]
+    return pa.table(ranked, names=["user_id", "rank", "movie_id", "score"]).filter(rank <= k)
 
 
-def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The (user, movie) that can be among the best k, from scores ``[user, step, lane]``.
+class _ScoreTile:
+    """Some users against some movies, the movies ordered from most unusual to most average.
 
-    k lanes reach the k-th highest lane maximum, so nothing below that bar can make the list.
+    By the Cauchy-Schwarz inequality, a movie beats the average movie by at most its ``oddity``
+    times the user's ``swing``. Each user is scored only as far as that could still make the list.
     """
-    lanes, peaks = scores.shape[2], scores.max(axis=1)
-    bar = np.maximum(np.partition(peaks, -k, axis=1)[:, -k] - 2 / UNITS, np.finfo(float).min)
-    user, lane = np.nonzero(peaks >= bar[:, None])
-    hit, step = np.nonzero(scores[user, :, lane] >= bar[user, None])
-    return user[hit], step * lanes + lane[hit]
+
+    def __init__(self, users: pa.Table, movies: pa.Table, rated: pa.Table, size: int, k: int):
+        self.k, self.lanes = k, max(_LANES, k)
+        self.tastes, vectors = (matrix(table, "features", size) for table in (users, movies))
+        centre = vectors.mean(axis=0)
+        whitened, spreads, axes = np.linalg.svd(vectors - centre, full_matrices=False)
+        oddity = np.linalg.norm(whitened, axis=1)
+        order = np.argsort(-oddity)
+        self.oddity = oddity[order]
+        self.catalogue = np.pad(vectors[order].T, [(0, 0), (0, self.lanes)])
+        self.average = self.tastes @ centre
+        self.swing = np.linalg.norm(self.tastes @ axes.T * spreads, axis=1)
+        # Scores that differ by less than this may be equal after rounding.
+        self.margin = (2 + np.abs(self.tastes) @ np.abs(vectors).max(axis=0)) / UNITS
+
+        self.user_ids, self.movie_ids = values(users, "user_id"), values(movies, "movie_id")[order]
+        rater = pd.Index(self.user_ids).get_indexer(values(rated, "user_id"))
+        self.ratings_of = Groups(rater, users.num_rows)
+        self.rated_movie = pd.Index(self.movie_ids).get_indexer(values(rated, "movie_id"))
+
+    def contenders(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """User ids, movie ids and scores that include each user's k best and all that tie."""
+        depths = self._depths()
+        for depth in np.unique(depths):
+            for users, scores in self._scores(np.flatnonzero(depths == depth), depth):
+                peaks = scores.max(axis=1)
+                bar = self._bar(users, peaks)[:, None]
+                user, lane = np.nonzero(peaks > bar)
+                hit, step = np.nonzero(scores[user, :, lane] > bar[user])
+                user, lane = user[hit], lane[hit]
+                movie = self.movie_ids[step * self.lanes + lane]
+                yield self.user_ids[users[user]], movie, settled(scores[user, step, lane])
+
+    def _depths(self) -> np.ndarray:
+        """How deep each user must look, given the bar that the most unusual movies already set."""
+        depth = min(_FIRST_DEPTH, math.ceil(len(self.oddity) / self.lanes))
+        first_look = self._scores(np.arange(len(self.tastes)), depth)
+        bars = [self._bar(users, scores.max(axis=1)) for users, scores in first_look]
+        least_oddity = (np.concatenate(bars) - self.average) / np.maximum(self.swing, self.margin)
+        n_movies = np.searchsorted(-self.oddity, -least_oddity, side="right")
+        return -(-n_movies // self.lanes)
+
+    def _scores(self, users: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of users with their scores ``[user, step, lane]`` for ``depth`` steps."""
+        length = depth * self.lanes
+        for part in slices(len(users), _SCORES_AT_ONCE // length):
+            scores = self.tastes[users[part]] @ self.catalogue[:, :length]
+            scores[:, len(self.movie_ids) :] = -np.inf
+            rater, rating = self.ratings_of.members(users[part])
+            movie = self.rated_movie[rating]
+            scores[rater[movie < length], movie[movie < length]] = -np.inf
+            yield users[part], scores.reshape(len(scores), depth, self.lanes)
+
+    def _bar(self, users: np.ndarray, lane_peaks: np.ndarray) -> np.ndarray:
+        """k lanes reach the k-th highest peak, so no score up to this bar can make the list."""
+        return np.partition(lane_peaks, -self.k, axis=1)[:, -self.k] - self.margin[users]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcast.columns import MOVIES, USERS
 from starcast.models.als import predict_als
 from starcast.models.baseline import predict_baseline
-from starcast.models.direct import DIRECT_MODELS, predict_direct
+from starcast.models.direct import DIRECT_MODELS, direct_scores, predict_direct
 from starcast.models.knn import predict_knn
 from starcast.models.machine import BIASED_MF, FM, predict_by_ids
 from starcast.models.ridge import predict_ridge
@@ -82,20 +82,40 @@ STANDARD_MODELS = {
 }
 
 
+def work_groups(models: Mapping[str, Model]) -> list[dict[str, Model]]:
+    """The models in groups that run as one job: the direct scorers together, any other alone."""
+    groups: dict[str | None, dict[str, Model]] = {}
+    for name, model in models.items():
+        groups.setdefault(None if DIRECT_SCORERS.get(name) == model else name, {})[name] = model
+    return list(groups.values())
+
+
+def predict_group(training: Training, pairs: DataFrame, group: Mapping[str, Model]) -> DataFrame:
+    """``pairs`` with ``members``: the prediction of each model of one of the ``work_groups``."""
+    if len(group) == 1:
+        (model,) = group.values()
+        rows, columns = model.predict(training, pairs), ["prediction"]
+    else:
+        rows, columns = direct_scores(training, pairs, list(group)), list(group)
+    return rows.select(*pairs.columns, F.array(*columns).cast("array<double>").alias("members"))
+
+
 def run_models(
     training: Training, pairs: DataFrame, models: Mapping[str, Model]
 ) -> tuple[list[DataFrame], dict[str, float]]:
-    """Each model's stored predictions, with its name as ``model``, and the seconds that it took.
+    """Stored tables of ``pairs`` with ``model`` and ``prediction``, and each model's seconds.
 
-    The models run side by side, so their times overlap.
+    The models run side by side, so their times overlap; the direct scorers share one time.
     """
     seconds = {}
 
-    def run(name: str) -> DataFrame:
+    def run(group: Mapping[str, Model]) -> DataFrame:
         started = time.monotonic()
-        predictions = materialize(models[name].predict(training, pairs), "member")
-        seconds[name] = time.monotonic() - started
-        log.info("model %s took %.1f s", name, seconds[name])
-        return predictions.withColumn("model", F.lit(name))
-
-    return run_each(training.spark, run, models), seconds
+        rows = materialize(predict_group(training, pairs, group), "members")
+        for name in group:
+            seconds[name] = time.monotonic() - started
+            log.info("model %s took %.1f s", name, seconds[name])
+        named = F.explode(F.map_from_arrays(F.lit(list(group)), "members"))
+        return rows.select(*pairs.columns, named.alias("model", "prediction"))
+
+    return run_each(training.spark, run, work_groups(models)), seconds

@@ -47,7 +47,9 @@ class RidgeFit:
         ]
         return spark.createDataFrame(rows, "trial int, turn int, training_error double")
 
-    def held_out_errors(self, training: Training, held_out: DataFrame, total: int) -> dict[int, float]:
+    def held_out_errors(
+        self, training: Training, held_out: DataFrame, total: int
+    ) -> dict[int, float]:
         """Each trial's error by movie on ``total`` other ratings, with the model's fallbacks."""
         latest = self.after_turn[max(self.after_turn)]
         shards = Shards(held_out.select(*PAIR, "rating"), USERS, total, latest.trials * latest.size)
@@ -55,7 +57,8 @@ class RidgeFit:
             factors.score_trials(shards).where(F.col("trial").isin(self._stopped_after(turn)))
             for turn, factors in self.after_turn.items()
         )
-        return dict(macro_rmse(training.or_movie_mean(scored, clip("prediction")), "trial").collect())
+        predicted = training.or_movie_mean(scored, clip("prediction"))
+        return dict(macro_rmse(predicted, "trial").collect())
 
     def _stopped_after(self, turn: int) -> list[int]:
         return [trial for trial, errors in enumerate(self.errors) if len(errors) == turn]
@@ -99,7 +102,7 @@ def fit_ridge(
         errors = dict(macro_rmse(factors.score_trials(shards[USERS]), "trial").collect())
         for trial in sorted(running):
             history, error = fit.errors[trial], errors.get(trial, math.nan)
-            log.info("ridge penalty %g, turn %d: training error %.6f", penalties[trial], turn, error)
+            log.info("ridge penalty %g, turn %d: error %.6f", penalties[trial], turn, error)
             if not (history[-1] if history else math.inf) - error > tolerance:
                 running.remove(trial)
                 fit.after_turn[turn] = factors

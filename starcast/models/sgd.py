@@ -87,7 +87,8 @@ def fit_sgd(training: Training, steps: Sequence[float], settings: SgdSettings) -
         side = sides[number]
         if settings.start == "global_mean":
             return settings.plain_start(side, np.full(rows.num_rows, mean))
-        vectors = _NOISE * uniform_start(values(rows, side.key), settings.size, settings.seed + number)
+        ids = values(rows, side.key)
+        vectors = _NOISE * uniform_start(ids, settings.size, settings.seed + number)
         vectors[:, 0] = settings.plain_start(side, values(rows, "user_mean"))[:, 0]
         return vectors
 

@@ -54,11 +54,9 @@ class Shards:
         # Spark takes an array for one number when it guesses sizes, so it must not choose here.
         return routes.hint("shuffle_hash").join(vectors, key)
 
-    def apply(
-        self, work: Callable[[pa.Table, pa.Table], pa.Table], addressed: DataFrame, schema: str
-    ) -> DataFrame:
-        """Run ``work`` on each shard's rows and the rows addressed to it, one task per shard."""
-        return apply_per_task(self.rows, addressed, "shard", self.count, work, schema)
+    def apply(self, work: Callable[..., pa.Table], schema: str, *addressed: DataFrame) -> DataFrame:
+        """Run ``work`` on each shard's rows and any rows addressed to it, one task per shard."""
+        return apply_per_task([self.rows, *addressed], "shard", self.count, work, schema)
 
     def _needs(self, key: str) -> DataFrame:
         return self.rows.select("shard", key).distinct()

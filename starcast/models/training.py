@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from functools import wraps
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,6 +34,13 @@ def shared(fit: Callable[..., Fitted]) -> Callable[..., Fitted]:
     return once
 
 
+class Census(NamedTuple):
+    """How many ids one side has, and how many ratings its busiest id."""
+
+    n_ids: int
+    most_ratings: int
+
+
 class Training:
     """Ratings ``(user_id, movie_id, rating)`` with one row per pair, from a stored table.
 
@@ -93,8 +100,9 @@ class Training:
         return self.users if side == USERS else self.movies
 
     @shared
-    def count_ids(self, side: Side) -> int:
-        return self.of_side(side).count()
+    def census(self, side: Side) -> Census:
+        figures = self.of_side(side).selectExpr("count(*)", "coalesce(max(n_ratings), 0)")
+        return Census(*figures.first())
 
     @property
     @shared

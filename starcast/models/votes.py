@@ -19,6 +19,7 @@ from starcast.functions.stars import rmse, settle
 from starcast.models.training import Training
 from starcast.operators.keyed import lookup
 from starcast.operators.ranking import mark_best
+from starcast.scratch import materialize
 
 _ESTIMATES = {
     "plain": "try_divide(stars, n_used)",
@@ -72,13 +73,16 @@ def voters_in_lists(
     lists = lists.select(entity, "neighbour_id", "rank", "similarity")
     lengths = lists.groupBy(entity).agg(F.count("*").alias("list_length"))
     asked = pairs.select(PAIR).distinct().join(links.select(link, "n_ratings"), link)
-    asked = lookup(asked, lengths, entity, "inner")
+    asked = materialize(lookup(asked, lengths, entity, "inner"), "asked")
+    n_asked = asked.count()
 
-    few_raters = asked.where("n_ratings <= list_length").select(PAIR)
+    # Lists compress so well that Spark would take them for small, so each join says what to hash.
     many_raters = asked.where("n_ratings > list_length").select(PAIR)
-    through_raters = few_raters.join(ballots, link).join(lists, [entity, "neighbour_id"])
-    through_list = many_raters.join(lists, entity).join(ballots, [link, "neighbour_id"])
-    return through_raters.unionByName(through_list)
+    listed = lookup(lists, many_raters, entity, "inner", n_asked)
+    few_raters = asked.where("n_ratings <= list_length").select(PAIR)
+    raters = lookup(ballots, few_raters, link, "inner", n_asked)
+    through_raters = lists.join(raters.hint("merge"), [entity, "neighbour_id"])
+    return through_raters.unionByName(listed.join(ballots, [link, "neighbour_id"]))
 
 
 def _with_voter_means(training: Training, voters: DataFrame, side: Side) -> DataFrame:

@@ -35,9 +35,15 @@ def side_by_side(
     If ``predictions`` is a log with a ``row_id``, each model's last write is picked in the same
     aggregation. ``more`` are further aggregates over the models' rows.
     """
-    order = F.col("row_id") if "row_id" in predictions.columns else F.lit(0)
-    members = [F.max_by("prediction", F.when(F.col("model") == name, order)) for name in models]
     chosen = predictions.where(F.col("model").isin(list(models)))
+    chosen = chosen.withColumn("member", F.array_position(F.lit(list(models)), F.col("model")))
+    is_member = [F.col("member") == number for number in range(1, len(models) + 1)]
+    if "row_id" in predictions.columns:
+        members = [F.max_by("prediction", F.when(own, F.col("row_id"))) for own in is_member]
+    else:
+        # Without rewrites nothing collapses before the shuffle, so rows are widened only after it.
+        chosen = chosen.repartition(*PAIR)
+        members = [F.max(F.when(own, F.col("prediction"))) for own in is_member]
     array = F.array(*members).cast("array<double>").alias("members")
     return chosen.groupBy(*keys).agg(array, *more)
 

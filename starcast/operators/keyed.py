@@ -23,6 +23,11 @@ def last_write(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
+def may_broadcast(n_keys: int | None) -> bool:
+    """Whether a narrow table with this many rows is small enough; an unknown count is not."""
+    return n_keys is not None and n_keys <= MAX_BROADCAST_KEYS
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,15 +35,14 @@ def lookup(
     how: str = "left",
     n_keys: int | None = None,
 ) -> DataFrame:
-    """Join many rows to a narrow, freshly aggregated table that has one row per key.
+    """Join many rows to a narrow table, typically one aggregated to a row per key.
 
     Spark cannot split a hot partition of a join whose other side ends in an aggregate. Rebalancing
     gives that side a shuffle of its own: adaptive execution then measures it, broadcasts it if it
-    is small, and otherwise splits the hot keys of ``rows``. A caller that has counted the keys
-    saves that shuffle when they are few. Stored tables need only a plain join.
+    is small, and otherwise splits the hot keys of ``rows``. A caller that has counted the
+    table's rows, ``n_keys``, saves that shuffle when they are few.
     """
-    is_small = n_keys is not None and n_keys <= MAX_BROADCAST_KEYS
-    return rows.join(table.hint("broadcast" if is_small else "rebalance"), on, how)
+    return rows.join(table.hint("broadcast" if may_broadcast(n_keys) else "rebalance"), on, how)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

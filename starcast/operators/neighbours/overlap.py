@@ -39,6 +39,7 @@ MAX_HUBS = 3
 # A link becomes a hub if its matches exceed this share of those of all smaller links together.
 _HUB_SHARE = 0.25
 _SMALLEST_TILE = 100_000
+_VISITS_PER_RATING = 8
 _STAND_INS_PER_ROW = 50_000
 
 TileWork = Callable[[Tile], Iterable[Mapping[str, np.ndarray]]]
@@ -82,7 +83,7 @@ class Overlap:
             F.count("*").alias("size"), F.sum("value").alias("total")
         )
         self.links = materialize(sizes, "link-sizes")
-        self.hubs, self.largest_link = self._find_hubs(max_hubs)
+        self.hubs, self.largest_link, self.n_ratings = self._measure_links(max_hubs)
         self.hub_columns = [f"hub_{number}" for number in range(len(self.hubs))]
         self._divide(materialize(self._profile_entities(side, only), "entities"))
 
@@ -104,7 +105,7 @@ class Overlap:
         lists = self._rater_lists()
         if self.hubs and self.depth:
             lists = lists.unionByName(self._stand_ins(), allowMissingColumns=True)
-        return apply_per_task(requests, lists, "tile", self.tiles, run, schema)
+        return apply_per_task([requests, lists], "tile", self.tiles, run, schema)
 
     def heavy_matches(self) -> DataFrame:
         """``(entity, link, other, x, y)``: the matches of the heavy entities, hubs included."""
@@ -117,7 +118,7 @@ class Overlap:
         return measured(sums, measures)
 
     def heavy_witnesses(self, measure: Measure) -> DataFrame:
-        """``(entity, link, other, y, measure)``: partners who rated a heavy entity's wanted link."""
+        """``(entity, link, other, y, measure)``: a heavy entity's partners on wanted links."""
         witnesses = self._meet_raters(self.wanted.join(self._heavy_ids(), "entity", "left_semi"))
         return witnesses.join(self.heavy_pairs({"measure": measure}), ["entity", "other"])
 
@@ -128,12 +129,12 @@ class Overlap:
         raters = self.entries.selectExpr("link", "entity AS other", "value AS y")
         return rows.join(raters, "link").where("entity != other")
 
-    def _find_hubs(self, max_hubs: int) -> tuple[list[Hub], int]:
-        """The hubs, and the size of the largest link that is not one."""
-        largest, (matches,) = run_together(
+    def _measure_links(self, max_hubs: int) -> tuple[list[Hub], int, int]:
+        """The hubs, the size of the largest link that is not one, and the size of all links."""
+        largest, (matches, n_ratings) = run_together(
             self.spark,
             self.links.orderBy(F.desc("size"), "link").limit(max_hubs + 1).collect,
-            self.links.selectExpr("sum(pow(size, 2))").first,
+            self.links.selectExpr("sum(pow(size, 2))", "coalesce(sum(size), 0)").first,
         )
         count = 0
         for number, link in enumerate(largest[:max_hubs], start=1):
@@ -141,7 +142,7 @@ class Overlap:
             if link.size**2 > _HUB_SHARE * matches:
                 count = number
         rest = [link.size for link in largest[count:]]
-        return [Hub(*link) for link in largest[:count]], max(rest, default=0)
+        return [Hub(*link) for link in largest[:count]], max(rest, default=0), n_ratings
 
     def _is_hub(self) -> Column:
         return F.col("link").isin([hub.link for hub in self.hubs])
@@ -172,6 +173,7 @@ class Overlap:
                 F.when(has_several & F.lit(not self.depth), unrolled).alias("hub_reach"),
                 F.expr(f"{asks} AS asks"),
                 F.count("value").alias("n_rated"),
+                F.count_if(F.isnull("value")).alias("n_wanted"),
                 *hub_ratings,
             )
             .where("n_rated > 0")
@@ -194,6 +196,7 @@ class Overlap:
                 "count(*) AS size",
                 f"count_if(asks AND reach > {reach}) AS heavy",
                 f"coalesce(sum(reach + {4 * self.depth}) {light}, 0) AS work",
+                f"coalesce(sum({self._answer_size()}) {light}, 0) AS answers",
                 f"coalesce(max(reach) {light}, 0) AS reach",
                 f"count(hub_reach) {light} AS unrolling",
             )
@@ -210,11 +213,25 @@ class Overlap:
         self.pattern_sizes = {p.pattern: p.size for p in patterns}
         self.has_heavy = any(p.heavy for p in patterns)
         self.unrolls_hubs = any(p.unrolling for p in patterns)
-        work = sum(p.work for p in patterns)
-        self.tiles = task_count(self.spark, work, _SMALLEST_TILE, self.limits.matches)
+        work, answers = (sum(p[name] for p in patterns) for name in ("work", "answers"))
+        self.tiles = self._count_tiles(work, answers)
         tile = f"if(asks AND reach <= {reach}, int(pmod(xxhash64(entity), {self.tiles})), NULL)"
         self.entities = entities.selectExpr("*", f"{tile} AS tile")
 
+    def _answer_size(self) -> str:
+        """About the most rows that a tile emits for one entity."""
+        if self.wanted is None:
+            return str(4 * self.depth) if self.depth else "reach"
+        return f"least(n_wanted * {max(1, self.depth)}, reach + {4 * self.depth})"
+
+    def _count_tiles(self, work: int, answers: int) -> int:
+        """Enough tiles that neither the rater lists nor the answers of one outgrow the limit."""
+        limit = self.limits.matches
+        # A tile holds a rating at most once. If all of them fit, only its running time is at stake.
+        largest = limit * _VISITS_PER_RATING if self.n_ratings <= limit else limit
+        by_work = task_count(self.spark, work, _SMALLEST_TILE, largest)
+        return max(by_work, task_count(self.spark, answers, limit, limit))
+
     def _rater_lists(self) -> DataFrame:
         """One row per link and tile that needs it, with the link's raters in order of id."""
         visits = self._visits() if self.unrolls_hubs else self._visits().where(~self._is_hub())

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import USERS
-from starcast.functions.arrays import run_starts, spans, stable_order
+from starcast.functions.arrays import Groups, run_starts, spans, stable_order
 from starcast.functions.stars import MAX_STARS
 from starcast.operators.keyed import lookup
 from starcast.operators.neighbours.measures import Measure, measured, sum_columns
 from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import Overlap, TileLimits
-from starcast.operators.neighbours.tile import Groups, Pairs, Tile
+from starcast.operators.neighbours.tile import Pairs, Tile
 from starcast.scratch import materialize
 
 _DUELS_AT_ONCE = 1 << 21

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starcast.functions.arrays import flat_values, slices, spans, stable_order, values
+from starcast.functions.arrays import Groups, flat_values, slices, spans, values
 from starcast.functions.stars import MAX_STARS
 from starcast.operators.neighbours.measures import TERMS
 
@@ -40,21 +40,6 @@ class Witnesses(NamedTuple):
     value: np.ndarray
 
 
-class Groups:
-    """Positions 0..n-1 grouped by a small integer key, in their original order."""
-
-    def __init__(self, keys: np.ndarray, n_keys: int):
-        self.order = stable_order(keys)
-        self.sizes = np.bincount(keys, minlength=n_keys)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def members(self, keys: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The members of the given groups, each with the index into ``keys`` that asked for it."""
-        sizes = self.sizes[keys] if most is None else np.minimum(self.sizes[keys], most)
-        asked_by, position = spans(self.starts[keys], sizes)
-        return asked_by, self.order[position]
-
-
 class Tile:
     """The entities that ask, and the rater lists of their links laid end to end.
 

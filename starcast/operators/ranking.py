@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.keyed import lookup
 from starcast.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
-_BANDS_PER_STAR = 256
+_FEWEST_BANDS = 2
 _SALTS = 256
 
 
@@ -44,7 +46,9 @@ def with_group_position(rows: DataFrame, group: str, order: Sequence[Column | st
     return placed.selectExpr(*rows.columns, "_overall - _first AS position", "group_size")
 
 
-def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first k rows of each group, with their ``rank`` from 1. ``order`` must break all ties."""
 
     def first_k(table: DataFrame, *keys: Column | str) -> DataFrame:
@@ -57,28 +61,30 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
     return first_k(rows, *groups)
 
 
-def grouped_median(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """``(group, median)``, exact, for real values of about the size of stars.
+def grouped_median(rows: DataFrame, group: str, value: str, total: int = 0) -> DataFrame:
+    """``(group, median)``, exact, for a stored table of real values of about the size of stars.
 
-    A histogram of narrow bands tells which one or two bands hold a group's middle. Only the
-    distinct values inside those are sorted, however many rows the group has.
+    A histogram of bands tells which one or two bands hold a group's middle. Only the distinct
+    values inside those are sorted. The more rows there are in ``total``, the narrower the bands.
     """
-    counts = rows.groupBy(group, value).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("band", F.expr(f"floor({value} * {_BANDS_PER_STAR})"))
-    holds_middle = "2 * below <= total AND total <= 2 * (below + n)"
+    bands_per_star = _FEWEST_BANDS + math.isqrt(total) // 256
+    banded = rows.select(group, value, F.floor(F.col(value) * bands_per_star).alias("band"))
+    holds_middle = "2 * below <= size AND size <= 2 * (below + n)"
 
     whole = Window.partitionBy(group)
-    bands = (
-        counts.groupBy(group, "band")
-        .agg(F.sum("n").alias("n"))
+    middle_bands = (
+        banded.groupBy(group, "band")
+        .agg(F.count("*").alias("n"))
         .withColumn("below", F.sum("n").over(whole.orderBy("band")) - F.col("n"))
-        .withColumn("total", F.sum("n").over(whole))
+        .withColumn("size", F.sum("n").over(whole))
         .where(holds_middle)
         .drop("n")
     )
     in_band = Window.partitionBy(group, "band").orderBy(value)
     return (
-        counts.join(bands, [group, "band"])
+        lookup(banded, middle_bands, [group, "band"], "inner")
+        .groupBy(*middle_bands.columns, value)
+        .agg(F.count("*").alias("n"))
         .withColumn("below", F.expr("below - n") + F.sum("n").over(in_band))
         .where(holds_middle)
         .groupBy(group)

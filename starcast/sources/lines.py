@@ -6,11 +6,11 @@ later. It comes from the plain files, or from a line log that has already number
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
-from starcast.functions.pair_ids import parse_pair_id
+from starcast.functions.pair_ids import PAIR_ID
 from starcast.operators.keyed import last_write
 from starcast.scratch import materialize
 from starcast.sources.file_order import with_file_order
@@ -28,7 +28,11 @@ LINE_LOG_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_WHOLE_STARS = r"\A([1-5])(\.0)?\z"
+# Quotes have no meaning in these files, so lines are matched as they are, without a CSV parser.
+_PADDING = r"[ \r]*"
+_UP_TO_COMMA = rf"\A{_PADDING}{PAIR_ID},"
+_GOOD_RATING = rf"{_UP_TO_COMMA}([1-5])(?:\.0)?{_PADDING}\z"
+_GOOD_TEMPLATE = rf"{_UP_TO_COMMA}[^,]*\z"
 
 
 def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
@@ -48,16 +52,13 @@ def judge_rating_lines(lines: DataFrame) -> DataFrame:
 
     The verdict is the first that fits of blank, header, bad_shape, bad_id, bad_rating and good.
     """
-    stars = F.regexp_extract("after_comma", _WHOLE_STARS, 1).try_cast("int")
-    verdict = _shared_verdicts().when(F.isnull("rating"), "bad_rating").otherwise("good")
-    parsed = _split(lines).withColumn("rating", stars)
-    return parsed.select(*lines.columns, *PAIR, "rating", verdict.alias("verdict"))
+    judged = _judge(lines, _GOOD_RATING, [*PAIR, "rating"])
+    return judged.withColumn("rating", F.col("rating").cast("int"))
 
 
 def judge_template_lines(lines: DataFrame) -> DataFrame:
     """Like ``judge_rating_lines``, but the value is a placeholder and may be anything."""
-    verdict = _shared_verdicts().otherwise("good")
-    return _split(lines).select(*lines.columns, *PAIR, verdict.alias("verdict"))
+    return _judge(lines, _GOOD_TEMPLATE, PAIR)
 
 
 def good_lines(judged: DataFrame) -> DataFrame:
@@ -92,21 +93,19 @@ def audit(judged: DataFrame) -> DataFrame:
     )
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    # Quotes have no meaning in these files, so the comma is found without a CSV parser.
-    fields = lines.selectExpr("*", r"btrim(line, ' \r') AS text").selectExpr(
-        "*",
-        "octet_length(text) - octet_length(replace(text, ',')) AS commas",
-        "substring_index(text, ',', 1) AS before_comma",
-        "substring_index(text, ',', -1) AS after_comma",
-    )
-    return fields.withColumns(parse_pair_id("before_comma"))
-
-
-def _shared_verdicts() -> Column:
-    return (
-        F.when(F.expr("text = ''"), "blank")
-        .when(F.expr(f"text = '{HEADER}'"), "header")
-        .when(F.expr("commas != 1"), "bad_shape")
-        .when(F.isnull("user_id"), "bad_id")
+def _judge(lines: DataFrame, good: str, fields: list[str]) -> DataFrame:
+    """``good`` captures the ``fields``. It is tried first, so only odd lines meet more patterns."""
+    line = F.col("line")
+    verdict = (
+        F.when(line.rlike(good), "good")
+        .when(line.rlike(rf"\A{_PADDING}\z"), "blank")
+        .when(line.rlike(rf"\A{_PADDING}{HEADER}{_PADDING}\z"), "header")
+        .when(~line.rlike(r"\A[^,]*,[^,]*\z"), "bad_shape")
+        .when(~line.rlike(_UP_TO_COMMA), "bad_id")
+        .otherwise("bad_rating")
     )
+    numbers = [
+        F.regexp_extract(line, good, group).try_cast("bigint").alias(name)
+        for group, name in enumerate(fields, start=1)
+    ]
+    return lines.select("*", *numbers, verdict.alias("verdict"))

@@ -7,7 +7,7 @@ import math
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -22,29 +22,29 @@ _shipped_to: set[str] = set()
 
 
 def task_count(spark: SparkSession, work: float, smallest: float, largest: float) -> int:
-    """Use all cores if each gets ``smallest`` units of work; give no task over ``largest``."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / smallest))
-    return max(1, worthwhile, math.ceil(work / largest))
+    """Use all cores if each gets ``smallest`` units of work; give no task over ``largest``.
+
+    More tasks than cores come in full waves, so that no core idles through the last one.
+    """
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(work / largest)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, math.ceil(work / smallest)))
 
 
 def apply_per_task(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    tasks: int,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    tables: Sequence[DataFrame], key: str, tasks: int, work: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the rows of both tables that share a ``key`` from 0 to ``tasks`` - 1.
+    """Run ``work`` on the rows of one or two tables that share a ``key`` from 0 to ``tasks`` - 1.
 
     The key is the partition number, so no two groups collide in one task as hashed keys would.
     """
-    ship_package(left.sparkSession)
+    ship_package(tables[0].sparkSession)
     # Fresh column identities, or Spark cannot tell two tables of common origin apart.
-    left_groups, right_groups = (
-        rows.toDF(*rows.columns).repartitionById(tasks, key).groupBy(key) for rows in (left, right)
+    first, *second = (
+        rows.toDF(*rows.columns).repartitionById(tasks, key).groupBy(key) for rows in tables
     )
-    return left_groups.cogroup(right_groups).applyInArrow(work, schema)
+    return (first.cogroup(*second) if second else first).applyInArrow(work, schema)
 
 
 def map_batches(
