@@ -1,4 +1,4 @@
-"""Run a job on rating files, or a named query on a folder of tables."""
+"""Run a job on rating files, a stream over arriving files, or a named query on tables."""
 
 from __future__ import annotations
 
@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast import scratch
 from starcast.jobs import ensemble, ingest, submit, tuning
 from starcast.models.registry import STANDARD_MODELS
+from starcast.operators import submissions
 from starcast.plans.catalogue import QUERIES
+from starcast.plans.inputs import saved_factors, train_on_all
 from starcast.session import build_session
-from starcast.sources import csv_files, lines
-from starcast.sources.versioned import write_table
+from starcast.sources import arrivals, csv_files, lines
+from starcast.sources.versioned import newest_in, write_table
+from starcast.streaming import predictions as prediction_streams
+from starcast.streaming import ratings as rating_streams
+from starcast.streaming.sinks import Outputs, RunningJob
 
 PREPARATIONS = {
     "ingest": ingest.ingest_ratings,
     "merge": ingest.merge_delivery,
     "rescale": ingest.export_rescaled_ratings,
+    "tables": ingest.export_tables,
     "trial-sets": ingest.export_trial_sets,
 }
 SUBMISSIONS = {
@@ -38,6 +44,7 @@ TUNINGS = {
     "sgd": tuning.tune_sgd,
 }
 
+_STANDARD = "standard"
 _SHOWN_ROWS = 40
 
 
@@ -61,11 +68,14 @@ def build_parser() -> ArgumentParser:
         "--ratings": {"required": True, "help": "Id,Prediction rating file, or a folder of them"},
         "--template": {"required": True, "help": "Id,Prediction file of the pairs to predict"},
         "--line-log": {"action": "store_true", "help": "inputs are line_id,file_name,line files"},
-        "--weights": {"required": True, "help": "model,weight file"},
+        "--weights": {"required": True, "help": f"model,weight file, or '{_STANDARD}'"},
         "--stored": {**repeated, "help": "a model and its User,Movie,Rating file"},
         "--submission": {**repeated, "required": True, "help": "a run and its submission"},
         "--models": {"nargs": "+", "choices": STANDARD_MODELS, "metavar": "MODEL"},
         "--folds": {"type": int, "default": 5},
+        "--redo": {"action": "store_true", "help": "also run the models that are already stored"},
+        "--inbox": {"required": True, "help": "folder in which new files arrive"},
+        "--interval": {"help": "keep running at this pace, such as '1 minute'; else catch up once"},
         "--data": {"required": True, "help": "folder of Parquet tables"},
         "--out": {"required": True, "help": "folder for the outputs; nothing is overwritten"},
         "--master": {"help": "Spark master, if it is not set already"},
@@ -80,21 +90,30 @@ def build_parser() -> ArgumentParser:
         for flag in (*flags, "--out", "--master", "--conf"):
             sub.add_argument(flag, **arguments[flag])
 
-    task = ("--ratings", "--template", "--line-log")
+    ratings, stream = ("--ratings", "--line-log"), ("--inbox", "--interval")
+    task = (*ratings, "--template")
     command("predict", _predict, *task, "--weights", "--stored", "--models")
-    command("cross-validate", _cross_validate, "--ratings", "--line-log", "--models", "--folds")
+    command("cross-validate", _cross_validate, *ratings, "--models", "--folds", "--redo")
+    command("save-model", _save_model, *task, choices=list(STANDARD_MODELS))
     command("blend", _blend, "--weights", "--stored")
     command("submit", _submit, *task, choices=list(SUBMISSIONS))
     command("tune", _tune, *task, choices=list(TUNINGS))
-    command("prepare", _prepare, "--ratings", "--line-log", choices=list(PREPARATIONS))
+    command("prepare", _prepare, *ratings, choices=list(PREPARATIONS))
     command("stretch", _stretch, "--submission")
+    command("check", _check, "--submission", "--template", "--line-log")
+    command("compare", _compare, "--submission")
+    command("stream-ratings", _stream_ratings, *stream)
+    command("stream-deviations", _stream_deviations, *stream)
+    command("stream-errors", _stream_errors, *stream, "--data")
+    command("stream-answers", _stream_answers, *stream, "--data")
+    command("stream-blend", _stream_blend, *stream, "--weights")
     command("query", _query, "--data", choices=sorted(QUERIES))
     return parser
 
 
 def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the models, blend them with the given weights and write the submission."""
-    weights, stored = csv_files.read_weights(spark, options.weights), dict(options.stored)
+    weights, stored = _weights(spark, options), dict(options.stored)
     standard = [name for name in STANDARD_MODELS if name in {*ensemble.PREDICTED_MODELS, *weights}]
     trained = [name for name in options.models or standard if name not in stored]
     return ensemble.predict_and_blend(
@@ -110,14 +129,21 @@ def _cross_validate(spark: SparkSession, options: Namespace) -> DataFrame:
     known = ensemble.VALIDATED_MODELS
     models = {name: known[name] for name in options.models or known}
     ratings = _lines(spark, options, options.ratings)
-    return ensemble.cross_validate_and_fit(ratings, options.out, models, options.folds)
+    return ensemble.cross_validate_and_fit(
+        ratings, options.out, models, folds=options.folds, redo=options.redo
+    )
+
+
+def _save_model(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train one model and save its predictions for later blends."""
+    model = STANDARD_MODELS[options.name]
+    return ensemble.save_model_predictions(*_task(spark, options), options.name, model)
 
 
 def _blend(spark: SparkSession, options: Namespace) -> DataFrame:
     """Blend saved model outputs into a submission without training."""
     predictions = csv_files.read_predictions(spark, dict(options.stored))
-    weights = csv_files.read_weights(spark, options.weights)
-    return ensemble.submit_blend(predictions, weights, options.out)
+    return ensemble.submit_blend(predictions, _weights(spark, options), options.out)
 
 
 def _submit(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -141,12 +167,71 @@ def _stretch(spark: SparkSession, options: Namespace) -> DataFrame:
     return submit.submit_stretched(rows, options.out)
 
 
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Check submissions against the template before they are handed in."""
+    rows = csv_files.read_runs(spark, dict(options.submission))
+    template = lines.judge_template_lines(_lines(spark, options, options.template))
+    report = submissions.check(rows, lines.wanted_pairs(template))
+    return write_table(report, f"{options.out}/submission_check")
+
+
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Tell how far the predictions of submissions lie apart."""
+    entries = submissions.entries_of(csv_files.read_runs(spark, dict(options.submission)))
+    return write_table(submissions.compare(entries), f"{options.out}/comparison")
+
+
+def _stream_ratings(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the rating table current as line logs arrive."""
+    arriving = arrivals.stream_line_log(spark, options.inbox)
+    return _follow(options, rating_streams.keep_rating_table, arriving)
+
+
+def _stream_deviations(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the users' means and deviations current as Parquet files of ratings arrive."""
+    arriving = arrivals.stream_table(spark, options.inbox, "ratings")
+    return _follow(options, rating_streams.keep_user_deviations, arriving)
+
+
+def _stream_errors(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Watch the saved factor model's daily error as Parquet files of ratings arrive."""
+    arriving = arrivals.stream_table(spark, options.inbox, "ratings")
+    factors = saved_factors(spark, options.data)
+    return _follow(options, rating_streams.watch_daily_error, arriving, factors)
+
+
+def _stream_answers(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Answer arriving line logs of wanted pairs with the saved factor model."""
+    arriving = arrivals.stream_line_log(spark, options.inbox)
+    model = saved_factors(spark, options.data), train_on_all(spark, options.data)
+    return _follow(options, prediction_streams.answer_requests, arriving, *model)
+
+
+def _stream_blend(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Blend Parquet files of model predictions as they arrive."""
+    arriving = arrivals.stream_table(spark, options.inbox, "stored_predictions")
+    return _follow(options, prediction_streams.keep_blend, arriving, _weights(spark, options))
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query and store its result as Parquet."""
     query = QUERIES[options.name]
     keeps_files = "out_dir" in inspect.signature(query).parameters
     side_outputs = {"out_dir": f"{options.out}/files"} if keeps_files else {}
-    return write_table(query(spark, options.data, **side_outputs), f"{options.out}/result")
+    result = query(spark, newest_in(spark, options.data), **side_outputs)
+    return write_table(result, f"{options.out}/result")
+
+
+def _follow(options: Namespace, start: Callable[..., RunningJob], *inputs: object) -> DataFrame:
+    job = start(*inputs, Outputs(options.out, options.interval))
+    job.wait()
+    return job.result()
+
+
+def _weights(spark: SparkSession, options: Namespace) -> dict[str, float]:
+    if options.weights == _STANDARD:
+        return ensemble.STANDARD_WEIGHTS
+    return csv_files.read_weights(spark, options.weights)
 
 
 def _task(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, str]:

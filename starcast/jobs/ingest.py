@@ -15,8 +15,8 @@ from starcast.operators.normalization import normalize
 from starcast.operators.subsets import dense_subsets
 from starcast.parallel import run_together
 from starcast.scratch import materialize
-from starcast.sources import csv_files, lines
-from starcast.sources.versioned import has_table, read_table, write_table
+from starcast.sources import csv_files, lines, tables
+from starcast.sources.versioned import VersionedFolder, has_table, read_table, write_table
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating int"
 TRIAL_SIZES = (10, 20, 50, 100, 1000)
@@ -66,6 +66,20 @@ def ingest_task(rating_lines: DataFrame, template_lines: DataFrame, out_dir: str
     return Task(Training(ratings), wanted.select(PAIR))
 
 
+def export_tables(rating_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``tables``, a data folder for the named queries; return its log of ratings."""
+    spark = rating_lines.sparkSession
+    good = lines.good_lines(lines.judge_rating_lines(rating_lines))
+    no_time = F.lit(None).cast("timestamp_ntz").alias("rated_at")
+    log = good.select(F.col("line_id").alias("rating_id"), *PAIR, "rating", no_time)
+
+    def write(data_dir: str) -> None:
+        log.write.parquet(tables.path_of(data_dir, "ratings"))
+        rating_lines.write.parquet(tables.path_of(data_dir, "rating_lines"))
+
+    return tables.load(spark, VersionedFolder(spark, f"{out_dir}/tables").publish(write), "ratings")
+
+
 def seed_rating_table(ratings: DataFrame, out_dir: str) -> DataFrame:
     """Start the table that ``merge_delivery`` maintains from ratings with one row per pair."""
     return write_table(ratings.select(*PAIR, "rating"), f"{out_dir}/ratings")
@@ -122,6 +136,9 @@ def export_trial_sets(
 ) -> DataFrame:
     """Write a dense rating file per size to ``trial_sets``, with ids renumbered by rank."""
     subsets = materialize(dense_subsets(ingest_ratings(rating_lines, out_dir), sizes), "subsets")
-    renumbered = subsets.select("n", "user_rank", "movie_rank", "rating")
-    csv_files.write_submission(renumbered.toDF("n", *PAIR, "prediction"), f"{out_dir}/trial_sets", "n")
-    return subsets.select("n", format_pair_id("user_rank", "movie_rank").alias("id"), *PAIR, "rating")
+    renumbered = subsets.selectExpr(
+        "n", "user_rank AS user_id", "movie_rank AS movie_id", "rating AS prediction"
+    )
+    csv_files.write_submission(renumbered, f"{out_dir}/trial_sets", "n")
+    new_id = format_pair_id("user_rank", "movie_rank").alias("id")
+    return subsets.select("n", new_id, *PAIR, "rating")

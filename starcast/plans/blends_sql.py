@@ -46,7 +46,9 @@ BLEND_FOLD_PREDICTIONS = f"WITH {_BLENDED} SELECT * FROM blended"
 
 BLEND_SCORES = f"""WITH {RATINGS}, {_BLENDED},
 cases AS (SELECT blend, fold, prediction, rating FROM blended JOIN r USING (user_id, movie_id)),
-folds AS (SELECT blend, fold, sqrt(avg(pow(prediction - rating, 2))) AS rmse FROM cases GROUP BY ALL)
+folds AS (
+    SELECT blend, fold, sqrt(avg(pow(prediction - rating, 2))) AS rmse FROM cases GROUP BY ALL
+)
 SELECT blend, (SELECT count(*)::INT FROM members m WHERE m.blend = b.blend) AS n_members,
        (SELECT count(*) FROM cases c WHERE c.blend = b.blend) AS n_cases,
        (SELECT avg(rmse) FROM folds f WHERE f.blend = b.blend) AS cv_rmse,

@@ -64,4 +64,4 @@ movie_vectors AS (
 
 def clipped(value: str, low: int = 1, high: int = 5) -> str:
     """SQL that bounds a value and keeps a null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"

@@ -90,7 +90,9 @@ binned AS (
         UNION ALL SELECT run_name, 'stretched', prediction FROM stretched
     ) WHERE x BETWEEN -1 AND 6
 ),
-frame AS (SELECT run_name, bin::INT AS bin FROM (SELECT DISTINCT run_name FROM entries), range(99) b(bin))
+frame AS (
+    SELECT run_name, bin::INT AS bin FROM (SELECT DISTINCT run_name FROM entries), range(99) b(bin)
+)
 SELECT run_name, bin, count(*) FILTER (kind = 'original') AS n_original,
        count(*) FILTER (kind = 'stretched') AS n_stretched
 FROM frame LEFT JOIN binned USING (run_name, bin) GROUP BY ALL"""

@@ -16,8 +16,8 @@ def hold_out(
 ) -> tuple[Training, DataFrame]:
     """The training set, and the held-out ratings: those whose id is divisible by ``one_in``."""
     columns = [*PAIR, "rating", *keep]
-    ratings = load_ratings(spark, data_dir).selectExpr(*columns, f"rating_id % {one_in} = 0 AS held")
-    stored = materialize(ratings, "hold-out")
+    is_held = f"rating_id % {one_in} = 0 AS held"
+    stored = materialize(load_ratings(spark, data_dir).selectExpr(*columns, is_held), "hold-out")
     return Training(stored.where("NOT held").select(columns)), stored.where("held").select(columns)
 
 

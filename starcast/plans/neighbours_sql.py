@@ -47,7 +47,8 @@ candidates AS (
 
 _NEAREST_FIFTY = """
 SELECT measure, entity AS {key},
-       row_number() OVER (PARTITION BY measure, entity ORDER BY similarity DESC, other)::INT AS rank,
+       row_number() OVER (PARTITION BY measure, entity ORDER BY similarity DESC, other)::INT
+           AS rank,
        other AS neighbour_id, similarity
 FROM (
     SELECT entity, other, unnest(['pearson', 'cosine', 'msd']) AS measure,
@@ -89,7 +90,9 @@ errors AS (
            unnest([plain, weighted, centred]) - rating AS miss, rating
     FROM lengths LEFT JOIN votes USING (k)
 ),
-scores AS (SELECT method, k, count(rating) AS n, sqrt(avg(miss * miss)) AS rmse FROM errors GROUP BY ALL)
+scores AS (
+    SELECT method, k, count(rating) AS n, sqrt(avg(miss * miss)) AS rmse FROM errors GROUP BY ALL
+)
 SELECT *, rmse IS NOT NULL
           AND row_number() OVER (PARTITION BY method ORDER BY round(rmse, 9), k) = 1 AS is_best
 FROM scores"""

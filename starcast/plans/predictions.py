@@ -84,7 +84,8 @@ def _compared(spark: SparkSession, data_dir: str, first: str, second: str) -> Da
     training, held_out = hold_out(spark, data_dir)
 
     def predict(name: str) -> DataFrame:
-        return STANDARD_MODELS[name].predict(training, held_out).withColumnRenamed("prediction", name)
+        rows = STANDARD_MODELS[name].predict(training, held_out)
+        return rows.withColumnRenamed("prediction", name)
 
     left, right = run_each(spark, predict, [first, second])
     return left.join(right.drop("rating"), PAIR)

@@ -47,7 +47,9 @@ estimates AS (
     SELECT test.*, coalesce(u.user_bias, 0) AS user_bias, coalesce(m.movie_bias, 0) AS movie_bias,
            (SELECT avg(rating) FROM train) + coalesce(u.user_bias, 0) + coalesce(m.movie_bias, 0)
                AS estimate
-    FROM test LEFT JOIN user_biases_10 u USING (user_id) LEFT JOIN movie_biases_10 m USING (movie_id)
+    FROM test
+    LEFT JOIN user_biases_10 u USING (user_id)
+    LEFT JOIN movie_biases_10 m USING (movie_id)
 ),
 baseline AS (SELECT * EXCLUDE (estimate), {clipped("estimate")} AS prediction FROM estimates)"""
 

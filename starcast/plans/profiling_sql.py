@@ -83,7 +83,9 @@ placed AS (
     SELECT measure, if(high = low, 0, round(49 * (x - low) / (high - low), 9)) AS place
     FROM measures
 ),
-binned AS (SELECT measure, least(floor(place), 48)::INT AS bin, place FROM placed WHERE place <= 49),
+binned AS (
+    SELECT measure, least(floor(place), 48)::INT AS bin, place FROM placed WHERE place <= 49
+),
 frame AS (
     SELECT measure, bin::INT AS bin
     FROM (VALUES ('variance'), ('count'), ('deviation')) names(measure), range(49) bins(bin)

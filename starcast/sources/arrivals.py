@@ -14,7 +14,8 @@ BATCH_BYTES = 2 << 30
 
 def stream_line_log(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of CSV files with the columns ``line_id,file_name,line``."""
-    return _reader(spark, LINE_SCHEMA, batch_bytes).options(**LINE_LOG_FORMAT).csv(folder).fillna("")
+    reader = _reader(spark, LINE_SCHEMA, batch_bytes).options(**LINE_LOG_FORMAT)
+    return reader.csv(folder).fillna("")
 
 
 def stream_table(

@@ -15,7 +15,7 @@ from starcast.columns import PAIR
 from starcast.functions.pair_ids import format_pair_id, parse_pair_id
 from starcast.operators.keyed import collect_bounded, union_all
 from starcast.sources.file_order import with_file_order
-from starcast.sources.versioned import VersionedFolder
+from starcast.sources.versioned import VersionedFolder, newest_in
 
 SUBMISSION_SCHEMA = "Id string, Prediction double"
 PREDICTION_SCHEMA = "User bigint, Movie bigint, Rating double"
@@ -86,9 +86,7 @@ def read_weights(spark: SparkSession, path: str) -> dict[str, float]:
 
 def _read(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
     """``path`` is a file, a folder of parts, or a job's output folder with its versions."""
-    version = VersionedFolder(spark, path).current()
-    reader = spark.read.schema(schema).options(**CSV_FORMAT, mode=mode)
-    return reader.csv(version.path if version else path)
+    return spark.read.schema(schema).options(**CSV_FORMAT, mode=mode).csv(newest_in(spark, path))
 
 
 def _read_named(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:

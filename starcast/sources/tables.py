@@ -29,10 +29,14 @@ SCHEMAS = {
 STORED_FACTORS = 8
 
 
+def path_of(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, dirt included."""
     apply_runtime_defaults(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
 
 
 def valid_ratings(log: DataFrame) -> DataFrame:

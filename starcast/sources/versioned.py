@@ -71,5 +71,11 @@ def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(VersionedFolder(spark, root).current_path())
 
 
+def newest_in(spark: SparkSession, path: str) -> str:
+    """The current version if ``path`` is a job's output folder, else the path itself."""
+    version = VersionedFolder(spark, path).current()
+    return version.path if version else path
+
+
 def has_table(spark: SparkSession, root: str) -> bool:
     return VersionedFolder(spark, root).current() is not None

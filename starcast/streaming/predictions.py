@@ -49,7 +49,8 @@ def keep_blend(predictions: DataFrame, weights: Weights, outputs: Outputs) -> Ru
     last_row = F.max("row_id").alias("last_row_id")
     finite = predictions.where(is_finite("prediction"))
     blended = clip(weighted_sum("members", list(weights.values()))).alias("prediction")
-    pairs = side_by_side(finite, list(weights), PAIR, last_row).select(*PAIR, blended, "last_row_id")
+    members = side_by_side(finite, list(weights), PAIR, last_row)
+    pairs = members.select(*PAIR, blended, "last_row_id")
     table = UpsertTable(predictions.sparkSession, outputs.path("blended"), _BLENDED, PAIR)
     query = outputs.on_updates(pairs.where("prediction IS NOT NULL"), "blended", table.upsert)
     return RunningJob([query], table.read)

@@ -61,7 +61,7 @@ def keep_user_deviations(log: DataFrame, outputs: Outputs) -> RunningJob:
 
 
 def watch_daily_error(log: DataFrame, factors: Factors, outputs: Outputs) -> RunningJob:
-    """Keep ``daily_error``: the clipped error of a factor model per day on which ratings were given.
+    """Keep ``daily_error``: the clipped error of a factor model on each day's ratings.
 
     A row that is sent twice counts once, and a late row counts on its own day.
     """

@@ -44,7 +44,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         snapshot, batches = self._live()
-        table = self._scan(snapshot.path) if snapshot else self.spark.createDataFrame([], self.schema)
+        empty = self.spark.createDataFrame([], self.schema)
+        table = self._scan(snapshot.path) if snapshot else empty
         if not batches:
             return table
         stacked = union_all(self._scan(v.path).withColumn("_age", F.lit(v.number)) for v in batches)

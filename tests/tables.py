@@ -67,7 +67,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def crowded_ratings(seed: int, hubs: int, users: int = 150, movies: int = 40) -> list[tuple]:
-    """Sparse ratings with many ties: most users rate the first ``hubs`` movies, a few rate a lot."""
+    """Sparse ratings with many ties: most users rate the first ``hubs`` movies, a few a lot."""
     draw = random.Random(seed)
     rows = []
     for user in range(users):
@@ -90,7 +90,7 @@ def planted_ratings(users: int, movies: int, density: float, seed: int = 0) -> l
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    """Every table, with extreme ids, nulls, repeats, bad values and names that are hard to store."""
+    """Every table, with extreme ids, nulls, repeats, bad values and names hard to store."""
     draw = random.Random(5)
     users = [-(2**63), -1, *range(60), 2**53, 2**53 + 1, 2**63 - 1]
     movies = [2, 2**63 - 1, -(2**63), 0, *range(3, 25), 2**62, 2**62 + 1]
@@ -103,7 +103,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     pairs.append((999, 999))
 
     def moment() -> datetime | None:
-        return draw.choice([None, *[datetime(2024, 1, 31) + timedelta(hours=h) for h in (0, 24, 47)]])
+        times = [datetime(2024, 1, 31) + timedelta(hours=hours) for hours in (0, 24, 47)]
+        return draw.choice([None, *times])
 
     def value() -> float | None:
         return draw.choice([None, NAN, INF, -INF, -0.4, 2.5, 3.5, *[draw.uniform(0, 6)] * 60])
@@ -149,7 +150,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "movie_factors": [(movie, vector()) for movie in movies],
         "blend_weights": [
             *[("equal", model, 1 / 6) for model in six],
-            *[("stored", model, weight) for model, weight in zip(six, (0.9, -0.3, 0, 0.2, 0.1, 0.3))],
+            *[("stored", *member) for member in zip(six, (0.9, -0.3, 0, 0.2, 0.1, 0.3))],
             ("stale", "ext_a ", 0.5),
             ("stale", "ext_b", 0.0),
             ("stale", "nowhere", 0.5),

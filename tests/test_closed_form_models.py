@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from starcast.columns import MOVIES, USERS
+from starcast.models import baseline
 from starcast.models.baseline import BiasSettings, predict_baseline
 from starcast.models.direct import direct_scores
 from starcast.models.knn import predict_knn
@@ -19,7 +22,7 @@ from starcast.operators.neighbours.overlap import TileLimits
 from starcast.plans.predictions_sql import PREDICT_SLOPE_ONE
 from starcast.plans.validation import cross_validate_slope_one_and_biased_mf
 from tests.comparison import as_dict, assert_same_table, collect_all, run_sql
-from tests.tables import PAIRS, crowded_ratings, frame
+from tests.tables import PAIRS, crowded_ratings, frame, planted_ratings
 
 SIX_RATINGS = [(1, 1, 5), (1, 2, 3), (2, 1, 4), (2, 3, 2), (3, 2, 1), (3, 3, 5)]
 ASKED = [(1, 3), (2, 2), (3, 1), (1, 9), (9, 1), (9, 9)]
@@ -35,7 +38,7 @@ def training(spark):
 def predictions(spark, training):
     pairs = frame(spark, ASKED, PAIRS).selectExpr("*", "'kept' AS note")
     return collect_all(
-        {name: lambda m=model: m.predict(training, pairs) for name, model in STANDARD_MODELS.items()}
+        {name: partial(model.predict, training, pairs) for name, model in STANDARD_MODELS.items()}
     )
 
 
@@ -97,7 +100,8 @@ def test_medians_of_fractional_ratings(spark):
 @pytest.mark.parametrize("method", normalization.METHODS)
 def test_recovery_undoes_normalisation(training, method):
     level = normalization.normalize(training.ratings, training.users, method)
-    back = normalization.recover(level.withColumnRenamed("rating", "prediction"), training.users, method)
+    predicted = level.withColumnRenamed("rating", "prediction")
+    back = normalization.recover(predicted, training.users, method)
     assert as_dict(back, "prediction") == pytest.approx({row[:2]: row[2] for row in SIX_RATINGS})
 
 
@@ -110,7 +114,16 @@ def test_biases_are_the_same_when_they_are_too_many_to_broadcast(spark, monkeypa
     ratings = frame(spark, crowded_ratings(seed=1, hubs=1))
     broadcast = predict_baseline(Training(ratings), ratings, BiasSettings(sweeps=2)).toArrow()
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
-    assert_same_table(predict_baseline(Training(ratings), ratings, BiasSettings(sweeps=2)), broadcast)
+    shuffled = predict_baseline(Training(ratings), ratings, BiasSettings(sweeps=2))
+    assert_same_table(shuffled, broadcast)
+
+
+def test_biases_are_the_same_when_a_hot_user_rules_out_the_layout_by_user(spark, monkeypatch):
+    ratings = frame(spark, planted_ratings(60, 60, density=0.017))
+    by_user = predict_baseline(Training(ratings), ratings, BiasSettings(sweeps=2)).toArrow()
+    monkeypatch.setattr(baseline, "task_count", lambda *_: 6)
+    spread = predict_baseline(Training(ratings), ratings, BiasSettings(sweeps=2))
+    assert_same_table(spread, by_user)
 
 
 @pytest.mark.parametrize("hub_side", [MOVIES, USERS], ids=["hub movies", "hub users"])
@@ -118,7 +131,8 @@ def test_tiles_and_plain_joins_predict_the_same(spark, hub_side):
     rows = crowded_ratings(seed=8, hubs=2)
     asked = [(other, hub) for other in {row[0] for row in rows} for hub in (0, 1, 5, 6, 99)]
     schema = f"{hub_side.other.key} bigint, {hub_side.key} bigint"
-    training, pairs = Training(frame(spark, rows, f"{schema}, rating int")), frame(spark, asked, schema)
+    training = Training(frame(spark, rows, f"{schema}, rating int"))
+    pairs = frame(spark, asked, schema)
 
     def knn(limits):
         settings = {"k": 3, "biases": BiasSettings(sweeps=1), "explain": True, "limits": limits}

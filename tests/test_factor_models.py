@@ -77,7 +77,8 @@ def solve_directly(rows, own, fixed, penalty):
 
 def assert_same_vectors(actual, expected, atol=1e-9):
     assert actual.keys() == expected.keys()
-    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=atol)
+    in_order = [actual[key] for key in expected]
+    np.testing.assert_allclose(in_order, list(expected.values()), atol=atol)
 
 
 def error_ratio(rows, train):
@@ -102,7 +103,8 @@ def test_ridge_beats_the_mean_where_it_has_enough_ratings(held_out, train):
 
 
 def test_rescaled_accuracy(held_out, train):
-    models = dict(list(held_out[factors.predict_rescaled_factor_models].result().to_pandas().groupby("model")))
+    predicted = held_out[factors.predict_rescaled_factor_models].result().to_pandas()
+    models = dict(list(predicted.groupby("model")))
     assert error_ratio(well_known(models.pop("mf_ridge_rescaled"), train), train) < 1
     assert len(models) == 4
     assert all(error_ratio(rows, train) <= 0.93 for rows in models.values())
@@ -191,9 +193,11 @@ def test_sharded_descent_tracks_descent_one_rating_at_a_time(spark, many_shards)
 
 def test_descent_does_not_depend_on_row_order(spark, hot_rows, many_shards):
     def fit(ratings):
-        return vectors_of(sgd.fit_sgd(Training(ratings), [0.02], sgd.SgdSettings(passes=6)).factors.movies)
+        fitted = sgd.fit_sgd(Training(ratings), [0.02], sgd.SgdSettings(passes=6))
+        return vectors_of(fitted.factors.movies)
 
-    assert_same_vectors(fit(frame(spark, hot_rows)), fit(frame(spark, hot_rows[::-1]).repartition(5)), 0)
+    reordered = frame(spark, hot_rows[::-1]).repartition(5)
+    assert_same_vectors(fit(frame(spark, hot_rows)), fit(reordered), atol=0)
 
 
 def test_a_diverging_step_size_leaves_the_other_trials_alone(spark, hot_rows):
@@ -204,7 +208,8 @@ def test_a_diverging_step_size_leaves_the_other_trials_alone(spark, hot_rows):
 
 
 def test_the_machine_follows_its_definition_and_its_gradient(spark):
-    fields = [Field("user_id"), Field("movie_id"), Field("movie_id", pooled=True), Field("tag", "share")]
+    context = [Field("movie_id", pooled=True), Field("tag", weight="share")]
+    fields = [Field("user_id"), Field("movie_id"), *context]
     rows = [(0, 0, 5, 0, 0.5), (0, 1, 2, 1, -0.25), (0, 2, 4, 0, 0.0), (1, 1, 1, 1, 1.0)]
     start = np.random.default_rng(2).uniform(-0.3, 0.3, (len(fields), 3, 3))
 
@@ -212,7 +217,8 @@ def test_the_machine_follows_its_definition_and_its_gradient(spark):
         history = [row[1] for row in rows if row[0] == user]
         active = [numbers[0, user], numbers[1, movie], share * numbers[3, tag]]
         active += [numbers[2, rated] / len(history) for rated in history]
-        return 3 + sum(z[-1] for z in active) + sum(a[:-1] @ b[:-1] for a, b in combinations(active, 2))
+        products = sum(a[:-1] @ b[:-1] for a, b in combinations(active, 2))
+        return 3 + sum(z[-1] for z in active) + products
 
     def loss(numbers):
         return sum((estimate(numbers, *row) - row[2]) ** 2 for row in rows) / 2

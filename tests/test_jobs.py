@@ -27,9 +27,10 @@ MEAN = np.mean([row[2] for row in ROWS])
 @pytest.fixture(scope="module")
 def files(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("files")
+    good = [f"r{user}_c{movie},{stars}" for user, movie, stars in ROWS]
     # The broken lines are made up for the test.
     texts = {
-        "train.csv": ["Id,Prediction", "r0_c0,1", *(f"r{u}_c{m},{s}" for u, m, s in ROWS), "r0_c0,9"],
+        "train.csv": ["Id,Prediction", "r0_c0,1", *good, "r0_c0,9"],
         "template.csv": ["Id,Prediction", *(f"{pair},3" for pair in IDS[::-1] * 2), "broken"],
         "outside.csv": ["User,Movie,Rating", "5,1,1.0", "5,1,2.0", "5,1,NaN", "6,6,5.0"],
         "weights.csv": ["model,weight", "user_mean,0.75", "outside,0.5"],
@@ -63,7 +64,9 @@ def finished(run, task, tmp_path_factory):
     jobs = {name: lambda n=name: run(f"submit {n} {{task}}", out / n) for name in cli.SUBMISSIONS}
     jobs |= {name: lambda n=name: run(f"tune {n} {{task}}", out / n) for name in ("ridge", "sgd")}
     jobs["als"] = lambda: tuning.tune_als(*task, f"{out}/als", grid)
-    jobs["als-penalty"] = lambda: tuning.cross_validate_als(*task, f"{out}/als-penalty", [80, 2000], 2)
+    jobs["als-penalty"] = lambda: tuning.cross_validate_als(
+        *task, f"{out}/als-penalty", thousandths=[80, 2000], folds=2
+    )
     results = collect_all(jobs)
     return lambda name: (results[name].result().to_pandas(), out / name)
 
@@ -97,7 +100,8 @@ def test_the_fixed_mix_and_the_rescaled_model_fall_back_on_the_mean(finished):
     assert mix.prediction["r5_c77"] == pytest.approx(MEAN)
     als = finished("als-rescaled")[0].set_index("id")
     assert sorted(als.index[~als.seen]) == ["r0_c77", "r5_c1", "r5_c77"]
-    assert als.prediction["r0_c77"] - als.prediction["r5_c77"] == pytest.approx(als.deviation["r0_c77"])
+    lead = als.prediction["r0_c77"] - als.prediction["r5_c77"]
+    assert lead == pytest.approx(als.deviation["r0_c77"])
 
 
 def test_a_failed_fit_is_reported_and_the_search_goes_on(finished):
@@ -118,7 +122,8 @@ def test_tuning_reports(finished):
     assert ridge.train_error[10] < ridge.train_error[29]
 
     steps, out = finished("sgd")
-    assert set(zip(steps.n_train + steps.n_test, steps.n_test)) == {(len(ROWS) // 10, len(ROWS) // 100)}
+    assert set(steps.n_train + steps.n_test) == {len(ROWS) // 10}
+    assert set(steps.n_test) == {len(ROWS) // 100}
     assert list(steps.index[steps.is_best]) == [steps.test_rmse.idxmin()]
     assert len(pd.read_parquet(out / "training_errors" / "v00001")) == 100
 
@@ -137,7 +142,8 @@ def test_predict_blends_trained_and_stored_models(run, tmp_path):
     command = "predict {task} --weights {files}/weights.csv --stored outside={files}/outside.csv"
     rows = run(f"{command} --models user_mean", tmp_path).toPandas().set_index("id")
     assert sorted(rows.index) == sorted(IDS)
-    np.testing.assert_allclose(np.stack(rows.members[["r5_c1", "r5_c77"]]), [[2, MEAN], [MEAN, MEAN]])
+    of_unseen_user = np.stack(rows.members[["r5_c1", "r5_c77"]])
+    np.testing.assert_allclose(of_unseen_user, [[2, MEAN], [MEAN, MEAN]])
     np.testing.assert_allclose(rows.prediction, np.clip(np.stack(rows.members) @ [0.5, 0.75], 1, 5))
     assert list(read_csv(tmp_path / "timings").model) == ["user_mean"]
 
@@ -154,9 +160,9 @@ def test_cross_validation_resumes_and_its_weights_feed_a_prediction(run, task, t
     def crash(training, pairs):
         raise InterruptedError
 
-    done = {"user_mean": STANDARD_MODELS["user_mean"]}
+    crashing = {"user_mean": STANDARD_MODELS["user_mean"], "movie_mean": Model(crash)}
     with pytest.raises(InterruptedError):
-        ensemble.cross_validate_and_fit(task[0], str(tmp_path), {**done, "movie_mean": Model(crash)}, 2)
+        ensemble.cross_validate_and_fit(task[0], str(tmp_path), crashing, folds=2)
     models = "--models user_mean movie_mean"
     report = run(f"cross-validate --ratings {{files}}/train.csv --folds 2 {models}", tmp_path)
     report = report.toPandas().set_index("model")
@@ -189,7 +195,8 @@ def test_merging_a_delivery_twice_changes_nothing(spark, run, tmp_path):
         (1, 3): (1, 1, "untouched"),
         (2, 1): (4, None, "inserted"),
     }
-    assert as_dict(second, "rating") == as_dict(second, "previous_rating") == as_dict(first, "rating")
+    merged = as_dict(first, "rating")
+    assert as_dict(second, "rating") == as_dict(second, "previous_rating") == merged
 
 
 def test_the_side_files_give_the_ratings_back(run, tmp_path):
@@ -214,6 +221,42 @@ def test_stretching_uses_the_last_row_of_a_pair(run, tmp_path):
     assert dict(zip(rows.id, rows.prediction)) == pytest.approx({"r1_c1": 5, "r2_c1": 0.6})
 
 
+def test_submissions_are_checked_and_compared(run, tmp_path):
+    (tmp_path / "a.csv").write_text("Id,Prediction\nr5_c1,3\nr5_c1,6\nr9_c9,2\nr5,1\n")
+    (tmp_path / "b.csv").write_text("Id,Prediction\nr5_c1,4.5\n")
+    first, second = (f"--submission {name}={tmp_path}/{name}.csv" for name in "ab")
+    checked = run(f"check {first} --template {{files}}/template.csv", tmp_path)
+    assert checked.collect() == [("a", 4, 1, 0, 1, 2, 1, 1, len(IDS) - 1)]
+    compared = run(f"compare {first} {second}", tmp_path)
+    assert compared.collect() == [("a", "b", 1, 1, 0, 1.5, 1.5, 1.5)]
+
+
+def test_a_saved_model_joins_a_later_blend(run, tmp_path):
+    assert run("save-model user_mean {task}", tmp_path).count() == len(IDS)
+    saved = f"--stored user_mean={tmp_path}/predictions/user_mean"
+    command = "blend --weights {files}/weights.csv --stored outside={files}/outside.csv"
+    (row,) = run(f"{command} {saved}", tmp_path).dropna().collect()
+    assert (row.id, row.prediction) == ("r5_c1", pytest.approx(0.75 * MEAN + 0.5 * 2))
+
+
+def test_the_standard_blend_weighs_exactly_the_standard_models():
+    assert ensemble.STANDARD_WEIGHTS.keys() == STANDARD_MODELS.keys()
+
+
+def test_rating_files_become_tables_for_the_named_queries(run, tmp_path):
+    run("prepare tables --ratings {files}/train.csv", tmp_path)
+    summary = run(f"query rating_matrix_summary --data {tmp_path}/tables", tmp_path).first()
+    assert (summary.n_rows, summary.n_ratings) == (len(ROWS) + 1, len(ROWS))
+    assert summary.mean_rating == pytest.approx(MEAN)
+
+
+def test_a_stream_catches_up_with_its_inbox(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/1.csv").write_text('line_id,file_name,line\n7,a.csv,"r1_c2,4"\n')
+    rows = run(f"stream-ratings --inbox {tmp_path}/inbox", tmp_path)
+    assert rows.collect() == [(1, 2, 4, 7, 1)]
+
+
 def test_a_named_query_is_stored(spark, run, small_dir, tmp_path):
     rows = run(f"query kfold_equal --data {small_dir}", tmp_path)
     assert_same_table(spark.read.parquet(f"{tmp_path}/files/v00001"), rows.toArrow())

@@ -91,7 +91,8 @@ def test_candidate_counts_equal_brute_force(spark, hubs, limits):
     for user, own in rated.items():
         kept = undominated(rated, user)
         beaten = len(sharing(rated, user)) - len(kept)
-        expected.append((user, len(own), len(kept), beaten, min(kept, default=None), len(kept) / len(own)))
+        first = min(kept, default=None)
+        expected.append((user, len(own), len(kept), beaten, first, len(kept) / len(own)))
     assert sorted(candidate_counts(frame(spark, rows), limits=limits).collect()) == sorted(expected)
 
 

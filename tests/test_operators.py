@@ -34,7 +34,8 @@ def final_plan(rows, capsys):
 
 def test_pair_ids(spark):
     texts = ["r007_c10", "r1c2", "x1_c2", "", None, "r1_c2\n", f"r{'9' * 19}_c1"]
-    parsed = frame(spark, [(text,) for text in texts], "id string").withColumns(parse_pair_id("id", -1))
+    ids = frame(spark, [(text,) for text in texts], "id string")
+    parsed = ids.withColumns(parse_pair_id("id", offset=-1))
     assert [row[0] for row in parsed.select(format_pair_id()).collect()] == ["r6_c9", *[None] * 6]
 
 
@@ -53,7 +54,8 @@ def test_rounding_and_clipping(spark):
 def test_both_medians_are_exact(spark):
     draw = random.Random(0)
     groups = {key: [draw.randint(1, 5) for _ in range(1 + key % 8)] for key in range(200)}
-    rows = frame(spark, [(k, v) for k, group in groups.items() for v in group], "key int, rating int")
+    stars_by_key = [(key, value) for key, group in groups.items() for value in group]
+    rows = frame(spark, stars_by_key, "key int, rating int")
     expected = {key: median(group) for key, group in groups.items()}
     assert dict(rows.groupBy("key").agg(stars.star_median()).collect()) == expected
 
@@ -74,13 +76,16 @@ def test_positions_in_a_group_that_spans_several_tasks(spark):
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_k_on_either_side_of_the_salting_threshold(spark, k):
     top = ranking.top_k(spark.range(5000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], k)
-    assert sorted((row.id, row.rank) for row in top.collect()) == [(i, i // 2 + 1) for i in range(2 * k)]
+    assert sorted(top.select("id", "rank").collect()) == [(i, i // 2 + 1) for i in range(2 * k)]
 
 
 def test_previous_movie_of_a_user_who_spans_several_tasks(spark):
     draw = random.Random(1)
     times = [None, *(datetime(2024, 1, 1) + timedelta(microseconds=i) for i in range(25))]
-    events = [(draw.choice([0, draw.randrange(40)]), i, i * 37 % 701, draw.choice(times)) for i in range(600)]
+    events = [
+        (draw.choice([0, draw.randrange(40)]), movie, movie * 37 % 701, draw.choice(times))
+        for movie in range(600)
+    ]
     rated, expected = events[::2], {}
     for user, movie, _, when in events:
         earlier = [(t, i, m) for u, m, i, t in rated if u == user and t and when and t < when]
@@ -118,11 +123,14 @@ def test_sketches_are_exact_on_few_values(spark, awkward_dir):
 
 def test_sketches_are_close_on_many_values_and_ignore_repeats(spark):
     events = spark.range(300_000).selectExpr(
-        "id div 3 AS user_id", "id % 3 AS movie_id", "make_timestamp_ntz(2024, 1 + id % 2, 1, 0, 0, 0) AS rated_at"
+        "id div 3 AS user_id",
+        "id % 3 AS movie_id",
+        "make_timestamp_ntz(2024, 1 + id % 2, 1, 0, 0, 0) AS rated_at",
     )
 
     def estimates(rows):
-        return sorted(profiling.sketch_estimates(profiling.monthly_sketches(rows)).drop("n_rows").collect())
+        sketches = profiling.monthly_sketches(rows)
+        return sorted(profiling.sketch_estimates(sketches).drop("n_rows").collect())
 
     once = estimates(events)
     assert once[-1][1:] == pytest.approx((100_000, 3, 300_000), rel=0.05)

@@ -58,7 +58,8 @@ def test_balanced_folds_test_every_rating_once(dealt, total):
     rows = dealt(splits.kfold_balanced_sets)
     tested = rows[rows.side == "test"]
     assert len(rows) == 4 * total and len(tested.groupby(["user_id", "movie_id"])) == total
-    assert tested.groupby("fold").size().tolist() == [total // 4 + (f < total % 4) for f in range(4)]
+    sizes = [total // 4 + (fold < total % 4) for fold in range(4)]
+    assert tested.groupby("fold").size().tolist() == sizes
 
 
 def test_a_third_of_each_user_is_held_out(dealt):

@@ -41,13 +41,15 @@ def test_plain_files_are_numbered_in_order_however_they_are_split(spark, tmp_pat
 
 def test_a_line_log_keeps_every_character(spark, tmp_path):
     rows = [(number, " a,b.csv", text) for number, text in enumerate(ODD_LINES)]
-    frame(spark, rows, lines.LINE_SCHEMA).write.options(**lines.LINE_LOG_FORMAT).csv(f"{tmp_path}/log")
+    log = frame(spark, rows, lines.LINE_SCHEMA)
+    log.write.options(**lines.LINE_LOG_FORMAT).csv(f"{tmp_path}/log")
     assert sorted(lines.read_line_log(spark, f"{tmp_path}/log").collect()) == rows
 
 
 def test_a_submission_is_ordered_by_movie_then_user_and_reads_back_exactly(spark, tmp_path):
     rows = [(10, 2, 1 / 3), (9, 2, 4.0), (1, 10, 2.5), (2**40, 1, 3.0)]
-    path = csv_files.write_submission(frame(spark, rows, f"{PAIRS}, prediction double"), str(tmp_path))
+    submitted = frame(spark, rows, f"{PAIRS}, prediction double")
+    path = csv_files.write_submission(submitted, str(tmp_path))
     (part,) = Path(path).glob("*.csv")
     assert [line.split(",")[0] for line in part.read_text().split()] == [
         "Id",
@@ -78,7 +80,7 @@ def test_a_stopped_write_leaves_the_old_version(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "id bigint").count() == 10
 
 
-def test_a_second_run_finishes_the_store_and_touches_no_finished_model(spark, tmp_path, predictions):
+def test_a_second_run_completes_the_store_and_leaves_finished_models(spark, tmp_path, predictions):
     class Stopping(FoldStore):
         def write_folds(self, rows, path):
             super().write_folds(rows.where("fold = 0") if self.models() else rows, path)
@@ -109,7 +111,8 @@ def test_replacing_deleting_and_extending_leave_other_models_alone(spark, tmp_pa
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_and_only_they_are_freed(spark, tmp_path):
-    own, foreign = scratch.materialize(spark.range(3), "test"), write_table(spark.range(3), str(tmp_path))
+    own = scratch.materialize(spark.range(3), "test")
+    foreign = write_table(spark.range(3), str(tmp_path))
     path = Path(own.inputFiles()[0].removeprefix("file:"))
     assert path.is_relative_to(scratch.checkpoint_folder(spark).removeprefix("file:"))
     scratch.discard(own, foreign)
