@@ -89,3 +89,16 @@ def to_units(numbers: np.ndarray) -> np.ndarray:
 def settled(numbers: np.ndarray) -> np.ndarray:
     """Numbers rounded to the compared decimals."""
     return to_units(numbers) / UNITS
+
+
+def best_first(groups: np.ndarray, similarities: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The order by group, then by falling similarity at the compared decimals, then by ``ties``.
+
+    Groups and ties are positions and similarities lie between -1 and 1, so all three usually fit
+    one integer, which sorts much faster than three keys.
+    """
+    distances = (UNITS - to_units(similarities)).astype(np.int64)
+    leading, n_ties = (groups << 31) + distances, int(ties.max(initial=0)) + 1
+    if int(leading.max(initial=0)) * n_ties >= 2**62:
+        return np.lexsort((ties, leading))
+    return np.argsort(leading * n_ties + ties)

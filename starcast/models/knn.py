@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, Side
-from starcast.functions.arrays import run_starts, values
+from starcast.functions.arrays import best_first, run_starts, values
 from starcast.functions.stars import clip
 from starcast.models.baseline import BiasSettings, fit_biases, residuals
 from starcast.models.training import Training
@@ -74,7 +74,7 @@ def _sum_votes(tile: Tile, measure: Measure, k: int) -> Iterator[dict]:
         # Only requests with more than k voters need a ranking.
         is_crowded = count[request[voters]] > k
         crowd = voters[is_crowded]
-        crowd = crowd[np.lexsort((right[crowd], -similarity[crowd], request[crowd]))]
+        crowd = crowd[best_first(request[crowd], similarity[crowd], right[crowd])]
         place = np.arange(len(crowd)) - run_starts(request[crowd])
         voters = np.append(voters[~is_crowded], crowd[place < k])
 

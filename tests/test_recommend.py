@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from starcast.models.factors import Factors
 from starcast.models.recommend import ScoreLimits, shortlisted_top_movies, top_movies
@@ -14,14 +15,18 @@ from tests.comparison import as_dict, assert_same_table, run_sql
 from tests.tables import PAIRS, frame
 
 
-def random_model(spark, users, movies):
-    draw = np.random.default_rng(3)
-    p, q = draw.normal(0.5, 1, (users, 4)), draw.normal(0.5, 1, (movies, 4))
+def model_of(spark, p, q):
     tables = (
         frame(spark, list(enumerate(vectors.tolist())), f"{key} bigint, features array<double>")
         for key, vectors in (("user_id", p), ("movie_id", q))
     )
-    return Factors(*tables, size=4), p @ q.T
+    return Factors(*tables, size=p.shape[1])
+
+
+def random_model(spark, users, movies):
+    draw = np.random.default_rng(3)
+    p, q = draw.normal(0.5, 1, (users, 4)), draw.normal(0.5, 1, (movies, 4))
+    return model_of(spark, p, q), p @ q.T
 
 
 def test_a_catalogue_cut_into_several_tiles_gives_the_same_lists(spark, awkward_dir):
@@ -38,6 +43,23 @@ def test_exact_lists_from_a_large_catalogue(spark):
     assert as_dict(top_movies(model, rated, 5), "rank") == expected
 
 
+@pytest.mark.parametrize("entries", [[1.0], [0.0, 1.0], [-1.0, 0.0, 1e-12, 0.5, 300.0]])
+def test_skipping_movies_keeps_ties_and_flat_vectors_exact(spark, entries):
+    draw = np.random.default_rng(4)
+    p, q = np.vstack([draw.choice(entries, (30, 4)), np.zeros(4)]), draw.choice(entries, (2500, 4))
+    # User 0 has rated all but four movies, so the first look finds nothing to set a bar.
+    scores, rated = (p @ q.T).round(9), [(0, movie) for movie in range(2496)]
+    scores[0, :2496] = -np.inf
+    expected = {
+        (user, movie): rank
+        for user, row in enumerate(scores)
+        for rank, movie in enumerate(np.argsort(-row, kind="stable")[:5], start=1)
+        if np.isfinite(row[movie])
+    }
+    lists = top_movies(model_of(spark, p, q), frame(spark, rated, PAIRS), 5)
+    assert as_dict(lists, "rank") == expected
+
+
 def test_the_shortlist_grows_until_it_is_good_and_serves_everyone(spark):
     model, scores = random_model(spark, users=1500, movies=800)
     # User 0 has rated all but the three movies that no shortlist would hold.
