@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starcast.functions.stars import DECIMALS
 
@@ -14,6 +16,11 @@ UNITS = 10.0**DECIMALS
 Rows = pa.Table | pa.RecordBatch
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow schema of columns that are declared as in SQL."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def values(rows: Rows, name: str) -> np.ndarray:
     """One column; nulls of a number column become NaN."""
     return rows[name].to_numpy(zero_copy_only=False)

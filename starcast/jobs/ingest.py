@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starcast.columns import PAIR
 from starcast.functions.pair_ids import format_pair_id
 from starcast.models.training import Training
+from starcast.operators.keyed import small_table
 from starcast.operators.normalization import normalize
 from starcast.operators.subsets import dense_subsets
 from starcast.parallel import run_together
@@ -91,7 +92,7 @@ def merge_delivery(rating_lines: DataFrame, out_dir: str) -> DataFrame:
     The merged table is a new version, so a stop leaves the old table or the new one.
     """
     spark, table = rating_lines.sparkSession, f"{out_dir}/ratings"
-    stored = spark.createDataFrame([], RATING_SCHEMA)
+    stored = small_table(spark, [], RATING_SCHEMA)
     if has_table(spark, table):
         stored = read_table(spark, table, RATING_SCHEMA)
     delivery = ingest_ratings(rating_lines, f"{out_dir}/delivery").select(*PAIR, "rating")

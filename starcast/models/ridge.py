@@ -19,7 +19,7 @@ from starcast.models.least_squares import LeastSquares, solve_side
 from starcast.models.shards import Shards
 from starcast.models.training import Training
 from starcast.operators.evaluation import macro_rmse
-from starcast.operators.keyed import union_all
+from starcast.operators.keyed import small_table, union_all
 from starcast.parallel import run_each
 from starcast.scratch import discard, materialize
 
@@ -45,7 +45,7 @@ class RidgeFit:
             for trial, errors in enumerate(self.errors)
             for turn, error in enumerate(errors, start=1)
         ]
-        return spark.createDataFrame(rows, "trial int, turn int, training_error double")
+        return small_table(spark, rows, "trial int, turn int, training_error double")
 
     def held_out_errors(
         self, training: Training, held_out: DataFrame, total: int

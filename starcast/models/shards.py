@@ -16,10 +16,11 @@ from starcast.columns import PAIR, Side
 from starcast.scratch import materialize
 from starcast.tasks import apply_per_task, task_count
 
-SMALLEST_SHARD = 20_000
-# A shard of r ratings may need a vector for each of them. This bounds r times the vector's width.
-NUMBERS_PER_SHARD = 40_000_000
-_LARGEST_SHARD = 2_000_000
+# A shard of r ratings may need a vector for each of them. These bound r times the vector's width.
+_FEWEST_NUMBERS = 1_500_000
+_MOST_NUMBERS = 50_000_000
+# Below this width the ratings themselves weigh more than their vectors.
+_NARROWEST = 25
 
 
 class Shards:
@@ -31,8 +32,8 @@ class Shards:
 
     def __init__(self, rows: DataFrame, side: Side, total: int, width: int):
         self.side = side
-        largest = min(_LARGEST_SHARD, NUMBERS_PER_SHARD // width)
-        self.count = task_count(rows.sparkSession, total, SMALLEST_SHARD, largest)
+        numbers = total * max(width, _NARROWEST)
+        self.count = task_count(rows.sparkSession, numbers, _FEWEST_NUMBERS, _MOST_NUMBERS)
         self.hot_ids = []
         if self.count > 1:
             sizes = rows.groupBy(side.key).count()

@@ -16,7 +16,7 @@ from starcast.columns import PAIR
 from starcast.functions.stars import clip, nearest_star, rmse, squared_error, star_above, star_below
 from starcast.functions.vectors import weighted_sum
 from starcast.operators.evaluation import with_truth
-from starcast.operators.keyed import collect_bounded, distinct_names
+from starcast.operators.keyed import collect_bounded, distinct_names, small_table
 
 log = logging.getLogger(__name__)
 
@@ -119,5 +119,5 @@ def score_blends(
         )
     )
     sizes = [(name, len(weights)) for name, weights in blends.items()]
-    every = ratings.sparkSession.createDataFrame(sizes, "blend string, n_members int")
+    every = small_table(ratings.sparkSession, sizes, "blend string, n_members int")
     return every.join(scores, "blend", "left").fillna(0, "n_cases")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import arrow_schema
+
 # Settings, names and scores are collected; anything longer than this is data and is refused.
 MAX_COLLECTED_ROWS = 10_000
 # About 12 MB of rows with a key and a number.
@@ -37,12 +40,17 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a narrow table, typically one aggregated to a row per key.
 
-    Spark cannot split a hot partition of a join whose other side ends in an aggregate. Rebalancing
-    gives that side a shuffle of its own: adaptive execution then measures it, broadcasts it if it
-    is small, and otherwise splits the hot keys of ``rows``. A caller that has counted the
-    table's rows, ``n_keys``, saves that shuffle when they are few.
+    The table is broadcast if the caller has counted its rows, ``n_keys``, and they are few.
+    Otherwise it gets a shuffle of its own, because Spark cannot split a hot partition of a join
+    whose other side ends in an aggregate. Adaptive execution then measures the table, broadcasts it
+    if it is small, and else splits the hot keys of ``rows``.
     """
-    return rows.join(table.hint("broadcast" if may_broadcast(n_keys) else "rebalance"), on, how)
+    if may_broadcast(n_keys):
+        return rows.join(F.broadcast(table), on, how)
+    # Dealt by key, not in turn: a sum that is computed again may differ in its last digit, and that
+    # must not move its row to a partition that has already been read.
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(table.repartition(F.xxhash64(*keys)), on, how)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -64,6 +72,13 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return collected
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few Python rows. Sent as Arrow, it needs no task and Spark knows its size."""
+    columns = arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema)
+
+
 def distinct_names(rows: DataFrame, column: str) -> list:
     """The sorted values of a column that holds few of them, such as models, runs or folds."""
     return sorted(row[0] for row in collect_bounded(rows.select(column).distinct(), f"{column}s"))

@@ -1,4 +1,4 @@
-"""Planning the comparison of entities that share links, without a self-join of the ratings.
+"""Dividing the comparison of entities that share links, without a self-join of the ratings.
 
 A *match* is two entities meeting on one link; a link with n raters makes n² of them. An entity's
 *reach* is the number of its matches. The work is divided three ways:
@@ -6,9 +6,9 @@ A *match* is two entities meeting on one link; a link with n raters makes n² of
 * **Tiles.** Entities are hashed into tiles of bounded total reach. A tile receives the rater list
   of each link it touches once, sums the matches in memory and emits only its answer.
 * **Hubs.** A link that nearly everyone has is never unrolled. Its rating travels with each entity
-  and joins the sums of pairs that meet elsewhere. Entities that meet on hubs alone are alike in
-  all but id, so the first few of each rating pattern stand in for the rest.
-* **Heavy entities.** One whose reach is too large for a tile is matched by an ordinary join with
+  and joins the sums of pairs that meet elsewhere. *Strangers*, who meet on hubs alone, differ only
+  in id and in their *pattern* of hub ratings, so the first few of each pattern stand in for all.
+* **Heavy entities.** One whose reach is too large for a tile is matched by a salted join with
   partial aggregation, which spreads it over the cluster.
 
 The division changes the cost of a result, never the result.
@@ -16,17 +16,18 @@ The division changes the cost of a result, never the result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from starcast.columns import Side
+from starcast.functions.arrays import arrow_schema
 from starcast.operators.neighbours.measures import Measure, measured, sum_columns
 from starcast.operators.neighbours.tile import PATTERN_BASE, Hub, Tile
 from starcast.operators.ranking import with_group_position
@@ -38,8 +39,9 @@ from starcast.tasks import apply_per_task, task_count
 MAX_HUBS = 3
 # A link becomes a hub if its matches exceed this share of those of all smaller links together.
 _HUB_SHARE = 0.25
-_SMALLEST_TILE = 100_000
+_SMALLEST_TASK = 100_000
 _VISITS_PER_RATING = 8
+_MATCHES_PER_LIST_ENTRY = 4
 _STAND_INS_PER_ROW = 50_000
 
 TileWork = Callable[[Tile], Iterable[Mapping[str, np.ndarray]]]
@@ -53,12 +55,35 @@ class TileLimits:
     reach: int = 1_000_000
 
 
+class _Links(NamedTuple):
+    """The stored table ``(link, size, total)``, its hubs, and the next largest size."""
+
+    sizes: DataFrame
+    hubs: list[Hub]
+    largest: int
+    n_ratings: int
+
+
+class _Workload(NamedTuple):
+    """Totals over the entities, of which those with a reach above ``heavy_above`` are heavy."""
+
+    heavy_above: int
+    pattern_sizes: dict[int, int]
+    longest_reach: int
+    matches: int
+    answers: int
+    heavy_matches: int
+    n_heavy: int
+    n_unrolling: int
+
+
 class Overlap:
     """The division of one comparison into tiles, hubs and heavy entities.
 
     All entities ask for an answer, or those in ``only``, or those of the user-movie pairs in
     ``wanted``. For ``wanted`` pairs the raters of each pair's link are brought along as well.
-    ``depth`` is how many partners an answer may name; it requires ratings in whole stars.
+    ``depth`` is how many strangers an answer may name; it requires ratings in whole stars.
+    Creating the division measures the ratings, which runs a few Spark jobs.
     """
 
     def __init__(
@@ -72,33 +97,36 @@ class Overlap:
         depth: int = 0,
         limits: TileLimits = TileLimits(),
     ):
-        self.spark = ratings.sparkSession
-        self.limits = limits
-        self.depth = depth
+        self.spark, self.limits, self.depth = ratings.sparkSession, limits, depth
         keys = [f"{side.key} AS entity", f"{side.other.key} AS link"]
         self.entries = ratings.selectExpr(*keys, f"{_value(whole_stars=depth > 0)} AS value")
         self.wanted = None if wanted is None else wanted.selectExpr(*keys).distinct()
 
-        sizes = self.entries.groupBy("link").agg(
-            F.count("*").alias("size"), F.sum("value").alias("total")
-        )
-        self.links = materialize(sizes, "link-sizes")
-        self.hubs, self.largest_link, self.n_ratings = self._measure_links(max_hubs)
-        self.hub_columns = [f"hub_{number}" for number in range(len(self.hubs))]
-        self._divide(materialize(self._profile_entities(side, only), "entities"))
+        self._links = _measure_links(self.entries, max_hubs)
+        self.hubs = self._links.hubs
+        self._hub_columns = [f"hub_{number}" for number in range(len(self.hubs))]
+        profiles = materialize(self._profile_entities(side, only), "entities")
+        self._work = self._measure_workload(profiles)
+
+        self.tiles = self._count_tiles()
+        self.has_heavy = self._work.n_heavy > 0
+        heavy_work = self._work.heavy_matches + self._links.n_ratings
+        self.heavy_tasks = task_count(self.spark, heavy_work, _SMALLEST_TASK, limits.matches)
+        fits_a_tile = F.col("asks") & (F.col("reach") <= self._work.heavy_above)
+        tile = F.pmod(F.xxhash64("entity"), F.lit(self.tiles)).cast("int")
+        self.entities = profiles.withColumn("tile", F.when(fits_a_tile, tile))
 
     def in_tiles(self, work: TileWork, schema: str) -> DataFrame:
         """Run ``work`` on every tile; it yields the columns of ``schema`` in batches."""
-        hubs, pattern_sizes = self.hubs, self.pattern_sizes
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        hubs, pattern_sizes, columns = self.hubs, self._work.pattern_sizes, arrow_schema(schema)
 
         def run(requests: pa.Table, lists: pa.Table) -> pa.Table:
             parts = work(Tile(requests, lists, hubs, pattern_sizes))
-            batches = [pa.record_batch(dict(part), schema=arrow_schema) for part in parts]
-            return pa.Table.from_batches(batches, arrow_schema)
+            batches = [pa.record_batch(dict(part), schema=columns) for part in parts]
+            return pa.Table.from_batches(batches, columns)
 
         requests = self.entities.where("tile IS NOT NULL").selectExpr(
-            "tile", "entity", "hub_reach IS NOT NULL AS unrolls_hubs", *self.hub_columns
+            "tile", "entity", "hub_reach IS NOT NULL AS unrolls_hubs", *self._hub_columns
         )
         if self.wanted is not None:
             requests = self.wanted.join(requests, "entity")
@@ -109,8 +137,7 @@ class Overlap:
 
     def heavy_matches(self) -> DataFrame:
         """``(entity, link, other, x, y)``: the matches of the heavy entities, hubs included."""
-        own = self.entries.join(self._heavy_ids(), "entity", "left_semi")
-        return self._meet_raters(own.withColumnRenamed("value", "x"))
+        return self._meet_raters(self.entries.withColumnRenamed("value", "x"))
 
     def heavy_pairs(self, measures: Mapping[str, Measure]) -> DataFrame:
         """``(entity, other)`` and the measures, for every partner of a heavy entity."""
@@ -119,30 +146,30 @@ class Overlap:
 
     def heavy_witnesses(self, measure: Measure) -> DataFrame:
         """``(entity, link, other, y, measure)``: a heavy entity's partners on wanted links."""
-        witnesses = self._meet_raters(self.wanted.join(self._heavy_ids(), "entity", "left_semi"))
-        return witnesses.join(self.heavy_pairs({"measure": measure}), ["entity", "other"])
-
-    def _heavy_ids(self) -> DataFrame:
-        return self.entities.where("asks AND tile IS NULL").select("entity")
+        partners = self.heavy_pairs({"measure": measure})
+        return self._meet_raters(self.wanted).join(partners, ["entity", "other"])
 
     def _meet_raters(self, rows: DataFrame) -> DataFrame:
-        raters = self.entries.selectExpr("link", "entity AS other", "value AS y")
-        return rows.join(raters, "link").where("entity != other")
-
-    def _measure_links(self, max_hubs: int) -> tuple[list[Hub], int, int]:
-        """The hubs, the size of the largest link that is not one, and the size of all links."""
-        largest, (matches, n_ratings) = run_together(
-            self.spark,
-            self.links.orderBy(F.desc("size"), "link").limit(max_hubs + 1).collect,
-            self.links.selectExpr("sum(pow(size, 2))", "coalesce(sum(size), 0)").first,
+        """The rows of heavy entities, each with every ``other`` rater of its link and their ``y``.
+
+        The join makes far more rows than it reads, which Spark cannot foresee. Long rater lists
+        are therefore cut into parts, and the number of tasks follows from the counted matches.
+        """
+        heavy = self.entities.where("asks AND tile IS NULL").select("entity")
+        per_part = math.isqrt(self.limits.matches)
+        long_links = self._links.sizes.where(F.col("size") > per_part).select("link", "size")
+        n_parts = f"(coalesce(size, 0) div {per_part} + 1)"
+        raters = self.entries.join(long_links, "link", "left").selectExpr(
+            "link", f"pmod(xxhash64(entity), {n_parts}) AS part", "entity AS other", "value AS y"
+        )
+        return (
+            rows.join(heavy, "entity", "left_semi")
+            .join(long_links, "link", "left")
+            .selectExpr(*rows.columns, f"explode(sequence(0, {n_parts} - 1)) AS part")
+            .join(raters.repartition(self.heavy_tasks, "link", "part"), ["link", "part"])
+            .where("entity != other")
+            .drop("part")
         )
-        count = 0
-        for number, link in enumerate(largest[:max_hubs], start=1):
-            matches -= link.size**2
-            if link.size**2 > _HUB_SHARE * matches:
-                count = number
-        rest = [link.size for link in largest[count:]]
-        return [Hub(*link) for link in largest[:count]], max(rest, default=0), n_ratings
 
     def _is_hub(self) -> Column:
         return F.col("link").isin([hub.link for hub in self.hubs])
@@ -159,88 +186,86 @@ class Overlap:
         unrolled = F.sum(F.when(is_hub & F.isnull("value"), F.col("size")))
         # Without stand-ins, who has several hubs and wants one must see all its raters after all.
         has_several = F.count_if(is_hub & F.isnotnull("value")) > 1
-        asks = "true" if self.wanted is None else "bool_or(value IS NULL)"
         hub_ratings = [
             F.max(F.when(F.col("link") == hub.link, F.col("value"))).alias(name)
-            for hub, name in zip(self.hubs, self.hub_columns)
+            for hub, name in zip(self.hubs, self._hub_columns)
+        ]
+        digits = [
+            F.coalesce(name, F.lit(0)) * PATTERN_BASE**place
+            for place, name in enumerate(self._hub_columns if self.depth else [])
         ]
         entities = (
             self._visits()
-            .join(self.links, "link")
+            .join(self._links.sizes, "link")
             .groupBy("entity")
             .agg(
                 F.sum(F.when(is_hub, 0).otherwise(F.col("size"))).alias("reach"),
                 F.when(has_several & F.lit(not self.depth), unrolled).alias("hub_reach"),
-                F.expr(f"{asks} AS asks"),
                 F.count("value").alias("n_rated"),
                 F.count_if(F.isnull("value")).alias("n_wanted"),
                 *hub_ratings,
             )
             .where("n_rated > 0")
             .withColumn("reach", F.expr("reach + coalesce(hub_reach, 0)"))
+            .withColumn("pattern", sum(digits, F.lit(0)))
         )
         if only is None:
-            return entities
+            return entities.withColumn("asks", F.lit(self.wanted is None) | F.expr("n_wanted > 0"))
         asking = only.selectExpr(f"{side.key} AS entity", "true AS asks").distinct()
-        return entities.drop("asks").join(asking, "entity", "left").fillna(False, "asks")
-
-    def _divide(self, entities: DataFrame) -> None:
-        """Count the hub patterns, set the heavy entities apart and give the others a tile."""
-        digits = [f"coalesce({c}, 0) * {PATTERN_BASE**i}" for i, c in enumerate(self.hub_columns)]
-        pattern = " + ".join(digits) if self.depth and digits else "0"
-        entities = entities.selectExpr("*", f"int({pattern}) AS pattern")
-
-        def census(reach: int) -> list:
-            light = f"FILTER (WHERE asks AND reach <= {reach})"
-            figures = (
-                "count(*) AS size",
-                f"count_if(asks AND reach > {reach}) AS heavy",
-                f"coalesce(sum(reach + {4 * self.depth}) {light}, 0) AS work",
-                f"coalesce(sum({self._answer_size()}) {light}, 0) AS answers",
-                f"coalesce(max(reach) {light}, 0) AS reach",
-                f"count(hub_reach) {light} AS unrolling",
-            )
-            return entities.groupBy("pattern").agg(*map(F.expr, figures)).collect()
+        return entities.join(asking, "entity", "left").fillna(False, "asks")
 
+    def _measure_workload(self, profiles: DataFrame) -> _Workload:
+        work = self._workload(profiles, self.limits.reach)
         # A tile gets as many stand-ins per pattern as an entity has reach. They must fit it too.
-        reach = self.limits.reach
-        patterns = census(reach)
-        if sum(min(p.size, reach) for p in patterns if p.pattern) > self.limits.matches:
-            reach = self.limits.matches // len(patterns)
-            patterns = census(reach)
-
-        self.reach = max((p.reach for p in patterns), default=0)
-        self.pattern_sizes = {p.pattern: p.size for p in patterns}
-        self.has_heavy = any(p.heavy for p in patterns)
-        self.unrolls_hubs = any(p.unrolling for p in patterns)
-        work, answers = (sum(p[name] for p in patterns) for name in ("work", "answers"))
-        self.tiles = self._count_tiles(work, answers)
-        tile = f"if(asks AND reach <= {reach}, int(pmod(xxhash64(entity), {self.tiles})), NULL)"
-        self.entities = entities.selectExpr("*", f"{tile} AS tile")
-
-    def _answer_size(self) -> str:
-        """About the most rows that a tile emits for one entity."""
+        sizes = [size for pattern, size in work.pattern_sizes.items() if pattern]
+        if sum(min(size, self.limits.reach) for size in sizes) <= self.limits.matches:
+            return work
+        return self._workload(profiles, self.limits.matches // len(work.pattern_sizes))
+
+    def _workload(self, profiles: DataFrame, heavy_above: int) -> _Workload:
+        listing = _MATCHES_PER_LIST_ENTRY * self.depth
         if self.wanted is None:
-            return str(4 * self.depth) if self.depth else "reach"
-        return f"least(n_wanted * {max(1, self.depth)}, reach + {4 * self.depth})"
+            answers = listing or "reach"
+        else:
+            answers = f"least(n_wanted * {max(1, self.depth)}, reach + {listing})"
+        light = f"FILTER (WHERE asks AND reach <= {heavy_above})"
+        heavy = f"FILTER (WHERE asks AND reach > {heavy_above})"
+        totals = {
+            "matches": f"sum(reach + {listing}) {light}",
+            "answers": f"sum({answers}) {light}",
+            "heavy_matches": f"sum(reach) {heavy}",
+            "n_heavy": f"count(*) {heavy}",
+            "n_unrolling": f"count(hub_reach) {light}",
+        }
+        figures = {"size": "count(*)", "reach": f"max(reach) {light}", **totals}
+        columns = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in figures.items()]
+        patterns = profiles.groupBy("pattern").agg(*columns).collect()
+        return _Workload(
+            heavy_above,
+            pattern_sizes={row.pattern: row.size for row in patterns},
+            longest_reach=max((row.reach for row in patterns), default=0),
+            **{name: sum(row[name] for row in patterns) for name in totals},
+        )
 
-    def _count_tiles(self, work: int, answers: int) -> int:
+    def _count_tiles(self) -> int:
         """Enough tiles that neither the rater lists nor the answers of one outgrow the limit."""
         limit = self.limits.matches
         # A tile holds a rating at most once. If all of them fit, only its running time is at stake.
-        largest = limit * _VISITS_PER_RATING if self.n_ratings <= limit else limit
-        by_work = task_count(self.spark, work, _SMALLEST_TILE, largest)
-        return max(by_work, task_count(self.spark, answers, limit, limit))
+        largest = limit * _VISITS_PER_RATING if self._links.n_ratings <= limit else limit
+        by_matches = task_count(self.spark, self._work.matches, _SMALLEST_TASK, largest)
+        return max(by_matches, task_count(self.spark, self._work.answers, limit, limit))
 
     def _rater_lists(self) -> DataFrame:
         """One row per link and tile that needs it, with the link's raters in order of id."""
-        visits = self._visits() if self.unrolls_hubs else self._visits().where(~self._is_hub())
+        visits = self._visits() if self._work.n_unrolling else self._visits().where(~self._is_hub())
+        unrolled = self.hubs if self._work.n_unrolling else []
+        if max([self._links.largest, *(hub.size for hub in unrolled)]) > self._work.longest_reach:
+            # Only heavy entities visit such a link, so its raters are never gathered.
+            too_long = self._links.sizes.where(F.col("size") > self._work.longest_reach)
+            visits = visits.join(too_long, "link", "left_anti")
         needs_raters = ~self._is_hub() | F.expr("value IS NULL AND hub_reach IS NOT NULL")
         tile = F.when(needs_raters, F.col("tile"))
-        if self.largest_link > self.reach:
-            # Only heavy entities visit such a link, so its raters are never gathered.
-            visits = visits.join(self.links.where(f"size > {self.reach}"), "link", "left_anti")
-        fields = ["entity", "value", *self.hub_columns]
+        fields = ["entity", "value", *self._hub_columns]
         rater = F.when(F.isnotnull("value"), F.struct(*fields))
         lists = (
             visits.join(self.entities, "entity")
@@ -255,9 +280,9 @@ class Overlap:
         An entity meets at most ``reach`` others elsewhere, so that many more than ``depth`` leave
         it ``depth`` strangers of every pattern.
         """
-        needed = self.depth + self.reach + 1
-        sizes = [size for pattern, size in self.pattern_sizes.items() if pattern]
-        fields = ["entity", *self.hub_columns]
+        needed = self.depth + self._work.longest_reach + 1
+        sizes = [size for pattern, size in self._work.pattern_sizes.items() if pattern]
+        fields = ["entity", *self._hub_columns]
         members = self.entities.where("pattern != 0").select("pattern", *fields)
         if sum(max(0, size - needed) for size in sizes) * self.tiles > self.limits.matches:
             members = with_group_position(members, "pattern", ["entity"])
@@ -270,6 +295,23 @@ class Overlap:
         return _addressed(everywhere, [*fields, "value"])
 
 
+def _measure_links(entries: DataFrame, max_hubs: int) -> _Links:
+    sizes = entries.groupBy("link").agg(F.count("*").alias("size"), F.sum("value").alias("total"))
+    sizes = materialize(sizes, "link-sizes")
+    largest, (matches, n_ratings) = run_together(
+        entries.sparkSession,
+        sizes.orderBy(F.desc("size"), "link").limit(max_hubs + 1).collect,
+        sizes.selectExpr("sum(pow(size, 2))", "coalesce(sum(size), 0)").first,
+    )
+    n_hubs = 0
+    for number, link in enumerate(largest[:max_hubs], start=1):
+        matches -= link.size**2
+        if link.size**2 > _HUB_SHARE * matches:
+            n_hubs = number
+    hubs, others = [Hub(*link) for link in largest[:n_hubs]], largest[n_hubs:]
+    return _Links(sizes, hubs, others[0].size if others else 0, n_ratings)
+
+
 def _addressed(lists: DataFrame, fields: list[str]) -> DataFrame:
     """One row per list and tile. Parallel arrays shuffle far smaller than an array of structs."""
     arrays = lists.withColumns({name: F.col(f"raters.{name}") for name in fields}).drop("raters")

@@ -43,6 +43,9 @@ class _Front(NamedTuple):
 class ParetoSearch(NeighbourSearch):
     """A search that chooses each user's neighbours among that user's candidates."""
 
+    # Dominance is judged by hub pattern, however many movies a neighbour must share.
+    _admits_strangers = True
+
     def candidates_in_tile(self, tile: Tile) -> Iterator[tuple[Pairs, np.ndarray]]:
         return ((front.pairs, front.candidates) for front in _fronts(tile, self.k))
 
@@ -111,12 +114,12 @@ def _judge_heavy(overlap: Overlap, measures: Mapping[str, Measure]) -> DataFrame
         F.min("other").alias("other")
     )
     cells = lookup(matches.drop("x", "y"), speakers, ["entity", "other"], "inner")
-    beaten = _dominated_profiles(materialize(cells, "pareto-cells"))
+    beaten = _dominated_profiles(materialize(cells, "pareto-cells"), overlap.heavy_tasks)
     verdicts = beaten.selectExpr("entity", "profile", "false AS is_candidate")
     return lookup(others, verdicts, ["entity", "profile"]).fillna(True, "is_candidate")
 
 
-def _dominated_profiles(cells: DataFrame) -> DataFrame:
+def _dominated_profiles(cells: DataFrame, tasks: int) -> DataFrame:
     """From one row per profile and shared movie, the ``(entity, profile)`` that are dominated."""
     crowds = cells.groupBy("entity", "link").agg(F.count("*").alias("crowd"))
     pivots = (
@@ -129,7 +132,8 @@ def _dominated_profiles(cells: DataFrame) -> DataFrame:
         "entity", "link", "other AS rival", "close AS rival_close", "total AS rival_total"
     )
     duels = (
-        pivots.join(rivals, ["entity", "link"])
+        pivots.repartition(tasks, "entity", "link")
+        .join(rivals, ["entity", "link"])
         .where("rival_close >= close AND rival_total > total")
         .select("entity", "other", "rival")
     )

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.keyed import lookup
+from starcast.operators.keyed import lookup, small_table
 from starcast.scratch import materialize
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -28,7 +28,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     ).withColumn("_range", F.shiftright("_serial", _ROW_BITS))
     sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
     rows_before = accumulate(sizes.values(), initial=0)
-    shifts = rows.sparkSession.createDataFrame(
+    shifts = small_table(
+        rows.sparkSession,
         [(number, before - (number << _ROW_BITS)) for number, before in zip(sizes, rows_before)],
         "_range bigint, _shift bigint",
     )
@@ -57,7 +58,8 @@ def top_k(
 
     # Up to a threshold Spark cuts each group down before the shuffle; beyond it, salting does.
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_k(rows, *groups, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        exact = [name for name, kind in rows.dtypes if kind != "double"]
+        rows = first_k(rows, *groups, F.pmod(F.xxhash64(*exact), F.lit(_SALTS)))
     return first_k(rows, *groups)
 
 

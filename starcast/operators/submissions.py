@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.columns import PAIR
 from starcast.functions.pair_ids import parse_pair_id
 from starcast.functions.stars import MAX_STARS, MIN_STARS, clip, histogram_bin, is_finite
-from starcast.operators.keyed import collect_bounded, last_write, lookup
+from starcast.operators.keyed import collect_bounded, last_write, lookup, small_table
 from starcast.scratch import materialize
 
 # A comparison has a row for every two runs, so their number is checked.
@@ -57,7 +57,8 @@ def compare(entries: DataFrame) -> DataFrame:
     """For every two runs: the pairs they share and how far their predictions lie apart there."""
     entries = materialize(entries, "entries")
     sizes = sorted(collect_bounded(entries.groupBy("run_name").count(), "runs", MAX_COMPARED_RUNS))
-    duos = entries.sparkSession.createDataFrame(
+    duos = small_table(
+        entries.sparkSession,
         [(*first, *second) for first, second in combinations(sizes, 2)],
         "run_a string, n_a bigint, run_b string, n_b bigint",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
 from starcast.functions.pair_ids import format_pair_id, parse_pair_id
-from starcast.operators.keyed import collect_bounded, union_all
+from starcast.operators.keyed import collect_bounded, small_table, union_all
 from starcast.sources.file_order import with_file_order
 from starcast.sources.versioned import VersionedFolder, newest_in
 
@@ -71,7 +71,7 @@ def read_deviations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_weights(spark: SparkSession, weights: Mapping[str, float], root: str) -> str:
-    rows = spark.createDataFrame(list(weights.items()), WEIGHT_SCHEMA)
+    rows = small_table(spark, weights.items(), WEIGHT_SCHEMA)
     return write_csv(rows.orderBy("model"), root)
 
 
@@ -92,7 +92,7 @@ def _read(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE")
 def _read_named(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:
     """The name of the file, its columns and a ``row_id`` that rises through each file."""
     if not paths:
-        return spark.createDataFrame([], f"name string, {schema}, row_id bigint")
+        return small_table(spark, [], f"name string, {schema}, row_id bigint")
     files = [
         _read(spark, path, schema).select(F.lit(name).alias("name"), "*", "_metadata")
         for name, path in paths.items()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.columns import PAIR
 from starcast.functions.stars import clip, rmse
 from starcast.models.factors import Factors
+from starcast.operators.keyed import lookup
 from starcast.operators.normalization import with_deviation
 from starcast.sources import lines
 from starcast.sources.tables import current_ratings, valid_ratings
@@ -51,7 +52,7 @@ def keep_user_deviations(log: DataFrame, outputs: Outputs) -> RunningJob:
 
     def apply(changed_pairs: DataFrame) -> None:
         touched = ratings.upsert(changed_pairs).select("user_id").distinct()
-        theirs = ratings.read().join(touched.hint("rebalance"), "user_id", "left_semi")
+        theirs = lookup(ratings.read(), touched, "user_id", "left_semi")
         figures = F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating")
         users.upsert(theirs.groupBy("user_id").agg(*figures))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starcast.operators.keyed import last_write, union_all
+from starcast.operators.keyed import last_write, small_table, union_all
 from starcast.sources.versioned import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
@@ -44,8 +44,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         snapshot, batches = self._live()
-        empty = self.spark.createDataFrame([], self.schema)
-        table = self._scan(snapshot.path) if snapshot else empty
+        table = self._scan(snapshot.path) if snapshot else small_table(self.spark, [], self.schema)
         if not batches:
             return table
         stacked = union_all(self._scan(v.path).withColumn("_age", F.lit(v.number)) for v in batches)

@@ -10,9 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from starcast.functions.arrays import arrow_schema
 from starcast.sources.tables import SCHEMAS
 
 RATINGS = "user_id bigint, movie_id bigint, rating int"
@@ -51,8 +50,8 @@ ODD_LINES = [
 
 
 def as_arrow(rows: list[tuple], schema: str) -> pa.Table:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    columns = arrow_schema(schema)
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
 
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = RATINGS) -> DataFrame:

@@ -111,6 +111,19 @@ def test_voters_are_the_listed_neighbours_who_rated_the_movie(spark, kind, candi
     assert collected(search.voters(frame(spark, rows), pairs)) == expected
 
 
+@pytest.mark.parametrize("min_common", [2, 6])
+def test_neighbours_that_must_share_several_movies(spark, min_common):
+    def sharing_enough(rated, user):
+        own = rated[user].keys()
+        return [other for other in sharing(rated, user) if len(own & rated[other]) >= min_common]
+
+    rows = crowded_ratings(seed=7, hubs=5)
+    search = NeighbourSearch(USERS, USER_MEASURES, K, min_common)
+    assert len(search.plan(frame(spark, rows)).hubs) == max(3, min_common - 1)
+    expected = brute_force_lists(by_user(rows), sharing_enough)
+    assert collected(search.lists(frame(spark, rows))) == expected
+
+
 def test_a_few_stand_ins_speak_for_a_crowd(spark):
     # The smallest ids agree on the hub but clash elsewhere, so lists must reach past them.
     rows = [(user, 0, 1 + user % 2) for user in range(400)]
