@@ -57,10 +57,12 @@ def revise_store(
 
 def add_variants(store: FoldStore, models: Sequence[str]) -> list[str]:
     """Store each model rounded up, down and to the nearest star; return the new names."""
+    # Loaded before anything is saved, in case one model bears the name of another's variant.
+    originals = {model: store.load([model]) for model in models}
 
     def save(variant: tuple[str, str]) -> str:
         model, suffix = variant
-        rounded = store.load([model]).withColumn("prediction", VARIANTS[suffix]("prediction"))
+        rounded = originals[model].withColumn("prediction", VARIANTS[suffix]("prediction"))
         store.save(model + suffix, rounded)
         return model + suffix
 

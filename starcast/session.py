@@ -17,6 +17,10 @@ RUNTIME_DEFAULTS = {
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state grows with the number of pairs, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Thirty models run the same few hundred stages many times over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Call sites and formatted plans, recorded for every column and stage, slow iteration down.
