@@ -25,6 +25,7 @@ def save_models(
     by_model = materialize(predictions.where(F.col("model").isin(list(models))), "models", "model")
 
     def save(model: str) -> None:
+        # An empty name reads back from a partitioned table as null.
         store.save(model, by_model.where(F.coalesce("model", F.lit("")) == model))
 
     run_each(store.spark, save, models, at_once)

@@ -62,6 +62,8 @@ class MllibAls:
         return materialize(rows, "encoded-ratings")
 
     def fit_encoded(self, settings: AlsSettings) -> Factors:
+        """Vectors under the renumbered ids, which is enough to judge a setting."""
+        # MLlib cuts its lineage only if the context knows the checkpoint folder.
         checkpoint_folder(self.spark)
         model = ALS(
             rank=settings.size,
@@ -78,6 +80,7 @@ class MllibAls:
         return Factors(users, model.itemFactors.withColumnRenamed("id", "movie_id"), settings.size)
 
     def fit(self, settings: AlsSettings) -> Factors:
+        """Stored vectors under the original ids."""
         fitted = self.fit_encoded(settings)
 
         def decode(side: Side) -> DataFrame:
@@ -96,13 +99,17 @@ class ShardedAls:
         self.training = training
 
     def encode(self, ratings: DataFrame) -> DataFrame:
+        """The ratings whose user and movie both train; their ids stay as they are."""
         rows = ratings.select(*PAIR, "rating")
         for side in _SIDES:
             rows = rows.join(self.training.of_side(side), side.key, "left_semi")
         return materialize(rows, "seen-ratings")
 
     def fit(self, settings: AlsSettings) -> Factors:
-        problem = LeastSquares(settings.size, (settings.penalty,), True, settings.nonnegative)
+        """Stored vectors. Each half-step frees the table that it replaces."""
+        problem = LeastSquares(
+            settings.size, (settings.penalty,), per_rating=True, nonnegative=settings.nonnegative
+        )
         shards = shard_both_sides(self.training, settings.size)
         vectors = {
             side: self.training.of_side(side).select(

@@ -61,12 +61,14 @@ def predict_knn(
 
 
 def _sum_votes(tile: Tile, measure: Measure, k: int) -> Iterator[dict]:
-    n_requests = tile.requests.num_rows
-    count, weight, weighted = np.zeros(n_requests, np.int64), *np.zeros((2, n_requests))
+    """Per wanted pair: its neighbours' number, total similarity and total weighted residual."""
+    count = np.zeros(tile.requests.num_rows, dtype=np.int64)
+    weight, weighted = np.zeros(len(count)), np.zeros(len(count))
     for pairs in tile.blocks(tile.askers):
         request, left, right, residual = pairs.witnesses()
         if len(tile.hubs) > 1:
             pairs.include(left, right)
+        # A rater who shares no link is not found, and so takes the 0 at the end.
         similarity = np.append(measure(pairs.sum_of), 0)[pairs.find(left, right)]
         voters = np.flatnonzero(similarity > 0)
         np.add.at(count, request[voters], 1)

@@ -36,6 +36,7 @@ class RidgeFit:
     after_turn: dict[int, Factors]
 
     def factors(self, trial: int = 0) -> Factors:
+        """The vectors of the turn at which a trial stopped."""
         return self.after_turn[len(self.errors[trial])].trial(trial)
 
     def history(self, spark: SparkSession) -> DataFrame:
@@ -110,7 +111,7 @@ def fit_ridge(
         if not running:
             break
 
-    kept = {table for kept in fit.after_turn.values() for table in (kept.users, kept.movies)}
+    kept = {table for final in fit.after_turn.values() for table in (final.users, final.movies)}
     discard(*set(made) - kept)
     return fit
 

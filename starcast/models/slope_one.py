@@ -54,8 +54,9 @@ def predict_slope_one(
 
 
 def _sum_differences(tile: Tile) -> Iterator[dict]:
-    n_requests = tile.requests.num_rows
-    count, total, witnessed = np.zeros(n_requests, np.int64), *np.zeros((2, n_requests))
+    """Per wanted pair: the number of relevant movies, and the total of their mean differences."""
+    count = np.zeros(tile.requests.num_rows, dtype=np.int64)
+    total, witnessed = np.zeros(len(count)), np.zeros(len(count))
     for pairs in tile.blocks(tile.askers):
         request, left, right, rating = pairs.witnesses()
         pair = pairs.include(left, right)

@@ -26,6 +26,8 @@ _SLOTS = 1 << 24
 
 
 class Hub(NamedTuple):
+    """A link with too many raters to list; ``total`` is the sum of their ratings."""
+
     link: int
     size: int
     total: float
@@ -43,7 +45,9 @@ class Witnesses(NamedTuple):
 class Tile:
     """The entities that ask, and the rater lists of their links laid end to end.
 
-    ``pattern_sizes`` counts the entities of each hub pattern in the whole data, not in this tile.
+    Request r comes from entity ``asker[r]``. List l covers ``sizes[l]`` entries from ``starts[l]``
+    on, and entry e is the rating ``value[e]`` by entity ``rater[e]``. ``hub_ratings[h, entity]`` is
+    NaN without a rating. ``pattern_sizes`` counts entities in the whole data, not in this tile.
     """
 
     def __init__(
@@ -77,6 +81,8 @@ class Tile:
         is_rating = ~self._is_hub_or_none(lists)[own_list]
         self.own, self.own_list = own[is_rating], own_list[is_rating]
         self.own_of = Groups(self.rater[self.own], len(self.ids))
+
+        # A slot for each asker of a block and each entity: the number of their pair, or -1.
         self.per_block = max(1, min(len(self.askers), _SLOTS // max(1, len(self.ids))))
         self.slots = np.full(self.per_block * len(self.ids), -1, dtype=np.int32)
 

@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting where every partition of one side has been measured as small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let the equal stages of an iterative fit share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Free the shuffle files and checkpoints of finished iterations while a long fit goes on.
+    "spark.cleaner.periodicGC.interval": "3min",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state grows with the number of pairs, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

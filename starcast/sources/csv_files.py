@@ -63,14 +63,17 @@ def read_predictions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
 
 
 def write_deviations(deviations: DataFrame, root: str) -> str:
+    """Write the ``user_id,deviation`` side file."""
     return write_csv(deviations.select("user_id", "deviation"), root)
 
 
 def read_deviations(spark: SparkSession, path: str) -> DataFrame:
+    """``(user_id, deviation)`` from a side file."""
     return _read(spark, path, DEVIATION_SCHEMA, mode="FAILFAST")
 
 
 def write_weights(spark: SparkSession, weights: Mapping[str, float], root: str) -> str:
+    """Write a ``model,weight`` file that a prediction run can take."""
     rows = small_table(spark, weights.items(), WEIGHT_SCHEMA)
     return write_csv(rows.orderBy("model"), root)
 

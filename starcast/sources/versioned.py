@@ -46,6 +46,7 @@ class VersionedFolder:
                 yield version
 
     def current(self) -> Version | None:
+        """The newest finished version, if there is one."""
         return next(self.history(), None)
 
     def current_path(self) -> str:
