@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ from starcast.tasks import apply_per_task
 _RATINGS_PER_BATCH = 1024
 _MERGES_PER_PLAN = 4
 _KEYS = ["field", "id", "shard"]
-_COPY_SCHEMA = "field int, id bigint, shard int, numbers array<float>"
-_CHANGE_SCHEMA = f"{_COPY_SCHEMA}, change array<float>, loads array<float>"
+_COLUMNS = "field int, id bigint, shard int, numbers array<float>"
+# All copies of an id set out alike, so only the one that leads sends its numbers back.
+_COPY_SCHEMA = f"{_COLUMNS}, leads boolean"
+_CHANGE_SCHEMA = f"{_COLUMNS}, change array<float>, loads array<float>"
 
 # From a field's number and one rating for each of some ids, the first parameters of those ids.
 Start = Callable[[int, pa.Table], np.ndarray]
@@ -141,6 +144,7 @@ def _first_copies(
             "id": ids.astype(np.int64),
             "shard": examples["shard"],
             "numbers": list_column(np.tile(np.float32(start(number, examples)), descent.trials)),
+            "leads": np.full(len(ids), True),
         }
         copies.append(pa.table(columns))
     return pa.concat_tables(copies)
@@ -167,9 +171,13 @@ def _train_shard(
         after = [part for trial in trials for part in trial]
         change = np.hstack([part.rows for part in after]) - matrix(copies, "numbers", -1)
 
-    loads = np.column_stack([part.loads for part in after])
-    changes = copies.select([*_KEYS, "numbers"]).append_column("change", list_column(change))
-    return changes.append_column("loads", list_column(loads)), errors
+    changes = {
+        **{name: copies[name] for name in _KEYS},
+        "numbers": pc.if_else(copies["leads"], copies["numbers"], None),
+        "change": list_column(change),
+        "loads": list_column(np.column_stack([part.loads for part in after])),
+    }
+    return pa.table(changes), errors
 
 
 def _batches(
@@ -211,9 +219,13 @@ def _merge_copies(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Tabl
         copies.sum(part) * copies.damping(loads[..., number])
         for number, part in enumerate(descent.unpack(changes, "change"))
     ]
-    merged = matrix(changes, "numbers", descent.trials, -1)[copies.first] + np.dstack(moves)
-    if is_last:
-        receivers = changes.select(_KEYS).take(copies.first)
-    else:
-        receivers, merged = changes.select(_KEYS), merged[copies.of]
-    return receivers.append_column("numbers", list_column(merged))
+    leaders = changes.select(["numbers"]).take(copies.first)
+    merged = matrix(leaders, "numbers", descent.trials, -1) + np.dstack(moves)
+    receivers = copies.first if is_last else np.arange(changes.num_rows)
+    own = copies.of[receivers]
+    result = {
+        **{name: changes[name].take(receivers) for name in _KEYS},
+        "numbers": list_column(merged[own]),
+        "leads": copies.first[own] == receivers,
+    }
+    return pa.table(result)

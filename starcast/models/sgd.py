@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,19 @@ class SgdFit:
 
 def fit_sgd(training: Training, steps: Sequence[float], settings: SgdSettings) -> SgdFit:
     """Fit one model per initial step size, all in the same Spark stages."""
+    if settings.start != "global_mean":
+        return _fit_every_entry(training, steps, settings)
+
+    # Equal entries get equal updates, and the vector's length follows the same rule as a vector of
+    # one entry. Only that number is fitted and shuffled; it is spread over the entries afterwards.
+    fit = _fit_every_entry(training, steps, replace(settings, size=1))
+    entries = f"array_repeat(length / sqrt({settings.size}), {settings.size})"
+    spread = F.expr(f"flatten(transform(features, length -> {entries}))")
+    tables = (table.withColumn("features", spread) for table in fit.factors.by_side().values())
+    return replace(fit, factors=Factors(*tables, settings.size, len(steps)), settings=settings)
+
+
+def _fit_every_entry(training: Training, steps: Sequence[float], settings: SgdSettings) -> SgdFit:
     sides, mean = (USERS, MOVIES), training.mean
     ratings = training.ratings.select(*PAIR, "rating")
     if settings.start == "user_mean":

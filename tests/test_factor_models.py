@@ -191,6 +191,21 @@ def test_sharded_descent_tracks_descent_one_rating_at_a_time(spark, many_shards)
     assert gaps[-1] == pytest.approx(0)
 
 
+def test_fitting_only_the_length_equals_fitting_all_equal_entries(spark, hot_rows, many_shards):
+    training = Training(frame(spark, hot_rows))
+    settings = sgd.SgdSettings(passes=3, decay=1, passes_per_merge=1)
+    fitted = sgd.fit_sgd(training, [0.01, 0.03], settings)
+
+    def start(_, rows):
+        return np.full((rows.num_rows, 20), np.sqrt(np.mean([row[2] for row in hot_rows]) / 20))
+
+    fields, descent = [Field("user_id"), Field("movie_id")], Descent(20, [[0.01, 0.03]] * 3)
+    tables, errors = descend(training.ratings, training.size, fields, start, descent)
+    np.testing.assert_allclose(fitted.errors, errors, rtol=1e-5)
+    for actual, expected in zip(fitted.factors.by_side().values(), tables.values()):
+        assert_same_vectors(vectors_of(actual), vectors_of(expected), atol=1e-5)
+
+
 def test_descent_does_not_depend_on_row_order(spark, hot_rows, many_shards):
     def fit(ratings):
         fitted = sgd.fit_sgd(Training(ratings), [0.02], sgd.SgdSettings(passes=6))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -174,6 +176,13 @@ def test_cross_validation_resumes_and_its_weights_feed_a_prediction(run, task, t
     np.testing.assert_allclose(rows.prediction, np.clip(blend, 1, 5))
 
 
+def test_stored_models_are_run_again_only_when_asked(run, tmp_path):
+    command = "cross-validate --ratings {files}/train.csv --folds 2 --models global_mean"
+    for flag, versions in (("", 1), ("", 1), ("--redo", 2)):
+        run(f"{command} {flag}", tmp_path)
+        assert len(list(tmp_path.glob("fold_store/*/model=global_mean/v*"))) == versions
+
+
 def test_a_blend_never_submits_a_partial_sum(run, tmp_path, caplog):
     (tmp_path / "means.csv").write_text("User,Movie,Rating\n5,1,4.0\n")
     stored = f"--stored outside={{files}}/outside.csv --stored user_mean={tmp_path}/means.csv"
@@ -250,11 +259,34 @@ def test_rating_files_become_tables_for_the_named_queries(run, tmp_path):
     assert summary.mean_rating == pytest.approx(MEAN)
 
 
-def test_a_stream_catches_up_with_its_inbox(run, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/1.csv").write_text('line_id,file_name,line\n7,a.csv,"r1_c2,4"\n')
-    rows = run(f"stream-ratings --inbox {tmp_path}/inbox", tmp_path)
-    assert rows.collect() == [(1, 2, 4, 7, 1)]
+def test_each_stream_catches_up_with_its_inbox(run, tmp_path):
+    tables = {
+        "ratings": [(1, 1, 2, 4, datetime(2024, 3, 1, 12))],
+        "user_factors": [(1, [1.0] * 8)],
+        "movie_factors": [(2, [0.25] * 8)],
+        "stored_predictions": [(1, "user_mean", 1, 2, 4.0), (2, "outside", 1, 2, 1.0)],
+    }
+    data = write_tables(tmp_path, tables)
+    (tmp_path / "lines.csv").write_text('line_id,file_name,line\n7,a.csv,"r1_c2,4"\n')
+    expected = {
+        f"ratings --inbox {data}/lines*": (1, 2, 4, 7, 1),
+        f"deviations --inbox {data}/ratings*": (1, 1, 4, 0),
+        f"errors --inbox {data}/ratings* --data {data}": (date(2024, 3, 1), 1, 1, 2, 2),
+        f"answers --inbox {data}/lines* --data {data}": ("r1_c2", 2, "factors"),
+        f"blend --inbox {data}/stored* --weights {{files}}/weights.csv": (1, 2, 3.5, 2),
+    }
+    results = collect_all(
+        {words: partial(run, f"stream-{words}", tmp_path / "out" / words[:5]) for words in expected}
+    )
+    for words, row in expected.items():
+        assert [tuple(found.values()) for found in results[words].result().to_pylist()] == [row]
+
+
+def test_every_command_and_named_query_is_documented():
+    root = Path(__file__).parent.parent
+    pages = "".join(page.read_text() for page in [root / "README.md", *root.glob("docs/*.md")])
+    names = [*cli.QUERIES, *cli.PREPARATIONS, *cli.SUBMISSIONS, *cli.TUNINGS]
+    assert [name for name in names if f"{name}`" not in pages] == []
 
 
 def test_a_named_query_is_stored(spark, run, small_dir, tmp_path):

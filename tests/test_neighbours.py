@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import partial
 from operator import le
 from statistics import correlation
 
@@ -17,7 +18,7 @@ from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import TileLimits
 from starcast.operators.neighbours.pairwise import pair_measures
 from starcast.operators.neighbours.pareto import ParetoSearch, candidate_counts
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, collect_all
 from tests.tables import PAIRS, crowded_ratings, frame
 
 K = 4
@@ -76,12 +77,22 @@ def collected(lists):
 SEARCHES = [(NeighbourSearch, sharing), (ParetoSearch, undominated)]
 
 
+@pytest.fixture(scope="module")
+def found_lists(spark):
+    def search(kind, hubs, limits):
+        ratings = frame(spark, crowded_ratings(seed=hubs, hubs=hubs))
+        return kind(USERS, USER_MEASURES, K, limits=limits).lists(ratings).drop("n_common")
+
+    cases = [(kind, *division) for kind, _ in SEARCHES for division in DIVISIONS]
+    return collect_all({case: partial(search, *case) for case in cases})
+
+
 @pytest.mark.parametrize(("hubs", "limits"), DIVISIONS)
 @pytest.mark.parametrize(("kind", "candidates"), SEARCHES)
-def test_lists_equal_brute_force(spark, kind, candidates, hubs, limits):
-    rows = crowded_ratings(seed=hubs, hubs=hubs)
-    lists = kind(USERS, USER_MEASURES, K, limits=limits).lists(frame(spark, rows))
-    assert collected(lists) == brute_force_lists(by_user(rows), candidates)
+def test_lists_equal_brute_force(found_lists, kind, candidates, hubs, limits):
+    found = found_lists[kind, hubs, limits].result().to_pylist()
+    expected = brute_force_lists(by_user(crowded_ratings(seed=hubs, hubs=hubs)), candidates)
+    assert sorted(tuple(row.values()) for row in found) == expected
 
 
 @pytest.mark.parametrize(("hubs", "limits"), [(2, SOME_HEAVY), (3, ROOMY)])
