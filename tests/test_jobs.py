@@ -18,7 +18,7 @@ from starcast.models.registry import STANDARD_MODELS, Model
 from starcast.sources.fold_store import MissingModelError
 from starcast.sources.lines import read_plain_files
 from tests.comparison import as_dict, assert_same_table, collect_all
-from tests.tables import frame, planted_ratings
+from tests.tables import frame, planted_ratings, write_tables
 
 ROWS = planted_ratings(60, 30, density=0.5)
 WANTED = sorted({row[:2] for row in ROWS[::40]} | {(5, 1), (0, 77), (5, 77)}, key=lambda p: p[::-1])
