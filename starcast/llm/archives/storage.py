@@ -1,0 +1,29 @@
+"""Opening files of a shared store from inside a task."""
+
+from __future__ import annotations
+
+import posixpath
+import re
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def open_for_ranges(path: str) -> pa.NativeFile:
+    """A file from which any range of bytes can be read without those before it."""
+    filesystem, inner_path = _locate(path)
+    return filesystem.open_input_file(inner_path)
+
+
+def create(path: str) -> pa.NativeFile:
+    """A new file to write from start to end, in a folder that is made if need be."""
+    filesystem, inner_path = _locate(path)
+    filesystem.create_dir(posixpath.dirname(inner_path))
+    return filesystem.open_output_stream(inner_path, compression=None, buffer_size=1 << 20)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Take a path as Spark spells it."""
+    if path.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
