@@ -31,7 +31,7 @@ _BUFFER_SIZE = 1 << 20
 
 
 class Member(NamedTuple):
-    """The ``size`` bytes from ``start`` in the ZIP file are the member, compressed by ``method``."""
+    """The ``size`` bytes from ``start`` in the file are the member, compressed by ``method``."""
 
     name: str
     method: int

@@ -92,7 +92,7 @@ class MinHash:
         )
 
     def estimate(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
-        """The collision-corrected similarity of packed signatures, which lie along the last axis."""
+        """The collision-corrected similarity of packed signatures along the last axis."""
         differing = (these ^ those).view(np.uint64)
         for doubling in range(self.bits.bit_length() - 1):
             differing |= differing >> (1 << doubling)

@@ -4,7 +4,7 @@ Every document has a fixed pseudo-random *position*. A source that must give 2.3
 gives every document twice, and once more those below a threshold position. To find that threshold,
 sizes are summed by source and leading bits of the position; only the bucket in which the budget
 runs out is then split again, until it holds a single position. The corpus is never sorted or
-shuffled: only histograms are, and they are summed before the shuffle, so a hot source costs nothing.
+shuffled: only histograms are, and they are summed before the shuffle, so no source is ever hot.
 
 Several budgets are planned at once, and their mixes are nested: each is part of every larger one.
 """

@@ -25,7 +25,7 @@ KEY_PREFIX = r"A[KS]IA|gh[opsur]_|xox[abp]-|sk_live_|AIza"
 
 
 class Mention(NamedTuple):
-    """A span of code points. All ways of writing one entity have the same ``kind`` and ``value``."""
+    """A span of code points. All spellings of one entity have the same ``kind`` and ``value``."""
 
     start: int
     end: int

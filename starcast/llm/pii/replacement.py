@@ -32,9 +32,9 @@ def replace_personal_data(documents: DataFrame, key: bytes, spans: str = "replac
     """Every row with surrogates in its whole ``text``, and their ``spans (start, end, kind)``.
 
     Spans count code points of the new text from 0, exclude the end, and replace any column of that
-    name. Other columns and texts without a mention, null and empty ones included, are unchanged, and
-    repeated rows stay repeated. The same key and corpus give the same result. An entity keeps its
-    surrogate in another corpus too, unless it collides there.
+    name. Other columns and texts without a mention, null and empty ones included, are unchanged,
+    and repeated rows stay repeated. The same key and corpus give the same result. An entity keeps
+    its surrogate in another corpus too, unless it collides there.
     """
     spark = documents.sparkSession
     row, mentions = spare_name(documents, "row"), spare_name(documents, "mentions")
@@ -56,8 +56,8 @@ def replace_personal_data(documents: DataFrame, key: bytes, spans: str = "replac
     )
 
     find = batch_function(spark, find_mentions, MENTIONS_TYPE)
-    clean = documents.where(F.size(find("text")) == 0).withColumn(spans, F.array().cast(_SPANS_TYPE))
-    return clean.union(changed.drop(row, mentions))
+    clean = documents.where(F.size(find("text")) == 0)
+    return clean.withColumn(spans, F.array().cast(_SPANS_TYPE)).union(changed.drop(row, mentions))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:

@@ -156,7 +156,7 @@ def _best_in_tile(
     k: int,
     skip_own_id: bool,
 ) -> pa.Table:
-    """Shortlist by a matrix product with room for its rounding, then score the shortlist exactly."""
+    """Shortlist by a matrix product with room for its rounding, then score exactly."""
     query_ids, ids = values(queries, "vec_id"), values(rows, "vec_id")
     asked, vectors = (padded(table["vector"], width).astype(exact) for table in (queries, rows))
     points, last = space.place_data(vectors), min(k + skip_own_id, len(ids)) - 1

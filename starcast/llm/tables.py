@@ -54,7 +54,7 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
 
     Each keyword names a key column of the table and gives its value for a row. Null keys match,
     and rows without a match get nulls. The table is counted and broadcast if it is small, so that
-    ``rows`` stay where they are. Otherwise both are shuffled and adaptive execution splits hot keys.
+    ``rows`` stay where they are. Otherwise both are shuffled and Spark splits the hot keys.
     """
     spare = spare_name(rows, "attached")
     packed = table.select(F.struct("*").alias(spare))

@@ -37,7 +37,10 @@ def zipped(comment: bytes = b"") -> bytes:
 
 def contents_of(package: bytes) -> dict[str, bytes]:
     file = pa.BufferReader(package)
-    return {m.name: open_range(file, m.start, m.size, m.method).read() for m in read_directory(file)}
+    return {
+        name: open_range(file, start, size, method).read()
+        for name, method, start, size in read_directory(file)
+    }
 
 
 def resource(number: int) -> bytes:
@@ -91,7 +94,8 @@ def test_foreign_packages_are_read_whole_or_by_their_index(spark, tmp_path):
     everything = reader.read_packages(packages.union(packages), stretch_bytes=500).collect()
     assert sorted(row.payload for row in everything) == sorted(b"body %d" % n for n in range(32))
     wanted = reader.read_index(reader.list_members(packages)).where("url IN ('3', '17')")
-    assert sorted(r.payload for r in reader.read_ranges(wanted).collect()) == [b"body 17", b"body 3"]
+    found = reader.read_ranges(wanted).collect()
+    assert sorted(row.payload for row in found) == [b"body 17", b"body 3"]
 
 
 def test_written_packages_are_valid_and_give_the_pages_back(spark, tmp_path):
@@ -111,13 +115,16 @@ def test_odd_pages_and_revisits(spark, tmp_path):
     long = prose(400_000, 1)
     rows = [(3, "u", "é"), (1, None, "é"), (1, None, "é"), (None, "u", "é"), (None, "", "own")]
     rows += [(5, "u", None), (4, "u", ""), (6, "u", long), (7, "u", long)]
-    with_clashing_columns(small_table(spark, rows, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = with_clashing_columns(small_table(spark, rows, PAGES))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     expected = Counter()
     for (page_id, _, html), original in zip(rows, [1, None, None, 1, None, 4, None, None, 6]):
         payload = (html or "").encode()
         digest = b32encode(sha1(payload).digest()).decode()
-        expected[page_id, len(payload), digest, "revisit" if original else "response", original] += 1
-    assert Counter(map(tuple, queries.archive_round_trip(spark, str(tmp_path)).collect())) == expected
+        record_type = "revisit" if original else "response"
+        expected[page_id, len(payload), digest, record_type, original] += 1
+    result = queries.archive_round_trip(spark, str(tmp_path))
+    assert Counter(map(tuple, result.collect())) == expected
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_the_queue_merges_as_rescanning_the_word_does(word):
     merges = [(0, 0, 2), (0, 1, 3), (2, 2, 4), (1, 2, 5), (3, 0, 6), (2, 3, 7)]
     ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
     expected = list(word)
-    while found := [(ranks[pair], at) for at, pair in enumerate(pairwise(expected)) if pair in ranks]:
+    while found := [(ranks[two], at) for at, two in enumerate(pairwise(expected)) if two in ranks]:
         rank, at = min(found)
         expected[at : at + 2] = [merges[rank][2]]
     assert bpe.Merges(merges, 8).apply(word) == expected

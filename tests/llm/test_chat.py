@@ -58,10 +58,8 @@ def test_odd_turns_have_a_defined_place(spark):
 def test_a_huge_conversation_comes_in_bounded_parts_that_add_up(spark):
     rows = [(1, min(n, 150), "ab"[n % 2], f"text {n}") for n in range(400)]
     table = small_table(spark, rows, TURNS)
-    parts, (whole,) = (
-        rotate_perspectives(table, size).where("speaker = 'a'").sort("first_turn", "piece").collect()
-        for size in (8, 1024)
-    )
+    views = (rotate_perspectives(table, size).where("speaker = 'a'") for size in (8, 1024))
+    parts, (whole,) = (view.sort("first_turn", "piece").collect() for view in views)
     assert max(len(part.messages) for part in parts) < 32
     assert "".join(part.text for part in parts) == whole.text
     assert [text for part in parts for text in learned(part)] == learned(whole)

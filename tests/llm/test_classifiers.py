@@ -62,8 +62,9 @@ def test_quality_is_right_on_held_out_labels(spark, medium_dir):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
+    labels = read_rows(medium_dir, "labels")
     for label in (0, 1):
-        marked = [scores[r["doc_id"]] for r in read_rows(medium_dir, "labels") if r["quality"] == label]
+        marked = [scores[row["doc_id"]] for row in labels if row["quality"] == label]
         assert np.mean([row.predicted == label for row in marked if row.held_out]) > 0.9
 
 
@@ -121,7 +122,8 @@ def test_confidence_is_calibrated_on_short_texts(medium_dir):
         pa.array([row["text"] for row in learned]), [row["lang"] for row in learned]
     )
     short = [(" ".join(r["text"].split()[-n:]), r["lang"]) for r in unseen for n in (1, 2, 3)]
-    guesses, confidence, accepted = map(np.array, model.predict(pa.array(t for t, _ in short)).flatten())
+    predicted = model.predict(pa.array(text for text, _ in short))
+    guesses, confidence, accepted = map(np.array, predicted.flatten())
     right = guesses == np.array([truth for _, truth in short])
     assert confidence.mean() == pytest.approx(right.mean(), abs=0.03)
     assert right[accepted].mean() > 0.98 > right[~accepted].mean()

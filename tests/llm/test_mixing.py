@@ -18,8 +18,9 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
     targets = {}
     while free := [source for source in sizes if source not in targets]:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in free)
-        over = {source: 3 * sizes[source] for source in free if level * weights[source] > 3 * sizes[source]}
-        targets |= over or {source: level * weights[source] for source in free}
+        wished = {source: level * weights[source] for source in free}
+        over = {source: 3 * sizes[source] for source in free if wished[source] > 3 * sizes[source]}
+        targets |= over or wished
     return targets
 
 
@@ -82,7 +83,8 @@ def test_every_source_of_the_sample_comes_near_its_target(spark, medium_dir):
     weights = {source: 1 + number % 3 for number, source in enumerate(sorted(sizes))}
     targets = reshared(sizes, weights, sizes.total())
     for row in queries.source_mix(spark, medium_dir).collect():
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in [row.size * copies for copies in range(4)]
         taken[row.source] += row.taken
         largest[row.source] = max(largest[row.source], row.size)

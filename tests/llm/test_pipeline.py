@@ -13,8 +13,8 @@ from tests.llm.corpus import documents, read_rows, with_clashing_columns
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     good = {row["doc_id"] for row in read_rows(small_dir, "labels") if row["quality"]}
-    words = [w for r in read_rows(small_dir, "documents") if r["doc_id"] in good for w in r["text"].split()]
-    words = [word for word in words if not any(sign.isdigit() for sign in word)]
+    texts = [row["text"] for row in read_rows(small_dir, "documents") if row["doc_id"] in good]
+    words = [word for word in " ".join(texts).split() if not any(sign.isdigit() for sign in word)]
     one, other, long = (" ".join(part) for part in (words[:900:3], words[1:900:3], words[::2] * 8))
     # Copies, junk and an address that are made up for the test.
     planted = [
@@ -22,8 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
         *[(-6, f"{other} jo@example.org", None, "rare"), (-5, "BUY!! NOW!! " * 90)],
         *[(None, long), (-4, None), (-3, "")],
     ]
-    docs = with_clashing_columns(load(spark, small_dir, "documents").union(documents(spark, planted)))
-    after = {}
+    docs = load(spark, small_dir, "documents").union(documents(spark, planted))
+    docs, after = with_clashing_columns(docs), {}
     for name, stage in corpus_pipeline.STAGES:
         result = stored(stage(spark, docs, small_dir), name)
         assert name == "bpe" or result.dtypes == docs.dtypes

@@ -38,7 +38,8 @@ def brute_force(rows, query_ids, k, by_product=False) -> list[tuple]:
     for query_id in sorted(query_ids):
         query = points[ids == query_id][0]
         scores = points @ query if by_product else np.sqrt(((points - query) ** 2).sum(axis=1))
-        order = [n for n in np.lexsort((ids, -scores if by_product else scores)) if ids[n] != query_id]
+        order = np.lexsort((ids, -scores if by_product else scores))
+        order = order[ids[order] != query_id]
         best += [(query_id, rank, ids[n], scores[n]) for rank, n in enumerate(order[:k], start=1)]
     return best
 
@@ -115,7 +116,8 @@ def test_clustered_rows_are_replicated_only_to_their_own_group(spark):
     points = clustered(600).astype(float)
     pivots = voronoi.choose_pivots(points, 12)
     placed = zip(range(600), points.tolist(), *voronoi.assign(points, pivots))
-    table = small_table(spark, placed, "vec_id long, vector array<double>, cell int, distance double")
+    schema = "vec_id bigint, vector array<double>, cell int, distance double"
+    table = small_table(spark, placed, schema)
     grouped, needed = replicate(table, table, pivots, k=5, group_size=50, slack=1e-6)
     assert grouped.select("group").distinct().count() == 12
     assert needed.count() == 600
