@@ -1,35 +1,28 @@
-"""Alternating least squares with a penalty per rating (Zhou et al., 2008), fitted by MLlib.
+"""Alternating least squares with a penalty per rating (Zhou et al., 2008).
 
-MLlib takes 32-bit ids and keeps all ratings of an id in one task. Ids are therefore renumbered for
-it, and a training set that is beyond either limit is fitted with the sharded half-steps of
-``least_squares``, which minimise the same objective.
+Every half-step is solved exactly from the same start, so the vectors depend neither on how the
+ratings are sharded nor on the cluster. Several penalties are fitted side by side and share all
+shuffles, and one run can be read off after several numbers of sweeps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starcast.columns import MOVIES, PAIR, USERS, Side
+from starcast.columns import MOVIES, USERS, Side
 from starcast.functions.vectors import uniform_vector
 from starcast.models.factors import Factors
-from starcast.models.least_squares import LeastSquares, solve_side
+from starcast.models.least_squares import LeastSquares, solve_side, sweep_in_one_shard
 from starcast.models.ridge import shard_both_sides
-from starcast.models.training import Training, shared
-from starcast.operators.ranking import with_position
-from starcast.parallel import run_each
-from starcast.scratch import checkpoint_folder, discard, materialize
-from starcast.tasks import task_count
+from starcast.models.shards import Shards
+from starcast.models.training import Training
+from starcast.scratch import discard
 
-MLLIB_MAX_IDS = 2**31 - 1
-MLLIB_MAX_RATINGS_PER_ID = 10_000_000
-
-_SMALLEST_BLOCK = 50_000
-_LARGEST_BLOCK = 5_000_000
-_SIDES = (USERS, MOVIES)
+# Up to so many ratings times entries, a half-step takes less time than the stages around it would.
+ONE_SHARD_NUMBERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,106 +34,33 @@ class AlsSettings:
     seed: int = 0
 
 
-class MllibAls:
-    """Fits on renumbered ids. The numbering is made once and serves any number of fits."""
-
-    def __init__(self, training: Training):
-        def number(side: Side) -> DataFrame:
-            ids = with_position(training.of_side(side).select(side.key), [side.key], "code")
-            return ids.withColumn("code", F.col("code").cast("int"))
-
-        self.spark = training.spark
-        self.codes = dict(zip(_SIDES, run_each(self.spark, number, _SIDES)))
-        self.ratings = self.encode(training.ratings)
-        self.blocks = task_count(self.spark, training.size, _SMALLEST_BLOCK, _LARGEST_BLOCK)
-
-    def encode(self, ratings: DataFrame) -> DataFrame:
-        """The ratings whose user and movie both train, under the ids that ``fit_encoded`` uses."""
-        rows = ratings.select(*PAIR, "rating")
-        for side, codes in self.codes.items():
-            rows = rows.join(codes, side.key).withColumn(side.key, F.col("code")).drop("code")
-        return materialize(rows, "encoded-ratings")
-
-    def fit_encoded(self, settings: AlsSettings) -> Factors:
-        """Vectors under the renumbered ids, which is enough to judge a setting."""
-        # MLlib cuts its lineage only if the context knows the checkpoint folder.
-        checkpoint_folder(self.spark)
-        model = ALS(
-            rank=settings.size,
-            regParam=settings.penalty,
-            maxIter=settings.sweeps,
-            nonnegative=settings.nonnegative,
-            seed=settings.seed,
-            userCol="user_id",
-            itemCol="movie_id",
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
-        ).fit(self.ratings)
-        users = model.userFactors.withColumnRenamed("id", "user_id")
-        return Factors(users, model.itemFactors.withColumnRenamed("id", "movie_id"), settings.size)
-
-    def fit(self, settings: AlsSettings) -> Factors:
-        """Stored vectors under the original ids."""
-        fitted = self.fit_encoded(settings)
-
-        def decode(side: Side) -> DataFrame:
-            vectors = fitted.by_side()[side].toDF("code", "features")
-            rows = vectors.join(self.codes[side], "code")
-            features = F.col("features").cast("array<double>")
-            return materialize(rows.select(side.key, features), "als-vectors")
-
-        return Factors(*run_each(self.spark, decode, _SIDES), settings.size)
-
-
-class ShardedAls:
-    """Fits on the original ids, however many there are and however hot they are."""
-
-    def __init__(self, training: Training):
-        self.training = training
-
-    def encode(self, ratings: DataFrame) -> DataFrame:
-        """The ratings whose user and movie both train; their ids stay as they are."""
-        rows = ratings.select(*PAIR, "rating")
-        for side in _SIDES:
-            rows = rows.join(self.training.of_side(side), side.key, "left_semi")
-        return materialize(rows, "seen-ratings")
-
-    def fit(self, settings: AlsSettings) -> Factors:
-        """Stored vectors. Each half-step frees the table that it replaces."""
-        problem = LeastSquares(
-            settings.size, (settings.penalty,), per_rating=True, nonnegative=settings.nonnegative
-        )
-        shards = shard_both_sides(self.training, settings.size)
-        vectors = {
-            side: self.training.of_side(side).select(
-                side.key, uniform_vector(side.key, settings.size, settings.seed).alias("features")
-            )
-            for side in _SIDES
-        }
-        for side in (MOVIES, USERS) * (settings.sweeps if self.training.size else 0):
-            outdated = vectors[side]
-            vectors[side] = solve_side(shards[side], vectors[side.other], problem)
-            discard(outdated)
-        return Factors(vectors[USERS], vectors[MOVIES], settings.size)
-
-    fit_encoded = fit
-
-
-@shared
-def als_trainer(training: Training) -> MllibAls | ShardedAls:
-    """The trainer that suits a training set."""
-
-    def suits_mllib(side: Side) -> bool:
-        ids, most = training.census(side)
-        return 0 < ids <= MLLIB_MAX_IDS and most <= MLLIB_MAX_RATINGS_PER_ID
-
-    trainer = MllibAls if all(run_each(training.spark, suits_mllib, _SIDES)) else ShardedAls
-    return trainer(training)
+def fit_penalties(
+    training: Training, settings: AlsSettings, penalties: Sequence[float], stops: Iterable[int]
+) -> dict[int, Factors]:
+    """Stored vectors with a trial per penalty, after each number of sweeps in ``stops``."""
+    problem = LeastSquares(
+        settings.size, tuple(penalties), per_rating=True, nonnegative=settings.nonnegative
+    )
+    stops, width = sorted(set(stops)), len(penalties) * settings.size
+    if stops[0] < 1:
+        raise ValueError("a fit needs at least one sweep")
+    is_small = training.size * width <= ONE_SHARD_NUMBERS
+    shards = None if is_small else shard_both_sides(training, width)
+    start = uniform_vector("user_id", settings.size, settings.seed)
+    users, fitted = training.users.select("user_id", start.alias("features")), {}
+    for done, stop in zip([0, *stops], stops):
+        if is_small:
+            users, movies = sweep_in_one_shard(training.ratings, users, problem, stop - done)
+        else:
+            users, movies = _sweep(shards, users, problem, stop - done)
+        fitted[stop] = Factors(users, movies, settings.size, len(penalties))
+    return fitted
 
 
 def fit_als(training: Training, **settings: float) -> Factors:
     """Stored vectors for all training ids; ``settings`` are the fields of ``AlsSettings``."""
-    return als_trainer(training).fit(AlsSettings(**settings))
+    chosen = AlsSettings(**settings)
+    return fit_penalties(training, chosen, [chosen.penalty], [chosen.sweeps])[chosen.sweeps]
 
 
 def predict_als(
@@ -149,3 +69,15 @@ def predict_als(
     """The unclipped dot product, or a mean rating for an unseen id. ``explain`` keeps ``seen``."""
     rows = fit_als(training, **settings).predict(training, pairs, clipped=False)
     return rows if explain else rows.drop("seen")
+
+
+def _sweep(
+    shards: dict[Side, Shards], users: DataFrame, problem: LeastSquares, sweeps: int
+) -> list[DataFrame]:
+    """The users and movies after some sweeps. Each half-step frees the table that it replaces."""
+    vectors, made = {USERS: users}, []
+    for side in (MOVIES, USERS) * sweeps:
+        vectors[side] = solve_side(shards[side], vectors[side.other], problem)
+        made.append(vectors[side])
+        discard(*made[:-2])
+    return [vectors[side].drop("n_used") for side in (USERS, MOVIES)]

@@ -1,5 +1,6 @@
-"""Stochastic gradient descent on sharded ratings, for factorisation machines and their relatives.
+"""Mini-batch gradient descent for factorisation machines with features beyond user and movie.
 
+A rating then touches the parameters of many movies, so no grid of blocks keeps tasks apart.
 Ratings are sharded by user. Every shard descends for a few passes on its own copy of the parameters
 that it touches, and a shuffle by id then merges the copies. Adding up their changes is right for an
 id that moved little; averaging them is right for one that settled in every shard. The merge moves
@@ -10,25 +11,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, USERS
 from starcast.functions.arrays import list_column, matrix, run_starts, slices, stable_order, values
-from starcast.models.minibatch import Batch, Parameters, PooledSelection, Selection, Sharers, Step
+from starcast.models.histories import History, HotHistories
+from starcast.models.minibatch import (
+    Batch,
+    Parameters,
+    PooledSelection,
+    Selection,
+    Sharers,
+    StandIn,
+    Step,
+)
 from starcast.models.shards import Shards
 from starcast.scratch import discard, materialize
 from starcast.tasks import apply_per_task
 
 _RATINGS_PER_BATCH = 1024
 _MERGES_PER_PLAN = 4
+# The merge depends on the shards, so they are planned for this many cores on every cluster.
+_PLANNED_CORES = 8
 _KEYS = ["field", "id", "shard"]
 _COLUMNS = "field int, id bigint, shard int, numbers array<float>"
 # All copies of an id set out alike, so only the one that leads sends its numbers back.
@@ -44,6 +54,7 @@ class Field:
     """``key`` is the id column. ``weight`` names a column that scales the field, if any.
 
     A ``pooled`` field stands for the mean over all the ids in that column among the user's ratings.
+    A machine has at most one.
     """
 
     key: str
@@ -53,30 +64,18 @@ class Field:
 
 @dataclass(frozen=True)
 class Descent:
-    """``steps[p][t]`` is the step size of pass p in trial t. Without an intercept, no biases."""
+    """``steps`` has the step size of each pass."""
 
     size: int
-    steps: Sequence[Sequence[float]]
-    intercept: float | None = None
+    steps: Sequence[float]
+    intercept: float
     penalty: float = 0.0
-    passes_per_merge: int = 1
+    passes_per_merge: int = 5
     seed: int = 0
 
-    @property
-    def trials(self) -> int:
-        return len(self.steps[0])
-
     def unpack(self, rows: pa.Table, name: str) -> list[np.ndarray]:
-        """Vectors and biases ``[row, trial, entry]`` of a column that holds both for each trial."""
-        numbers = matrix(rows, name, self.trials, self.size + (self.intercept is not None))
-        return np.split(numbers, [self.size], axis=2)
-
-
-class Descended(NamedTuple):
-    """A table ``(key, features)`` per field, and per pass and trial the RMSE met on the way."""
-
-    tables: dict[Field, DataFrame]
-    errors: np.ndarray
+        """The vectors and the biases of a column that holds both."""
+        return np.split(matrix(rows, name, self.size + 1), [self.size], axis=1)
 
 
 def uniform_start(ids: np.ndarray, size: int, seed: int) -> np.ndarray:
@@ -88,20 +87,17 @@ def uniform_start(ids: np.ndarray, size: int, seed: int) -> np.ndarray:
 
 def descend(
     ratings: DataFrame, total: int, fields: Sequence[Field], start: Start, descent: Descent
-) -> Descended:
-    """Fit ``total`` ratings, which hold the columns that the fields and ``start`` read."""
-    shards = Shards(ratings, USERS, total, len(fields) * descent.trials * (descent.size + 1))
-    # Per pass, each trial's squared errors and then their count. A rerun task adds to both alike.
-    tally = ratings.sparkSession.sparkContext.accumulator(0.0, AddingAccumulatorParam(0.0))
+) -> dict[Field, DataFrame]:
+    """A table ``(key, features)`` per field, from ``total`` ratings with its columns."""
+    shards = Shards(ratings, USERS, total, len(fields) * (descent.size + 1), _PLANNED_CORES)
+    hot = _hot_histories(shards, fields, descent.size)
 
-    def train(copies: DataFrame | None, passes: slice) -> DataFrame:
+    def train(copies: DataFrame | None, passes: slice, histories: dict[int, History]) -> DataFrame:
         def go_on(rows: pa.Table, current: pa.Table) -> pa.Table:
-            changes, errors = _train_shard(rows, current, fields, descent, passes)
-            tally.add(errors)
-            return changes
+            return _train_shard(rows, current, fields, descent, passes, histories)
 
         def begin(rows: pa.Table) -> pa.Table:
-            return go_on(rows, _first_copies(rows, fields, start, descent))
+            return go_on(rows, _first_copies(rows, fields, start))
 
         if copies is None:
             return shards.apply(begin, _CHANGE_SCHEMA)
@@ -114,70 +110,84 @@ def descend(
         parts = changes.withColumn("part", F.expr(f"int(pmod(xxhash64(id), {shards.count}))"))
         return apply_per_task([parts], "part", shards.count, merge_part, _COPY_SCHEMA)
 
-    copies, outdated = None, []
+    copies = materialize(merge(train(None, slice(0, 0), {}), False), "descent") if hot else None
+    outdated = [copies] if hot else []
     for merges, passes in enumerate(slices(len(descent.steps), descent.passes_per_merge), start=1):
-        is_last = passes.stop == len(descent.steps)
-        copies = merge(train(copies, passes), is_last)
-        if is_last or merges % _MERGES_PER_PLAN == 0:
+        is_last, histories = passes.stop == len(descent.steps), hot.read(copies) if hot else {}
+        copies = merge(train(copies, passes, histories), is_last)
+        if hot:
+            outdated.append(materialize(copies, "descent"))
+            copies = hot.hand_on(outdated[-1], histories)
+        if hot or is_last or merges % _MERGES_PER_PLAN == 0:
             copies = materialize(copies, "descent")
             discard(*outdated)
             outdated = [copies]
 
-    sums = tally.value + np.zeros((len(descent.steps), descent.trials + 1))
-    tables = {
+    return {
         field: copies.where(f"field = {number}").select("id", "numbers").toDF(field.key, "features")
         for number, field in enumerate(fields)
     }
-    return Descended(tables, np.sqrt(sums[:, :-1] / np.maximum(sums[:, -1:], 1)))
 
 
-def _first_copies(
-    ratings: pa.Table, fields: Sequence[Field], start: Start, descent: Descent
-) -> pa.Table:
-    """A shard's parameters before any pass. All trials start alike."""
-    copies = []
+def _hot_histories(shards: Shards, fields: Sequence[Field], size: int) -> HotHistories | None:
+    for number, field in enumerate(fields):
+        if field.pooled and shards.hot_ids:
+            rows = shards.rows.where(F.col("user_id").isin(shards.hot_ids))
+            entries = rows.selectExpr("user_id", f"{number} AS field", f"{field.key} AS id")
+            return HotHistories(entries, size, stand_in_field=len(fields))
+    return None
+
+
+def _copies(field: int, ids: Sequence[int], shard: int, numbers: np.ndarray) -> pa.Table:
+    columns = {
+        "field": np.full(len(ids), field, np.int32),
+        "id": np.array(ids, np.int64),
+        "shard": np.full(len(ids), shard, np.int32),
+        "numbers": list_column(np.float32(numbers)),
+        "leads": np.full(len(ids), True),
+    }
+    return pa.table(columns)
+
+
+def _first_copies(ratings: pa.Table, fields: Sequence[Field], start: Start) -> pa.Table:
+    """A shard's parameters before any pass."""
+    copies, shard = [], ratings["shard"][0].as_py()
     for number, field in enumerate(fields):
         ids, first = np.unique(values(ratings, field.key), return_index=True)
-        examples = ratings.take(first)
-        columns = {
-            "field": np.full(len(ids), number, np.int32),
-            "id": ids.astype(np.int64),
-            "shard": examples["shard"],
-            "numbers": list_column(np.tile(np.float32(start(number, examples)), descent.trials)),
-            "leads": np.full(len(ids), True),
-        }
-        copies.append(pa.table(columns))
+        copies.append(_copies(number, ids, shard, start(number, ratings.take(first))))
     return pa.concat_tables(copies)
 
 
 def _train_shard(
-    ratings: pa.Table, copies: pa.Table, fields: Sequence[Field], descent: Descent, passes: slice
-) -> tuple[pa.Table, np.ndarray]:
+    ratings: pa.Table,
+    copies: pa.Table,
+    fields: Sequence[Field],
+    descent: Descent,
+    passes: slice,
+    histories: dict[int, History],
+) -> pa.Table:
     """Make some passes over one shard. The outcome does not depend on the order of its rows."""
-    random = np.random.default_rng([descent.seed, ratings["shard"][0].as_py(), passes.start])
-    batches = _batches(ratings, copies, fields, descent.intercept or 0.0, random)
-    before = descent.unpack(copies, "numbers")
-    trials = [[Parameters(part[:, trial]) for part in before] for trial in range(descent.trials)]
-    errors = np.zeros((len(descent.steps), descent.trials + 1))
-    errors[passes, -1] = ratings.num_rows
-
-    # A step size that is too large ends in NaN, which the caller reports as divergence.
-    with np.errstate(over="ignore", invalid="ignore"):
-        for number in range(passes.start, passes.stop):
-            random.shuffle(batches)
-            for trial, (vectors, biases) in enumerate(trials):
-                step = Step(float(descent.steps[number][trial]), descent.penalty)
-                errors[number, trial] = sum(batch.learn(vectors, biases, step) for batch in batches)
-        after = [part for trial in trials for part in trial]
-        change = np.hstack([part.rows for part in after]) - matrix(copies, "numbers", -1)
-
+    shard = ratings["shard"][0].as_py()
+    if histories:
+        means = np.array([history.mean for history in histories.values()])
+        stand_ins = _copies(len(fields), list(histories), shard, means)
+        copies = pa.concat_tables([copies, stand_ins], promote_options="permissive")
+    random = np.random.default_rng([descent.seed, shard, passes.start])
+    batches = _batches(ratings, copies, fields, descent.intercept, histories, random)
+    vectors, biases = map(Parameters, descent.unpack(copies, "numbers"))
+    for size in descent.steps[passes]:
+        random.shuffle(batches)
+        for batch in batches:
+            batch.learn(vectors, biases, Step(float(size), descent.penalty))
+
+    change = np.hstack([vectors.rows, biases.rows]) - matrix(copies, "numbers", -1)
     changes = {
         **{name: copies[name] for name in _KEYS},
         "numbers": pc.if_else(copies["leads"], copies["numbers"], None),
         "change": list_column(change),
-        "loads": list_column(np.column_stack([part.loads for part in after])),
+        "loads": list_column(np.column_stack([vectors.loads, biases.loads])),
     }
-    return pa.table(changes), errors
+    return pa.table(changes)
 
 
 def _batches(
@@ -185,6 +195,7 @@ def _batches(
     copies: pa.Table,
     fields: Sequence[Field],
     intercept: float,
+    histories: dict[int, History],
     random: np.random.Generator,
 ) -> list[Batch]:
     """Mini-batches of whole users, the users in random order."""
@@ -193,34 +204,43 @@ def _batches(
     ratings = ratings.take(stable_order(turn))
     user = run_starts(values(ratings, "user_id"))
     cuts = np.flatnonzero(np.diff(user // _RATINGS_PER_BATCH)) + 1
+    hot_user = pd.Index(list(histories)).get_indexer(values(ratings, "user_id"))
+    is_hot = hot_user >= 0
 
-    def selections(number: int, field: Field) -> list[Selection]:
+    def slots(number: int, ids: np.ndarray) -> list[np.ndarray]:
         own = np.flatnonzero(values(copies, "field") == number)
-        found = pd.Index(values(copies, "id")[own]).get_indexer(values(ratings, field.key))
-        slots = np.split(own[found], cuts)
+        return np.split(own[pd.Index(values(copies, "id")[own]).get_indexer(ids)], cuts)
+
+    def selections(number: int, field: Field) -> list[Selection]:
+        own = slots(number, values(ratings, field.key))
         if field.pooled:
-            return list(map(PooledSelection, slots, np.split(user, cuts)))
+            return list(map(PooledSelection, own, np.split(user, cuts), np.split(~is_hot, cuts)))
         if field.weight:
             weights = np.split(np.float32(values(ratings, field.weight)), cuts)
-            return list(map(Selection, slots, weights))
-        return list(map(Selection, slots))
+            return list(map(Selection, own, weights))
+        return list(map(Selection, own))
 
-    targets = np.split(np.float32(values(ratings, "rating") - intercept), cuts)
+    targets = values(ratings, "rating") - intercept
     by_field = [selections(number, field) for number, field in enumerate(fields)]
-    return list(map(Batch, targets, zip(*by_field)))
+    if histories:
+        lengths, _, within = (np.array(column)[hot_user] for column in zip(*histories.values()))
+        own = slots(len(fields), np.array(list(histories))[hot_user])
+        by_field.append(list(map(StandIn, own, np.split(np.float32(is_hot / lengths), cuts))))
+        targets = targets - within * is_hot
+    return list(map(Batch, np.split(np.float32(targets), cuts), zip(*by_field)))
 
 
 def _merge_copies(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
     """Combine the copies of each id. Every sender gets the result back; at the end only one."""
     changes = changes.sort_by([(name, "ascending") for name in _KEYS])
     copies = Sharers(np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id"))))
-    loads = matrix(changes, "loads", descent.trials, 2)
+    loads = matrix(changes, "loads", 2)
     moves = [
         copies.sum(part) * copies.damping(loads[..., number])
         for number, part in enumerate(descent.unpack(changes, "change"))
     ]
     leaders = changes.select(["numbers"]).take(copies.first)
-    merged = matrix(leaders, "numbers", descent.trials, -1) + np.dstack(moves)
+    merged = matrix(leaders, "numbers", -1) + np.hstack(moves)
     receivers = copies.first if is_last else np.arange(changes.num_rows)
     own = copies.of[receivers]
     result = {

@@ -1,0 +1,76 @@
+"""The pooled histories of hot users, whose ratings are spread over all shards.
+
+No shard sees such a history whole. After each merge it is therefore averaged by a join, and every
+shard learns from that mean, its *stand-in*. What the merged stand-in has learned is then handed on
+to every id of the history. There are fewer hot users than shards, so their means can be collected.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.vectors import dot
+from starcast.operators.keyed import lookup, small_table
+
+_MOVES = "user_id bigint, draw double, shift array<double>"
+
+
+class History(NamedTuple):
+    """A history's length, mean vector and bias, and the sum of the dot products within it."""
+
+    length: int
+    mean: list[float]
+    within: float
+
+
+def pooled_by_user(entries: DataFrame, size: int) -> DataFrame:
+    """``user_id`` and the fields of ``History``, from a row ``(user_id, features)`` per entry."""
+    mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(size + 1))})")
+    own_squares = F.avg(dot("features", "features", size)) / F.count("*")
+    users = entries.groupBy("user_id").agg(
+        F.count("*").alias("length"), mean.alias("mean"), own_squares.alias("own_squares")
+    )
+    within = (dot("mean", "mean", size) - F.col("own_squares")) / 2
+    return users.select("user_id", "length", "mean", within.alias("within"))
+
+
+class HotHistories:
+    """``entries (user_id, field, id)`` name the parameters that the hot users' histories pool."""
+
+    def __init__(self, entries: DataFrame, size: int, stand_in_field: int):
+        self.entries, self.size, self.stand_in_field = entries, size, stand_in_field
+
+    def read(self, copies: DataFrame) -> dict[int, History]:
+        current = copies.where("leads").selectExpr("field", "id", "numbers AS features")
+        pooled = pooled_by_user(self.entries.join(current, ["field", "id"]), self.size)
+        return {user: History(*history) for user, *history in sorted(pooled.collect())}
+
+    def hand_on(self, copies: DataFrame, before: dict[int, History]) -> DataFrame:
+        """The stored ``copies`` without the stand-ins, whose moves the pooled ids have made.
+
+        An id moves as the mean does, except that it does not meet itself. That draws its vector
+        towards the mean in proportion to the summed error, which is how far the bias has moved.
+        """
+        is_stand_in, moves = F.col("field") == self.stand_in_field, []
+        for stand_in in copies.where(is_stand_in & F.col("leads")).collect():
+            history = before[stand_in.id]
+            mean = np.float64(np.float32(history.mean))
+            change = stand_in.numbers - mean
+            draw = change[-1] / history.length
+            moves.append((stand_in.id, draw, (change + draw * np.append(mean[:-1], 0)).tolist()))
+
+        shift = F.array(*(F.sum(F.col("shift")[i]) for i in range(self.size + 1)))
+        moves = small_table(copies.sparkSession, moves, _MOVES)
+        by_id = (
+            self.entries.join(F.broadcast(moves), "user_id")
+            .groupBy("field", "id")
+            .agg(F.sum("draw").alias("draw"), shift.alias("shift"))
+        )
+        moved = f"float(x + shift[i] - if(i < {self.size}, draw * x, 0))"
+        numbers = F.expr(f"if(shift IS NULL, numbers, transform(numbers, (x, i) -> {moved}))")
+        rows = lookup(copies.where(~is_stand_in), by_id, ["field", "id"])
+        return rows.withColumn("numbers", numbers).select(*copies.columns)

@@ -13,10 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starcast.columns import PAIR
 from starcast.functions.arrays import list_column, matrix, slices, values
 from starcast.models.shards import Shards
 from starcast.scratch import discard, materialize
+from starcast.tasks import apply_per_task
 
 _SCHEMA = "id bigint, n_used bigint, is_solved boolean, numbers array<double>"
 _NUMBERS_AT_ONCE = 1 << 20
@@ -37,11 +40,13 @@ class LeastSquares:
     nonnegative: bool = False
 
     def __post_init__(self) -> None:
+        if self.size < 1:
+            raise ValueError("a vector needs at least one entry")
         if min(self.penalties) <= 0:
             raise ValueError("a penalty must be above 0, or ids with few ratings have no solution")
 
     def fit(self, others: np.ndarray, stars: np.ndarray) -> np.ndarray:
-        """Vectors ``[id, penalty, k]`` from a batch of ``_by_count``, with n ratings per id."""
+        """Vectors ``[id, penalty, k]`` from ``[id, penalty, k, n]`` and n stars per id."""
         n_ratings = others.shape[-1]
         if n_ratings >= self.size or self.nonnegative:
             return self.solve(_normal_equations(others, stars), n_ratings)
@@ -69,7 +74,9 @@ def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataF
 
     def solve_shard(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
         parts = [_result(np.empty(0, np.int64), 0, True, np.empty((0, 0)))]
-        for ids, others, stars in _by_count(ratings, vectors, key, other, problem):
+        features = matrix(vectors, "features", -1, problem.size) if vectors.num_rows else None
+        for ids, partners, stars in _by_count(ratings, vectors[other], key, other, problem):
+            others = _gathered(features, partners)
             n_used, is_hot = others.shape[-1], np.isin(ids, hot_ids)
             if is_hot.any():
                 equations = _normal_equations(others[is_hot], stars[is_hot])
@@ -100,14 +107,42 @@ def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataF
     return solved
 
 
+def sweep_in_one_shard(
+    ratings: DataFrame, users: DataFrame, problem: LeastSquares, sweeps: int
+) -> list[DataFrame]:
+    """The stored users and movies after some sweeps over ratings that fit one shard.
+
+    These are the half-steps of ``solve_side``, movies first, without the shuffles in between.
+    """
+
+    def sweep(rows: pa.Table, start: pa.Table) -> pa.Table:
+        ids = {key: np.unique(values(rows, key)) for key in PAIR}
+        start = start.sort_by("user_id")
+        features = {"user_id": matrix(start, "features", -1, problem.size)}
+        turns = [
+            (key, other, list(_by_count(rows, pa.chunked_array([ids[other]]), key, other, problem)))
+            for key, other in (PAIR[::-1], PAIR)
+        ]
+        for key, other, batches in turns * sweeps:
+            solved = features[key] = np.empty((len(ids[key]), len(problem.penalties), problem.size))
+            for own, partners, stars in batches:
+                others = _gathered(features[other], partners)
+                solved[np.searchsorted(ids[key], own)] = problem.fit(others, stars)
+        sides = [[[key] * len(ids[key]), ids[key], list_column(features[key])] for key in PAIR]
+        return pa.concat_tables(pa.table(side, ["key", "id", "features"]) for side in sides)
+
+    ratings = ratings.select(*PAIR, "rating")
+    tables = [rows.withColumn("shard", F.lit(0)) for rows in (ratings, users)]
+    both = apply_per_task(tables, "shard", 1, sweep, "key string, id long, features array<double>")
+    both = materialize(both, "vectors")
+    return [both.where(f"key = '{key}'").selectExpr(f"id AS {key}", "features") for key in PAIR]
+
+
 def _by_count(
-    ratings: pa.Table, vectors: pa.Table, key: str, other: str, problem: LeastSquares
+    ratings: pa.Table, known: pa.ChunkedArray, key: str, other: str, problem: LeastSquares
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of ids with n ratings each: ids, vectors ``[id, penalty, k, n]``, stars to match."""
-    if not vectors.num_rows:
-        return
-    features = matrix(vectors, "features", -1, problem.size)
-    vector = pc.index_in(ratings[other], vectors[other].combine_chunks())
+    """Batches of ids with n ratings each: ids, their partners' places in ``known``, and stars."""
+    vector = pc.index_in(ratings[other], known.combine_chunks())
     used = ratings.append_column("vector", vector).filter(vector.is_valid())
     used = used.sort_by([(key, "ascending"), (other, "ascending")])
     vector, stars = values(used, "vector"), values(used, "rating").astype(np.float64)
@@ -118,8 +153,11 @@ def _by_count(
         per_id = len(problem.penalties) * problem.size * max(count, problem.size)
         for part in slices(len(alike), _NUMBERS_AT_ONCE // per_id):
             rows = starts[alike[part], None] + np.arange(count)
-            others = features[vector[rows]].transpose(0, 2, 3, 1)
-            yield ids[alike[part]], others, stars[rows][:, None, :, None]
+            yield ids[alike[part]], vector[rows], stars[rows][:, None, :, None]
+
+
+def _gathered(features: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    return features[partners].transpose(0, 2, 3, 1)
 
 
 def _normal_equations(others: np.ndarray, stars: np.ndarray) -> np.ndarray:
@@ -135,16 +173,20 @@ def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
 
     Changing all at once is quick but can cycle; changing only the first always ends (Murty, 1974).
     """
-    free, size = np.ones(target.shape, dtype=bool), target.shape[-1]
+    shape, size = target.shape, target.shape[-1]
+    gram, target = gram.reshape(-1, size, size), target.reshape(-1, size)
+    solution, unsettled = np.zeros(target.shape), np.arange(len(target))
+    free = np.ones(target.shape, dtype=bool)
     for attempt in range(_MAX_PIVOTS):
         among_free = np.where(free[..., None] & free[..., None, :], gram, np.eye(size))
-        vectors = _solve(among_free, target * free)
+        vectors = solution[unsettled] = _solve(among_free, target * free)
         pull = target - (gram @ vectors[..., None])[..., 0]
         restless = np.where(free, vectors < 0, pull > _PULL_TOLERANCE * (1 + np.abs(target)))
-        if not restless.any():
-            break
+        if not (again := restless.any(axis=-1)).any():
+            return np.maximum(solution, 0).reshape(shape)
         free ^= restless if attempt < size else restless & (restless.cumsum(axis=-1) == 1)
-    return np.maximum(vectors, 0)
+        gram, target, free, unsettled = (part[again] for part in (gram, target, free, unsettled))
+    raise ValueError(f"{len(unsettled)} non-negative vectors still move after {_MAX_PIVOTS} steps")
 
 
 def _result(ids: np.ndarray, n_used: int, is_solved: bool, numbers: np.ndarray) -> pa.RecordBatch:

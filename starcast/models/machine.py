@@ -1,12 +1,12 @@
 """Second-order factorisation machines (Rendle, 2010) whose parameters are tables keyed by id.
 
 Over a user and a movie alone such a machine is matrix factorisation with biases, so both models
-are here. The intercept is the training mean. An unseen id contributes nothing.
+are here, and both learn one rating at a time. The intercept is the training mean. An unseen id
+contributes nothing.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -16,17 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import PAIR
+from starcast.columns import MOVIES, Side
 from starcast.functions.arrays import values
 from starcast.functions.stars import clip, number
 from starcast.functions.vectors import dot
 from starcast.models.descent import Descent, Field, descend, uniform_start
+from starcast.models.histories import pooled_by_user
+from starcast.models.stratified import Schedule, descend_in_blocks
 from starcast.models.training import Training
 from starcast.operators.history import with_previous_movie
 from starcast.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _ID_FIELDS = (Field("user_id"), Field("movie_id"))
 _CONTEXT_FIELDS = (
     *_ID_FIELDS,
@@ -48,22 +48,20 @@ class MachineSettings:
     step: float
     peak_step: float
     penalty: float
-    passes_per_merge: int
     start_spread: float = 0.02
     seed: int = 0
 
-    def steps(self) -> list[list[float]]:
+    def steps(self) -> list[float]:
         last = self.passes - 1
         corners = [0, max(1, last / 5), max(2, last)], [self.step, self.peak_step, self.step]
-        return np.interp(range(self.passes), *corners)[:, None].tolist()
+        return np.interp(range(self.passes), *corners).tolist()
 
+    def first_vectors(self, field: int, ids: np.ndarray) -> np.ndarray:
+        return (2 * uniform_start(ids, self.size, self.seed + field) - 1) * self.start_spread
 
-BIASED_MF = MachineSettings(
-    size=100, passes=30, step=0.001, peak_step=0.001, penalty=0.001, passes_per_merge=10
-)
-FM = MachineSettings(
-    size=20, passes=40, step=0.001, peak_step=0.04, penalty=0.06, passes_per_merge=5
-)
+
+BIASED_MF = MachineSettings(size=100, passes=30, step=0.001, peak_step=0.001, penalty=0.001)
+FM = MachineSettings(size=20, passes=40, step=0.001, peak_step=0.04, penalty=0.06)
 
 
 @dataclass(frozen=True)
@@ -96,15 +94,8 @@ class Machine:
 
     def _pooled(self, field: Field, table: DataFrame) -> DataFrame:
         """Per user: the mean parameters of the pooled ids, and the dot products among them."""
-        mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(self.size + 1))})")
-        own_squares = F.avg(dot("features", "features", self.size)) / F.count("*")
-        users = (
-            self.training.ratings.join(table, field.key)
-            .groupBy("user_id")
-            .agg(mean.alias("mean"), own_squares.alias("own_squares"))
-        )
-        within = (dot("mean", "mean", self.size) - F.col("own_squares")) / 2
-        return materialize(users.select("user_id", "mean", within.alias("within")), "histories")
+        users = pooled_by_user(self.training.ratings.join(table, field.key), self.size)
+        return materialize(users.drop("length"), "histories")
 
 
 def fit_machine(
@@ -113,26 +104,26 @@ def fit_machine(
     """Fit a machine to ``examples``: the training ratings with the columns of the fields."""
 
     def start(index: int, rows: pa.Table) -> np.ndarray:
-        drawn = uniform_start(values(rows, fields[index].key), settings.size, settings.seed + index)
-        return np.column_stack([(2 * drawn - 1) * settings.start_spread, np.zeros(len(drawn))])
+        vectors = settings.first_vectors(index, values(rows, fields[index].key))
+        return np.column_stack([vectors, np.zeros(len(vectors))])
 
     descent = Descent(
-        settings.size,
-        settings.steps(),
-        intercept=training.mean or 0.0,
-        penalty=settings.penalty,
-        passes_per_merge=settings.passes_per_merge,
-        seed=settings.seed,
+        settings.size, settings.steps(), training.mean or 0.0, settings.penalty, seed=settings.seed
     )
-    tables, errors = descend(examples, training.size, fields, start, descent)
-    log.info("machine of %d fields: training error by pass %s", len(fields), errors[:, 0].round(4))
+    tables = descend(examples, training.size, fields, start, descent)
     return Machine(training, settings.size, tables)
 
 
 def predict_by_ids(training: Training, pairs: DataFrame, settings: MachineSettings) -> DataFrame:
     """A machine over the user and the movie, such as ``BIASED_MF`` or ``FM``."""
-    examples = training.ratings.select(*PAIR, "rating")
-    return fit_machine(training, examples, _ID_FIELDS, settings).predict(pairs)
+
+    def start(side: Side, ids: np.ndarray, means: np.ndarray) -> np.ndarray:
+        return settings.first_vectors(int(side == MOVIES), ids)
+
+    steps, intercept = [[step] for step in settings.steps()], training.mean or 0.0
+    schedule = Schedule(settings.size, steps, start, intercept, settings.penalty, settings.seed)
+    (tables,) = descend_in_blocks(training, schedule)
+    return Machine(training, settings.size, dict(zip(_ID_FIELDS, tables))).predict(pairs)
 
 
 def predict_in_context(

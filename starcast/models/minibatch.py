@@ -110,11 +110,14 @@ class Selection:
 
 
 class PooledSelection(Selection):
-    """A field for which each rating takes the mean over what all ratings of its user select."""
+    """A field for which each rating takes the mean over what all ratings of its user select.
 
-    def __init__(self, slots: np.ndarray, users: np.ndarray):
+    It adds nothing to the ratings of users who are not ``whole`` in the batch.
+    """
+
+    def __init__(self, slots: np.ndarray, users: np.ndarray, whole: np.ndarray):
         self.users = Sharers(users)
-        super().__init__(slots, np.float32(1 / self.users.sizes)[self.users.of])
+        super().__init__(slots, np.float32(1 / self.users.sizes)[self.users.of] * whole)
 
     def read(self, parameters: Parameters) -> np.ndarray:
         return self._pool(super().read(parameters))
@@ -140,34 +143,46 @@ class PooledSelection(Selection):
         return self.users.sum(rows).take(self.users.of, axis=0)
 
 
+class StandIn(Selection):
+    """The mean of a history of ``1 / shares`` ids, which moves as slowly as each of them."""
+
+    def __init__(self, slots: np.ndarray, shares: np.ndarray):
+        super().__init__(slots, np.float32(shares > 0))
+        self.shares = shares
+
+    def move_vectors(
+        self, vectors: Parameters, others: np.ndarray, errors: np.ndarray, step: Step
+    ) -> None:
+        rest_of_history = self.read(vectors) * (1 - self.shares[:, None])
+        self._follow(vectors, others + rest_of_history, errors, step)
+
+    def move_biases(self, biases: Parameters, errors: np.ndarray, step: Step) -> None:
+        self._follow(biases, np.ones_like(errors), errors, step)
+
+    def _follow(self, own: Parameters, slopes: np.ndarray, errors: np.ndarray, step: Step) -> None:
+        changes = step.size * errors * slopes * self.shares[:, None]
+        self._move(own, changes, _dots(slopes, slopes) * self.shares, step._replace(penalty=0))
+
+
 class Batch(NamedTuple):
     """Ratings that are learned from together. ``targets`` are their stars minus the intercept."""
 
     targets: np.ndarray
     fields: Sequence[Selection]
 
-    def learn(self, vectors: Parameters, biases: Parameters, step: Step) -> float:
-        """Move the parameters against the error, and return its sum of squares before the move."""
-        has_biases = biases.rows.size > 0
+    def learn(self, vectors: Parameters, biases: Parameters, step: Step) -> None:
+        """Move the parameters against the error."""
         selected = [field.read(vectors) for field in self.fields]
-        others = _sums_of_others(selected)
+        total = sum(selected[1:], selected[0])
+        others = [total - vector for vector in selected]
         estimates = sum(map(_dots, selected, others)) / 2
         for field in self.fields:
-            estimates += field.within(vectors) + (field.read(biases)[:, 0] if has_biases else 0)
+            estimates += field.within(vectors) + field.read(biases)[:, 0]
 
         errors = (self.targets - estimates)[:, None]
         for field, rest in zip(self.fields, others):
             field.move_vectors(vectors, rest, errors, step)
-            if has_biases:
-                field.move_biases(biases, errors, step)
-        return np.square(errors, dtype=np.float64).sum()
-
-
-def _sums_of_others(vectors: list[np.ndarray]) -> list[np.ndarray]:
-    if len(vectors) == 2:
-        return vectors[::-1]
-    total = sum(vectors[1:], vectors[0])
-    return [total - vector for vector in vectors]
+            field.move_biases(biases, errors, step)
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from starcast.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
-PENALTY = 19.0
+PENALTY = 19
 
 
 @dataclass(frozen=True)
@@ -51,15 +51,18 @@ class RidgeFit:
     def held_out_errors(
         self, training: Training, held_out: DataFrame, total: int
     ) -> dict[int, float]:
-        """Each trial's error by movie on ``total`` other ratings, with the model's fallbacks."""
+        """Each trial's error by movie on ``total`` other ratings."""
+        return dict(macro_rmse(self.predict_trials(training, held_out, total), "trial").collect())
+
+    def predict_trials(self, training: Training, held_out: DataFrame, total: int) -> DataFrame:
+        """Each of ``total`` other ratings once per ``trial``, with the model's prediction."""
         latest = self.after_turn[max(self.after_turn)]
         shards = Shards(held_out.select(*PAIR, "rating"), USERS, total, latest.trials * latest.size)
         scored = union_all(
             factors.score_trials(shards).where(F.col("trial").isin(self._stopped_after(turn)))
             for turn, factors in self.after_turn.items()
         )
-        predicted = training.or_movie_mean(scored, clip("prediction"))
-        return dict(macro_rmse(predicted, "trial").collect())
+        return training.or_movie_mean(scored, clip("prediction"))
 
     def _stopped_after(self, turn: int) -> list[int]:
         return [trial for trial, errors in enumerate(self.errors) if len(errors) == turn]

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, PAIR, USERS, Side
-from starcast.functions.arrays import values
+from starcast.functions.stars import rmse
 from starcast.functions.vectors import dot
-from starcast.models.descent import Descent, Field, descend, uniform_start
+from starcast.models.descent import uniform_start
 from starcast.models.factors import Factors
+from starcast.models.stratified import Schedule, descend_in_blocks
 from starcast.models.training import Training
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,6 @@ class SgdSettings:
     passes: int = 20
     decay: float = 1.2
     start: str = "global_mean"
-    passes_per_merge: int = 5
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -51,13 +50,20 @@ class SgdSettings:
             return np.sqrt(np.maximum(means, 0) / self.size)[:, None] * np.ones(self.size)
         return np.outer(means if side == USERS else np.ones(len(means)), np.eye(self.size)[0])
 
+    def first_vectors(self, side: Side, ids: np.ndarray, means: np.ndarray) -> np.ndarray:
+        vectors = self.plain_start(side, means)
+        if self.start == "user_mean":
+            noise = _NOISE * uniform_start(ids, self.size, self.seed + (side == MOVIES))
+            vectors[:, 1:] = noise[:, 1:]
+        return vectors
+
 
 @dataclass(frozen=True)
 class SgdFit:
-    """One model per step size. ``errors[p][t]`` is the RMSE that trial t met during pass p."""
+    """One model per step size. ``errors[p][t]``, if recorded, is trial t's RMSE after pass p."""
 
     factors: Factors
-    errors: np.ndarray
+    errors: list[list[float | None]]
     settings: SgdSettings
     mean: float | None
 
@@ -76,45 +82,31 @@ class SgdFit:
         return rows.select(*pairs.columns, "trial", product.alias("prediction"))
 
 
-def fit_sgd(training: Training, steps: Sequence[float], settings: SgdSettings) -> SgdFit:
+def fit_sgd(
+    training: Training, steps: Sequence[float], settings: SgdSettings, record_errors: bool = False
+) -> SgdFit:
     """Fit one model per initial step size, all in the same Spark stages."""
-    if settings.start != "global_mean":
-        return _fit_every_entry(training, steps, settings)
-
+    mean, size, is_flat = training.mean, settings.size, settings.start == "global_mean"
     # Equal entries get equal updates, and the vector's length follows the same rule as a vector of
     # one entry. Only that number is fitted and shuffled; it is spread over the entries afterwards.
-    fit = _fit_every_entry(training, steps, replace(settings, size=1))
-    entries = f"array_repeat(length / sqrt({settings.size}), {settings.size})"
-    spread = F.expr(f"flatten(transform(features, length -> {entries}))")
-    tables = (table.withColumn("features", spread) for table in fit.factors.by_side().values())
-    return replace(fit, factors=Factors(*tables, settings.size, len(steps)), settings=settings)
-
-
-def _fit_every_entry(training: Training, steps: Sequence[float], settings: SgdSettings) -> SgdFit:
-    sides, mean = (USERS, MOVIES), training.mean
-    ratings = training.ratings.select(*PAIR, "rating")
-    if settings.start == "user_mean":
-        ratings = ratings.join(training.users.select("user_id", "user_mean"), "user_id")
-
-    def start(number: int, rows: pa.Table) -> np.ndarray:
-        side = sides[number]
-        if settings.start == "global_mean":
-            return settings.plain_start(side, np.full(rows.num_rows, mean))
-        ids = values(rows, side.key)
-        vectors = _NOISE * uniform_start(ids, settings.size, settings.seed + number)
-        vectors[:, 0] = settings.plain_start(side, values(rows, "user_mean"))[:, 0]
-        return vectors
-
-    schedule = [[s / settings.decay ** (p + 1) for s in steps] for p in range(settings.passes)]
-    descent = Descent(
-        settings.size, schedule, passes_per_merge=settings.passes_per_merge, seed=settings.seed
-    )
-    fields = [Field(side.key) for side in sides]
-    tables, errors = descend(ratings, training.size, fields, start, descent)
-    for done, pass_errors in enumerate(errors, start=1):
-        log.info("gradient descent, pass %d: training error %s", done, pass_errors.round(6))
-    factors = Factors(*tables.values(), settings.size, len(steps))
-    return SgdFit(factors, errors, settings, mean)
+    fitted = replace(settings, size=1) if is_flat else settings
+    spread = f"flatten(transform(features, length -> array_repeat(length / sqrt({size}), {size})))"
+
+    def start(side: Side, ids: np.ndarray, means: np.ndarray) -> np.ndarray:
+        return fitted.first_vectors(side, ids, np.full(len(ids), mean) if is_flat else means)
+
+    by_pass = [[s / settings.decay ** (p + 1) for s in steps] for p in range(settings.passes)]
+    schedule, errors = Schedule(fitted.size, by_pass, start, seed=settings.seed), []
+    for tables in descend_in_blocks(training, schedule, every_pass=record_errors):
+        if is_flat:
+            tables = [table.withColumn("features", F.expr(spread)) for table in tables]
+        fit = SgdFit(Factors(*tables, size, len(steps)), errors, settings, mean)
+        if record_errors:
+            predicted = fit.predict(training.ratings.select(*PAIR, "rating"))
+            by_trial = dict(predicted.groupBy("trial").agg(rmse()).collect())
+            errors.append([by_trial.get(trial) for trial in range(len(steps))])
+            log.info("gradient descent, pass %d: training error %s", len(errors), errors[-1])
+    return fit
 
 
 def predict_sgd(

@@ -27,13 +27,16 @@ class Shards:
     """Rows with a ``shard`` column: all rows of an id of ``side`` stay together, unless it is hot.
 
     An id is hot if it alone outweighs an average shard, so there are fewer hot ids than shards.
-    Their rows are salted over all shards.
+    Their rows are salted over all shards. Work whose result depends on the sharding names a fixed
+    number of ``cores``, so that it does not depend on the cluster.
     """
 
-    def __init__(self, rows: DataFrame, side: Side, total: int, width: int):
+    def __init__(
+        self, rows: DataFrame, side: Side, total: int, width: int, cores: int | None = None
+    ):
         self.side = side
         numbers = total * max(width, _NARROWEST)
-        self.count = task_count(rows.sparkSession, numbers, _FEWEST_NUMBERS, _MOST_NUMBERS)
+        self.count = task_count(rows.sparkSession, numbers, _FEWEST_NUMBERS, _MOST_NUMBERS, cores)
         self.hot_ids = []
         if self.count > 1:
             sizes = rows.groupBy(side.key).count()

@@ -1,4 +1,4 @@
-"""CSV files that jobs exchange: submissions, model predictions, user deviations and weights.
+"""CSV files that jobs exchange: submissions, model predictions, deviations, weights and settings.
 
 A written "file" is a folder of parts that each start with the header. Where rows are ordered, the
 parts in order of name continue each other. Small outputs come as a single part.
@@ -6,6 +6,7 @@ parts in order of name continue each other. Small outputs come as a single part.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from starcast.sources.file_order import with_file_order
 from starcast.sources.versioned import VersionedFolder, newest_in
 
 SUBMISSION_SCHEMA = "Id string, Prediction double"
-PREDICTION_SCHEMA = "User bigint, Movie bigint, Rating double"
 DEVIATION_SCHEMA = "user_id bigint, deviation double"
 WEIGHT_SCHEMA = "model string, weight double"
+SETTING_SCHEMA = "model string, parameter string, value string"
 
 CSV_FORMAT = {"header": True, "escape": '"'}
 
@@ -56,12 +57,6 @@ def write_predictions(predictions: DataFrame, root: str) -> str:
     return write_csv(rows, root)
 
 
-def read_predictions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``(model, user_id, movie_id, prediction, row_id)`` from one file per named model."""
-    rows = _read_named(spark, paths, PREDICTION_SCHEMA)
-    return rows.toDF("model", *PAIR, "prediction", "row_id").dropna(subset=PAIR)
-
-
 def write_deviations(deviations: DataFrame, root: str) -> str:
     """Write the ``user_id,deviation`` side file."""
     return write_csv(deviations.select("user_id", "deviation"), root)
@@ -87,9 +82,30 @@ def read_weights(spark: SparkSession, path: str) -> dict[str, float]:
     return weights
 
 
+def write_settings(
+    spark: SparkSession, settings: Mapping[str, Mapping[str, object]], root: str
+) -> str:
+    """Write a ``model,parameter,value`` file, with the values in JSON, that later runs can take."""
+    rows = [(m, name, json.dumps(value)) for m in settings for name, value in settings[m].items()]
+    return write_csv(small_table(spark, rows, SETTING_SCHEMA).orderBy("model", "parameter"), root)
+
+
+def read_settings(spark: SparkSession, path: str) -> dict[str, dict[str, object]]:
+    """The parameters of each model in a ``model,parameter,value`` file."""
+    settings: dict[str, dict[str, object]] = {}
+    rows = _read(spark, path, SETTING_SCHEMA, mode="FAILFAST")
+    for model, parameter, value in collect_bounded(rows, "settings"):
+        settings.setdefault(model, {})[parameter] = json.loads(value)
+    return settings
+
+
 def _read(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """``path`` is a file, a folder of parts, or a job's output folder with its versions."""
-    return spark.read.schema(schema).options(**CSV_FORMAT, mode=mode).csv(newest_in(spark, path))
+    """``path`` is a file, a folder of parts, or a job's output folder with its versions.
+
+    A header that does not name the columns of ``schema`` in their order is an error.
+    """
+    reader = spark.read.schema(schema).options(**CSV_FORMAT, mode=mode, enforceSchema=False)
+    return reader.csv(newest_in(spark, path))
 
 
 def _read_named(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:

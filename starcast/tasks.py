@@ -21,12 +21,14 @@ _lock = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def task_count(spark: SparkSession, work: float, smallest: float, largest: float) -> int:
+def task_count(
+    spark: SparkSession, work: float, smallest: float, largest: float, cores: int | None = None
+) -> int:
     """Use all cores if each gets ``smallest`` units of work; give no task over ``largest``.
 
     More tasks than cores come in full waves, so that no core idles through the last one.
     """
-    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(work / largest)
+    cores, needed = cores or spark.sparkContext.defaultParallelism, math.ceil(work / largest)
     if needed > cores:
         return math.ceil(needed / cores) * cores
     return max(1, needed, min(cores, math.ceil(work / smallest)))

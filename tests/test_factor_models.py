@@ -8,11 +8,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from starcast.columns import MOVIES, USERS
-from starcast.models import als, ridge, sgd, shards
+from starcast.models import als, ridge, sgd, shards, stratified
 from starcast.models.descent import Descent, Field, descend
 from starcast.models.machine import Machine
+from starcast.models.stratified import Schedule, descend_in_blocks, lay_out
 from starcast.models.training import Training
 from starcast.plans import factors
 from starcast.plans.inputs import hold_out
@@ -156,12 +158,8 @@ def test_penalties_fitted_together_stop_as_they_would_alone(spark, many_shards):
 
 
 @pytest.mark.parametrize("nonnegative", [False, True])
-def test_als_beyond_mllib_limits_solves_its_last_side_exactly(
-    spark, hot_rows, many_shards, monkeypatch, nonnegative
-):
-    monkeypatch.setattr(als, "MLLIB_MAX_RATINGS_PER_ID", 20)
+def test_als_solves_its_last_side_exactly(spark, hot_rows, nonnegative):
     training = Training(frame(spark, hot_rows))
-    assert isinstance(als.als_trainer(training), als.ShardedAls)
     fitted = als.fit_als(training, size=4, penalty=0.01, sweeps=2, nonnegative=nonnegative)
     users, movies = vectors_of(fitted.users), vectors_of(fitted.movies)
     slopes = defaultdict(float)
@@ -172,68 +170,116 @@ def test_als_beyond_mllib_limits_solves_its_last_side_exactly(
     assert np.abs(slopes[vectors != 0]).max() < 1e-4 and slopes.min() > -1e-4
 
 
-def test_sharded_descent_tracks_descent_one_rating_at_a_time(spark, many_shards):
-    rows = planted_ratings(300, 40, density=0.1)
-    start = np.full(20, np.sqrt(np.mean([row[2] for row in rows]) / 20))
-    users, movies = defaultdict(lambda: start), defaultdict(lambda: start)
-    draw = np.random.default_rng(0)
-    for step in 0.004 / 1.2 ** np.arange(1, 21):
-        for user, movie, stars in draw.permutation(rows):
-            p, q = users[user], movies[movie]
-            push = step * (stars - p @ q)
-            users[user], movies[movie] = p + push * q, q + push * p
-
-    asked = [*(row[:2] for row in rows), (-1, 0), (-1, -1)]
-    fitted = sgd.predict_sgd(Training(frame(spark, rows)), frame(spark, asked, PAIRS))
-    predicted = as_dict(fitted, "prediction")
-    gaps = [predicted[user, movie] - users[user] @ movies[movie] for user, movie in asked]
-    assert np.sqrt(np.mean(np.square(gaps))) < 0.03
-    assert gaps[-1] == pytest.approx(0)
-
-
-def test_fitting_only_the_length_equals_fitting_all_equal_entries(spark, hot_rows, many_shards):
+def test_als_is_the_same_alone_in_one_shard_and_together_in_many(
+    spark, hot_rows, many_shards, monkeypatch
+):
     training = Training(frame(spark, hot_rows))
-    settings = sgd.SgdSettings(passes=3, decay=1, passes_per_merge=1)
-    fitted = sgd.fit_sgd(training, [0.01, 0.03], settings)
+    alone = {sweeps: als.fit_als(training, size=3, penalty=0.5, sweeps=sweeps) for sweeps in (1, 2)}
+    monkeypatch.setattr(als, "ONE_SHARD_NUMBERS", 0)
+    together = als.fit_penalties(training, als.AlsSettings(size=3), [0.1, 0.5], stops=[1, 2])
+    for sweeps, expected in alone.items():
+        for side, table in together[sweeps].trial(1).by_side().items():
+            assert_same_vectors(vectors_of(table), vectors_of(expected.by_side()[side]))
+
 
-    def start(_, rows):
-        return np.full((rows.num_rows, 20), np.sqrt(np.mean([row[2] for row in hot_rows]) / 20))
+def planted_schedule(passes, step):
+    def start(side, ids, means):
+        return 0.3 * np.sin(np.outer(ids + 0.5 * (side == USERS), [1, 2, 3]))
 
-    fields, descent = [Field("user_id"), Field("movie_id")], Descent(20, [[0.01, 0.03]] * 3)
-    tables, errors = descend(training.ratings, training.size, fields, start, descent)
-    np.testing.assert_allclose(fitted.errors, errors, rtol=1e-5)
-    for actual, expected in zip(fitted.factors.by_side().values(), tables.values()):
-        assert_same_vectors(vectors_of(actual), vectors_of(expected), atol=1e-5)
+    return Schedule(3, [[step]] * passes, start, intercept=3.3, penalty=0.05)
 
 
-def test_descent_does_not_depend_on_row_order(spark, hot_rows, many_shards):
-    def fit(ratings):
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_descent_in_blocks_equals_learning_one_rating_at_a_time(spark, monkeypatch, blocks):
+    monkeypatch.setattr(stratified, "block_count", lambda *_: blocks)
+    rows = planted_ratings(40, 20, density=0.3)
+    training, schedule = Training(frame(spark, rows)), planted_schedule(passes=2, step=0.05)
+    users, movies = (
+        dict(zip(ids.tolist(), np.pad(schedule.start(side, ids, None), [(0, 0), (0, 1)])))
+        for side, ids in zip((USERS, MOVIES), np.array(rows).T)
+    )
+    for row in lay_out(training, blocks, seed=0)[0].sort("stratum", "turn").collect() * 2:
+        p, q = users[row.user_id], movies[row.movie_id]
+        error = row.rating - (3.3 + p[-1] + q[-1] + p[:-1] @ q[:-1])
+        users[row.user_id] = p + 0.05 * (error * np.append(q[:-1], 1) - 0.05 * p)
+        movies[row.movie_id] = q + 0.05 * (error * np.append(p[:-1], 1) - 0.05 * q)
+    (fitted,) = descend_in_blocks(training, schedule)
+    assert_same_vectors(vectors_of(fitted.users), users, atol=1e-5)
+    assert_same_vectors(vectors_of(fitted.movies), movies, atol=1e-5)
+
+
+def test_blocks_and_copies_of_hot_ids_cost_no_accuracy(spark, monkeypatch):
+    rows = planted_ratings(1500, 60, density=0.1)
+    training = Training(frame(spark, rows))
+
+    def error(blocks, ratings_per_copy):
+        monkeypatch.setattr(stratified, "block_count", lambda *_: blocks)
+        monkeypatch.setattr(stratified, "RATINGS_PER_COPY", ratings_per_copy)
+        (fitted,) = descend_in_blocks(training, planted_schedule(passes=3, step=0.01))
+        users, movies = map(vectors_of, fitted)
+        p, q = (np.array([own[row[n]] for row in rows]) for n, own in enumerate((users, movies)))
+        estimates = 3.3 + p[:, -1] + q[:, -1] + (p * q)[:, :-1].sum(axis=1)
+        assert fitted.movies.count() == 60
+        return np.sqrt(np.mean(np.square(estimates - np.array(rows)[:, 2])))
+
+    without_copies = error(1, 10_000)
+    assert [error(1, 200), error(2, 100)] == pytest.approx([without_copies] * 2, rel=0.005)
+
+
+def test_the_plain_model_follows_its_rule_and_records_each_pass(spark, hot_rows):
+    training = Training(frame(spark, hot_rows))
+    start = np.full(20, np.sqrt(training.mean / 20))
+    users, movies, errors = defaultdict(lambda: start), defaultdict(lambda: start), []
+    in_order = lay_out(training, 1, seed=0)[0].sort("turn").collect()
+    for step in 0.03 / 1.2 ** np.arange(1, 4):
+        for row in in_order:
+            p, q = users[row.user_id], movies[row.movie_id]
+            push = step * (row.rating - p @ q)
+            users[row.user_id], movies[row.movie_id] = p + push * q, q + push * p
+        gaps = [stars - users[user] @ movies[movie] for user, movie, stars in hot_rows]
+        errors.append([np.sqrt(np.mean(np.square(gaps)))])
+
+    asked = [*(row[:2] for row in hot_rows), (-1, 0), (-1, -1)]
+    fit = sgd.fit_sgd(training, [0.03], sgd.SgdSettings(passes=3), record_errors=True)
+    expected = {(user, movie): users[user] @ movies[movie] for user, movie in asked}
+    predicted = as_dict(fit.predict(frame(spark, asked, PAIRS)), "prediction")
+    assert predicted == pytest.approx(expected, abs=1e-4)
+    np.testing.assert_allclose(fit.errors, errors, rtol=1e-5)
+
+
+def test_descent_depends_neither_on_row_order_nor_on_cores(spark, hot_rows, monkeypatch):
+    def fit(ratings, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         fitted = sgd.fit_sgd(Training(ratings), [0.02], sgd.SgdSettings(passes=6))
         return vectors_of(fitted.factors.movies)
 
     reordered = frame(spark, hot_rows[::-1]).repartition(5)
-    assert_same_vectors(fit(frame(spark, hot_rows)), fit(reordered), atol=0)
+    assert_same_vectors(fit(frame(spark, hot_rows), 1), fit(reordered, 500), atol=0)
 
 
 def test_a_diverging_step_size_leaves_the_other_trials_alone(spark, hot_rows):
     settings = sgd.SgdSettings(passes=10, start="user_mean", decay=1)
-    fit = sgd.fit_sgd(Training(frame(spark, hot_rows)), [0.02, 1e12], settings)
-    assert fit.errors[-1, 0] < fit.errors[0, 0] < 2
-    assert not fit.errors[-1, 1] < 100
+    fit = sgd.fit_sgd(Training(frame(spark, hot_rows)), [0.02, 1e12], settings, record_errors=True)
+    assert fit.errors[-1][0] < fit.errors[0][0] < 2
+    assert not fit.errors[-1][1] < 100
 
 
-def test_the_machine_follows_its_definition_and_its_gradient(spark):
+@pytest.mark.parametrize("n_shards", [1, 6])
+def test_the_machine_follows_its_definition_and_its_gradient(spark, monkeypatch, n_shards):
+    monkeypatch.setattr(shards, "task_count", lambda *_: n_shards)
     context = [Field("movie_id", pooled=True), Field("tag", weight="share")]
     fields = [Field("user_id"), Field("movie_id"), *context]
     rows = [(0, 0, 5, 0, 0.5), (0, 1, 2, 1, -0.25), (0, 2, 4, 0, 0.0), (1, 1, 1, 1, 1.0)]
-    start = np.random.default_rng(2).uniform(-0.3, 0.3, (len(fields), 3, 3))
+    rows += [(0, movie, 1 + movie % 5, 2, 0.1) for movie in range(3, 40)]
+    mean = np.mean([row[2] for row in rows])
+    start = np.random.default_rng(2).uniform(-0.3, 0.3, (len(fields), 40, 3))
 
     def estimate(numbers, user, movie, _, tag, share):
         history = [row[1] for row in rows if row[0] == user]
         active = [numbers[0, user], numbers[1, movie], share * numbers[3, tag]]
         active += [numbers[2, rated] / len(history) for rated in history]
         products = sum(a[:-1] @ b[:-1] for a, b in combinations(active, 2))
-        return 3 + sum(z[-1] for z in active) + products
+        return mean + sum(z[-1] for z in active) + products
 
     def loss(numbers):
         return sum((estimate(numbers, *row) - row[2]) ** 2 for row in rows) / 2
@@ -249,11 +295,13 @@ def test_the_machine_follows_its_definition_and_its_gradient(spark):
     def given(number, ratings):
         return start[number, ratings[fields[number].key].to_numpy()]
 
-    moved = descend(examples, len(rows), fields, given, Descent(2, [[0.001]], intercept=3.0)).tables
+    spread = shards.Shards(examples, USERS, len(rows), 12).rows.where("user_id = 0")
+    assert spread.select("shard").distinct().count() == n_shards
+    moved = descend(examples, len(rows), fields, given, Descent(2, [1e-4], intercept=mean))
     for number, field in enumerate(fields):
         for key, vector in vectors_of(moved[field]).items():
             for entry, value in enumerate(vector):
                 nudged = start.copy()
                 nudged[number, key, entry] += 1e-6
                 slope = (loss(nudged) - loss(start)) / 1e-6
-                assert (start[number, key, entry] - value) / 0.001 == pytest.approx(slope, abs=0.01)
+                assert (start[number, key, entry] - value) / 1e-4 == pytest.approx(slope, abs=0.01)
