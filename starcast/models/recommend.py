@@ -120,11 +120,14 @@ def _best_in_tile(asking: pa.Table, movies: pa.Table, size: int, k: int) -> pa.T
     """``asking`` holds the tile's users with their vectors, and the pairs that they have rated."""
     is_user = pc.field("movie_id").is_null()
     users, rated = asking.filter(is_user), asking.filter(~is_user)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found = [_first_k(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), k)]
     if users.num_rows and movies.num_rows:
-        found.extend(_ScoreTile(users, movies, rated, size, k).contenders())
+        found.extend(_ScoreTile(users, movies, rated, size, k).lists())
+    return pa.concat_tables(found).combine_chunks()
 
-    user, movie, score = map(np.concatenate, zip(*found))
+
+def _first_k(user: np.ndarray, movie: np.ndarray, score: np.ndarray, k: int) -> pa.Table:
+    """Cut a batch of contenders down at once, so that ties never pile up in a tile."""
     order = np.lexsort((movie, -score, user))
     rank = np.arange(len(order)) - run_starts(user[order]) + 1
     ranked = [user[order], rank.astype(np.int32), movie[order], score[order]]
@@ -157,8 +160,8 @@ class _ScoreTile:
         self.ratings_of = Groups(rater, users.num_rows)
         self.rated_movie = pd.Index(self.movie_ids).get_indexer(values(rated, "movie_id"))
 
-    def contenders(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """User ids, movie ids and scores that include each user's k best and all that tie."""
+    def lists(self) -> Iterator[pa.Table]:
+        """The k best of each user, a batch of users at a time."""
         depths = self._depths()
         for depth in np.unique(depths):
             for users, scores in self._scores(np.flatnonzero(depths == depth), depth):
@@ -168,7 +171,8 @@ class _ScoreTile:
                 hit, step = np.nonzero(scores[user, :, lane] > bar[user])
                 user, lane = user[hit], lane[hit]
                 movie = self.movie_ids[step * self.lanes + lane]
-                yield self.user_ids[users[user]], movie, settled(scores[user, step, lane])
+                score = settled(scores[user, step, lane])
+                yield _first_k(self.user_ids[users[user]], movie, score, self.k)
 
     def _depths(self) -> np.ndarray:
         """How deep each user must look, given the bar that the most unusual movies already set."""

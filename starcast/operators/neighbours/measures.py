@@ -1,21 +1,23 @@
 """Measures of two entities, each a formula over sums taken on their shared links.
 
-Sums can be added up in any order and in parts, which is what lets the work be split.
+Sums can be added up in any order and in parts, which is what lets the work be split. Every formula
+takes arrays inside a tile and columns outside, and does the same arithmetic on both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import settled, values
+from starcast.functions.arrays import UNITS, settled
 from starcast.functions.stars import MAX_STARS, MIN_STARS
-from starcast.tasks import map_batches
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 # What one shared link adds to each sum. x and y are the two ratings, as arrays or Spark columns.
 TERMS = {
@@ -38,27 +40,43 @@ class Measure:
     """A formula and the names of the sums that it takes, in order."""
 
     terms: tuple[str, ...]
-    formula: Callable[..., np.ndarray]
+    formula: Callable[..., Numbers]
 
-    def __call__(self, sum_of: Callable[[str], np.ndarray]) -> np.ndarray:
+    def __call__(self, sum_of: Callable[[str], Numbers]) -> Numbers:
         return self.formula(*map(sum_of, self.terms))
 
     def rounded(self) -> Measure:
-        return Measure(self.terms, lambda *sums: settled(self.formula(*sums)))
+        return Measure(self.terms, lambda *sums: _settled(self.formula(*sums)))
 
     def absolute(self) -> Measure:
-        return Measure(self.terms, lambda *sums: np.abs(self.formula(*sums)))
+        return Measure(self.terms, lambda *sums: _abs(self.formula(*sums)))
+
+
+def _where(condition: Numbers, numbers: Numbers, otherwise: float) -> Numbers:
+    if isinstance(condition, Column):
+        return F.when(condition, numbers).otherwise(otherwise)
+    return np.where(condition, numbers, otherwise)
+
+
+def _abs(numbers: Numbers) -> Numbers:
+    return (F if isinstance(numbers, Column) else np).abs(numbers)
 
 
-def _cosine(xy: np.ndarray, xx: np.ndarray, yy: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(xx * yy)
-    return xy / np.where(lengths > 0, lengths, np.inf)
+def _settled(numbers: Numbers) -> Numbers:
+    if isinstance(numbers, Column):
+        return (numbers * UNITS + F.sign(numbers) / 2).cast("bigint") / UNITS
+    return settled(numbers)
 
 
-def _pearson(n, x, y, xy, xx, yy) -> np.ndarray:
-    def spread(total: np.ndarray, squares: np.ndarray) -> np.ndarray:
+def _cosine(xy: Numbers, xx: Numbers, yy: Numbers) -> Numbers:
+    lengths = (F if isinstance(xy, Column) else np).sqrt(xx * yy)
+    return xy / _where(lengths > 0, lengths, np.inf)
+
+
+def _pearson(n, x, y, xy, xx, yy) -> Numbers:
+    def spread(total: Numbers, squares: Numbers) -> Numbers:
         centred = squares - total * total
-        return centred * (centred > squares * _CONSTANT_BELOW)
+        return _where(centred > squares * _CONSTANT_BELOW, centred, 0.0)
 
     return _cosine(n * xy - x * y, spread(x, n * xx), spread(y, n * yy))
 
@@ -66,8 +84,9 @@ def _pearson(n, x, y, xy, xx, yy) -> np.ndarray:
 def shrunk_cosine(shrinkage: float) -> Measure:
     """The cosine, pulled towards 0 when it rests on few links; one link counts for nothing."""
 
-    def formula(n, xy, xx, yy) -> np.ndarray:
-        return _cosine(xy, xx, yy) * (n - 1) / np.maximum(n - 1 + shrinkage, 1)
+    def formula(n, xy, xx, yy) -> Numbers:
+        damped = n - 1 + shrinkage
+        return _cosine(xy, xx, yy) * (n - 1) / _where(damped > 1, damped, 1.0)
 
     return Measure(("n", "xy", "xx", "yy"), formula).rounded()
 
@@ -92,18 +111,10 @@ def sum_columns(measures: Iterable[Measure]) -> list[Column]:
 
 def measured(sums: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """``(entity, other)`` and a column per measure, from rows that hold its ``sum_columns``."""
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(evaluate_batch, batches)
-
-    def evaluate_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        results = {
-            name: measure(lambda term: values(batch, f"sum_{term}"))
-            for name, measure in measures.items()
-        }
-        return pa.record_batch({"entity": batch["entity"], "other": batch["other"], **results})
-
-    return map_batches(sums, evaluate, pair_schema(measures))
+    results = [
+        measure(lambda term: F.col(f"sum_{term}")).alias(name) for name, measure in measures.items()
+    ]
+    return sums.select("entity", "other", *results)
 
 
 def pair_schema(measures: Iterable[str]) -> str:

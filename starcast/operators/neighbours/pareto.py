@@ -25,9 +25,13 @@ from starcast.operators.neighbours.measures import Measure, measured, sum_column
 from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import Overlap, TileLimits
 from starcast.operators.neighbours.tile import Pairs, Tile
+from starcast.operators.ranking import top_k
 from starcast.scratch import materialize
 
 _DUELS_AT_ONCE = 1 << 21
+# Outside tiles: the rivals that a profile meets first, and the duels of one key in one task.
+FIRST_RIVALS = 8
+DUELS_PER_SALT = 1 << 20
 _COUNT_SCHEMA = "entity bigint, n_considered bigint, n_candidates bigint, first_candidate bigint"
 
 
@@ -120,26 +124,49 @@ def _judge_heavy(overlap: Overlap, measures: Mapping[str, Measure]) -> DataFrame
 
 
 def _dominated_profiles(cells: DataFrame, tasks: int) -> DataFrame:
-    """From one row per profile and shared movie, the ``(entity, profile)`` that are dominated."""
-    crowds = cells.groupBy("entity", "link").agg(F.count("*").alias("crowd"))
+    """From one row per profile and shared movie, the ``(entity, profile)`` that are dominated.
+
+    Most lose to one of the strongest raters of their pivot. Dominance is transitive, so the rest
+    need only meet each other.
+    """
+    order = [F.desc("total"), F.desc("close"), "other"]
+    strongest = top_k(cells, ["entity", "link"], order, FIRST_RIVALS)
+    beaten = materialize(_losers(salted_duels(cells, strongest, tasks), cells), "pareto-beaten")
+    standing = materialize(cells.join(beaten, ["entity", "profile"], "anti"), "pareto-standing")
+    return beaten.union(_losers(salted_duels(standing, standing, tasks), standing))
+
+
+def salted_duels(cells: DataFrame, rivals: DataFrame, tasks: int) -> DataFrame:
+    """``(entity, other, rival, salt)`` for the rivals that could dominate a profile on its pivot.
+
+    The profiles of a crowded pivot are dealt to several salts, and its rivals go to each of them.
+    """
+    key = ["entity", "link"]
+    crowds = cells.groupBy(key).agg(F.count("*").alias("crowd"))
+    n_salts = F.expr(f"int(ceil(crowd * count / {DUELS_PER_SALT})) AS n_salts")
+    crowds = crowds.join(rivals.groupBy(key).count(), key).select(*key, "crowd", n_salts)
     pivots = (
-        lookup(cells, crowds, ["entity", "link"])
+        lookup(cells, crowds, key, "inner")
         .groupBy("entity", "other", "total")
-        .agg(F.expr("min(struct(crowd, link, close)) AS pivot"))
-        .select("entity", "other", "total", "pivot.link", "pivot.close")
+        .agg(F.expr("min(struct(crowd, link, close, n_salts)) AS pivot"))
+        .select("entity", "other", "total", "pivot.*")
+        .withColumn("salt", F.expr("pmod(hash(other), n_salts)"))
     )
-    rivals = cells.selectExpr(
-        "entity", "link", "other AS rival", "close AS rival_close", "total AS rival_total"
-    )
-    duels = (
-        pivots.repartition(tasks, "entity", "link")
-        .join(rivals, ["entity", "link"])
+    each_salt = F.expr("explode(sequence(0, n_salts - 1)) AS salt")
+    salted = lookup(_as_rivals(rivals), crowds.select(*key, each_salt), key, "inner")
+    return (
+        pivots.repartition(tasks, *key, "salt")
+        .join(salted, [*key, "salt"])
         .where("rival_close >= close AND rival_total > total")
-        .select("entity", "other", "rival")
+        .select("entity", "other", "rival", "salt")
     )
+
+
+def _losers(duels: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``(entity, profile)`` whose rival in some duel is at least as close on every movie."""
     return (
         duels.join(cells, ["entity", "other"])
-        .join(rivals, ["entity", "rival", "link"])
+        .join(_as_rivals(cells), ["entity", "rival", "link"])
         .where("rival_close >= close")
         .groupBy("entity", "profile", "n_shared", "rival")
         .count()
@@ -149,6 +176,11 @@ def _dominated_profiles(cells: DataFrame, tasks: int) -> DataFrame:
     )
 
 
+def _as_rivals(cells: DataFrame) -> DataFrame:
+    named = "other AS rival", "close AS rival_close", "total AS rival_total"
+    return cells.selectExpr("entity", "link", *named)
+
+
 def _fronts(tile: Tile, depth: int) -> Iterator[_Front]:
     """The candidates of a tile's askers.
 

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, USERS
+from starcast.operators.neighbours import pareto
 from starcast.operators.neighbours.measures import MOVIE_MEASURES, USER_MEASURES
 from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import TileLimits
@@ -96,7 +97,9 @@ def test_lists_equal_brute_force(found_lists, kind, candidates, hubs, limits):
 
 
 @pytest.mark.parametrize(("hubs", "limits"), [(2, SOME_HEAVY), (3, ROOMY)])
-def test_candidate_counts_equal_brute_force(spark, hubs, limits):
+def test_candidate_counts_equal_brute_force(spark, monkeypatch, hubs, limits):
+    monkeypatch.setattr(pareto, "FIRST_RIVALS", 1)
+    monkeypatch.setattr(pareto, "DUELS_PER_SALT", 4)
     rows = [*crowded_ratings(seed=9, hubs=hubs), (5000, 5000, 3)]
     rated, expected = by_user(rows), []
     for user, own in rated.items():
@@ -135,6 +138,14 @@ def test_neighbours_that_must_share_several_movies(spark, min_common):
     assert collected(search.lists(frame(spark, rows))) == expected
 
 
+def test_the_duels_of_one_crowded_movie_are_spread_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(pareto, "DUELS_PER_SALT", 5000)
+    cells = spark.range(200).selectExpr("0 entity", "0 link", "id other", "1 close", "id total")
+    by_salt = dict(pareto.salted_duels(cells, cells, 8).groupBy("salt").count().collect())
+    assert len(by_salt) == 8 and max(by_salt.values()) < 5000
+    assert sum(by_salt.values()) == 200 * 199 // 2
+
+
 def test_a_few_stand_ins_speak_for_a_crowd(spark):
     # The smallest ids agree on the hub but clash elsewhere, so lists must reach past them.
     rows = [(user, 0, 1 + user % 2) for user in range(400)]

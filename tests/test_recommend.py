@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.models.factors import Factors
-from starcast.models.recommend import ScoreLimits, shortlisted_top_movies, top_movies
+from starcast.models.recommend import ScoreLimits, _ScoreTile, shortlisted_top_movies, top_movies
 from starcast.plans import factors
 from starcast.plans.factors_sql import RECOMMEND_TOP_MOVIES
 from starcast.plans.inputs import saved_factors
@@ -60,6 +61,14 @@ def test_skipping_movies_keeps_ties_and_flat_vectors_exact(spark, entries):
     assert as_dict(lists, "rank") == expected
 
 
+def test_a_tile_keeps_k_entries_per_user_however_many_scores_tie():
+    users = pa.table({"user_id": range(50), "features": [[0.0, 0.0]] * 50})
+    movies = pa.table({"movie_id": range(9000), "features": [[n, 1.0] for n in range(9000)]})
+    rated = pa.table({"user_id": [0], "movie_id": [1]})
+    batches = list(_ScoreTile(users, movies, rated, size=2, k=3).lists())
+    assert len(batches) > 1 and sum(batch.num_rows for batch in batches) == 50 * 3
+
+
 def test_the_shortlist_grows_until_it_is_good_and_serves_everyone(spark):
     model, scores = random_model(spark, users=1500, movies=800)
     # User 0 has rated all but the three movies that no shortlist would hold.
