@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from starcast.operators.neighbours.overlap import MAX_HUBS, Overlap, TileLimits
 from starcast.operators.neighbours.tile import Tile
 from starcast.operators.ranking import top_k
 
-_SCHEMA = "entity bigint, link bigint, n_neighbours bigint, weight double, weighted double"
+_SCHEMA = "entity bigint, link bigint, k int, n_neighbours bigint, weight double, weighted double"
 
 
 def predict_knn(
@@ -37,33 +37,50 @@ def predict_knn(
     among the movie's other raters. Similarity is the shrunk cosine of residuals and must be above
     0. ``explain`` keeps the number of neighbours.
     """
-    similarity = shrunk_cosine(shrinkage)
+    rows = predict_for_each_k(training, pairs, side, [k], shrinkage, biases, limits)
+    return rows.select(*pairs.columns, *(["n_neighbours"] if explain else []), "prediction")
+
+
+def predict_for_each_k(
+    training: Training,
+    pairs: DataFrame,
+    side: Side,
+    lengths: Sequence[int],
+    shrinkage: float = 100,
+    biases: BiasSettings = BiasSettings(),
+    limits: TileLimits = TileLimits(),
+) -> DataFrame:
+    """Each pair once per ``k`` of ``lengths``, as ``predict_knn`` has it, from a single search."""
+    similarity, each_k = shrunk_cosine(shrinkage), F.explode(F.lit(list(lengths)))
     # One shared link gives similarity 0, so those who meet on a single hub alone never count.
     rest = residuals(training, biases)
     overlap = Overlap(rest, side, wanted=pairs, max_hubs=MAX_HUBS, limits=limits)
-    votes = overlap.in_tiles(lambda tile: _sum_votes(tile, similarity, k), _SCHEMA)
+    votes = overlap.in_tiles(lambda tile: _sum_votes(tile, similarity, lengths), _SCHEMA)
     if overlap.has_heavy:
         witnesses = overlap.heavy_witnesses(similarity).where("measure > 0")
-        nearest = top_k(witnesses, ["entity", "link"], [F.desc("measure"), "other"], k)
+        nearest = top_k(witnesses, ["entity", "link"], [F.desc("measure"), "other"], max(lengths))
+        nearest = nearest.withColumn("k", each_k).where("rank <= k")
         sums = map(F.expr, ("count(*)", "sum(measure)", "sum(measure * y)"))
-        votes = votes.union(nearest.groupBy("entity", "link").agg(*sums))
+        votes = votes.union(nearest.groupBy("entity", "link", "k").agg(*sums))
     votes = votes.selectExpr(
         f"entity AS {side.key}",
         f"link AS {side.other.key}",
+        "k",
         "int(n_neighbours)",
         "try_divide(weighted, weight) AS _correction",
     )
 
     model = fit_biases(training, biases)
-    rows = model.attach(pairs).join(votes, PAIR, "left").fillna(0, ["n_neighbours", "_correction"])
+    rows = model.attach(pairs).withColumn("k", each_k).join(votes, [*PAIR, "k"], "left")
+    rows = rows.fillna(0, ["n_neighbours", "_correction"])
     prediction = clip(model.estimate() + F.col("_correction")).alias("prediction")
-    return rows.select(*pairs.columns, *(["n_neighbours"] if explain else []), prediction)
+    return rows.select(*pairs.columns, "k", "n_neighbours", prediction)
 
 
-def _sum_votes(tile: Tile, measure: Measure, k: int) -> Iterator[dict]:
-    """Per wanted pair: its neighbours' number, total similarity and total weighted residual."""
+def _sum_votes(tile: Tile, measure: Measure, lengths: Sequence[int]) -> Iterator[dict]:
+    """Per wanted pair and k: the neighbours' number, total similarity and weighted residual."""
     count = np.zeros(tile.requests.num_rows, dtype=np.int64)
-    weight, weighted = np.zeros(len(count)), np.zeros(len(count))
+    weight, weighted = np.zeros((2, len(lengths), len(count)))
     for pairs in tile.blocks(tile.askers):
         request, left, right, residual = pairs.witnesses()
         if len(tile.hubs) > 1:
@@ -74,14 +91,16 @@ def _sum_votes(tile: Tile, measure: Measure, k: int) -> Iterator[dict]:
         np.add.at(count, request[voters], 1)
 
         # Only requests with more than k voters need a ranking.
-        is_crowded = count[request[voters]] > k
+        is_crowded = count[request[voters]] > min(lengths)
         crowd = voters[is_crowded]
         crowd = crowd[best_first(request[crowd], similarity[crowd], right[crowd])]
         place = np.arange(len(crowd)) - run_starts(request[crowd])
-        voters = np.append(voters[~is_crowded], crowd[place < k])
-
-        np.add.at(weight, request[voters], similarity[voters])
-        np.add.at(weighted, request[voters], similarity[voters] * residual[voters])
+        for number, k in enumerate(lengths):
+            chosen = np.append(voters[~is_crowded], crowd[place < k])
+            np.add.at(weight[number], request[chosen], similarity[chosen])
+            np.add.at(weighted[number], request[chosen], similarity[chosen] * residual[chosen])
 
     keys = {name: values(tile.requests, name) for name in ("entity", "link")}
-    yield {**keys, "n_neighbours": np.minimum(count, k), "weight": weight, "weighted": weighted}
+    for number, k in enumerate(lengths):
+        sums = {"weight": weight[number], "weighted": weighted[number]}
+        yield {**keys, "k": np.full(len(count), k), "n_neighbours": np.minimum(count, k), **sums}
