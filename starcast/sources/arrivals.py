@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from starcast.sources.lines import LINE_LOG_FORMAT, LINE_SCHEMA
+from starcast.sources.lines import LINE_LOG_FORMAT, LINE_LOG_SCHEMA, logged_lines
 from starcast.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, which also bounds a hot key's rows in a join.
@@ -14,8 +14,25 @@ BATCH_BYTES = 2 << 30
 
 def stream_line_log(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of CSV files with the columns ``line_id,file_name,line``."""
-    reader = _reader(spark, LINE_SCHEMA, batch_bytes).options(**LINE_LOG_FORMAT)
-    return reader.csv(folder).fillna("")
+    reader = _reader(spark, LINE_LOG_SCHEMA, batch_bytes).options(**LINE_LOG_FORMAT)
+    return logged_lines(reader.csv(folder))
+
+
+def stream_plain_files(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The lines of ``Id,Prediction`` files, of which the last modified counts as written last.
+
+    A line's number is its file's time in nanoseconds less the lines that follow it. To count them,
+    one task reads a file whole, so deliver files of over some 100 MB in parts or as a line log.
+    """
+    files = _reader(spark, "content string", batch_bytes).text(folder, wholetext=True)
+    lines = files.selectExpr(
+        "_metadata.file_name",
+        "unix_micros(_metadata.file_modification_time) * 1000 AS written_at",
+        r"posexplode(reverse(split(content, '\n'))) AS (n_following, line)",
+    )
+    return lines.selectExpr("written_at - n_following AS line_id", "file_name", "line")
 
 
 def stream_table(

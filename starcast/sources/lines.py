@@ -16,6 +16,8 @@ from starcast.scratch import materialize
 from starcast.sources.file_order import with_file_order
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
+# Spark puts the text of a record that it cannot parse into a column of this name.
+LINE_LOG_SCHEMA = f"{LINE_SCHEMA}, _corrupt_record string"
 HEADER = "Id,Prediction"
 
 # A line log quotes each line, so that its commas, quotes, padding and carriage returns survive.
@@ -44,13 +46,24 @@ def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_line_log(spark: SparkSession, path: str) -> DataFrame:
     """The lines in CSV files with the columns ``line_id,file_name,line``."""
-    return spark.read.schema(LINE_SCHEMA).options(**LINE_LOG_FORMAT).csv(path).fillna("")
+    return logged_lines(spark.read.schema(LINE_LOG_SCHEMA).options(**LINE_LOG_FORMAT).csv(path))
+
+
+def logged_lines(records: DataFrame) -> DataFrame:
+    """The lines of a scanned line log. An unreadable record becomes a line without a number."""
+    is_read = "_corrupt_record IS NULL"
+    return records.selectExpr(
+        f"if({is_read}, line_id, NULL) AS line_id",
+        f"if({is_read}, coalesce(file_name, ''), _metadata.file_name) AS file_name",
+        "coalesce(_corrupt_record, line, '') AS line",
+    )
 
 
 def judge_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``movie_id``, ``rating`` and a ``verdict`` to each line.
 
-    The verdict is the first that fits of blank, header, bad_shape, bad_id, bad_rating and good.
+    The verdict is the first that fits of bad_record, for a line without a number, blank, header,
+    bad_shape, bad_id, bad_rating and good.
     """
     judged = _judge(lines, _GOOD_RATING, [*PAIR, "rating"])
     return judged.withColumn("rating", F.col("rating").cast("int"))
@@ -97,7 +110,8 @@ def _judge(lines: DataFrame, good: str, fields: list[str]) -> DataFrame:
     """``good`` captures the ``fields``. It is tried first, so only odd lines meet more patterns."""
     line = F.col("line")
     verdict = (
-        F.when(line.rlike(good), "good")
+        F.when(F.isnull("line_id"), "bad_record")
+        .when(line.rlike(good), "good")
         .when(line.rlike(rf"\A{_PADDING}\z"), "blank")
         .when(line.rlike(rf"\A{_PADDING}{HEADER}{_PADDING}\z"), "header")
         .when(~line.rlike(r"\A[^,]*,[^,]*\z"), "bad_shape")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from starcast.models.factors import Factors
 from starcast.models.training import Training
 from starcast.sources import lines
-from starcast.sources.arrivals import stream_line_log, stream_table
+from starcast.sources.arrivals import stream_line_log, stream_plain_files, stream_table
 from starcast.sources.tables import SCHEMAS
 from starcast.streaming import predictions, ratings
 from starcast.streaming.sinks import Outputs, UpsertTable
@@ -52,6 +53,25 @@ def test_the_highest_line_wins_even_if_it_came_first(spark, deliver, tmp_path):
     assert quarantined == [("b", 10, "r1_c1,7", "bad_rating")]
 
 
+def test_plain_files_are_ingested_or_else_quarantined(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # The broken line is made up for the test.
+    (inbox / "old.csv").write_text("Id,Prediction\nr2_c1,1\nr2_c1,3\nbroken\nr1_c1,2\n")
+    (inbox / "new.csv").write_text("Id,Prediction\r\nr1_c1,5\r\n")
+    os.utime(inbox / "old.csv", (0, os.path.getmtime(inbox / "new.csv") - 60))
+    kept, reasons = [], []
+    for read in (stream_plain_files, stream_line_log):
+        outputs = Outputs(f"{tmp_path}/{read.__name__}")
+        job = ratings.keep_rating_table(read(spark, str(inbox)), outputs)
+        job.wait()
+        kept.append(sorted(row[:3] for row in job.result().collect()))
+        quarantined = spark.read.parquet(outputs.path("bad_rating_lines")).collect()
+        reasons.append([row.reason for row in quarantined])
+    assert kept == [[(1, 1, 5), (2, 1, 3)], []]
+    assert reasons == [["bad_shape"], ["bad_record"] * 5]
+
+
 def test_a_batch_that_is_stopped_half_way_is_applied_once(deliver, monkeypatch):
     job, upsert = ratings.keep_user_deviations, UpsertTable.upsert
     first = [(5, 1, 1, 5, JUNE), (6, 1, 2, 3, JUNE), (7, 2, 1, 2, None)]
