@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import scratch
-from starcast.jobs import ensemble, ingest, submit, tuning
-from starcast.models.registry import STANDARD_MODELS
+from starcast.jobs import ensemble, ingest, outside_folds, recipes, submit, tuning
+from starcast.models.registry import STANDARD_MODELS, Model, configured
 from starcast.operators import submissions
 from starcast.plans.catalogue import QUERIES
 from starcast.plans.inputs import saved_factors, train_on_all
 from starcast.session import build_session
 from starcast.sources import arrivals, csv_files, lines
+from starcast.sources.prediction_files import read_predictions
 from starcast.sources.versioned import newest_in, write_table
 from starcast.streaming import predictions as prediction_streams
 from starcast.streaming import ratings as rating_streams
@@ -28,6 +30,7 @@ PREPARATIONS = {
     "rescale": ingest.export_rescaled_ratings,
     "tables": ingest.export_tables,
     "trial-sets": ingest.export_trial_sets,
+    "zero-based": ingest.export_zero_based,
 }
 SUBMISSIONS = {
     "means": submit.submit_means,
@@ -72,6 +75,13 @@ def build_parser() -> ArgumentParser:
         "--stored": {**repeated, "help": "a model and its User,Movie,Rating file"},
         "--submission": {**repeated, "required": True, "help": "a run and its submission"},
         "--models": {"nargs": "+", "choices": STANDARD_MODELS, "metavar": "MODEL"},
+        "--set": {**repeated, "help": "a model's parameter, such as als.size=4 or knn_item.k=80"},
+        "--settings": {"help": "model,parameter,value file, such as a tuning job writes"},
+        "--skip-unweighted": {"action": "store_true", "help": "do not run models of weight 0"},
+        "--grid": {**repeated, "help": "the values to try for a model, such as als=2,4,8"},
+        "--keep": {"type": int, "default": 13, "help": "how many models stay in the blend"},
+        "--fold-files": {"help": "folder of outside models' files <model>/<fold>.csv"},
+        "--members": {"nargs": "+", "metavar": "MODEL", "help": "the models to fit; else all"},
         "--folds": {"type": int, "default": 5},
         "--redo": {"action": "store_true", "help": "also run the models that are already stored"},
         "--inbox": {"required": True, "help": "folder in which new files arrive"},
@@ -91,10 +101,15 @@ def build_parser() -> ArgumentParser:
             sub.add_argument(flag, **arguments[flag])
 
     ratings, stream = ("--ratings", "--line-log"), ("--inbox", "--interval")
-    task = (*ratings, "--template")
-    command("predict", _predict, *task, "--weights", "--stored", "--models")
-    command("cross-validate", _cross_validate, *ratings, "--models", "--folds", "--redo")
-    command("save-model", _save_model, *task, choices=list(STANDARD_MODELS))
+    task, parameters = (*ratings, "--template"), ("--set", "--settings")
+    models = ("--models", *parameters)
+    folds = (*models, "--folds")
+    command("predict", _predict, *task, *models, "--weights", "--stored", "--skip-unweighted")
+    command("cross-validate", _cross_validate, *ratings, *folds, "--redo", "--fold-files")
+    command("prune-blend", _prune_blend, *task, *folds, "--keep")
+    command("tune-blend", _tune_blend, *task, *folds, "--grid")
+    command("fit-fold-files", _fit_fold_files, *ratings, "--fold-files", "--members")
+    command("save-model", _save_model, *task, *parameters, choices=list(STANDARD_MODELS))
     command("blend", _blend, "--weights", "--stored")
     command("submit", _submit, *task, choices=list(SUBMISSIONS))
     command("tune", _tune, *task, choices=list(TUNINGS))
@@ -102,10 +117,10 @@ def build_parser() -> ArgumentParser:
     command("stretch", _stretch, "--submission")
     command("check", _check, "--submission", "--template", "--line-log")
     command("compare", _compare, "--submission")
-    command("stream-ratings", _stream_ratings, *stream)
+    command("stream-ratings", _stream_ratings, *stream, "--line-log")
     command("stream-deviations", _stream_deviations, *stream)
     command("stream-errors", _stream_errors, *stream, "--data")
-    command("stream-answers", _stream_answers, *stream, "--data")
+    command("stream-answers", _stream_answers, *stream, "--line-log", "--data")
     command("stream-blend", _stream_blend, *stream, "--weights")
     command("query", _query, "--data", choices=sorted(QUERIES))
     return parser
@@ -119,30 +134,52 @@ def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     return ensemble.predict_and_blend(
         *_task(spark, options),
         weights=weights,
-        models={name: STANDARD_MODELS[name] for name in trained},
-        stored=csv_files.read_predictions(spark, stored),
+        models=_models(spark, options, STANDARD_MODELS, trained),
+        stored=read_predictions(spark, stored, options.out),
+        skip_unweighted=options.skip_unweighted,
     )
 
 
 def _cross_validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Cross-validate the models, resuming after a stop, and fit blend weights."""
-    known = ensemble.VALIDATED_MODELS
-    models = {name: known[name] for name in options.models or known}
-    ratings = _lines(spark, options, options.ratings)
+    ratings, models = _lines(spark, options, options.ratings), _validated(spark, options)
     return ensemble.cross_validate_and_fit(
-        ratings, options.out, models, folds=options.folds, redo=options.redo
+        ratings, options.out, models, options.folds, options.redo, options.fold_files
+    )
+
+
+def _prune_blend(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rank the models by what the blend loses without them, and submit with the best few."""
+    task, models = _task(spark, options), _validated(spark, options)
+    return recipes.prune_and_submit(*task, models, options.keep, options.folds).orderBy("rank")
+
+
+def _tune_blend(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Tune vector size, penalty and neighbours, fit the blend of all models and submit."""
+    grids = {name: list(map(int, values.split(","))) for name, values in options.grid}
+    task, models = _task(spark, options), _validated(spark, options)
+    return recipes.tune_and_submit(*task, models, recipes.STANDARD_GRIDS | grids, options.folds)
+
+
+def _fit_fold_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load outside models' fold predictions, account for every line and fit blend weights."""
+    if not options.fold_files:
+        raise ValueError("name the folder of the files with --fold-files")
+    ratings = ingest.ingest_ratings(_lines(spark, options, options.ratings), options.out)
+    return outside_folds.fit_on_fold_files(
+        options.fold_files, ratings, options.out, options.members
     )
 
 
 def _save_model(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train one model and save its predictions for later blends."""
-    model = STANDARD_MODELS[options.name]
+    (model,) = _models(spark, options, STANDARD_MODELS, [options.name]).values()
     return ensemble.save_model_predictions(*_task(spark, options), options.name, model)
 
 
 def _blend(spark: SparkSession, options: Namespace) -> DataFrame:
     """Blend saved model outputs into a submission without training."""
-    predictions = csv_files.read_predictions(spark, dict(options.stored))
+    predictions = read_predictions(spark, dict(options.stored), options.out)
     return ensemble.submit_blend(predictions, _weights(spark, options), options.out)
 
 
@@ -182,8 +219,8 @@ def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _stream_ratings(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Keep the rating table current as line logs arrive."""
-    arriving = arrivals.stream_line_log(spark, options.inbox)
+    """Keep the rating table current as rating files arrive."""
+    arriving = _arriving_lines(spark, options)
     return _follow(options, rating_streams.keep_rating_table, arriving)
 
 
@@ -201,8 +238,8 @@ def _stream_errors(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _stream_answers(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Answer arriving line logs of wanted pairs with the saved factor model."""
-    arriving = arrivals.stream_line_log(spark, options.inbox)
+    """Answer arriving files of wanted pairs with the saved factor model."""
+    arriving = _arriving_lines(spark, options)
     model = saved_factors(spark, options.data), train_on_all(spark, options.data)
     return _follow(options, prediction_streams.answer_requests, arriving, *model)
 
@@ -228,6 +265,33 @@ def _follow(options: Namespace, start: Callable[..., RunningJob], *inputs: objec
     return job.result()
 
 
+def _validated(spark: SparkSession, options: Namespace) -> dict[str, Model]:
+    known = ensemble.VALIDATED_MODELS
+    return _models(spark, options, known, options.models or list(known))
+
+
+def _models(
+    spark: SparkSession, options: Namespace, known: Mapping[str, Model], names: Sequence[str]
+) -> dict[str, Model]:
+    """The named models with the parameters of the settings file, and then of the options."""
+    settings = csv_files.read_settings(spark, options.settings) if options.settings else {}
+    for target, text in options.set:
+        model, _, parameter = target.partition(".")
+        try:
+            value = json.loads(text)
+        except json.JSONDecodeError:
+            value = text
+        settings.setdefault(model, {})[parameter] = value
+    if unknown := sorted(settings.keys() - known.keys()):
+        raise ValueError(f"parameters are set for unknown models: {', '.join(unknown)}")
+    return configured({name: known[name] for name in names}, settings)
+
+
+def _arriving_lines(spark: SparkSession, options: Namespace) -> DataFrame:
+    read = arrivals.stream_line_log if options.line_log else arrivals.stream_plain_files
+    return read(spark, options.inbox)
+
+
 def _weights(spark: SparkSession, options: Namespace) -> dict[str, float]:
     if options.weights == _STANDARD:
         return ensemble.STANDARD_WEIGHTS

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
-from starcast.functions.pair_ids import format_pair_id
+from starcast.functions.pair_ids import format_pair_id, parse_pair_id
 from starcast.models.training import Training
 from starcast.operators.keyed import small_table
 from starcast.operators.normalization import normalize
@@ -67,6 +67,13 @@ def ingest_task(rating_lines: DataFrame, template_lines: DataFrame, out_dir: str
     return Task(Training(ratings), wanted.select(PAIR))
 
 
+def export_zero_based(rating_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``zero_based_ratings``, whose ids are matrix positions: the files' ids less one."""
+    ratings = ingest_ratings(rating_lines, out_dir).withColumn("id", format_pair_id())
+    shifted = ratings.withColumns(parse_pair_id("id", offset=-1)).select("id", *PAIR, "rating")
+    return write_table(shifted, f"{out_dir}/zero_based_ratings")
+
+
 def export_tables(rating_lines: DataFrame, out_dir: str) -> DataFrame:
     """Write ``tables``, a data folder for the named queries; return its log of ratings."""
     spark = rating_lines.sparkSession

@@ -9,19 +9,19 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, USERS
-from starcast.models.als import predict_als
-from starcast.models.baseline import predict_baseline
+from starcast.models.als import AlsSettings, predict_als
+from starcast.models.baseline import BiasSettings, predict_baseline
 from starcast.models.direct import DIRECT_MODELS, direct_scores, predict_direct
 from starcast.models.knn import predict_knn
 from starcast.models.machine import BIASED_MF, FM, predict_by_ids
-from starcast.models.ridge import predict_ridge
+from starcast.models.ridge import PENALTY, predict_ridge
 from starcast.models.sgd import predict_sgd
 from starcast.models.slope_one import predict_slope_one
 from starcast.models.training import Predictor, Training, rescaled
@@ -52,8 +52,19 @@ class Model:
         return self.predictor(training, pairs, **self.parameters)
 
     def using(self, **parameters: object) -> Model:
-        """The same model with some parameters set or changed."""
-        return Model(self.predictor, {**self.parameters, **parameters})
+        """The same model with some parameters, or fields of its ``settings``, set or changed."""
+        merged = dict(self.parameters)
+        for name, value in parameters.items():
+            if hasattr(merged.get("settings"), name):
+                merged["settings"] = replace(merged["settings"], **{name: value})
+            else:
+                merged[name] = value
+        return Model(self.predictor, merged)
+
+    def describe(self) -> str:
+        """The predictor and its parameters as text, which is stored with its fold predictions."""
+        name = getattr(self.predictor, "__qualname__", type(self.predictor).__name__)
+        return f"{name}({', '.join(f'{k}={v!r}' for k, v in sorted(self.parameters.items()))})"
 
     def rescaled(self) -> Model:
         """The same model run on deviation-free ratings."""
@@ -63,12 +74,12 @@ class Model:
 DIRECT_SCORERS = {name: Model(predict_direct, {"scorer": name}) for name in DIRECT_MODELS}
 
 _FITTED = {
-    "als": Model(predict_als),
+    "als": Model(predict_als, {"size": AlsSettings.size}),
     "biased_mf": Model(predict_by_ids, {"settings": BIASED_MF}),
     "fm": Model(predict_by_ids, {"settings": FM}),
-    "mf_ridge": Model(predict_ridge),
+    "mf_ridge": Model(predict_ridge, {"penalty": PENALTY}),
     "mf_sgd": Model(predict_sgd),
-    "baseline": Model(predict_baseline),
+    "baseline": Model(predict_baseline, {"settings": BiasSettings()}),
     "slope_one": Model(predict_slope_one),
     "knn_item": Model(predict_knn, {"side": MOVIES, "k": 60}),
     "knn_user": Model(predict_knn, {"side": USERS, "k": 300}),
@@ -82,6 +93,13 @@ STANDARD_MODELS = {
 }
 
 
+def configured(
+    models: Mapping[str, Model], settings: Mapping[str, Mapping[str, object]]
+) -> dict[str, Model]:
+    """The models with the parameters that ``settings`` gives for their names."""
+    return {name: model.using(**settings.get(name, {})) for name, model in models.items()}
+
+
 def work_groups(models: Mapping[str, Model]) -> list[dict[str, Model]]:
     """The models in groups that run as one job: the direct scorers together, any other alone."""
     groups: dict[str | None, dict[str, Model]] = {}

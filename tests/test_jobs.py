@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starcast import cli
 from starcast.jobs import ensemble, ingest, tuning
@@ -158,6 +159,25 @@ def test_predict_fails_early_on_a_missing_weight_or_model(run, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_trained_member_without_numbers_is_named_and_nothing_is_submitted(task, tmp_path):
+    def constant(training, pairs, value, n_rows):
+        return pairs.limit(n_rows).withColumn("prediction", F.lit(value))
+
+    cases = {"diverged": (np.nan, 999), "empty": (3.0, 0), "fine": (3.0, 999)}
+    models = {name: Model(constant, {"value": v, "n_rows": n}) for name, (v, n) in cases.items()}
+    blend = partial(ensemble.predict_and_blend, *task, str(tmp_path), models=models)
+    with pytest.raises(ValueError, match=rf"diverged \({len(IDS)} pairs\), empty \(\d+ pairs\)$"):
+        blend(dict.fromkeys(models, 0.5))
+    assert not (tmp_path / "submission").exists()
+    skipping = blend({"diverged": 0, "empty": 0, "fine": 1, "absent": 0}, skip_unweighted=True)
+    assert {(*row.members, row.prediction) for row in skipping.collect()} == {(3.0, 3.0)}
+
+
+def test_zero_based_ids_are_the_ids_of_the_files_less_one(run, tmp_path):
+    rows = run("prepare zero-based --ratings {files}/train.csv", tmp_path)
+    assert as_dict(rows, "rating") == {(user - 1, movie - 1): stars for user, movie, stars in ROWS}
+
+
 def test_cross_validation_resumes_and_its_weights_feed_a_prediction(run, task, tmp_path):
     def crash(training, pairs):
         raise InterruptedError
@@ -268,11 +288,12 @@ def test_each_stream_catches_up_with_its_inbox(run, tmp_path):
     }
     data = write_tables(tmp_path, tables)
     (tmp_path / "lines.csv").write_text('line_id,file_name,line\n7,a.csv,"r1_c2,4"\n')
+    (tmp_path / "plain.csv").write_text("Id,Prediction\nr1_c2,3\n")
     expected = {
-        f"ratings --inbox {data}/lines*": (1, 2, 4, 7, 1),
+        f"ratings --line-log --inbox {data}/lines*": (1, 2, 4, 7, 1),
         f"deviations --inbox {data}/ratings*": (1, 1, 4, 0),
         f"errors --inbox {data}/ratings* --data {data}": (date(2024, 3, 1), 1, 1, 2, 2),
-        f"answers --inbox {data}/lines* --data {data}": ("r1_c2", 2, "factors"),
+        f"answers --inbox {data}/plain* --data {data}": ("r1_c2", 2, "factors"),
         f"blend --inbox {data}/stored* --weights {{files}}/weights.csv": (1, 2, 3.5, 2),
     }
     results = collect_all(
