@@ -6,8 +6,8 @@
    signatures, then, where the estimate leaves room for a link, by their texts. A tile returns at
    most one link per node, never its pairs.
 4. A leader with too many members for one tile has them dealt to several. That settles a crowd of
-   close copies in linear time. Whatever such a bucket holds outside its largest class is then
-   compared with all the bucket's members, block by block, so no bucket is ever cut short.
+   close copies in linear time. Whatever such a crowd holds outside its largest class is then
+   compared with all its members, block by block, so no bucket is ever cut short.
 5. The links are closed into connected components.
 
 Only the texts of nodes that share a bucket are stored or moved to tiles.
@@ -103,7 +103,7 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, leader)`` for the buckets that hold more than one node."""
+    """``(leader, node)`` for the buckets of several nodes, once however many bands agree."""
     banded = nodes.select(F.explode("buckets").alias("bucket"), "node")
     leaders = (
         banded.groupBy("bucket")
@@ -111,7 +111,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     leaders = stored(leaders.drop("n"), "leaders")
-    return lookup(banded, leaders, "bucket", "inner", leaders.count())
+    return lookup(banded, leaders, "bucket", "inner", leaders.count()).drop("bucket").distinct()
 
 
 def _candidates(documents: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -132,20 +132,16 @@ def _classes(
     members: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
     """``(node, root)`` for the nodes that are linked to a smaller one."""
-    loads = candidates.select("node", "load")
     n_blocks = F.ceil(F.sum("load") / block_shingles).alias("n_blocks")
-    followers = members.select("leader", "node").distinct().join(loads, "node")
+    followers = members.join(candidates.select("node", "load"), "node")
     crowds = lookup(followers, followers.groupBy("leader").agg(n_blocks), "leader")
     crowds = stored(crowds, "crowds")
     roots = connected_components(_links(_leader_tiles(crowds), candidates, minhash))
 
-    dealt_out = crowds.where("node = leader AND n_blocks > 1").select("leader")
+    dealt_out = crowds.where("n_blocks > 1")
     if not dealt_out.isEmpty():
-        unsettled = (
-            members.join(dealt_out, "leader", "semi")
-            .join(loads, "node")
-            .join(roots, "node", "left")
-            .selectExpr("bucket", "node", "load", "coalesce(root, node) AS root")
+        unsettled = dealt_out.join(roots, "node", "left").selectExpr(
+            "leader", "node", "load", "coalesce(root, node) AS root"
         )
         tiles = _block_tiles(stored(unsettled, "unsettled"), block_shingles)
         roots = connected_components(roots.union(_links(tiles, candidates, minhash)))
@@ -166,15 +162,15 @@ def _leader_tiles(crowds: DataFrame) -> DataFrame:
 
 
 def _block_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair every block of a bucket's *strays*, those outside its largest class, with all others."""
-    buckets = (
-        members.groupBy("bucket", "root")
+    """Pair each block of a crowd's *strays*, those outside its largest class, with all others."""
+    crowds = (
+        members.groupBy("leader", "root")
         .agg(F.sum("load").alias("load"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(F.max(F.struct("load", "root")).alias("largest"), F.sum("load").alias("total"))
         .where("total > largest.load")
         .selectExpr(
-            "bucket",
+            "leader",
             "largest.root AS main_root",
             f"ceil(largest.load / {block_shingles}) AS n_main",
             f"ceil((total - largest.load) / {block_shingles}) AS n_stray",
@@ -186,11 +182,11 @@ def _block_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     )
     partners = "sequence(0, n_stray + if(root = main_root, 0, n_main) - 1)"
     return (
-        lookup(members, buckets, "bucket", "inner")
+        lookup(members, crowds, "leader", "inner")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.array_remove(F.expr(partners), F.col("block"))))
         .selectExpr(
-            "bucket AS crowd",
+            "leader AS crowd",
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
             "node",
@@ -200,7 +196,7 @@ def _block_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links between the classes in each tile. Texts go only where the estimate asks for them."""
+    """The links between the classes in each tile. Only plausible members get their text."""
 
     def screen(tile: pa.Table) -> pa.Table:
         plausible = minhash.plausible(matrix(tile, "signature", -1), values(tile, "root"))

@@ -79,7 +79,7 @@ def test_a_crowd_that_is_dealt_to_many_tiles_loses_no_link(spark):
 
 
 def test_blocks_pair_every_stray_with_every_member_in_small_tiles(spark):
-    members = spark.range(300).selectExpr("0L bucket", "id node", "1 load", "if(id < 40, id, 40) root")
+    members = spark.range(300).selectExpr("0L leader", "id node", "1 load", "least(id, 40) root")
     tiles: dict[tuple, set] = {}
     for row in dedup._block_tiles(members, 20).collect():
         tiles.setdefault(row[:3], set()).add(row.node)
