@@ -297,11 +297,12 @@ def test_the_machine_follows_its_definition_and_its_gradient(spark, monkeypatch,
 
     spread = shards.Shards(examples, USERS, len(rows), 12).rows.where("user_id = 0")
     assert spread.select("shard").distinct().count() == n_shards
-    moved = descend(examples, len(rows), fields, given, Descent(2, [1e-4], intercept=mean))
+    # The step is so small that forty simultaneous ones are hardly damped.
+    moved = descend(examples, len(rows), fields, given, Descent(2, [3e-5], intercept=mean))
     for number, field in enumerate(fields):
         for key, vector in vectors_of(moved[field]).items():
             for entry, value in enumerate(vector):
                 nudged = start.copy()
                 nudged[number, key, entry] += 1e-6
                 slope = (loss(nudged) - loss(start)) / 1e-6
-                assert (start[number, key, entry] - value) / 1e-4 == pytest.approx(slope, abs=0.01)
+                assert (start[number, key, entry] - value) / 3e-5 == pytest.approx(slope, abs=0.01)
