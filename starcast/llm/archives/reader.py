@@ -27,6 +27,7 @@ from starcast.llm.archives.warc import parse_records, split_block
 from starcast.llm.archives.zip_directory import STORED, open_range, read_directory
 from starcast.llm.batches import use_small_batches
 from starcast.llm.tables import stored
+from starcast.operators.keyed import lookup
 from starcast.tasks import map_batches, task_count
 
 # The records that begin in a stretch of so many bytes of a package are read together.
@@ -107,7 +108,8 @@ def read_index(members: DataFrame) -> DataFrame:
     )
     archives = members.where(F.col("member").rlike(_IS_ARCHIVE) & (F.col("method") == STORED))
     named = archives.withColumn("filename", F.substring_index("member", "/", -1))
-    return entries.join(named, ["package", "filename"]).selectExpr(
+    # Left to itself, Spark would take the entries for as few as their indexes and broadcast them.
+    return lookup(entries, named, ["package", "filename"], "inner", archives.count()).selectExpr(
         "package",
         "member",
         "method",
