@@ -16,6 +16,7 @@ from starcast.functions.stars import clip
 from starcast.functions.vectors import dot
 from starcast.models.shards import Shards
 from starcast.models.training import Training
+from starcast.operators.keyed import rows_for
 
 _NUMBERS_AT_ONCE = 1 << 18
 
@@ -36,6 +37,13 @@ class Factors:
     def by_side(self) -> dict[Side, DataFrame]:
         return {USERS: self.users, MOVIES: self.movies}
 
+    def only_for(self, pairs: DataFrame, n_pairs: int) -> Factors:
+        """The vectors that counted pairs need. Few pairs get them without a shuffle of the rest."""
+        users, movies = (
+            rows_for(table, pairs, side.key, n_pairs) for side, table in self.by_side().items()
+        )
+        return replace(self, users=users, movies=movies)
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_features`` and ``movie_features``, null for an id without a vector."""
         users = self.users.selectExpr("user_id", "features AS user_features")

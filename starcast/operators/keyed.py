@@ -53,6 +53,11 @@ def lookup(
     return rows.join(table.repartition(F.xxhash64(*keys)), on, how)
 
 
+def rows_for(table: DataFrame, asking: DataFrame, key: str, n_asking: int) -> DataFrame:
+    """The rows of a large table whose key occurs among the ``n_asking`` rows of ``asking``."""
+    return lookup(table, asking.select(key).distinct(), key, "left_semi", n_asking)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables, matched by column name."""
     tables = list(tables)

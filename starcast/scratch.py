@@ -41,9 +41,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once, store them and return the stored table."""
-    spark = rows.sparkSession
+def materialize(
+    rows: DataFrame, label: str, *partition_by: str, reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, store them and return the table, in their session or in ``reader``."""
+    spark = reader or rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)

@@ -39,10 +39,10 @@ class VersionedFolder:
         filesystem.create_file(self.spark, f"{path}/{_FINISHED}")
         return path
 
-    def history(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
+    def history(self, wanted: Callable[[Version], bool] = lambda _: True) -> Iterator[Version]:
+        """The finished versions, newest first. Those not ``wanted`` cost no file access."""
         for version in sorted(self._begun(), reverse=True):
-            if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
+            if wanted(version) and filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
                 yield version
 
     def current(self) -> Version | None:

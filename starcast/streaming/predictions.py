@@ -12,9 +12,12 @@ from starcast.functions.vectors import weighted_sum
 from starcast.models.factors import Factors
 from starcast.models.training import Training
 from starcast.operators.blending import Weights, side_by_side
+from starcast.operators.keyed import rows_for
 from starcast.sources import lines
-from starcast.streaming.sinks import Outputs, RunningJob, UpsertTable
+from starcast.streaming.sinks import Outputs, RunningJob
+from starcast.streaming.tables import BatchTable, UpsertTable
 
+_ANSWERS = "id string, prediction double, source string"
 _BLENDED = "user_id bigint, movie_id bigint, prediction double, last_row_id bigint"
 
 
@@ -27,21 +30,32 @@ def answer_requests(
     mean. Bad lines are appended to ``bad_template_lines``.
     """
     judged = lines.judge_template_lines(template_lines)
-    scored = factors.score(lines.good_lines(judged).select(PAIR).dropDuplicates(PAIR))
+    answers = BatchTable(training.spark, outputs.path("answers"), _ANSWERS)
+
+    def apply(pairs: DataFrame, batch_id: int) -> None:
+        answers.add(answer_pairs(pairs, factors, training), batch_id)
+
+    new_pairs = lines.good_lines(judged).select(PAIR).dropDuplicates(PAIR)
+    queries = [
+        outputs.on_new_rows(new_pairs, "answers", apply),
+        outputs.append(lines.bad_lines(judged), "bad_template_lines"),
+    ]
+    return RunningJob(queries, answers.read)
+
+
+def answer_pairs(pairs: DataFrame, factors: Factors, training: Training) -> DataFrame:
+    """The answers to a stored batch of pairs, from only the vectors and means that it needs."""
+    n_pairs = pairs.count()
+    scored = factors.only_for(pairs, n_pairs).score(pairs)
+    means = rows_for(training.movies, pairs, "movie_id", n_pairs)
     source = """CASE WHEN prediction IS NOT NULL THEN 'factors'
                      WHEN movie_mean IS NOT NULL THEN 'movie_mean'
                      ELSE 'global_mean' END AS source"""
-    answers = scored.join(training.movies, "movie_id", "left").select(
+    return scored.join(means, "movie_id", "left").select(
         format_pair_id().alias("id"),
         F.coalesce(clip("prediction"), "movie_mean", number(training.mean)).alias("prediction"),
         F.expr(source),
     )
-    queries = [
-        outputs.append(answers, "answers"),
-        outputs.append(lines.bad_lines(judged), "bad_template_lines"),
-    ]
-    reader = training.spark.read.schema(answers.schema)
-    return RunningJob(queries, lambda: reader.parquet(outputs.path("answers")))
 
 
 def keep_blend(predictions: DataFrame, weights: Weights, outputs: Outputs) -> RunningJob:
@@ -52,5 +66,5 @@ def keep_blend(predictions: DataFrame, weights: Weights, outputs: Outputs) -> Ru
     members = side_by_side(finite, list(weights), PAIR, last_row)
     pairs = members.select(*PAIR, blended, "last_row_id")
     table = UpsertTable(predictions.sparkSession, outputs.path("blended"), _BLENDED, PAIR)
-    query = outputs.on_updates(pairs.where("prediction IS NOT NULL"), "blended", table.upsert)
+    query = outputs.on_updates(pairs.where("prediction IS NOT NULL"), "blended", table.add)
     return RunningJob([query], table.read)

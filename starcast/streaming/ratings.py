@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
-from starcast.functions.stars import clip, rmse
+from starcast.functions.stars import clip
 from starcast.models.factors import Factors
-from starcast.operators.keyed import lookup
 from starcast.operators.normalization import with_deviation
 from starcast.sources import lines
-from starcast.sources.tables import current_ratings, valid_ratings
-from starcast.streaming.sinks import Outputs, RunningJob, UpsertTable
+from starcast.sources.tables import valid_ratings
+from starcast.streaming.revisions import USER_TOTALS, user_increments
+from starcast.streaming.sinks import Outputs, RunningJob
+from starcast.streaming.tables import TotalsTable, UpsertTable
 
-_RATINGS = "user_id bigint, movie_id bigint, rating int"
-_USERS = "user_id bigint, n_ratings bigint, mean_rating double"
-_DAYS = "day date, n_events bigint, n_scored bigint, rmse double, signed_error double"
+_RATINGS = "user_id bigint, movie_id bigint, rating int, line_id bigint, n_lines bigint"
+_DAY_TOTALS = "day date, n_events bigint, n_scored bigint, errors double, squared_errors double"
 
 
 def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
@@ -25,8 +25,7 @@ def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
     Bad lines are appended to ``bad_rating_lines`` and never stop the stream.
     """
     judged = lines.judge_rating_lines(rating_lines)
-    schema = f"{_RATINGS}, line_id bigint, n_lines bigint"
-    table = UpsertTable(judged.sparkSession, outputs.path("ratings"), schema, PAIR)
+    table = UpsertTable(judged.sparkSession, outputs.path("ratings"), _RATINGS, PAIR)
     pairs = (
         lines.good_lines(judged)
         .groupBy(PAIR)
@@ -36,7 +35,7 @@ def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
             F.expr("count(*) AS n_lines"),
         )
     )
-    upserts = outputs.on_updates(pairs, "ratings", table.upsert)
+    upserts = outputs.on_updates(pairs, "ratings", table.add)
     quarantine = outputs.append(lines.bad_lines(judged), "bad_rating_lines")
     return RunningJob([upserts, quarantine], table.read)
 
@@ -44,21 +43,20 @@ def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
 def keep_user_deviations(log: DataFrame, outputs: Outputs) -> RunningJob:
     """Keep ``users`` current over a rating log in which a new rating of a pair replaces the old.
 
-    A batch recomputes the count and mean of the users that it touched. The deviation moves for
-    everyone whenever any mean does, so it is derived on reading instead of being rewritten.
+    A batch adds what it changes to the users' counts and sums, and reads no stored table. The
+    deviation moves for everyone whenever any mean does, so it is derived on reading.
     """
-    ratings = UpsertTable(log.sparkSession, outputs.path("ratings"), _RATINGS, PAIR)
-    users = UpsertTable(log.sparkSession, outputs.path("users"), _USERS, ["user_id"])
+    users = TotalsTable(log.sparkSession, outputs.path("users"), USER_TOTALS, ["user_id"])
 
-    def apply(changed_pairs: DataFrame) -> None:
-        touched = ratings.upsert(changed_pairs).select("user_id").distinct()
-        theirs = lookup(ratings.read(), touched, "user_id", "left_semi")
-        figures = F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating")
-        users.upsert(theirs.groupBy("user_id").agg(*figures))
+    def apply(increments: DataFrame, batch_id: int) -> None:
+        sums = F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(stars) AS stars")
+        users.add(increments.groupBy("user_id").agg(*sums), batch_id)
 
-    pairs = current_ratings(log.select(*PAIR, "rating", "rating_id"))
-    query = outputs.on_updates(pairs, "users", apply)
-    return RunningJob([query], lambda: with_deviation(users.read(), "mean_rating"))
+    def result() -> DataFrame:
+        means = users.read().selectExpr("user_id", "n_ratings", "stars / n_ratings AS mean_rating")
+        return with_deviation(means, "mean_rating")
+
+    return RunningJob([outputs.on_new_rows(user_increments(log), "users", apply)], result)
 
 
 def watch_daily_error(log: DataFrame, factors: Factors, outputs: Outputs) -> RunningJob:
@@ -72,16 +70,21 @@ def watch_daily_error(log: DataFrame, factors: Factors, outputs: Outputs) -> Run
         .selectExpr("rating_id", *PAIR, "rating", "date(rated_at) AS day")
         .dropDuplicates(["rating_id"])
     )
-    days = (
-        factors.score(events)
-        .withColumn("prediction", clip("prediction"))
-        .groupBy("day")
-        .agg(
+    days = TotalsTable(log.sparkSession, outputs.path("daily_error"), _DAY_TOTALS, ["day"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        scored = factors.only_for(batch, batch.count()).score(batch)
+        errors = scored.withColumn("error", F.col("rating") - clip("prediction"))
+        totals = errors.groupBy("day").agg(
             F.expr("count(*) AS n_events"),
-            F.expr("count(prediction) AS n_scored"),
-            rmse().alias("rmse"),
-            F.expr("avg(rating - prediction) AS signed_error"),
+            F.expr("count(error) AS n_scored"),
+            F.expr("sum(error) AS errors"),
+            F.expr("sum(error * error) AS squared_errors"),
         )
-    )
-    table = UpsertTable(log.sparkSession, outputs.path("daily_error"), _DAYS, ["day"])
-    return RunningJob([outputs.on_updates(days, "daily_error", table.upsert)], table.read)
+        days.add(totals, batch_id)
+
+    def result() -> DataFrame:
+        means = "sqrt(squared_errors / n_scored) AS rmse", "errors / n_scored AS signed_error"
+        return days.read().selectExpr("day", "n_events", "n_scored", *means)
+
+    return RunningJob([outputs.on_new_rows(events, "daily_error", apply)], result)

@@ -5,63 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starcast.operators.keyed import last_write, small_table, union_all
-from starcast.sources.versioned import Version, VersionedFolder
-
-_SNAPSHOT = "snapshot"
-
-
-class UpsertTable:
-    """A keyed Parquet table that takes a batch of changed rows without rewriting the rest.
-
-    Each batch is a version of its own, and a key's newest row wins on reading. After
-    ``compact_after`` batches they are folded into a snapshot. Rows hold final values, not
-    increments, so a batch that is replayed after a stop changes nothing.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 16,
-    ):
-        self.spark, self.schema, self.keys = spark, schema, list(keys)
-        self.folder = VersionedFolder(spark, root)
-        self.compact_after = compact_after
-
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Apply rows with distinct keys, and return them as stored."""
-        path = self.folder.publish(changes.write.parquet)
-        if len(self._live()[1]) >= self.compact_after:
-            self.folder.publish(self.read().write.parquet, _SNAPSHOT)
-        return self._scan(path)
-
-    def read(self) -> DataFrame:
-        snapshot, batches = self._live()
-        table = self._scan(snapshot.path) if snapshot else small_table(self.spark, [], self.schema)
-        if not batches:
-            return table
-        stacked = union_all(self._scan(v.path).withColumn("_age", F.lit(v.number)) for v in batches)
-        changed = last_write(stacked, self.keys, "_age").drop("_age")
-        return changed.unionByName(table.join(changed, self.keys, "anti")) if snapshot else changed
-
-    def _live(self) -> tuple[Version | None, list[Version]]:
-        """The newest snapshot and the batches since."""
-        batches = []
-        for version in self.folder.history():
-            if version.tag == _SNAPSHOT:
-                return version, batches
-            batches.append(version)
-        return None, batches
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+from starcast.scratch import discard, materialize
+
+# Takes the rows of a batch and its id. The last batch before a stop may come again.
+OnBatch = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -98,15 +48,24 @@ class Outputs:
         """Append rows to the Parquet folder ``name``, each exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
-    def on_updates(
-        self, rows: DataFrame, name: str, apply: Callable[[DataFrame], object]
-    ) -> StreamingQuery:
-        """Hand the rows that each batch changed to ``apply``, which must bear repetition."""
+    def on_updates(self, rows: DataFrame, name: str, apply: OnBatch) -> StreamingQuery:
+        """Hand the rows of an aggregate that each batch changed to ``apply``."""
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply), name)
+
+    def on_new_rows(self, rows: DataFrame, name: str, apply: OnBatch) -> StreamingQuery:
+        """Hand each batch's new rows to ``apply`` as a stored table of the job's own session.
+
+        Unlike a stateful stream's session, that one plans adaptively and so splits hot join keys.
+        """
 
-        def on_batch(changes: DataFrame, batch_id: int) -> None:
-            apply(changes)
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            stored = materialize(batch, "batch", reader=rows.sparkSession)
+            try:
+                apply(stored, batch_id)
+            finally:
+                discard(stored)
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(on_batch), name)
+        return self._start(rows.writeStream.foreachBatch(on_batch), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

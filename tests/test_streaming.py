@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import date, datetime
 
 import pytest
@@ -13,8 +14,9 @@ from starcast.sources import lines
 from starcast.sources.arrivals import stream_line_log, stream_plain_files, stream_table
 from starcast.sources.tables import SCHEMAS
 from starcast.streaming import predictions, ratings
-from starcast.streaming.sinks import Outputs, UpsertTable
-from tests.tables import NAN, frame
+from starcast.streaming.sinks import Outputs
+from starcast.streaming.tables import BatchTable, TotalsTable, UpsertTable
+from tests.tables import NAN, PAIRS, frame
 
 JANUARY, JUNE = datetime(2024, 1, 1, 23, 59), datetime(2024, 6, 30)
 
@@ -38,15 +40,33 @@ def deliver(spark, tmp_path):
     return deliver_rows
 
 
+@pytest.fixture
+def interrupt(deliver, monkeypatch):
+    """Like ``deliver``, but the job stops just before or after it has stored the batch."""
+    add = BatchTable.add
+
+    def deliver_and_stop(start, table, rows, stored=True):
+        def stop(*arguments):
+            if stored:
+                add(*arguments)
+            raise InterruptedError("stopped half way")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped half way"):
+            patch.setattr(BatchTable, "add", stop)
+            deliver(start, table, rows)
+
+    return deliver_and_stop
+
+
 @pytest.fixture
 def factors(spark):
     users = frame(spark, [(1, [2.0])], SCHEMAS["user_factors"])
     return Factors(users, frame(spark, [(1, [2.0]), (2, [9.0])], SCHEMAS["movie_factors"]), 1)
 
 
-def test_the_highest_line_wins_even_if_it_came_first(spark, deliver, tmp_path):
+def test_the_highest_line_wins_even_if_it_came_first(spark, deliver, interrupt, tmp_path):
     job = ratings.keep_rating_table
-    deliver(job, "rating_lines", [(9, "b", "r1_c1,5"), (10, "b", "r1_c1,7")])
+    interrupt(job, "rating_lines", [(9, "b", "r1_c1,5"), (10, "b", "r1_c1,7")])
     late = [(1, "a", "r01_c1,2"), (2, "a", "r2_c1,3"), (3, "a", "")]
     assert deliver(job, "rating_lines", late) == [(1, 1, 5, 9, 2), (2, 1, 3, 2, 1)]
     quarantined = spark.read.parquet(f"{tmp_path}/bad_rating_lines").collect()
@@ -72,27 +92,53 @@ def test_plain_files_are_ingested_or_else_quarantined(spark, tmp_path):
     assert reasons == [["bad_shape"], ["bad_record"] * 5]
 
 
-def test_a_batch_that_is_stopped_half_way_is_applied_once(deliver, monkeypatch):
-    job, upsert = ratings.keep_user_deviations, UpsertTable.upsert
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_batch_that_is_stopped_half_way_is_applied_once(deliver, interrupt, stored):
+    job = ratings.keep_user_deviations
     first = [(5, 1, 1, 5, JUNE), (6, 1, 2, 3, JUNE), (7, 2, 1, 2, None)]
     assert deliver(job, "ratings", first) == [(1, 2, 4.0, 1.0), (2, 1, 2.0, -1.0)]
-
-    def upsert_and_stop(table, changes):
-        upsert(table, changes)
-        raise InterruptedError("stopped after the first table")
-
     second = [first[0], (1, 1, 1, 1, JANUARY), (8, 1, 2, 1, JUNE), (9, 2, 1, 99, JUNE)]
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after"):
-        patch.setattr(UpsertTable, "upsert", upsert_and_stop)
-        deliver(job, "ratings", second)
+    interrupt(job, "ratings", second, stored)
     assert deliver(job, "ratings", []) == [(1, 2, 3.0, 0.5), (2, 1, 2.0, -0.5)]
+    assert deliver(job, "ratings", [(10, 1, 2, 5, JUNE)]) == [(1, 2, 5.0, 1.5), (2, 1, 2.0, -1.5)]
+
+
+def test_user_means_follow_revisions_in_any_order(deliver):
+    draw, ids = random.Random(0), [-(2**63), -1, 0, 7, 8, 2047, 2048, 2**53 + 1, 2**63 - 1]
+    log = [(n, draw.choice(ids), draw.choice(ids), draw.randint(1, 5), JUNE) for n in range(300)]
+    current = {(user, movie): stars for _, user, movie, stars, _ in log}
+    given = {user: [stars for pair, stars in current.items() if pair[0] == user] for user in ids}
+    draw.shuffle(log)
+    deliver(ratings.keep_user_deviations, "ratings", log[:170])
+    users = deliver(ratings.keep_user_deviations, "ratings", log[130:])
+    expected = [(user, len(stars), sum(stars) / len(stars)) for user, stars in given.items()]
+    assert [row[:3] for row in users] == expected
+
+
+def test_a_small_batch_touches_only_its_own_state_and_users(spark, deliver, tmp_path):
+    jobs = []
+
+    def job(log, outputs):
+        jobs.append(ratings.keep_user_deviations(log, outputs))
+        return jobs[-1]
+
+    deliver(job, "ratings", [(user, user, 1, 3, JUNE) for user in range(800)])
+    deliver(job, "ratings", [(800, 5, 1, 1, JUNE)])
+    (state,) = jobs[-1].queries[0].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (100, 1)
+    assert spark.read.parquet(f"{tmp_path}/users/v00002-batch-1-level-0").collect() == [(5, 0, -2)]
+
+
+def test_a_batch_takes_only_its_own_vectors(spark, factors):
+    needed = factors.only_for(frame(spark, [(7, 2), (8, 2)], PAIRS), 2)
+    assert needed.users.collect() == [] and needed.movies.collect() == [(2, [9.0])]
 
 
-def test_late_events_count_on_their_own_day_and_copies_once(deliver, factors):
+def test_late_events_count_on_their_own_day_and_copies_once(deliver, interrupt, factors):
     def job(log, outputs):
         return ratings.watch_daily_error(log, factors, outputs)
 
-    deliver(job, "ratings", [(1, 1, 2, 3, JUNE)])
+    interrupt(job, "ratings", [(1, 1, 2, 3, JUNE)])
     rows = [(1, 1, 2, 3, JUNE), (2, 1, 1, 2, JUNE), (3, 7, 1, 4, JANUARY), (4, 1, 1, 4, None)]
     assert deliver(job, "ratings", rows) == [
         (date(2024, 1, 1), 1, 0, None, None),
@@ -100,13 +146,13 @@ def test_late_events_count_on_their_own_day_and_copies_once(deliver, factors):
     ]
 
 
-def test_each_requested_pair_is_answered_once(spark, deliver, factors):
+def test_each_requested_pair_is_answered_once(spark, deliver, interrupt, factors):
     training = Training(frame(spark, [(1, 1, 2), (1, 3, 5)]))
 
     def job(template_lines, outputs):
         return predictions.answer_requests(template_lines, factors, training, outputs)
 
-    deliver(job, "template_lines", [(1, "a", "r1_c2,")])
+    interrupt(job, "template_lines", [(1, "a", "r1_c2,")])
     rows = [(2, "b", "r1_c2,3"), (3, "b", "r7_c1,3"), (4, "b", "r1_c9,3"), (5, "b", "r1")]
     assert deliver(job, "template_lines", rows) == [
         ("r1_c2", 5.0, "factors"),
@@ -129,6 +175,18 @@ def test_compaction_keeps_the_newest_row_of_each_key(spark, tmp_path):
     schema = "key int, value int"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
     for batch in range(1, 6):
-        table.upsert(frame(spark, [(0, batch), (batch, None)], schema))
+        table.add(frame(spark, [(0, batch), (batch, None)], schema), batch)
     assert dict(table.read().collect()) == {0: 5, **dict.fromkeys(range(1, 6))}
-    assert table.read().count() == 6 and len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert table.read().count() == 6
+    assert [len(list(tmp_path.glob(f"*-level-{level}"))) for level in range(4)] == [5, 2, 1, 0]
+
+
+def test_totals_count_each_batch_once_and_leave_older_levels_alone(spark, tmp_path):
+    schema = "key int, total bigint"
+    table = TotalsTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    for batch in (1, 2, 2, 3, 4, 5, 6):
+        table.add(frame(spark, [(0, batch), (batch, 1)], schema), batch)
+    assert dict(table.read().collect()) == {0: 21, **dict.fromkeys(range(1, 7), 1)}
+    assert dict(spark.read.parquet(table.folder.current_path()).collect()) == {0: 11, 5: 1, 6: 1}
+    with pytest.raises(ValueError, match="ahead of"):
+        table.add(frame(spark, [], schema), 0)
