@@ -18,12 +18,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import batch_function, struct_array
 from starcast.llm.learning import Example, SparseRows, examples_of, fit_on_sample
 from starcast.llm.tables import with_fields
+from starcast.operators.keyed import lookup
 from starcast.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -166,11 +167,26 @@ def train(
     take turns until ``max_examples`` or ``max_chars`` is reached, so rare ones are not crowded out.
     """
     labelled = documents.select("doc_id", F.col("lang").alias("label")).dropna().distinct()
-    labels = top_k(labelled, ["label"], [F.xxhash64("doc_id"), "doc_id"], max_per_language)
-    labels = labels.withColumnRenamed("rank", "priority")
+    labels = sample_per_label(labelled, max_per_language)
     return fit_on_sample(documents, labels, settings.fit, max_examples, max_chars)
 
 
+def sample_per_label(labelled: DataFrame, size: int) -> DataFrame:
+    """Of distinct ``(doc_id, label)``, each label's ``size`` lowest hashes, with a ``priority``.
+
+    Hashes are counted in bands that double in width, and only the bands that it takes to reach
+    ``size`` are ranked. However common a label is, about twice that many of its rows meet at most.
+    """
+    hashed = F.xxhash64("doc_id")
+    banded = labelled.withColumn("band", F.length(F.bin(F.shiftright(hashed, 1) + (1 << 62))))
+    running = F.sum("count").over(Window.partitionBy("label").orderBy("band"))
+    bands = banded.groupBy("label", "band").count().withColumn("below", running - F.col("count"))
+    needed = bands.where(F.col("below") < size).select("label", "band")
+    candidates = lookup(banded, needed, ["label", "band"], "left_semi")
+    ranked = top_k(candidates, ["label"], [hashed, "doc_id"], size)
+    return ranked.selectExpr("doc_id", "label", "rank AS priority")
+
+
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest ``language`` of each whole ``text``, its ``confidence`` and ``accepted``.
 

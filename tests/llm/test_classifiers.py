@@ -105,6 +105,19 @@ def test_languages_are_right_on_held_out_documents(spark, medium_dir):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in predictions if r.held_out]) > 0.98
 
 
+@pytest.mark.parametrize("size", [1, 50])
+def test_the_sample_holds_the_lowest_hashes_of_common_and_rare_labels(spark, size):
+    label = "CASE WHEN id < 3 THEN 'rare' WHEN id < 90 THEN 'some' ELSE 'most' END AS label"
+    labelled = spark.range(0, 5000, 1, 7).selectExpr("id AS doc_id", label)
+    in_order = labelled.selectExpr("*", "xxhash64(doc_id) AS hash").orderBy("hash").collect()
+    expected = [
+        (row.doc_id, name, place)
+        for name in ("rare", "some", "most")
+        for place, row in enumerate([row for row in in_order if row.label == name][:size], 1)
+    ]
+    assert sorted(language.sample_per_label(labelled, size).collect()) == sorted(expected)
+
+
 def test_odd_and_foreign_texts_are_rejected(spark, small_dir):
     learned = load(spark, small_dir, "documents").union(documents(spark, [(-1, None, "en")] * 2))
     table = with_clashing_columns(documents(spark, [*ODD_ROWS, (4, "Совсем другой язык")]))
