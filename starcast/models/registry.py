@@ -26,7 +26,7 @@ from starcast.models.sgd import predict_sgd
 from starcast.models.slope_one import predict_slope_one
 from starcast.models.training import Predictor, Training, rescaled
 from starcast.parallel import run_each
-from starcast.scratch import materialize
+from starcast.scratch import lasting_tables, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +129,10 @@ def run_models(
 
     def run(group: Mapping[str, Model]) -> DataFrame:
         started = time.monotonic()
-        rows = materialize(predict_group(training, pairs, group), "members")
+        with temporary_tables(training.spark):
+            predicted = predict_group(training, pairs, group)
+            with lasting_tables():
+                rows = materialize(predicted, "members")
         for name in group:
             seconds[name] = time.monotonic() - started
             log.info("model %s took %.1f s", name, seconds[name])

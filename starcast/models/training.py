@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 from starcast.columns import USERS, Side
 from starcast.functions.stars import MAX_STARS, MIN_STARS, number, star_median
 from starcast.operators.normalization import normalize, recover, user_habits
-from starcast.scratch import materialize
+from starcast.scratch import lasting_tables, materialize
 
 Fitted = TypeVar("Fitted")
 Predictor = Callable[..., DataFrame]
@@ -26,7 +26,7 @@ def shared(fit: Callable[..., Fitted]) -> Callable[..., Fitted]:
     @wraps(fit)
     def once(training: Training, *args: object) -> Fitted:
         key = (fit, args)
-        with training.locks.setdefault(key, threading.Lock()):
+        with training.locks.setdefault(key, threading.Lock()), lasting_tables():
             if key not in training.fitted:
                 training.fitted[key] = fit(training, *args)
         return training.fitted[key]

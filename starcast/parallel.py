@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,15 +24,17 @@ def run_each(
 ) -> list[Result]:
     """Submit ``job(item)`` for all items from threads, so that short stages overlap.
 
-    Items start in order. After a failure no further item starts, and the failure is raised.
+    Items start in order. After a failure no further item starts, and the failure is raised. Each
+    job sees the caller's context variables.
     """
     failures: list[BaseException] = []
+    context = copy_context()
 
     def guarded(item: Item) -> Result:
         if failures:
             raise failures[0]
         try:
-            return job(item)
+            return context.copy().run(job, item)
         except BaseException as failure:
             failures.append(failure)
             raise

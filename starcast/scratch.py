@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from starcast.sources.filesystem import locate
 _lock = threading.Lock()
 _own_folders: set[str] = set()
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -47,6 +51,7 @@ def materialize(
     """Compute ``rows`` once, store them and return the table, in their session or in ``reader``."""
     spark = reader or rows.sparkSession
     folder = new_folder(spark, label)
+    _step_folders.get([]).append(folder)
     rows.write.partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
@@ -60,6 +65,27 @@ def discard(*tables: DataFrame) -> None:
             _remove_own(table.sparkSession, _table_folders.pop(table))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that a step materializes when it ends. It must save its result elsewhere."""
+    with lasting_tables() as folders:
+        try:
+            yield
+        finally:
+            for folder in folders:
+                _remove_own(spark, folder)
+
+
+@contextmanager
+def lasting_tables() -> Iterator[list[str]]:
+    """Keep the tables made here from an enclosing ``temporary_tables``; yield their folders."""
+    token = _step_folders.set([])
+    try:
+        yield _step_folders.get()
+    finally:
+        _step_folders.reset(token)
+
+
 def release(spark: SparkSession) -> None:
     """Free all scratch folders that this process made. Call it when the results are saved."""
     for folder in list(_own_folders):

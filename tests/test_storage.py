@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from starcast import scratch
 from starcast.jobs.fold_maintenance import add_variants, revise_store, store_missing
+from starcast.models.registry import Model, run_models
+from starcast.models.validation import CrossValidation
 from starcast.parallel import run_each
 from starcast.sources import csv_files, lines
 from starcast.sources.fold_store import FoldStore, MissingModelError
@@ -119,6 +121,24 @@ def test_scratch_tables_live_in_the_checkpoint_folder_and_only_they_are_freed(sp
     assert not path.exists() and foreign.count() == 3
 
 
+def test_a_finished_model_frees_its_own_tables_but_not_shared_ones(spark, tmp_path):
+    own_files = []
+
+    def predict(training, pairs):
+        means = scratch.materialize(training.movies.select("movie_id", "movie_mean"), "own")
+        own_files.extend(Path(name.removeprefix("file://")) for name in means.inputFiles())
+        return pairs.join(means, "movie_id").withColumnRenamed("movie_mean", "prediction")
+
+    ratings = frame(spark, [(1, 1, 2, 0), (2, 1, 4, 1)], f"{PAIRS}, rating int, fold int")
+    folds, store = CrossValidation(ratings), FoldStore(spark, str(tmp_path))
+    for name in "ab":
+        folds.fill(store, {name: Model(predict)})
+    (members,), _ = run_models(folds.trainings[0], folds.membership(), {"c": Model(predict)})
+    assert sorted(row.prediction for row in store.load().collect()) == [2, 2, 4, 4]
+    assert [row.prediction for row in members.collect()] == [4, 4]
+    assert own_files and all(path.parents[1].exists() and not path.exists() for path in own_files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
