@@ -22,6 +22,7 @@ from starcast.llm.pii.names import GENDER_OF, HAN_SURNAMES, HAN_TITLES, TITLES
 MENTIONS_TYPE = "array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
 # How the keys of some well-known services begin.
 KEY_PREFIX = r"A[KS]IA|gh[opsur]_|xox[abp]-|sk_live_|AIza"
+_SHORTEST_IBAN = 15
 
 
 class Mention(NamedTuple):
@@ -58,7 +59,7 @@ def _card(written: str) -> str | None:
 
 def _iban(written: str) -> str | None:
     iban = written.replace(" ", "")
-    return iban if iban_remainder(iban) == 1 else None
+    return iban if len(iban) >= _SHORTEST_IBAN and iban_remainder(iban) == 1 else None
 
 
 def _ipv4(written: str) -> str | None:
@@ -83,18 +84,28 @@ def _phone(written: str) -> str | None:
 
 @dataclass(frozen=True)
 class Formatted:
-    """Recognises entities by their format. ``canonical`` gives the value, or None to reject."""
+    """Recognises entities by their format. ``canonical`` gives the value, or None to reject.
+
+    An ``open_ended`` format has any number of groups, so its pattern may run into the next words.
+    A rejected match is then shortened group by group.
+    """
 
     kind: str
     cue: str
     pattern: str
     canonical: Callable[[str], str | None] = str
+    open_ended: bool = False
 
     def find(self, text: str) -> Iterator[Mention]:
-        for match in re.finditer(self.pattern, text):
-            part = "value" if "value" in match.re.groupindex else 0
-            if value := self.canonical(match[part]):
-                yield Mention(*match.span(part), self.kind, value)
+        pattern, done = re.compile(self.pattern), 0
+        part = "value" if "value" in pattern.groupindex else 0
+        while match := pattern.search(text, done):
+            written, done = match[part], match.end()
+            while written and not (value := self.canonical(written)):
+                written = written.rpartition(" ")[0] if self.open_ended else ""
+            if written:
+                done = match.start(part) + len(written)
+                yield Mention(match.start(part), done, self.kind, value)
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -177,6 +188,7 @@ RECOGNISERS = (
         "[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b",
         _iban,
+        open_ended=True,
     ),
     Formatted(
         "card",
@@ -209,6 +221,7 @@ RECOGNISERS = (
         rf"{_STARTS}(?:(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}"
         rf"|\+[0-9]++(?:[ .-]?\([0-9]{{1,4}}\)[0-9]*+)?(?:[ .-][0-9]++){{0,5}}){_ENDS}",
         _phone,
+        open_ended=True,
     ),
     Names(),
     HanNames(),

@@ -57,6 +57,18 @@ def test_a_surrogate_has_the_kind_and_format_of_its_mention(kind, written):
     assert written_like(written, kind, draw_surrogate(b"other", kind, value, None, 0)) != surrogate
 
 
+@pytest.mark.parametrize(
+    ("kind", "written", "sequel"),
+    [
+        ("iban", "BE68 5390 0754 7034", "EUR"),
+        ("iban", "BE68539007547034", "2024 PAID"),
+        ("phone", "+44 20 7946 0958", "2024"),
+    ],
+)
+def test_a_number_is_found_although_more_groups_follow(kind, written, sequel):
+    assert found_in(f"{written} {sequel} {written} {written}") == [(kind, written)] * 3
+
+
 def test_assigned_secrets_and_adjoining_numbers_are_told_apart():
     text = 'token = "04dbebab91ab8568", password=b7db7aa4a5fc; +1 (017) 555-7713 97.51.17.173'
     assert found_in(text) == [
