@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from starcast.llm.pii.names import GENDER_OF, HAN_SURNAMES, HAN_TITLES, TITLES
+from starcast.llm.pii.names import GENDER_OF, HAN_SURNAMES, HAN_TITLES, PARTICLES, TITLES
 
 MENTIONS_TYPE = "array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
 # How the keys of some well-known services begin.
 KEY_PREFIX = r"A[KS]IA|gh[opsur]_|xox[abp]-|sk_live_|AIza"
 _SHORTEST_IBAN = 15
+_GAP = r"[ \xa0]"
 
 
 class Mention(NamedTuple):
@@ -112,34 +115,61 @@ def _any_of(words: Iterable[str]) -> str:
     return "|".join(word.replace(".", r"\.") for word in sorted(words, key=len, reverse=True))
 
 
+def _plain(name: str) -> str:
+    """A name without case and accents, which capitals and foreign keyboards tend to lose."""
+    letters = unicodedata.normalize("NFD", name.casefold())
+    return "".join(letter for letter in letters if not unicodedata.combining(letter))
+
+
 class Names:
     """Recognises a title or a known given name that is followed by capitalised words.
 
-    Given names and surnames are entities of their own. Once a text has introduced a person, either
-    name is also found alone, so "Mary Lee", "Ms. Lee" and "MARY" stay one person.
+    A person has any given names and up to two surnames, of which a patronymic is one. Initials and
+    particles such as "van" may stand between them and are left as they are.
+
+    Given names, surnames and the halves of double names are entities of their own. Once a text has
+    introduced a person, each is also found alone, so "Mary Lee", "Ms. Lee" and "MARY" stay one.
     """
 
-    _opening = _any_of([*TITLES, *map(str.title, GENDER_OF)])
-    _word = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)?\b"
-    _person = regex.compile(rf"\b({_opening})(?: (?!(?:{_any_of(TITLES)}) )({_word})){{1,2}}")
-    _capitalised = regex.compile(rf"\b(?:{_word}|\p{{Lu}}{{2,}}+\b)")
-    cue = rf"(?:{_opening}) \p{{Lu}}"
+    _titles, _particles = _any_of(TITLES), _any_of(PARTICLES)
+    _given = _any_of(map(str.title, GENDER_OF))
+    _word = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]++\b"
+    _between = rf"{_GAP}(?:(?:(?:\p{{Lu}}\.){{1,2}}|{_particles}){_GAP}){{0,3}}"
+    _person = regex.compile(
+        rf"\b(?:(?P<title>{_titles})|(?P<name>(?:{_given})(?:-{_word})?))"
+        rf"(?:{_between}(?!(?:{_titles}){_GAP})(?P<name>{_word}(?:-{_word})?)){{1,4}}"
+    )
+    _capitalised = regex.compile(rf"\b(?:{_word}|(?:\p{{Lu}}['’])?\p{{Lu}}{{2,}}+\b)")
+    cue = rf"(?:{_titles}|{_given})(?:-|{_GAP}(?:(?:{_particles}){_GAP})?)\p{{Lu}}"
 
     def find(self, text: str) -> Iterator[Mention]:
-        known: dict[str, tuple[str, str | None]] = {}
-        for match in self._person.finditer(text):
-            opening, words = match[1], [word.lower() for word in match.captures(2)]
-            if opening not in TITLES:
-                middle = words[0] in GENDER_OF
-                words = [opening.lower(), *words[: 1 + middle]]
-            gender = TITLES.get(opening) or GENDER_OF.get(words[0])
-            for word in words[:-1]:
-                known.setdefault(word, ("given_name", GENDER_OF.get(word, gender)))
-            known.setdefault(words[-1], ("surname", gender))
-        for match in self._capitalised.finditer(text):
-            if (value := match[0].lower()) in known:
-                kind, gender = known[value]
-                yield Mention(*match.span(), kind, value, gender)
+        known: dict[str, tuple[str, str, str | None]] = {}
+        for match in self._person.finditer(text, overlapped=True):
+            for kind, value, gender in self._entities(match["title"], match.captures("name")):
+                known.setdefault(value, (kind, value, gender))
+        loosely = {_plain(value): entity for value, entity in reversed(known.items())}
+        done = 0
+        for match in self._capitalised.finditer(text, overlapped=True):
+            entity = known.get(match[0].lower()) or loosely.get(_plain(match[0]))
+            if entity and match.start() >= done:
+                done = match.end()
+                yield Mention(*match.span(), *entity)
+
+    @staticmethod
+    def _entities(title: str | None, names: list[str]) -> Iterator[tuple[str, str, str | None]]:
+        halves = [name.lower().split("-") for name in names]
+        gender = TITLES.get(title) or GENDER_OF.get(halves[0][0])
+        n_given = min(1, len(names) - 1)
+        while n_given < len(names) - 1 and halves[n_given][0] in GENDER_OF:
+            n_given += 1
+        for value in chain(*halves[:n_given]):
+            yield "given_name", value, GENDER_OF.get(value, gender)
+        for value in chain(*halves[n_given : n_given + 1]):
+            yield "surname", value, gender
+        # A known given name in the place of a second surname begins the next person instead.
+        for value in chain(*halves[n_given + 1 : n_given + 2]):
+            if value not in GENDER_OF:
+                yield "surname", value, gender
 
 
 class HanNames:

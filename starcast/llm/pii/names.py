@@ -78,6 +78,12 @@ TITLES = {
     for title in titles.split()
 }
 
+# Lower-case words that belong to the surname after them.
+PARTICLES = [
+    *"bin da de del della di dos du ibn van von".split(),
+    *("de la", "van de", "van den", "van der", "von der"),
+]
+
 # Chinese names: forms of address that follow them, common surnames, characters of given names.
 HAN_TITLES = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"

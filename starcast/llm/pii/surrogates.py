@@ -26,6 +26,7 @@ _ATTEMPTS_PER_STEP = 3
 _OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(11, 100), 3: range(128, 224)}
 # How the surnames of women end where the language marks it.
 _FEMALE_ENDINGS = ("а", "ая", "α", "η", "ου")
+_PATRONYMIC = re.compile("[ое]в(?:ич|на)$")
 
 
 class Draw:
@@ -147,6 +148,8 @@ def _surname(draw: Draw) -> str:
         return "".join(draw.pick(HAN_SURNAMES) for _ in range(1 + draw.freedom))
     if script not in SCRIPTS:
         return draw.alike(draw.value + draw.value[0] * draw.freedom)
+    if patronymic := _PATRONYMIC.search(draw.value):
+        return _syllables(draw, script, 3 + draw.freedom)[:-1] + patronymic[0]
     gender = draw.gender or (FEMALE if draw.value.endswith(_FEMALE_ENDINGS) else MALE)
     ending = draw.pick(SCRIPTS[script].surname_endings[gender])
     return _syllables(draw, script, 2 + draw.freedom) + ending

@@ -93,6 +93,35 @@ def test_clean_text_has_no_mentions(text):
     assert found_in(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "given_names", "surnames"),
+    [
+        ("Mary J. Quill came. Quill left.", "Mary", "Quill Quill"),
+        ("Mr.\xa0J.R. Quill", "", "Quill"),
+        ("Dr. Ludwig van der Berg; Berg", "Ludwig", "Berg Berg"),
+        ("Maria de la Cruz", "Maria", "Cruz"),
+        ("Anna Maria Elena Quill", "Anna Maria Elena", "Quill"),
+        ("Juan García López, or Lopez", "Juan", "García López Lopez"),
+        ("Иван Сергеевич Петров", "Иван", "Сергеевич Петров"),
+        ("Jean-Luc Roe-Quill", "Jean Luc", "Roe Quill"),
+        ("Mary Quill John Roe", "Mary John", "Quill Roe"),
+        ("Mr. O'Neil, O'NEIL and Herr Weiß, WEISS", "", "O'Neil O'NEIL Weiß WEISS"),
+        ("Anna Quill, LE LIVRE D'ANNA", "Anna ANNA", "Quill"),
+        ("Μαρία Παπαδάκη, ΠΑΠΑΔΑΚΗ", "Μαρία", "Παπαδάκη ΠΑΠΑΔΑΚΗ"),
+    ],
+)
+def test_every_part_of_a_name_is_found(text, given_names, surnames):
+    found = found_in(text)
+    assert [name for kind, name in found if kind == "given_name"] == given_names.split()
+    assert [name for kind, name in found if kind == "surname"] == surnames.split()
+
+
+@pytest.mark.parametrize("name", ["сергеевич", "ивановна"])
+def test_a_patronymic_stays_one(name):
+    surrogate = draw_surrogate(KEY, "surname", name, None, 0)
+    assert surrogate != name and surrogate[-4:] == name[-4:]
+
+
 def test_check_digits_are_right():
     for attempt in range(20):
         assert luhn_remainder(draw_surrogate(KEY, "card", "4111111111111111", None, attempt)) == 0
