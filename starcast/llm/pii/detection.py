@@ -77,6 +77,11 @@ def _ipv6(written: str) -> str | None:
         return None
 
 
+def _mac(written: str) -> str | None:
+    """Decimal pairs between hyphens are more likely a list of numbers."""
+    return None if written.replace("-", "").isdigit() else re.sub("[:-]", "", written).lower()
+
+
 def _phone(written: str) -> str | None:
     """Ten digits for North America, with or without its code; otherwise a plus and all digits."""
     digits = _digits(written)
@@ -192,10 +197,21 @@ class HanNames:
 
 _STARTS = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
 _ENDS = r"(?![0-9A-Za-z]|\.[0-9])"
-_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? {0,3}[:=]"
+_SECRET_NAME = (
+    r"(?i:password|passwd|secret|token|(?:access|api|private|secret)[_-]?key)[\"']? {0,3}[:=]"
+)
+_HEX_PAIR = "[0-9A-Fa-f]{2}"
 
 # In order of precedence: what an earlier recogniser has found, a later one no longer sees.
 RECOGNISERS = (
+    Formatted(
+        "secret",
+        "PRIVATE KEY-----",
+        r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+(?P<value>[0-9A-Za-z+/=\s]{16,}+)-----END",
+    ),
+    Formatted("secret", r"://[^\s/:@]*:[^\s/@]+@", r"://[^\s/:@]*+:(?P<value>[^\s/?#@\x00]++)@"),
+    # A JSON web token. Its first letters encode the opening of an object, so they stay.
+    Formatted("secret", r"\.eyJ", r"(?a)(?<![\w-])eyJ(?P<value>[\w-]++\.eyJ[\w-]++\.[\w-]++)"),
     Formatted(
         "email",
         "@",
@@ -213,6 +229,11 @@ RECOGNISERS = (
         rf"{_SECRET_NAME} {{0,3}}(?:[\"']|(?=[A-Za-z_+/-]*+[0-9]))"
         r"(?P<value>[\w+/-](?:[^\s\"'\x00]{6,}[\w=]))",
     ),
+    Formatted(
+        "secret",
+        "Bearer [^ ]{16}",
+        r"(?a)\bBearer (?=[A-Za-z_.~+/-]*+[0-9])(?P<value>[\w.~+/-]{15,}\w=*+)",
+    ),
     Formatted(
         "iban",
         "[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}",
@@ -245,6 +266,13 @@ RECOGNISERS = (
         rf"(?<![\w:])[23Ff][0-9A-Fa-f]{{3}}(?:::?[0-9A-Fa-f]{{1,4}}){{1,7}}{_ENDS}",
         _ipv6,
     ),
+    Formatted(
+        "mac",
+        f"(?:{_HEX_PAIR}[:-]){{5}}",
+        rf"{_STARTS}(?<!\b{_HEX_PAIR}[:-]){_HEX_PAIR}([:-])(?:{_HEX_PAIR}\1){{4}}{_HEX_PAIR}"
+        rf"(?!\1{_HEX_PAIR}){_ENDS}",
+        _mac,
+    ),
     Formatted(
         "phone",
         r"\+[0-9]|[0-9]{3}[ .-][0-9]{4}",

@@ -13,7 +13,7 @@ import string
 import unicodedata
 from collections.abc import Callable, Sequence
 from functools import cache
-from itertools import count
+from itertools import count, zip_longest
 from typing import TypeVar
 
 from starcast.llm.pii.detection import KEY_PREFIX, iban_remainder, luhn_remainder
@@ -54,16 +54,19 @@ def draw_surrogate(key: bytes, kind: str, value: str, gender: str | None, attemp
 
 def written_like(mention: str, kind: str, surrogate: str) -> str:
     """A surrogate with the punctuation, grouping and case of one mention."""
-    if kind in ("card", "iban", "phone", "ssn"):
+    if kind == "secret":
+        return surrogate
+    if mention.isupper():
+        surrogate = surrogate.upper()
+    if kind in ("card", "iban", "mac", "phone", "ssn"):
         # From the right, so that a country code which the value leaves out stays in place.
         signs = [sign for sign in surrogate if sign.isalnum()]
         filled = [signs.pop() if sign.isalnum() and signs else sign for sign in reversed(mention)]
         return "".join(reversed(filled))
-    if kind == "secret":
-        return surrogate
-    if mention.isupper():
-        return surrogate.upper()
-    return surrogate.capitalize() if mention[0].isupper() else surrogate
+    # An address is replaced sign for sign. Of a name, only the first letter has a counterpart.
+    model = mention if kind == "email" else mention[0]
+    pairs = zip_longest(model, surrogate, fillvalue="")
+    return "".join(new.upper() if old.isupper() else new for old, new in pairs)
 
 
 @cache
@@ -125,6 +128,11 @@ def _hex_group(draw: Draw, length: int) -> str:
     return f"{draw.pick(range(16 ** (length - 1), 16**length)):x}"
 
 
+def _mac(draw: Draw) -> str:
+    """The first byte holds the flags of the address and stays."""
+    return draw.value[:2] + f"{draw.pick(range(16**10)):010x}"
+
+
 def _phone(draw: Draw) -> str:
     if draw.value.startswith("+"):
         return draw.value[:3] + draw.alike(draw.value[3:])
@@ -168,6 +176,7 @@ _MAKERS: dict[str, Callable[[Draw], str]] = {
     "ssn": _ssn,
     "ipv4": _ipv4,
     "ipv6": _ipv6,
+    "mac": _mac,
     "phone": _phone,
     "given_name": _given_name,
     "surname": _surname,

@@ -7,6 +7,8 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starcast.llm import queries
 from starcast.llm.pii.detection import find_mentions, iban_remainder, luhn_remainder
@@ -30,6 +32,7 @@ FORMATTED = [
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("ipv4", "192.0.2.17"),
     ("ipv6", "2001:db8::8a2e:370:7334"),
+    ("mac", "00:00:5E:00:53:AF"),
     ("secret", "AKIA" + "MADEUP234567TEST"),
 ]
 
@@ -69,6 +72,43 @@ def test_a_number_is_found_although_more_groups_follow(kind, written, sequel):
     assert found_in(f"{written} {sequel} {written} {written}") == [(kind, written)] * 3
 
 
+@pytest.mark.parametrize(
+    ("setting", "secret"),
+    [
+        ("postgres://admin:{}@db.example.org:5432/shop", "made-up"),
+        ("Cookie: id=eyJ{};", "hbGciOiJub25lIn0.eyJzdWIiOiJtYWRlIHVwIn0.bWFkZSB1cA"),
+        ("Authorization: Bearer {}.", "madeUp0123456789madeUp"),
+        ("STORE_SECRET_ACCESS_KEY={}", "madeUp0123456789/madeUp"),
+        ("-----BEGIN TEST PRIVATE KEY-----\n{}-----END TEST PRIVATE KEY-----", "bWFkZSB1cA\n" * 3),
+    ],
+)
+def test_a_credential_is_known_by_its_setting(setting, secret):
+    assert found_in(setting.format(secret)) == [("secret", secret)]
+    surrogate = draw_surrogate(KEY, "secret", secret, None, 0)
+    assert surrogate != secret and shape(surrogate) == shape(secret)
+
+
+def test_an_address_keeps_its_capitals():
+    assert written_like("Jo.Roe@Example.org", "email", "ab.cde@fghijkl.org") == "Ab.Cde@Fghijkl.org"
+
+
+PIECES = [
+    *(written for _, written in FORMATTED),
+    *"Mary Quill Mr. J. van O' Mc ANNA Иван 王 秀 女士 token= Bearer eyJa .eyJa.b ://a: İ ß".split(),
+    *" \n\0\xa0-.:@'\"+1",
+]
+
+
+@settings(deadline=None, derandomize=True, max_examples=500)
+@given(st.lists(st.tuples(st.sampled_from(PIECES), st.sampled_from(["", " "])).map("".join)))
+def test_mentions_never_overlap_and_each_can_be_replaced(pieces):
+    text, done = "".join(pieces), 0
+    for start, end, *entity in map(dict.values, find_mentions(pa.array([text]))[0].as_py()):
+        assert done <= start < end
+        assert written_like(text[start:end], entity[0], draw_surrogate(KEY, *entity, 0))
+        done = end
+
+
 def test_assigned_secrets_and_adjoining_numbers_are_told_apart():
     text = 'token = "04dbebab91ab8568", password=b7db7aa4a5fc; +1 (017) 555-7713 97.51.17.173'
     assert found_in(text) == [
@@ -85,9 +125,11 @@ def test_assigned_secrets_and_adjoining_numbers_are_told_apart():
         "Licensed under the Apache License, Version 2.0. Pi is 3.1415926535897932.",
         "On 2024-05-17 at 12:30:45, release 1.2.3.4.5 sold 100-2000 units, +15 or 999.1.1.1",
         "The password: whatever you like. Meet @noon in std::vector, Marianas Trench.",
+        "Bearer responsibilities: draw 03-11-19-27-35-43 at https://example.org:8080/@all",
+        "A digest such as 0a:1b:2c:3d:4e:5f:60:71 names no device.",
         "a" * 200_000 + "@" + "1" * 200_000,
     ],
-    ids=range(4),
+    ids=range(6),
 )
 def test_clean_text_has_no_mentions(text):
     assert found_in(text) == []
