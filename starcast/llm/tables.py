@@ -7,12 +7,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from starcast.operators.keyed import may_broadcast
 from starcast.scratch import materialize
 from starcast.session import apply_runtime_defaults
 from starcast.sources.tables import path_of
 
+MAX_BROADCAST_BYTES = 64 << 20
+# What Spark sets aside for a number, or for the place and length of anything longer.
+_SLOT_BYTES = 8
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,14 +57,38 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     """Add the other columns of a stored, narrow ``table`` to the rows whose ``keys`` match it.
 
     Each keyword names a key column of the table and gives its value for a row. Null keys match,
-    and rows without a match get nulls. The table is counted and broadcast if it is small, so that
-    ``rows`` stay where they are. Otherwise both are shuffled and Spark splits the hot keys.
+    and rows without a match get nulls. The table is broadcast if both its rows and its bytes are
+    few, so that ``rows`` stay where they are. Otherwise both are shuffled and Spark splits the hot
+    keys.
     """
     spare = spare_name(rows, "attached")
     packed = table.select(F.struct("*").alias(spare))
-    if may_broadcast(table.count()):
+    row_bytes = _bytes_of(F.col(spare), table.schema)
+    n_rows, n_bytes = packed.agg(F.count("*"), F.sum(row_bytes)).first()
+    if may_broadcast(n_rows) and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
         packed = F.broadcast(packed)
+    else:
+        # Left to itself, Spark would broadcast a large table whose files compress well.
+        packed = packed.hint("merge")
     matches = [value.eqNullSafe(F.col(spare)[name]) for name, value in keys.items()]
     fields = {name: F.col(spare)[name] for name in table.columns if name not in keys}
     joined = rows.join(packed, reduce(lambda both, one: both & one, matches), "left")
     return joined.withColumns(fields).drop(spare)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory, which the size of a compressed file does not tell."""
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            size = slot + F.octet_length(value)
+        case ArrayType(elementType=element):
+            size = F.aggregate(value, 2 * slot, lambda total, one: total + _bytes_of(one, element))
+        case MapType(keyType=key, valueType=item):
+            entry = StructType().add("key", key).add("value", item)
+            size = _bytes_of(F.map_entries(value), ArrayType(entry))
+        case StructType():
+            size = sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case _:
+            return slot
+    return F.coalesce(size, slot)
