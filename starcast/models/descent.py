@@ -5,6 +5,9 @@ Ratings are sharded by user. Every shard descends for a few passes on its own co
 that it touches, and a shuffle by id then merges the copies. Adding up their changes is right for an
 id that moved little; averaging them is right for one that settled in every shard. The merge moves
 between the two by the *loads* that ``minibatch`` describes.
+
+A popular id has a copy in every shard. The merge needs only sums, so the copies of neighbouring
+shards are added up first, in different tasks, and only those sums meet.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ from starcast.models.shards import Shards
 from starcast.scratch import discard, materialize
 from starcast.tasks import apply_per_task
 
+# The most copies of one id that are added up in the first level of a merge.
+COPIES_PER_SUM = 1024
+
 _RATINGS_PER_BATCH = 1024
 _MERGES_PER_PLAN = 4
 # The merge depends on the shards, so they are planned for this many cores on every cluster.
@@ -42,8 +48,9 @@ _PLANNED_CORES = 8
 _KEYS = ["field", "id", "shard"]
 _COLUMNS = "field int, id bigint, shard int, numbers array<float>"
 # All copies of an id set out alike, so only the one that leads sends its numbers back.
-_COPY_SCHEMA = f"{_COLUMNS}, leads boolean"
-_CHANGE_SCHEMA = f"{_COLUMNS}, change array<float>, loads array<float>"
+_MERGED_SCHEMA = f"{_COLUMNS}, senders array<int>"
+# ``sums`` holds the change, the loads of vector and bias, and exp(-load) - 1 of both.
+_CHANGE_SCHEMA = f"{_MERGED_SCHEMA}, sums array<float>"
 
 # From a field's number and one rating for each of some ids, the first parameters of those ids.
 Start = Callable[[int, pa.Table], np.ndarray]
@@ -104,11 +111,7 @@ def descend(
         return shards.apply(go_on, _CHANGE_SCHEMA, copies)
 
     def merge(changes: DataFrame, is_last: bool) -> DataFrame:
-        def merge_part(rows: pa.Table) -> pa.Table:
-            return _merge_copies(rows, descent, is_last)
-
-        parts = changes.withColumn("part", F.expr(f"int(pmod(xxhash64(id), {shards.count}))"))
-        return apply_per_task([parts], "part", shards.count, merge_part, _COPY_SCHEMA)
+        return _merged(changes, shards.count, COPIES_PER_SUM, is_last)
 
     copies = materialize(merge(train(None, slice(0, 0), {}), False), "descent") if hot else None
     outdated = [copies] if hot else []
@@ -129,6 +132,28 @@ def descend(
     }
 
 
+def _merged(changes: DataFrame, n_shards: int, per_sum: int, is_last: bool) -> DataFrame:
+    """The merged ``numbers`` for every shard that sent a copy; at the end only for the leader."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        return _add_up(rows, per_sum)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return _merge_sums(rows, is_last)
+
+    def dealt(rows: DataFrame, keys: str) -> list[DataFrame]:
+        return [rows.withColumn("part", F.expr(f"int(pmod(xxhash64({keys}), {n_shards}))"))]
+
+    if n_shards > per_sum:
+        neighbours = dealt(changes, f"id, shard div {per_sum}")
+        changes = apply_per_task(neighbours, "part", n_shards, add_up, _CHANGE_SCHEMA)
+    return (
+        apply_per_task(dealt(changes, "id"), "part", n_shards, merge, _MERGED_SCHEMA)
+        .withColumn("receiver", F.col("shard") if is_last else F.explode("senders"))
+        .selectExpr("field", "id", "receiver AS shard", "numbers", "receiver = shard AS leads")
+    )
+
+
 def _hot_histories(shards: Shards, fields: Sequence[Field], size: int) -> HotHistories | None:
     for number, field in enumerate(fields):
         if field.pooled and shards.hot_ids:
@@ -181,11 +206,12 @@ def _train_shard(
             batch.learn(vectors, biases, Step(float(size), descent.penalty))
 
     change = np.hstack([vectors.rows, biases.rows]) - matrix(copies, "numbers", -1)
+    loads = np.column_stack([vectors.loads, biases.loads])
     changes = {
         **{name: copies[name] for name in _KEYS},
         "numbers": pc.if_else(copies["leads"], copies["numbers"], None),
-        "change": list_column(change),
-        "loads": list_column(np.column_stack([vectors.loads, biases.loads])),
+        "senders": list_column(values(copies, "shard")[:, None]),
+        "sums": list_column(np.hstack([change, loads, np.expm1(-loads)])),
     }
     return pa.table(changes)
 
@@ -230,22 +256,30 @@ def _batches(
     return list(map(Batch, np.split(np.float32(targets), cuts), zip(*by_field)))
 
 
-def _merge_copies(changes: pa.Table, descent: Descent, is_last: bool) -> pa.Table:
-    """Combine the copies of each id. Every sender gets the result back; at the end only one."""
+def _add_up(changes: pa.Table, per_sum: int) -> pa.Table:
+    """One change for the copies of an id in each stretch of ``per_sum`` shards."""
     changes = changes.sort_by([(name, "ascending") for name in _KEYS])
-    copies = Sharers(np.maximum(*(run_starts(values(changes, name)) for name in ("field", "id"))))
-    loads = matrix(changes, "loads", 2)
-    moves = [
-        copies.sum(part) * copies.damping(loads[..., number])
-        for number, part in enumerate(descent.unpack(changes, "change"))
-    ]
-    leaders = changes.select(["numbers"]).take(copies.first)
-    merged = matrix(leaders, "numbers", -1) + np.hstack(moves)
-    receivers = copies.first if is_last else np.arange(changes.num_rows)
-    own = copies.of[receivers]
-    result = {
-        **{name: changes[name].take(receivers) for name in _KEYS},
-        "numbers": list_column(merged[own]),
-        "leads": copies.first[own] == receivers,
-    }
-    return pa.table(result)
+    fields, ids, shards = (values(changes, name) for name in _KEYS)
+    copies = _runs(fields, ids, shards // per_sum)
+    senders = pa.ListArray.from_arrays(np.int32(np.append(copies.first, len(shards))), shards)
+    sums = list_column(copies.sum(matrix(changes, "sums", -1)))
+    firsts = changes.select([*_KEYS, "numbers"]).take(copies.first)
+    return firsts.append_column("senders", senders).append_column("sums", sums)
+
+
+def _merge_sums(changes: pa.Table, is_last: bool) -> pa.Table:
+    """Each id's new numbers and leading shard, once per list of senders or, at the end, once."""
+    changes = changes.sort_by([(name, "ascending") for name in _KEYS])
+    parts = _runs(values(changes, "field"), values(changes, "id"))
+    change, loads, at_once = np.split(parts.sum(matrix(changes, "sums", -1)), [-4, -2], axis=1)
+    damping = np.divide(np.expm1(-loads), at_once, out=np.ones_like(loads), where=at_once != 0)
+    leaders = changes.select([*_KEYS, "numbers"]).take(parts.first)
+    moves = change * np.repeat(damping, [change.shape[1] - 1, 1], axis=1)
+    merged = list_column(matrix(leaders, "numbers", -1) + moves)
+    answered = parts.first if is_last else np.arange(changes.num_rows)
+    answers = leaders.select(_KEYS).append_column("numbers", merged).take(parts.of[answered])
+    return answers.append_column("senders", changes["senders"].take(answered))
+
+
+def _runs(*ordered: np.ndarray) -> Sharers:
+    return Sharers(np.max([run_starts(keys) for keys in ordered], axis=0))

@@ -11,7 +11,7 @@ import pytest
 from pyspark import SparkContext
 
 from starcast.columns import MOVIES, USERS
-from starcast.models import als, ridge, sgd, shards, stratified
+from starcast.models import als, descent, ridge, sgd, shards, stratified
 from starcast.models.descent import Descent, Field, descend
 from starcast.models.machine import Machine
 from starcast.models.stratified import Schedule, descend_in_blocks, lay_out
@@ -264,6 +264,21 @@ def test_a_diverging_step_size_leaves_the_other_trials_alone(spark, hot_rows):
     assert not fit.errors[-1][1] < 100
 
 
+def test_copies_merge_alike_in_one_level_and_in_two(spark, many_shards, monkeypatch):
+    rows = [(user, movie, 1 + user * movie % 5) for user in range(60) for movie in (99, user % 20)]
+    fields = [Field("user_id"), Field("movie_id")]
+
+    def start(number, ratings):
+        return descent.uniform_start(ratings[fields[number].key].to_numpy(), 3, number)
+
+    def fit(copies_per_sum):
+        monkeypatch.setattr(descent, "COPIES_PER_SUM", copies_per_sum)
+        plan = Descent(2, [0.05, 0.05], intercept=3, passes_per_merge=1)
+        return vectors_of(descend(frame(spark, rows), len(rows), fields, start, plan)[fields[1]])
+
+    assert_same_vectors(fit(2), fit(6), atol=1e-5)
+
+
 @pytest.mark.parametrize("n_shards", [1, 6])
 def test_the_machine_follows_its_definition_and_its_gradient(spark, monkeypatch, n_shards):
     monkeypatch.setattr(shards, "task_count", lambda *_: n_shards)
