@@ -1,9 +1,13 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
-Each query keeps a *beam* of the closest nodes it has met, starting from a random group of nodes. A
-step joins the beams' newcomers with the graph, sends the ids so found to the shards that hold their
-vectors, and admits those that beat the end of the beam. The search is over when no beam changes.
-Queries travel to the vectors, one request per query and shard, and nothing is broadcast.
+Each query keeps a *beam* of the closest nodes it has met, starting from a random group of nodes and
+from the node with its own vector, if there is one. A step joins the beams' newcomers with the
+graph, sends the ids so found to the shards that hold their vectors, and admits those that beat the
+end of the beam. The search is over when no beam changes. Queries travel to the vectors, one request
+per query and shard, and nothing is broadcast.
+
+How wide a beam must be depends on the data, so a *probe* of the queries is also answered exactly,
+and the search is repeated with wider beams until it finds enough of those answers.
 """
 
 from __future__ import annotations
@@ -17,13 +21,18 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import values
 from starcast.llm.batches import struct_array, use_small_batches
+from starcast.llm.search.exact_join import exact_top_k
 from starcast.llm.search.nn_descent import NeighbourGraph, shard_of
-from starcast.llm.search.vectors import padded, usable_vectors
+from starcast.llm.search.vectors import padded, recall, usable_vectors
 from starcast.llm.tables import stored
 from starcast.operators.ranking import top_k
-from starcast.scratch import discard
+from starcast.scratch import discard, lasting_tables, temporary_tables
 from starcast.tasks import apply_per_task, map_batches
 
+PROBE_QUERIES = 256
+# A beam and all that it reaches in a step are one row. Beyond this width the exact join takes over.
+WIDEST_BEAM = 4096
+
 _BEAM = "array<struct<distance: double, node: bigint>>"
 _REQUESTS = "query_id bigint, query array<double>, radius double, shard int, nodes array<bigint>"
 
@@ -34,38 +43,76 @@ def search_graph(
     k: int = 10,
     beam_width: int = 320,
     skip_own_id: bool = True,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k nearest rows found for ``(vec_id, embedding)``.
 
-    The score is the exact Euclidean distance in double precision, and ties go to the smaller id. A
-    wider beam finds more of the true neighbours; a graph no larger than the beam is searched
+    The score is the exact Euclidean distance in double precision, and ties go to the smaller id.
+    The beam starts at ``beam_width`` and doubles until a hash sample of up to ``PROBE_QUERIES``
+    queries has the share ``min_recall`` of its true neighbours. If no beam up to ``WIDEST_BEAM``
+    achieves that, all queries are answered exactly. A graph no larger than the beam is searched
     completely. Queries follow the rules of ``usable_vectors``, and an empty graph answers none.
     """
-    use_small_batches(queries.sparkSession)
+    spark = queries.sparkSession
+    use_small_batches(spark)
     beam_width = max(beam_width, k + 1)
-    beams = usable_vectors(queries).selectExpr(
-        "vec_id AS query_id",
-        "CAST(vector AS array<double>) AS query",
-        f"CAST(array() AS {_BEAM}) AS beam",
+    asked = usable_vectors(queries).selectExpr(
+        "vec_id AS query_id", "CAST(vector AS array<double>) AS query"
     )
-    beams = stored(beams, "beams")
-    width = max(graph.width, beams.agg(F.max(F.size("query"))).first()[0] or 0)
+    asked = stored(asked, "queries")
+    probe = asked.orderBy(F.xxhash64("query_id"), "query_id").limit(PROBE_QUERIES)
+    with temporary_tables(spark):
+        expected = _exact_rows(graph, probe, k, skip_own_id)
+        with lasting_tables():
+            expected = stored(expected, "probe")
+    try:
+        while True:
+            beams = _settled_beams(graph, asked, beam_width)
+            found = stored(_nearest_rows(graph, beams, k, skip_own_id), "nearest")
+            discard(beams)
+            share = recall(found, expected)
+            if share is None or share >= min_recall:
+                return found
+            discard(found)
+            beam_width *= 2
+            if beam_width > WIDEST_BEAM:
+                return _exact_rows(graph, asked, k, skip_own_id)
+    finally:
+        discard(asked, expected)
+
+
+def _exact_rows(graph: NeighbourGraph, asked: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    rows, queries = (table.toDF("vec_id", "embedding") for table in (graph.rows, asked))
+    return exact_top_k(rows, queries, k, skip_own_id=skip_own_id)
+
+
+def _settled_beams(graph: NeighbourGraph, asked: DataFrame, beam_width: int) -> DataFrame:
+    """The stored beams of ``asked (query_id, query)`` once no step changes them."""
+    width = max(graph.width, asked.agg(F.max(F.size("query"))).first()[0] or 0)
+    beams = asked.withColumn("beam", F.array().cast(_BEAM))
     reached = _entry_points(graph, beams, beam_width)
     while True:
         previous, beams = beams, stored(_step(graph, beams, reached, beam_width, width), "beams")
         discard(previous)
         newcomers = beams.select("query_id", F.explode("newcomers").alias("node"))
         if newcomers.isEmpty():
-            return _nearest_rows(graph, beams, k, skip_own_id)
+            return beams
         reached = newcomers.join(graph.links, "node")
 
 
 def _entry_points(graph: NeighbourGraph, beams: DataFrame, size: int) -> DataFrame:
-    """``(query_id, members)``. Queries start in different groups, so that no node is hot."""
+    """``(query_id, members)``: a query's own node, and one of many groups, so that none is hot."""
     n_groups = F.lit(max(1, graph.n_nodes // size))
     groups = graph.nodes.groupBy(F.pmod(F.xxhash64("node"), n_groups).alias("group"))
     starts = beams.select("query_id", F.pmod(F.xxhash64("query_id"), n_groups).alias("group"))
-    return starts.join(groups.agg(F.collect_list("node").alias("members")), "group")
+    dealt = starts.join(groups.agg(F.collect_list("node").alias("members")), "group")
+    # Vectors are matched by their hashes, since a false match only adds an entry point.
+    homes = graph.nodes.select(
+        F.xxhash64(F.col("vector").cast("array<double>")).alias("digest"),
+        F.array("node").alias("members"),
+    )
+    own = beams.select("query_id", F.xxhash64("query").alias("digest")).join(homes, "digest")
+    return dealt.drop("group").unionByName(own.drop("digest"))
 
 
 def _step(

@@ -47,7 +47,7 @@ class NeighbourGraph:
     """Stored ``rows (vec_id, vector)``, their distinct ``nodes (node, vector)`` and ``links``.
 
     A node is named by the smallest id that has its vector. ``links (node, members)`` lists each
-    node's neighbours in both directions.
+    node's neighbours in both directions, and a few random nodes that connect the graph.
     """
 
     rows: DataFrame
@@ -95,7 +95,9 @@ def build_graph(embeddings: DataFrame, degree: int = 24, settled: float = 0.9) -
 
         n_new = edges.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
         if n_new <= (1 - settled) * n_nodes * degree:
-            return NeighbourGraph(rows, nodes, hoods.drop("is_new"), n_nodes, width, n_shards)
+            links = stored(_links(hoods, _random_hoods(nodes, n_nodes, 2 * degree)), "links")
+            discard(edges, hoods)
+            return NeighbourGraph(rows, nodes, links, n_nodes, width, n_shards)
         radii = edges.select("node", F.get("distances", degree - 1).cast("double").alias("radius"))
         members = nodes.join(radii, "node", "left").fillna(math.inf, "radius")
 
@@ -134,6 +136,22 @@ def _hoods(edges: DataFrame, degree: int) -> DataFrame:
     )
 
 
+def _links(hoods: DataFrame, random_hoods: DataFrame) -> DataFrame:
+    """``(node, members)``: a neighbourhood, plus the next and opposite node of each random group.
+
+    Near copies that outnumber the degree have only each other as neighbours. The random edges lead
+    into and out of such an island, and as they form rings, they make no hubs.
+    """
+    far = "transform(array(1, size(members) div 2), n -> members[pmod(place + n, size(members))])"
+    rings = random_hoods.select("members", F.posexplode("members").alias("place", "node"))
+    return (
+        hoods.select("node", "members")
+        .union(rings.selectExpr("node", far))
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
+    )
+
+
 def _introduce(hoods: pa.Table, members: pa.Table, degree: int, width: int) -> pa.Table:
     """The best introductions for each member that the neighbourhoods of one shard yield."""
     order = np.argsort(values(members, "node"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from starcast.llm import queries, queries_sql
-from starcast.llm.search import voronoi
+from starcast.llm.search import graph_search, voronoi
 from starcast.llm.search.exact_join import exact_top_k, replicate
 from starcast.llm.search.graph_search import search_graph
 from starcast.llm.search.nn_descent import build_graph
@@ -54,6 +55,12 @@ def clustered(n_rows: int) -> np.ndarray:
     return centres[np.arange(n_rows) % 12] + random.integers(-3, 4, (n_rows, 4))
 
 
+def near_copies(n_groups: int, size: int) -> list[tuple]:
+    random = np.random.default_rng(2)
+    centres = np.repeat(random.normal(size=(n_groups, 32)), size, axis=0)
+    return list(enumerate((centres + random.normal(0, 0.001, centres.shape)).tolist()))
+
+
 def test_graph_search_finds_the_neighbours_of_the_sample(spark, medium_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(medium_dir, "embeddings")]
     expected = brute_force(rows, [n for n, _ in rows if n % 100 == 0], 10)
@@ -80,6 +87,39 @@ def test_a_narrow_beam_on_a_descended_graph_has_high_recall_despite_copies(spark
     assert rows_of(found)[:10] == [(0, n, 3 * n, 0.0) for n in range(1, 11)]
 
 
+def test_graph_search_reaches_a_thousand_groups_of_near_copies(spark):
+    table = table_of(spark, near_copies(1000, 50))
+    data = table.where("vec_id % 500 <> 1")
+    graph, asked = build_graph(data), table.where("vec_id % 500 IN (1, 250)")
+    found, exact = search_graph(graph, asked), exact_top_k(data, asked)
+    outside, inside = (recall(found, exact.where(f"query_id % 500 = {n}")) for n in (1, 250))
+    assert min(outside, inside) >= 0.9
+
+
+@pytest.fixture(scope="module")
+def islands(spark):
+    """Forty groups of ten near copies, and their graph without the edges between groups."""
+    rows = near_copies(40, 10)
+    own_group = "sequence(node - node % 10, node - node % 10 + 9) AS members"
+    graph = build_graph(table_of(spark, rows))
+    return rows, replace(graph, links=graph.links.selectExpr("node", own_group))
+
+
+def test_a_query_starts_on_its_own_island(spark, islands):
+    rows, graph = islands
+    found = search_graph(graph, table_of(spark, rows[::10]), 3, beam_width=4, min_recall=0)
+    assert rows_of(found) == brute_force(rows, range(0, 400, 10), 3)
+
+
+@pytest.mark.parametrize(("first", "widest"), [(50, 400), (4, 4)], ids=["widened", "exact"])
+def test_a_search_that_misses_neighbours_goes_on(spark, islands, monkeypatch, first, widest):
+    monkeypatch.setattr(graph_search, "WIDEST_BEAM", widest)
+    rows, graph = islands
+    asked = [(1000 + n, [x + 0.001 for x in vector]) for n, vector in rows[::10]]
+    found = search_graph(graph, table_of(spark, asked), 3, beam_width=first, min_recall=1)
+    assert rows_of(found) == [row for one in asked for row in brute_force([*rows, one], one[:1], 3)]
+
+
 def test_graph_search_of_odd_rows(spark):
     table = with_clashing_columns(table_of(spark, ODD_ROWS))
     assert rows_of(search_graph(build_graph(table), table)) == brute_force(USABLE, dict(USABLE), 10)
