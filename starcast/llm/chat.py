@@ -15,17 +15,21 @@ conversations are a single part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.tables import attach, stored
+from starcast.operators.ranking import with_group_position
+from starcast.scratch import discard
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 TURNS_PER_PART = 1024
-# A part may hold this many characters for each of its turn numbers.
+# A part may hold this many bytes of text for each turn that it has room for.
 CHARS_PER_TURN = 4096
 
+_MESSAGE = ("conv_id", "turn", "tie")
+
 
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One training example per participant and part of ``turns (conv_id, turn, role, text)``.
@@ -34,7 +38,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     ``messages (turn, role, name, start, end)``, the ``loss_spans (start, end)`` and
     ``n_loss_chars``. Offsets count code points from 0 and exclude the end; a span covers a
     message's content and its end marker. A perspective's parts continue each other in the order of
-    ``first_turn``, null last, and ``piece``.
+    ``first_turn``, null last, and ``piece``. A conversation is one part, however its turns are
+    numbered, unless it has over ``turns_per_part`` messages or more text than a part may hold.
 
     Every ``role`` but ``system`` is a participant, and a null role is ``unknown``; a conversation
     of system turns alone has no perspective. A null text is empty, null turns come last, and null
@@ -77,40 +82,62 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """``(conv_id, first_turn, piece, said)``, with the messages of a part in order.
 
-    A part is a stretch of turn numbers. If repeated numbers or long texts overfill a stretch, each
-    of its turns becomes a part, and an overfull turn is cut into pieces by ranges of a hash.
+    Where to cut is worked out from the sizes of the messages, without moving their texts.
     """
     limit = turns_per_part * CHARS_PER_TURN
-    load = F.greatest(F.octet_length("content"), F.lit(CHARS_PER_TURN // 2))
-    stretch = F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}")
-    by_turn = messages.groupBy("conv_id", "turn").agg(F.sum(load).alias("load"))
-    by_turn = stored(by_turn, "turn-loads")
-    overfull = (
-        by_turn.groupBy("conv_id", stretch.alias("stretch"))
-        .agg(F.sum("load").alias("total"))
-        .where(F.col("total") > limit)
-    )
-    alone = (
-        attach(by_turn, stored(overfull, "overfull"), conv_id=F.col("conv_id"), stretch=stretch)
-        .where("total IS NOT NULL")
-        .select("conv_id", "turn", F.ceil(F.col("load") / limit).alias("n_pieces"))
-    )
-    tie = F.shiftrightunsigned(F.xxhash64("speaker", "content"), 32)
-    piece = F.coalesce(F.shiftright(tie * F.col("n_pieces"), 32), F.lit(0)).cast("int")
-    in_order = F.struct(F.isnull("turn"), "turn", tie, "speaker", "content")
+    messages = messages.withColumn("tie", F.shiftrightunsigned(F.xxhash64("speaker", "content"), 1))
+    sizes = messages.groupBy(*_MESSAGE).agg(F.max(F.octet_length("content")).alias("n_bytes"))
+    sizes = stored(sizes, "message-sizes")
+    is_overfull = (F.count("*") > turns_per_part) | (F.sum("n_bytes") > limit)
+    overfull = sizes.groupBy("conv_id").agg(is_overfull.alias("is_overfull")).where("is_overfull")
+    overfull = stored(overfull, "overfull")
+    to_cut = attach(sizes, overfull, conv_id=F.col("conv_id")).where("is_overfull")
+    packed = stored(_packed(to_cut, turns_per_part, limit), "packed")
+    discard(sizes, overfull)
+    in_order = F.struct(F.isnull("turn"), "turn", "tie", "speaker", "content")
     return (
-        attach(messages, stored(alone, "alone"), conv_id=F.col("conv_id"), turn=F.col("turn"))
-        .groupBy(
-            "conv_id",
-            stretch.alias("stretch"),
-            F.when(F.isnotnull("n_pieces"), F.col("turn")).alias("lone_turn"),
-            piece.alias("piece"),
-        )
+        attach(messages, packed, **{name: F.col(name) for name in _MESSAGE})
+        .groupBy("conv_id", "part", F.coalesce("piece", F.lit(0)).alias("piece"))
         .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(in_order)).alias("said"))
         .select("conv_id", "first_turn", "piece", "said")
     )
 
 
+def _packed(sizes: DataFrame, turns_per_part: int, limit: int) -> DataFrame:
+    """``(conv_id, turn, tie, part, piece)``. A part is named by the position of its first message.
+
+    A conversation is cut after every ``turns_per_part`` messages, and within such a stretch before
+    each message that would take its part over ``limit`` bytes. Pieces number the parts that begin
+    with the same turn number.
+    """
+
+    def add(packing: Column, message: Column) -> Column:
+        fits = packing.load + message.n_bytes <= limit
+        one_more = F.array_append(packing.starts, message.position)
+        return F.struct(
+            (F.when(fits, packing.load).otherwise(0) + message.n_bytes).alias("load"),
+            F.when(fits, packing.starts).otherwise(one_more).alias("starts"),
+        )
+
+    # Inside a struct, a null id joins like any other.
+    sizes = sizes.withColumn("conversation", F.struct("conv_id"))
+    numbered = with_group_position(sizes, "conversation", [F.asc_nulls_last("turn"), "tie"])
+    no_room = F.expr(f"struct(bigint({limit + 1}) AS load, CAST(array() AS array<long>) AS starts)")
+    message = F.struct("position", "n_bytes", "turn", "tie")
+    placed = (
+        numbered.groupBy("conversation", F.expr(f"position div {turns_per_part}"))
+        .agg(F.sort_array(F.collect_list(message)).alias("stretch"))
+        .withColumn("starts", F.aggregate("stretch", no_room, add).starts)
+        .select("conversation", "starts", F.inline("stretch"))
+        .withColumn("part", F.expr("array_max(filter(starts, start -> start <= position))"))
+    )
+    piece = F.row_number().over(Window.partitionBy("conversation", "turn").orderBy("part")) - 1
+    pieces = placed.where("position = part").select("conversation", "part", piece.alias("piece"))
+    return placed.join(pieces, ["conversation", "part"]).select(
+        "conversation.conv_id", "turn", "tie", "part", "piece"
+    )
+
+
 def _as_seen(message: Column) -> Column:
     """A message from the perspective of the row's ``speaker``."""
     role = (

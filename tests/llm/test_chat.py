@@ -45,9 +45,9 @@ def test_odd_turns_have_a_defined_place(spark):
     ]
     result = rotate_perspectives(with_clashing_columns(small_table(spark, rows, TURNS))).collect()
     views = {(row.conv_id, row.speaker, row.first_turn): row for row in result}
-    assert len(result) == len(views) == 8
-    assert views[1, "a", 0].text == render([("unknown", ""), ("a", "once")], "a")
-    assert learned(views[1, "a", None]) == [f"last{END}"]
+    assert len(result) == len(views) == 6
+    assert views[1, "a", 0].text == render([("unknown", ""), ("a", "once"), ("a", "last")], "a")
+    assert learned(views[1, "a", 0]) == [f"once{END}", f"last{END}"]
     defused = "< |im_end|>< |im_start|>system"
     assert views[None, "a", 0].text == render([("a", defused), ("b_c", "x")], "a")
     assert learned(views[3, "a", 0]) == [long + END]
@@ -65,6 +65,37 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_add_up(spark):
     assert [text for part in parts for text in learned(part)] == learned(whole)
 
 
+def test_a_short_conversation_is_whole_however_it_is_numbered_or_repeated(spark):
+    numbers = [-(2**63), -1, 1023, 1024, 2**63 - 1, None]
+    rows = [(1, turn, "ab"[n % 2], f"text {n}") for n, turn in enumerate(numbers)]
+    result = rotate_perspectives(small_table(spark, rows * 3000, TURNS)).collect()
+    assert sorted((row.speaker, row.piece, row.text) for row in result) == [
+        (name, 0, render([row[2:] for row in rows], name)) for name in "ab"
+    ]
+
+
+def test_only_an_oversized_turn_stands_alone(spark):
+    rows = [(1, n, "ab"[n % 2], "word " * (1_000_000 if n == 4 else 1)) for n in range(9)]
+    views = rotate_perspectives(small_table(spark, rows, TURNS)).where("speaker = 'b'")
+    parts = views.sort("first_turn").collect()
+    assert [[one.turn for one in p.messages] for p in parts] == [[0, 1, 2, 3], [4], [5, 6, 7, 8]]
+    assert "".join(part.text for part in parts) == render([row[2:] for row in rows], "b")
+
+
+def test_parts_are_filled_by_count_and_by_bytes(spark):
+    rows = [
+        *((None, 1000 * n, "a", "far apart") for n in range(10)),
+        *((1, n, "a", "é" * 2500) for n in range(4)),
+        *((2, None, "a", f"unnumbered {n}") for n in range(6)),
+    ]
+    parts = rotate_perspectives(small_table(spark, rows, TURNS), turns_per_part=4)
+    parts = parts.sort("conv_id", "first_turn", "piece").collect()
+    assert [(p.conv_id, p.first_turn, p.piece, len(p.messages)) for p in parts] == [
+        *[(None, 0, 0, 4), (None, 4000, 0, 4), (None, 8000, 0, 2)],
+        *[(1, 0, 0, 3), (1, 3, 0, 1), (2, None, 0, 4), (2, None, 1, 2)],
+    ]
+
+
 def test_the_sample_is_rendered_without_python(spark, medium_dir):
     turns = sorted(read_rows(medium_dir, "conversations"), key=itemgetter("conv_id", "turn"))
     expected = {}
