@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import arrow_schema
-from starcast.llm.archives.storage import open_for_ranges
 from starcast.llm.archives.warc import parse_records, split_block
 from starcast.llm.archives.zip_directory import STORED, open_range, read_directory
 from starcast.llm.batches import use_small_batches
+from starcast.llm.storage import open_for_ranges
 from starcast.llm.tables import stored
 from starcast.operators.keyed import lookup
 from starcast.tasks import map_batches, task_count

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.archives.storage import create
 from starcast.llm.archives.warc import format_record
 from starcast.llm.batches import use_small_batches
+from starcast.llm.storage import create
 from starcast.llm.tables import attach, stored
 from starcast.tasks import map_batches
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,7 @@ from starcast.tasks import ship_package
 
 # Working arrays are some fifty times the size of their text, so texts are taken a few at a time.
 SLICE_SIZE = 1 << 19
+_ROW_BYTES = 16
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -33,6 +34,42 @@ def bounded_slices(column: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], name: str, size: int) -> Iterator[pa.Table]:
+    """The rows in order, in tables that end with the row at which column ``name`` reaches ``size``.
+
+    Each row counts a little, so that a long run of empty texts is cut too.
+    """
+    waiting, filled = [], 0
+    for batch in batches:
+        lengths = pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64)
+        start, reached = 0, filled + np.cumsum(lengths + _ROW_BYTES)
+        while (last := int(np.searchsorted(reached, size))) < batch.num_rows:
+            yield pa.Table.from_batches([*waiting, batch[start : last + 1]])
+            waiting, start, reached = [], last + 1, reached - reached[last]
+        waiting.append(batch[start:])
+        filled = reached[-1] if batch.num_rows else filled
+    if filled:
+        yield pa.Table.from_batches(waiting)
+
+
+def string_buffers(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings end to end, and the offsets between them. Null is the empty string."""
+    strings = strings.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(strings, pa.ChunkedArray):
+        strings = strings.combine_chunks()
+    if not len(strings):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, content = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def strings_between(content: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The reverse of ``string_buffers``, without a copy of the bytes."""
+    buffers = pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(content)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
 def batch_function(
     spark: SparkSession, compute: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
