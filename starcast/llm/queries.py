@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import bpe, chat, dedup, language, mixing, quality
 from starcast.llm.archives.reader import read_packages
 from starcast.llm.archives.writer import PAGE_ID_FIELD, payload_digest, write_packages
+from starcast.llm.audit.divergence import profile_sources
 from starcast.llm.minhash import MinHash
 from starcast.llm.pii.replacement import replace_personal_data
 from starcast.llm.search.exact_join import exact_top_k
@@ -17,12 +18,16 @@ from starcast.llm.search.graph_search import search_graph
 from starcast.llm.search.nn_descent import build_graph
 from starcast.llm.search.voronoi import InnerProduct
 from starcast.llm.tables import load, stored
+from starcast.llm.tokens.dataset import write_tokens
+from starcast.llm.trie.prefixes import build_trie
 from starcast.operators.keyed import lookup
 from starcast.scratch import new_folder
 
 GOOD_SCORE = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 # Spark hides the value of a setting with "secret" in its name from its logs.
 SURROGATE_KEY_SETTING = "spark.starcast.surrogates.secret"
 
@@ -123,6 +128,32 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: the other sources by distance, and its 50 most distinctive terms."""
+    profiles = profile_sources(load(spark, data_dir, "documents"), min_documents=30, smoothing=5)
+    farthest_first = Window.partitionBy("lang", "source").orderBy(F.desc("distance"), "other")
+    pairs = profiles.distances().withColumn("rank", F.row_number().over(farthest_first))
+    terms = profiles.distinctive_terms(50)
+    return pairs.selectExpr(
+        "lang", "source", "'pair' AS part", "other AS item", "distance AS value", "rank"
+    ).union(terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank"))
+
+
+def packed_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as packed ids, and read back each one's place and checksum."""
+    documents, folder = load(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    tokens = write_tokens(documents, _tokenizer_path(BYTE_TOKENIZER_FILE), folder, END_ID)
+    checksum = F.crc32("token_bytes").alias("ids_crc32")
+    return tokens.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """A row per node of the conversations' prefix trie, named by its smallest member and depth."""
+    nodes = build_trie(turns, conversations).with_end_digests()
+    counts = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier of a data folder, which has not seen the held-out quarter of its labels."""
     labels = load(spark, data_dir, "labels").where(~_held_out())
@@ -141,7 +172,7 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and digests of the ids and of their decoded text."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.decode(bpe.encode(documents, path), path).withColumns(
         {
@@ -152,5 +183,9 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     )
 
 
+def _tokenizer_path(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")

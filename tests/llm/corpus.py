@@ -45,7 +45,7 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
+        for name in ("conversations", "documents", "embeddings", "pages"):
             path = Path(data_dir, f"{name}.parquet")
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))
