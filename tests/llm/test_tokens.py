@@ -1,141 +1,141 @@
-"""Packed\u0020token\u0020files:\u0020exact\u0020round\u0020trips,\u0020against\u0020the\u0020``tokenizers``\u0020library\u0020and\u0020plain\u0020integers."""
-
-from\u0020__future__\u0020import\u0020annotations
-
-import\u0020os
-import\u0020zlib
-from\u0020itertools\u0020import\u0020accumulate
-from\u0020pathlib\u0020import\u0020Path
-
-import\u0020numpy\u0020as\u0020np
-import\u0020pyarrow\u0020as\u0020pa
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given,\u0020settings
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
-from\u0020tokenizers\u0020import\u0020Tokenizer
-
-from\u0020starcast.llm\u0020import\u0020queries
-from\u0020starcast.llm.tokens.bit_packing\u0020import\u0020bits_for,\u0020pack,\u0020unpack
-from\u0020starcast.llm.tokens.dataset\u0020import\u0020PackedTokens,\u0020write_tokens
-from\u0020starcast.llm.tokens.encoding\u0020import\u0020PieceEncoder,\u0020worker_encoder
-from\u0020starcast.llm.tokens.token_file\u0020import\u0020TokenFileReader,\u0020TokenFileWriter
-from\u0020starcast.operators.keyed\u0020import\u0020small_table
-from\u0020tests.llm.corpus\u0020import\u0020documents,\u0020prose,\u0020read_rows,\u0020with_clashing_columns
-
-FRAGMENTS\u0020=\u0020[
-\u0020\u0020\u0020\u0020*["the",\u0020"The",\u0020"'s",\u0020"'ll",\u0020"42",\u0020"!?",\u0020"é",\u0020"語",\u0020"。",\u0020"😀",\u0020"<|endoftext|>",\u0020"<|",\u0020"\0"],
-\u0020\u0020\u0020\u0020*["\u0020",\u0020"\u0020",\u0020"\u0020\u0020",\u0020"\n",\u0020"\r\n",\u0020"\t",\u0020"\x1c",\u0020"\x85",\u0020"\xa0",\u0020" ",\u0020" ",\u0020"\u3000"],
+"""Packed token files: exact round trips, against the ``tokenizers`` library and plain integers."""
+
+from __future__ import annotations
+
+import os
+import zlib
+from itertools import accumulate
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
+
+from starcast.llm import queries
+from starcast.llm.tokens.bit_packing import bits_for, pack, unpack
+from starcast.llm.tokens.dataset import PackedTokens, write_tokens
+from starcast.llm.tokens.encoding import PieceEncoder, worker_encoder
+from starcast.llm.tokens.token_file import TokenFileReader, TokenFileWriter
+from starcast.operators.keyed import small_table
+from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
+
+FRAGMENTS = [
+    *["the", "The", "'s", "'ll", "42", "!?", "é", "語", "。", "😀", "<|endoftext|>", "<|", "\0"],
+    *[" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"],
 ]
-TEXTS\u0020=\u0020st.none()\u0020|\u0020st.text()\u0020|\u0020st.lists(st.sampled_from(FRAGMENTS),\u0020max_size=20).map("".join)
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")
-def\u0020path()\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020os.path.join(os.environ["TOKENIZER_DIR"],\u0020queries.BYTE_TOKENIZER_FILE)
+def path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], queries.BYTE_TOKENIZER_FILE)
 
 
 @pytest.fixture(scope="module")
-def\u0020encode(path):
-\u0020\u0020\u0020\u0020tokenizer\u0020=\u0020Tokenizer.from_file(path)
-\u0020\u0020\u0020\u0020return\u0020lambda\u0020text:\u0020tokenizer.encode(text\u0020or\u0020"",\u0020add_special_tokens=False).ids
+def encode(path):
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
-def\u0020forgetful(path)\u0020->\u0020PieceEncoder:
-\u0020\u0020\u0020\u0020return\u0020PieceEncoder(Path(path).read_text("utf-8"),\u0020kept=40)
-
-
-def\u0020ids_of(row)\u0020->\u0020list[int]:
-\u0020\u0020\u0020\u0020return\u0020np.frombuffer(row.token_bytes,\u0020"<u4").tolist()
-
-
-@pytest.mark.parametrize("bits",\u0020range(1,\u002033))
-def\u0020test_packing_equals_one_long_integer(bits):
-\u0020\u0020\u0020\u0020ids\u0020=\u0020np.random.default_rng(bits).integers(1\u0020<<\u0020bits,\u0020size=131).tolist()\u0020+\u0020[(1\u0020<<\u0020bits)\u0020-\u00201]
-\u0020\u0020\u0020\u0020packed\u0020=\u0020pack(np.array(ids),\u0020bits)
-\u0020\u0020\u0020\u0020number\u0020=\u0020sum(value\u0020<<\u0020(place\u0020*\u0020bits)\u0020for\u0020place,\u0020value\u0020in\u0020enumerate(ids))
-\u0020\u0020\u0020\u0020assert\u0020packed\u0020==\u0020number.to_bytes((len(ids)\u0020*\u0020bits\u0020+\u00207)\u0020//\u00208,\u0020"little")
-\u0020\u0020\u0020\u0020assert\u0020unpack(packed,\u0020bits,\u0020len(ids)\u0020-\u00203,\u0020first_bit=3\u0020*\u0020bits).tolist()\u0020==\u0020ids[3:]
-
-
-def\u0020test_the_width_is_the_least_that_holds_the_vocabulary():
-\u0020\u0020\u0020\u0020assert\u0020[bits_for(n)\u0020for\u0020n\u0020in\u0020(1,\u00202,\u00203,\u002032_000,\u002065_536,\u002065_537)]\u0020==\u0020[1,\u00201,\u00202,\u002015,\u002016,\u002017]
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="does\u0020not\u0020fit"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pack(np.array([8]),\u00203)
-
-
-def\u0020test_any_stretch_of_a_file_can_be_read():
-\u0020\u0020\u0020\u0020lists,\u0020sink\u0020=\u0020[[1,\u00202,\u00203],\u0020[],\u0020list(range(100,\u0020120)),\u0020[2047]],\u0020pa.BufferOutputStream()
-\u0020\u0020\u0020\u0020writer\u0020=\u0020TokenFileWriter(sink,\u0020bits=11,\u0020block_ids=7)
-\u0020\u0020\u0020\u0020for\u0020doc_ids,\u0020own\u0020in\u0020(([None,\u00205],\u0020lists[:2]),\u0020([6,\u00202**62],\u0020lists[2:])):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020writer.append(pa.array(doc_ids),\u0020pa.array(own,\u0020pa.large_list(pa.uint32())))
-\u0020\u0020\u0020\u0020writer.finish()
-\u0020\u0020\u0020\u0020content,\u0020ids\u0020=\u0020sink.getvalue(),\u0020sum(lists,\u0020[])
-
-\u0020\u0020\u0020\u0020reader\u0020=\u0020TokenFileReader(pa.BufferReader(content))
-\u0020\u0020\u0020\u0020assert\u0020reader.documents[0].to_pylist()\u0020==\u0020[None,\u00205,\u00206,\u00202**62]
-\u0020\u0020\u0020\u0020assert\u0020reader.documents[1].tolist()\u0020==\u0020[0,\u00203,\u00203,\u002023,\u002024]
-\u0020\u0020\u0020\u0020for\u0020start\u0020in\u0020range(len(ids)\u0020+\u00201):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020stop\u0020in\u0020range(start,\u0020len(ids)\u0020+\u00201):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020reader.read(start,\u0020stop).tolist()\u0020==\u0020ids[start:stop]
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(IndexError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reader.read(0,\u0020len(ids)\u0020+\u00201)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="not\u0020a\u0020complete\u0020file"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020TokenFileReader(pa.BufferReader(content[:-1]))
-
-
-@settings(max_examples=500,\u0020deadline=None)
-@given(texts=st.lists(TEXTS,\u0020max_size=6))
-def\u0020test_pieces_encode_as_whole_texts_do(forgetful,\u0020encode,\u0020texts):
-\u0020\u0020\u0020\u0020assert\u0020forgetful.encode(pa.array(texts,\u0020pa.string())).to_pylist()\u0020==\u0020list(map(encode,\u0020texts))
-
-
-def\u0020test_only_byte_level_tokenizers_get_pieces(path):
-\u0020\u0020\u0020\u0020assert\u0020isinstance(worker_encoder(Path(path).read_text("utf-8")),\u0020PieceEncoder)
-\u0020\u0020\u0020\u0020other\u0020=\u0020Path(path).with_name(queries.TOKENIZER_FILE)
-\u0020\u0020\u0020\u0020assert\u0020not\u0020isinstance(worker_encoder(other.read_text("utf-8")),\u0020PieceEncoder)
-
-
-def\u0020test_odd_rows_come_back_in_order_from_many_files(spark,\u0020path,\u0020encode,\u0020tmp_path):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020{at:\u0020prose(at\u0020%\u002040,\u0020at)\u0020for\u0020at\u0020in\u0020range(-30,\u0020170)}
-\u0020\u0020\u0020\u0020texts\u0020|=\u0020{3:\u0020None,\u00204:\u0020"",\u00205:\u0020prose(60_000,\u00205),\u00202**62:\u0020"x"\u0020*\u0020100_000}
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(None,\u0020"no\u0020id"),\u0020*sorted([*texts.items(),\u0020(7,\u0020texts[7])])]
-\u0020\u0020\u0020\u0020table\u0020=\u0020with_clashing_columns(documents(spark,\u0020rows[::-1]))
-\u0020\u0020\u0020\u0020tokens\u0020=\u0020write_tokens(table,\u0020path,\u0020str(tmp_path),\u0020end_id=70_000,\u0020file_bytes=2_000)
-
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[[*encode(text),\u002070_000]\u0020for\u0020_,\u0020text\u0020in\u0020rows]
-\u0020\u0020\u0020\u0020found\u0020=\u0020sorted(tokens.documents().collect(),\u0020key=lambda\u0020row:\u0020row.start)
-\u0020\u0020\u0020\u0020assert\u0020[row.doc_id\u0020for\u0020row\u0020in\u0020found]\u0020==\u0020[doc_id\u0020for\u0020doc_id,\u0020_\u0020in\u0020rows]
-\u0020\u0020\u0020\u0020assert\u0020[row.start\u0020for\u0020row\u0020in\u0020found]\u0020==\u0020list(accumulate(map(len,\u0020expected[:-1]),\u0020initial=0))
-\u0020\u0020\u0020\u0020assert\u0020list(map(ids_of,\u0020found))\u0020==\u0020expected
-
-\u0020\u0020\u0020\u0020files,\u0020sequence\u0020=\u0020tokens.manifest().collect(),\u0020sum(expected,\u0020[])
-\u0020\u0020\u0020\u0020assert\u0020len(files)\u0020>\u00208
-\u0020\u0020\u0020\u0020stored_bits\u0020=\u00208\u0020*\u0020sum((tmp_path\u0020/\u0020row.file).stat().st_size\u0020for\u0020row\u0020in\u0020files)
-\u0020\u0020\u0020\u0020assert\u002017\u0020<=\u0020stored_bits\u0020/\u0020len(sequence)\u0020<\u002017.5
-
-\u0020\u0020\u0020\u0020inside\u0020=\u0020{0,\u0020len(sequence)\u0020-\u00201,\u0020*(max(0,\u0020row.start\u0020-\u00202)\u0020for\u0020row\u0020in\u0020files)}
-\u0020\u0020\u0020\u0020starts\u0020=\u0020[(start,)\u0020for\u0020start\u0020in\u0020[*inside,\u00200,\u0020-1,\u0020None,\u0020len(sequence),\u00202**63\u0020-\u00201]]
-\u0020\u0020\u0020\u0020windows\u0020=\u0020tokens.windows(small_table(spark,\u0020starts,\u0020"start\u0020bigint"),\u00203_000).collect()
-\u0020\u0020\u0020\u0020assert\u0020sorted((row.start,\u0020ids_of(row))\u0020for\u0020row\u0020in\u0020windows)\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(start,\u0020sequence[start\u0020:\u0020start\u0020+\u00203_000])\u0020for\u0020start\u0020in\u0020sorted(inside)
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_stray_files_are_not_read_and_a_finished_folder_is_kept(spark,\u0020path,\u0020tmp_path):
-\u0020\u0020\u0020\u0020#\u0020Stands\u0020for\u0020what\u0020a\u0020lost\u0020executor\u0020leaves\u0020behind.
-\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"tokens-lost.bin").write_bytes(b"half\u0020a\u0020block")
-\u0020\u0020\u0020\u0020write_tokens(documents(spark,\u0020[]),\u0020path,\u0020str(tmp_path),\u0020end_id=2)
-\u0020\u0020\u0020\u0020assert\u0020PackedTokens(spark,\u0020str(tmp_path)).documents().collect()\u0020==\u0020[]
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(FileExistsError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_tokens(documents(spark,\u0020[(1,\u0020"text")]),\u0020path,\u0020str(tmp_path),\u0020end_id=2)
-
-
-def\u0020test_the_query_equals_the_library(spark,\u0020small_dir,\u0020encode):
-\u0020\u0020\u0020\u0020expected,\u0020start\u0020=\u0020[],\u00200
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020sorted(read_rows(small_dir,\u0020"documents"),\u0020key=lambda\u0020row:\u0020row["doc_id"]):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids\u0020=\u0020np.array([*encode(row["text"]),\u0020queries.END_ID],\u0020"<u4")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected.append((row["doc_id"],\u0020start,\u0020len(ids),\u0020zlib.crc32(ids)))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020start\u0020+=\u0020len(ids)
-\u0020\u0020\u0020\u0020found\u0020=\u0020queries.packed_token_round_trip(spark,\u0020small_dir).collect()
-\u0020\u0020\u0020\u0020assert\u0020sorted(map(tuple,\u0020found))\u0020==\u0020expected
+def forgetful(path) -> PieceEncoder:
+    return PieceEncoder(Path(path).read_text("utf-8"), kept=40)
+
+
+def ids_of(row) -> list[int]:
+    return np.frombuffer(row.token_bytes, "<u4").tolist()
+
+
+@pytest.mark.parametrize("bits", range(1, 33))
+def test_packing_equals_one_long_integer(bits):
+    ids = np.random.default_rng(bits).integers(1 << bits, size=131).tolist() + [(1 << bits) - 1]
+    packed = pack(np.array(ids), bits)
+    number = sum(value << (place * bits) for place, value in enumerate(ids))
+    assert packed == number.to_bytes((len(ids) * bits + 7) // 8, "little")
+    assert unpack(packed, bits, len(ids) - 3, first_bit=3 * bits).tolist() == ids[3:]
+
+
+def test_the_width_is_the_least_that_holds_the_vocabulary():
+    assert [bits_for(n) for n in (1, 2, 3, 32_000, 65_536, 65_537)] == [1, 1, 2, 15, 16, 17]
+    with pytest.raises(ValueError, match="does not fit"):
+        pack(np.array([8]), 3)
+
+
+def test_any_stretch_of_a_file_can_be_read():
+    lists, sink = [[1, 2, 3], [], list(range(100, 120)), [2047]], pa.BufferOutputStream()
+    writer = TokenFileWriter(sink, bits=11, block_ids=7)
+    for doc_ids, own in (([None, 5], lists[:2]), ([6, 2**62], lists[2:])):
+        writer.append(pa.array(doc_ids), pa.array(own, pa.large_list(pa.uint32())))
+    writer.finish()
+    content, ids = sink.getvalue(), sum(lists, [])
+
+    reader = TokenFileReader(pa.BufferReader(content))
+    assert reader.documents[0].to_pylist() == [None, 5, 6, 2**62]
+    assert reader.documents[1].tolist() == [0, 3, 3, 23, 24]
+    for start in range(len(ids) + 1):
+        for stop in range(start, len(ids) + 1):
+            assert reader.read(start, stop).tolist() == ids[start:stop]
+    with pytest.raises(IndexError):
+        reader.read(0, len(ids) + 1)
+    with pytest.raises(ValueError, match="not a complete file"):
+        TokenFileReader(pa.BufferReader(content[:-1]))
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(TEXTS, max_size=6))
+def test_pieces_encode_as_whole_texts_do(forgetful, encode, texts):
+    assert forgetful.encode(pa.array(texts, pa.string())).to_pylist() == list(map(encode, texts))
+
+
+def test_only_byte_level_tokenizers_get_pieces(path):
+    assert isinstance(worker_encoder(Path(path).read_text("utf-8")), PieceEncoder)
+    other = Path(path).with_name(queries.TOKENIZER_FILE)
+    assert not isinstance(worker_encoder(other.read_text("utf-8")), PieceEncoder)
+
+
+def test_odd_rows_come_back_in_order_from_many_files(spark, path, encode, tmp_path):
+    texts = {at: prose(at % 40, at) for at in range(-30, 170)}
+    texts |= {3: None, 4: "", 5: prose(60_000, 5), 2**62: "x" * 100_000}
+    rows = [(None, "no id"), *sorted([*texts.items(), (7, texts[7])])]
+    table = with_clashing_columns(documents(spark, rows[::-1]))
+    tokens = write_tokens(table, path, str(tmp_path), end_id=70_000, file_bytes=2_000)
+
+    expected = [[*encode(text), 70_000] for _, text in rows]
+    found = sorted(tokens.documents().collect(), key=lambda row: row.start)
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [row.start for row in found] == list(accumulate(map(len, expected[:-1]), initial=0))
+    assert list(map(ids_of, found)) == expected
+
+    files, sequence = tokens.manifest().collect(), sum(expected, [])
+    assert len(files) > 8
+    stored_bits = 8 * sum((tmp_path / row.file).stat().st_size for row in files)
+    assert 17 <= stored_bits / len(sequence) < 17.5
+
+    inside = {0, len(sequence) - 1, *(max(0, row.start - 2) for row in files)}
+    starts = [(start,) for start in [*inside, 0, -1, None, len(sequence), 2**63 - 1]]
+    windows = tokens.windows(small_table(spark, starts, "start bigint"), 3_000).collect()
+    assert sorted((row.start, ids_of(row)) for row in windows) == [
+        (start, sequence[start : start + 3_000]) for start in sorted(inside)
+    ]
+
+
+def test_stray_files_are_not_read_and_a_finished_folder_is_kept(spark, path, tmp_path):
+    # Stands for what a lost executor leaves behind.
+    (tmp_path / "tokens-lost.bin").write_bytes(b"half a block")
+    write_tokens(documents(spark, []), path, str(tmp_path), end_id=2)
+    assert PackedTokens(spark, str(tmp_path)).documents().collect() == []
+    with pytest.raises(FileExistsError):
+        write_tokens(documents(spark, [(1, "text")]), path, str(tmp_path), end_id=2)
+
+
+def test_the_query_equals_the_library(spark, small_dir, encode):
+    expected, start = [], 0
+    for row in sorted(read_rows(small_dir, "documents"), key=lambda row: row["doc_id"]):
+        ids = np.array([*encode(row["text"]), queries.END_ID], "<u4")
+        expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    found = queries.packed_token_round_trip(spark, small_dir).collect()
+    assert sorted(map(tuple, found)) == expected
