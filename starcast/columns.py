@@ -21,3 +21,4 @@ class Side:
 
 USERS = Side("user", "user_id")
 MOVIES = Side("movie", "movie_id")
+SIDES = (USERS, MOVIES)

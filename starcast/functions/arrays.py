@@ -67,6 +67,15 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort((keys.astype(np.int64) << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
+def places_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted id among distinct ``known`` ones, or -1."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    order = np.argsort(known)
+    places = order[known[order].searchsorted(wanted).clip(max=len(known) - 1)]
+    return np.where(known[places] == wanted, places, -1)
+
+
 class Groups:
     """Positions 0..n-1 grouped by a small integer key, in their original order."""
 

@@ -12,17 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starcast.columns import MOVIES, USERS, Side
+from starcast.columns import MOVIES, USERS
 from starcast.functions.vectors import uniform_vector
+from starcast.models.alternation import alternate, lay_out
 from starcast.models.factors import Factors
-from starcast.models.least_squares import LeastSquares, solve_side, sweep_in_one_shard
-from starcast.models.ridge import shard_both_sides
-from starcast.models.shards import Shards
+from starcast.models.least_squares import LeastSquares
 from starcast.models.training import Training
-from starcast.scratch import discard
-
-# Up to so many ratings times entries, a half-step takes less time than the stages around it would.
-ONE_SHARD_NUMBERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -44,15 +39,12 @@ def fit_penalties(
     stops, width = sorted(set(stops)), len(penalties) * settings.size
     if stops[0] < 1:
         raise ValueError("a fit needs at least one sweep")
-    is_small = training.size * width <= ONE_SHARD_NUMBERS
-    shards = None if is_small else shard_both_sides(training, width)
+    layout = lay_out(training, width)
     start = uniform_vector("user_id", settings.size, settings.seed)
     users, fitted = training.users.select("user_id", start.alias("features")), {}
     for done, stop in zip([0, *stops], stops):
-        if is_small:
-            users, movies = sweep_in_one_shard(training.ratings, users, problem, stop - done)
-        else:
-            users, movies = _sweep(shards, users, problem, stop - done)
+        movies = alternate(layout, MOVIES, users, problem, returns=stop - done - 1).drop("n_used")
+        users = alternate(layout, USERS, movies, problem).drop("n_used")
         fitted[stop] = Factors(users, movies, settings.size, len(penalties))
     return fitted
 
@@ -69,15 +61,3 @@ def predict_als(
     """The unclipped dot product, or a mean rating for an unseen id. ``explain`` keeps ``seen``."""
     rows = fit_als(training, **settings).predict(training, pairs, clipped=False)
     return rows if explain else rows.drop("seen")
-
-
-def _sweep(
-    shards: dict[Side, Shards], users: DataFrame, problem: LeastSquares, sweeps: int
-) -> list[DataFrame]:
-    """The users and movies after some sweeps. Each half-step frees the table that it replaces."""
-    vectors, made = {USERS: users}, []
-    for side in (MOVIES, USERS) * sweeps:
-        vectors[side] = solve_side(shards[side], vectors[side.other], problem)
-        made.append(vectors[side])
-        discard(*made[:-2])
-    return [vectors[side].drop("n_used") for side in (USERS, MOVIES)]

@@ -1,7 +1,6 @@
-"""One half-step of alternating least squares: the best vector of each id, given the other side's.
+"""The best vector of each id, given the vectors of its partners: many small ridge regressions.
 
-An id's ratings enter only through sums, its normal equations. A shard solves the ids that it holds
-whole. For a hot id it emits its part of the sums, and those parts are added and solved afterwards.
+An id's ratings enter only through sums, its normal equations, which can be added up in parts.
 """
 
 from __future__ import annotations
@@ -10,18 +9,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starcast.columns import PAIR
-from starcast.functions.arrays import list_column, matrix, slices, values
-from starcast.models.shards import Shards
-from starcast.scratch import discard, materialize
-from starcast.tasks import apply_per_task
-
-_SCHEMA = "id bigint, n_used bigint, is_solved boolean, numbers array<double>"
+
+from starcast.functions.arrays import slices
+
 _NUMBERS_AT_ONCE = 1 << 20
 _MAX_PIVOTS = 1000
 _PULL_TOLERANCE = 1e-10
@@ -45,11 +35,27 @@ class LeastSquares:
         if min(self.penalties) <= 0:
             raise ValueError("a penalty must be above 0, or ids with few ratings have no solution")
 
+    def by_count(
+        self, ids: np.ndarray, partners: np.ndarray, stars: np.ndarray, features: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of ids with equally many ratings, with the two arguments that ``fit`` takes.
+
+        Ratings come in order of id, and ``partners`` are their places in ``features``.
+        """
+        distinct, starts, counts = np.unique(ids, return_index=True, return_counts=True)
+        for count in np.unique(counts):
+            alike = np.flatnonzero(counts == count)
+            per_id = len(self.penalties) * self.size * max(count, self.size)
+            for part in slices(len(alike), _NUMBERS_AT_ONCE // per_id):
+                rows = starts[alike[part], None] + np.arange(count)
+                others = features[partners[rows]].transpose(0, 2, 3, 1)
+                yield distinct[alike[part]], others, stars[rows][:, None, :, None]
+
     def fit(self, others: np.ndarray, stars: np.ndarray) -> np.ndarray:
         """Vectors ``[id, penalty, k]`` from ``[id, penalty, k, n]`` and n stars per id."""
         n_ratings = others.shape[-1]
         if n_ratings >= self.size or self.nonnegative:
-            return self.solve(_normal_equations(others, stars), n_ratings)
+            return self.solve(normal_equations(others, stars), n_ratings)
         # The solution is a mix of the n other vectors, and n equations give their shares.
         kernel = others.mT @ others + self._penalty(n_ratings) * np.eye(n_ratings)
         return (others @ np.linalg.solve(kernel, stars))[..., 0]
@@ -64,103 +70,8 @@ class LeastSquares:
         return np.array(self.penalties)[:, None, None] * (n_ratings if self.per_rating else 1)
 
 
-def solve_side(shards: Shards, fixed: DataFrame, problem: LeastSquares) -> DataFrame:
-    """The stored table ``(id of the sharded side, n_used, features)``.
-
-    ``fixed`` holds the other side's ``features``: one vector for all penalties, or one for each.
-    Ratings whose other id has no vector are left out.
-    """
-    key, other, hot_ids = shards.side.key, shards.side.other.key, shards.hot_ids
-
-    def solve_shard(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
-        parts = [_result(np.empty(0, np.int64), 0, True, np.empty((0, 0)))]
-        features = matrix(vectors, "features", -1, problem.size) if vectors.num_rows else None
-        for ids, partners, stars in _by_count(ratings, vectors[other], key, other, problem):
-            others = _gathered(features, partners)
-            n_used, is_hot = others.shape[-1], np.isin(ids, hot_ids)
-            if is_hot.any():
-                equations = _normal_equations(others[is_hot], stars[is_hot])
-                parts.append(_result(ids[is_hot], n_used, False, equations))
-                ids, others, stars = ids[~is_hot], others[~is_hot], stars[~is_hot]
-            parts.append(_result(ids, n_used, True, problem.fit(others, stars)))
-        return pa.Table.from_batches(parts)
-
-    def solve_hot(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_used = equations = 0
-        for batch in parts:
-            hot_id = values(batch, "id")[:1]
-            n_used += values(batch, "n_used").sum()
-            equations += matrix(batch, "numbers", -1, problem.size, problem.size + 1).sum(axis=0)
-        yield _result(hot_id, n_used, True, problem.solve(equations[None], n_used))
-
-    def store(rows: DataFrame) -> DataFrame:
-        return materialize(rows.selectExpr(f"id AS {key}", "n_used", "numbers AS features"), key)
-
-    addressed = shards.address(fixed.select(other, "features"), other)
-    results = shards.apply(solve_shard, _SCHEMA, addressed)
-    if not hot_ids:
-        return store(results)
-    results = materialize(results, "equations")
-    hot = results.where("NOT is_solved").groupBy("id").applyInArrow(solve_hot, _SCHEMA)
-    solved = store(results.where("is_solved").unionByName(hot))
-    discard(results)
-    return solved
-
-
-def sweep_in_one_shard(
-    ratings: DataFrame, users: DataFrame, problem: LeastSquares, sweeps: int
-) -> list[DataFrame]:
-    """The stored users and movies after some sweeps over ratings that fit one shard.
-
-    These are the half-steps of ``solve_side``, movies first, without the shuffles in between.
-    """
-
-    def sweep(rows: pa.Table, start: pa.Table) -> pa.Table:
-        ids = {key: np.unique(values(rows, key)) for key in PAIR}
-        start = start.sort_by("user_id")
-        features = {"user_id": matrix(start, "features", -1, problem.size)}
-        turns = [
-            (key, other, list(_by_count(rows, pa.chunked_array([ids[other]]), key, other, problem)))
-            for key, other in (PAIR[::-1], PAIR)
-        ]
-        for key, other, batches in turns * sweeps:
-            solved = features[key] = np.empty((len(ids[key]), len(problem.penalties), problem.size))
-            for own, partners, stars in batches:
-                others = _gathered(features[other], partners)
-                solved[np.searchsorted(ids[key], own)] = problem.fit(others, stars)
-        sides = [[[key] * len(ids[key]), ids[key], list_column(features[key])] for key in PAIR]
-        return pa.concat_tables(pa.table(side, ["key", "id", "features"]) for side in sides)
-
-    ratings = ratings.select(*PAIR, "rating")
-    tables = [rows.withColumn("shard", F.lit(0)) for rows in (ratings, users)]
-    both = apply_per_task(tables, "shard", 1, sweep, "key string, id long, features array<double>")
-    both = materialize(both, "vectors")
-    return [both.where(f"key = '{key}'").selectExpr(f"id AS {key}", "features") for key in PAIR]
-
-
-def _by_count(
-    ratings: pa.Table, known: pa.ChunkedArray, key: str, other: str, problem: LeastSquares
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of ids with n ratings each: ids, their partners' places in ``known``, and stars."""
-    vector = pc.index_in(ratings[other], known.combine_chunks())
-    used = ratings.append_column("vector", vector).filter(vector.is_valid())
-    used = used.sort_by([(key, "ascending"), (other, "ascending")])
-    vector, stars = values(used, "vector"), values(used, "rating").astype(np.float64)
-    ids, starts, counts = np.unique(values(used, key), return_index=True, return_counts=True)
-
-    for count in np.flatnonzero(np.bincount(counts)):
-        alike = np.flatnonzero(counts == count)
-        per_id = len(problem.penalties) * problem.size * max(count, problem.size)
-        for part in slices(len(alike), _NUMBERS_AT_ONCE // per_id):
-            rows = starts[alike[part], None] + np.arange(count)
-            yield ids[alike[part]], vector[rows], stars[rows][:, None, :, None]
-
-
-def _gathered(features: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    return features[partners].transpose(0, 2, 3, 1)
-
-
-def _normal_equations(others: np.ndarray, stars: np.ndarray) -> np.ndarray:
+def normal_equations(others: np.ndarray, stars: np.ndarray) -> np.ndarray:
+    """X'X beside X'y, for each id of a batch."""
     return np.concatenate([others @ others.mT, others @ stars], axis=-1)
 
 
@@ -186,15 +97,4 @@ def _solve_nonnegative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
             return np.maximum(solution, 0).reshape(shape)
         free ^= restless if attempt < size else restless & (restless.cumsum(axis=-1) == 1)
         gram, target, free, unsettled = (part[again] for part in (gram, target, free, unsettled))
-    raise ValueError(f"{len(unsettled)} non-negative vectors still move after {_MAX_PIVOTS} steps")
-
-
-def _result(ids: np.ndarray, n_used: int, is_solved: bool, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "id": ids,
-            "n_used": np.full(len(ids), n_used, dtype=np.int64),
-            "is_solved": np.full(len(ids), is_solved),
-            "numbers": list_column(numbers),
-        }
-    )
+    raise np.linalg.LinAlgError(f"non-negative vectors still move after {_MAX_PIVOTS} steps")

@@ -1,38 +1,39 @@
 """Second-order factorisation machines (Rendle, 2010) whose parameters are tables keyed by id.
 
 Over a user and a movie alone such a machine is matrix factorisation with biases, so both models
-are here, and both learn one rating at a time. The intercept is the training mean. An unseen id
-contributes nothing.
+are here, and both learn one rating at a time. With further features it learns from gradient sums.
+The intercept is the training mean. An unseen id contributes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import MOVIES, Side
-from starcast.functions.arrays import values
 from starcast.functions.stars import clip, number
 from starcast.functions.vectors import dot
-from starcast.models.descent import Descent, Field, descend, uniform_start
-from starcast.models.histories import pooled_by_user
-from starcast.models.stratified import Schedule, descend_in_blocks
+from starcast.models.cells import Schedule
+from starcast.models.starts import uniform_start
+from starcast.models.stratified import Plan, Vectors, by_descent
+from starcast.models.synchronous import Descent, Field, descend_on_sums
 from starcast.models.training import Training
 from starcast.operators.history import with_previous_movie
 from starcast.scratch import materialize
 
-_ID_FIELDS = (Field("user_id"), Field("movie_id"))
+ID_FIELDS = (Field("user_id"), Field("movie_id"))
+# The context tells much of what the ids do, so its features have to earn their place.
+_ID_PENALTY, _CONTEXT_PENALTY = 1, 50
 _CONTEXT_FIELDS = (
-    *_ID_FIELDS,
-    Field("movie_id", pooled=True),
-    Field("previous_key", weight="previous_weight"),
-    Field("time_key", weight="time_weight"),
+    Field("user_id", penalty=_ID_PENALTY),
+    Field("movie_id", penalty=_ID_PENALTY),
+    Field("movie_id", pooled=True, penalty=_CONTEXT_PENALTY),
+    Field("previous_key", weight="previous_weight", penalty=_CONTEXT_PENALTY),
+    Field("time_key", weight="time_weight", penalty=_CONTEXT_PENALTY),
 )
 
 
@@ -62,15 +63,23 @@ class MachineSettings:
 
 BIASED_MF = MachineSettings(size=100, passes=30, step=0.001, peak_step=0.001, penalty=0.001)
 FM = MachineSettings(size=20, passes=40, step=0.001, peak_step=0.04, penalty=0.06)
+# These steps are Adam's, one per pass over all ratings.
+IN_CONTEXT = MachineSettings(
+    size=8, passes=20, step=0.04, peak_step=0.25, penalty=0.05, start_spread=0.05
+)
 
 
 @dataclass(frozen=True)
 class Machine:
-    """A fitted machine. Each table holds ``features``: the vector, followed by the bias."""
+    """A fitted machine. Each table holds ``features``: the vector, followed by the bias.
+
+    A pooled field averages over each user's rows of ``histories``.
+    """
 
-    training: Training
+    intercept: float | None
     size: int
     tables: dict[Field, DataFrame]
+    histories: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, clipped to the star range, to rows that hold the fields' columns."""
@@ -87,52 +96,46 @@ class Machine:
             terms.append(weights[name] * F.col(name)[self.size])
         for a, b in combinations(weights, 2):
             terms.append(weights[a] * weights[b] * dot(a, b, self.size))
-        estimate = sum((F.coalesce(term, number(0)) for term in terms), number(self.training.mean))
+        estimate = sum((F.coalesce(term, number(0)) for term in terms), number(self.intercept))
         return joined.withColumn("prediction", estimate).select(
             *rows.columns, clip("prediction").alias("prediction")
         )
 
     def _pooled(self, field: Field, table: DataFrame) -> DataFrame:
         """Per user: the mean parameters of the pooled ids, and the dot products among them."""
-        users = pooled_by_user(self.training.ratings.join(table, field.key), self.size)
-        return materialize(users.drop("length"), "histories")
-
-
-def fit_machine(
-    training: Training, examples: DataFrame, fields: Sequence[Field], settings: MachineSettings
-) -> Machine:
-    """Fit a machine to ``examples``: the training ratings with the columns of the fields."""
+        mean = F.array(*(F.avg(F.col("features")[place]) for place in range(self.size + 1)))
+        own_squares = F.avg(dot("features", "features", self.size)) / F.count("*")
+        entries = self.histories.join(table, field.key)
+        users = entries.groupBy("user_id").agg(mean.alias("mean"), own_squares.alias("own_squares"))
+        within = (dot("mean", "mean", self.size) - F.col("own_squares")) / 2
+        return materialize(users.select("user_id", "mean", within.alias("within")), "histories")
 
-    def start(index: int, rows: pa.Table) -> np.ndarray:
-        vectors = settings.first_vectors(index, values(rows, fields[index].key))
-        return np.column_stack([vectors, np.zeros(len(vectors))])
 
-    descent = Descent(
-        settings.size, settings.steps(), training.mean or 0.0, settings.penalty, seed=settings.seed
-    )
-    tables = descend(examples, training.size, fields, start, descent)
-    return Machine(training, settings.size, tables)
-
-
-def predict_by_ids(training: Training, pairs: DataFrame, settings: MachineSettings) -> DataFrame:
+@by_descent
+def predict_by_ids(training: Training, settings: MachineSettings) -> Plan:
     """A machine over the user and the movie, such as ``BIASED_MF`` or ``FM``."""
 
     def start(side: Side, ids: np.ndarray, means: np.ndarray) -> np.ndarray:
         return settings.first_vectors(int(side == MOVIES), ids)
 
+    def predict(vectors: Vectors, pairs: DataFrame) -> DataFrame:
+        return Machine(training.mean, settings.size, dict(zip(ID_FIELDS, vectors))).predict(pairs)
+
     steps, intercept = [[step] for step in settings.steps()], training.mean or 0.0
     schedule = Schedule(settings.size, steps, start, intercept, settings.penalty, settings.seed)
-    (tables,) = descend_in_blocks(training, schedule)
-    return Machine(training, settings.size, dict(zip(_ID_FIELDS, tables))).predict(pairs)
+    return Plan(schedule, predict)
 
 
 def predict_in_context(
-    training: Training, pairs: DataFrame, settings: MachineSettings = FM
+    training: Training,
+    pairs: DataFrame,
+    settings: MachineSettings = IN_CONTEXT,
+    shards: int | None = None,
 ) -> DataFrame:
     """A machine that also sees the user's rated movies, the time and the movie rated before.
 
     Training ratings need ``rating_id`` and ``rated_at``, pairs ``rated_at``. Besides the prediction
-    this adds ``n_history`` and ``previous_movie_id``.
+    this adds ``n_history`` and ``previous_movie_id``. The number of ``shards`` changes no result.
     """
     time = _time_feature(training.ratings)
 
@@ -146,8 +149,15 @@ def predict_in_context(
             time.alias("time_weight"),
         )
 
+    def start(field: int, ids: np.ndarray) -> np.ndarray:
+        return np.pad(settings.first_vectors(field, ids), [(0, 0), (0, 1)])
+
     examples = describe(training.ratings).drop("rating_id", "rated_at", "previous_movie_id")
-    machine = fit_machine(training, materialize(examples, "examples"), _CONTEXT_FIELDS, settings)
+    examples = materialize(examples, "examples")
+    intercept = training.mean or 0.0
+    descent = Descent(settings.size, settings.steps(), start, intercept, settings.penalty)
+    tables = descend_on_sums(examples, training.size, _CONTEXT_FIELDS, descent, shards)
+    machine = Machine(training.mean, settings.size, tables, training.ratings)
     counts = training.users.selectExpr("user_id", "n_ratings AS n_history")
     rows = machine.predict(materialize(describe(pairs), "described-pairs"))
     rows = rows.join(counts, "user_id", "left").fillna(0, "n_history")

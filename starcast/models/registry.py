@@ -15,7 +15,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import MOVIES, USERS
+from starcast.columns import MOVIES, PAIR, USERS
 from starcast.models.als import AlsSettings, predict_als
 from starcast.models.baseline import BiasSettings, predict_baseline
 from starcast.models.direct import DIRECT_MODELS, direct_scores, predict_direct
@@ -24,7 +24,9 @@ from starcast.models.machine import BIASED_MF, FM, predict_by_ids
 from starcast.models.ridge import PENALTY, predict_ridge
 from starcast.models.sgd import predict_sgd
 from starcast.models.slope_one import predict_slope_one
+from starcast.models.stratified import descend
 from starcast.models.training import Predictor, Training, rescaled
+from starcast.operators.normalization import recover
 from starcast.parallel import run_each
 from starcast.scratch import lasting_tables, materialize, temporary_tables
 
@@ -33,10 +35,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A predictor together with its parameters."""
+    """A predictor with its parameters. If it ``is_rescaled``, it runs on deviation-free ratings."""
 
     predictor: Predictor
     parameters: Mapping[str, object] = field(default_factory=dict)
+    is_rescaled: bool = False
 
     @classmethod
     def of_estimator(cls, estimator: Estimator) -> Model:
@@ -49,7 +52,8 @@ class Model:
         return cls(fit_and_predict)
 
     def predict(self, training: Training, pairs: DataFrame) -> DataFrame:
-        return self.predictor(training, pairs, **self.parameters)
+        predictor = rescaled(self.predictor) if self.is_rescaled else self.predictor
+        return predictor(training, pairs, **self.parameters)
 
     def using(self, **parameters: object) -> Model:
         """The same model with some parameters, or fields of its ``settings``, set or changed."""
@@ -59,16 +63,22 @@ class Model:
                 merged["settings"] = replace(merged["settings"], **{name: value})
             else:
                 merged[name] = value
-        return Model(self.predictor, merged)
+        return replace(self, parameters=merged)
 
     def describe(self) -> str:
         """The predictor and its parameters as text, which is stored with its fold predictions."""
         name = getattr(self.predictor, "__qualname__", type(self.predictor).__name__)
-        return f"{name}({', '.join(f'{k}={v!r}' for k, v in sorted(self.parameters.items()))})"
+        text = f"{name}({', '.join(f'{k}={v!r}' for k, v in sorted(self.parameters.items()))})"
+        return f"rescaled {text}" if self.is_rescaled else text
+
+    @property
+    def is_described(self) -> bool:
+        """Whether its description tells it from others, as that of a lambda or closure does not."""
+        return "<" not in getattr(self.predictor, "__qualname__", "<object>")
 
     def rescaled(self) -> Model:
         """The same model run on deviation-free ratings."""
-        return Model(rescaled(self.predictor), self.parameters)
+        return replace(self, is_rescaled=True)
 
 
 DIRECT_SCORERS = {name: Model(predict_direct, {"scorer": name}) for name in DIRECT_MODELS}
@@ -91,6 +101,7 @@ STANDARD_MODELS = {
     **{f"{name}_rescaled": model.rescaled() for name, model in _FITTED.items()},
     **DIRECT_SCORERS,
 }
+NEIGHBOUR_MODELS = {name: model for name, model in STANDARD_MODELS.items() if "knn" in name}
 
 
 def configured(
@@ -101,29 +112,54 @@ def configured(
 
 
 def work_groups(models: Mapping[str, Model]) -> list[dict[str, Model]]:
-    """The models in groups that run as one job: the direct scorers together, any other alone."""
-    groups: dict[str | None, dict[str, Model]] = {}
+    """The models in groups that run as one job.
+
+    The direct scorers share their joins, and models that descend on the same ratings share their
+    stages. Any other runs alone.
+    """
+    groups: dict[object, dict[str, Model]] = {}
     for name, model in models.items():
-        groups.setdefault(None if DIRECT_SCORERS.get(name) == model else name, {})[name] = model
+        if DIRECT_SCORERS.get(name) == model:
+            key = predict_direct
+        else:
+            key = (descend, model.is_rescaled) if hasattr(model.predictor, "plan") else name
+        groups.setdefault(key, {})[name] = model
     return list(groups.values())
 
 
 def predict_group(training: Training, pairs: DataFrame, group: Mapping[str, Model]) -> DataFrame:
     """``pairs`` with ``members``: the prediction of each model of one of the ``work_groups``."""
-    if len(group) == 1:
-        (model,) = group.values()
-        rows, columns = model.predict(training, pairs), ["prediction"]
+    first, *others = group.values()
+    if not others:
+        rows, columns = first.predict(training, pairs), ["prediction"]
+    elif hasattr(first.predictor, "plan"):
+        columns = [f"_member_{number}" for number in range(len(group))]
+        rows = _descend_together(training, pairs, dict(zip(columns, group.values())))
     else:
         rows, columns = direct_scores(training, pairs, list(group)), list(group)
     return rows.select(*pairs.columns, F.array(*columns).cast("array<double>").alias("members"))
 
 
+def predict_side_by_side(
+    training: Training, pairs: DataFrame, models: Mapping[str, Model]
+) -> DataFrame:
+    """Distinct ``pairs`` with a column of predictions per model."""
+
+    def predict(name: str) -> DataFrame:
+        return models[name].predict(training, pairs).withColumnRenamed("prediction", name)
+
+    rows, *others = run_each(training.spark, predict, models)
+    for name, other in zip(list(models)[1:], others):
+        rows = rows.join(other.select(*PAIR, name), PAIR)
+    return rows
+
+
 def run_models(
     training: Training, pairs: DataFrame, models: Mapping[str, Model]
 ) -> tuple[list[DataFrame], dict[str, float]]:
     """Stored tables of ``pairs`` with ``model`` and ``prediction``, and each model's seconds.
 
-    The models run side by side, so their times overlap; the direct scorers share one time.
+    The models run side by side, so their times overlap; those of a work group share one time.
     """
     seconds = {}
 
@@ -140,3 +176,16 @@ def run_models(
         return rows.select(*pairs.columns, named.alias("model", "prediction"))
 
     return run_each(training.spark, run, work_groups(models)), seconds
+
+
+def _descend_together(training: Training, rows: DataFrame, models: dict[str, Model]) -> DataFrame:
+    """Add a column per model, each as that model alone would predict it."""
+    (is_rescaled,) = {model.is_rescaled for model in models.values()}
+    learned_on = training.rescaled if is_rescaled else training
+    plans = [model.predictor.plan(learned_on, **model.parameters) for model in models.values()]
+    fitted = descend(learned_on, [plan.schedule for plan in plans])
+    for name, plan, vectors in zip(models, plans, fitted):
+        rows = plan.predict(vectors, rows)
+        rows = recover(rows, training.users) if is_rescaled else rows
+        rows = rows.withColumnRenamed("prediction", name)
+    return rows

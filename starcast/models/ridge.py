@@ -11,16 +11,16 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import MOVIES, PAIR, USERS, Side
+from starcast.columns import MOVIES, PAIR, USERS
 from starcast.functions.stars import clip
 from starcast.functions.vectors import uniform_vector
+from starcast.models.alternation import alternate, lay_out
 from starcast.models.factors import Factors
-from starcast.models.least_squares import LeastSquares, solve_side
+from starcast.models.least_squares import LeastSquares
 from starcast.models.shards import Shards
 from starcast.models.training import Training
 from starcast.operators.evaluation import macro_rmse
 from starcast.operators.keyed import small_table, union_all
-from starcast.parallel import run_each
 from starcast.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
@@ -68,17 +68,6 @@ class RidgeFit:
         return [trial for trial, errors in enumerate(self.errors) if len(errors) == turn]
 
 
-def shard_both_sides(training: Training, width: int) -> dict[Side, Shards]:
-    """The ratings sharded by user and by movie, ready for repeated half-steps."""
-
-    def shard(side: Side) -> Shards:
-        shards = Shards(training.ratings.select(*PAIR, "rating"), side, training.size, width)
-        shards.keep_routes(side.other.key)
-        return shards
-
-    return {shards.side: shards for shards in run_each(training.spark, shard, (USERS, MOVIES))}
-
-
 def fit_ridge(
     training: Training,
     penalties: Sequence[float] = (PENALTY,),
@@ -92,7 +81,8 @@ def fit_ridge(
     lowers the training error, the clipped RMSE by movie, by no more than ``tolerance``.
     """
     problem = LeastSquares(size, tuple(penalties))
-    shards = shard_both_sides(training, len(penalties) * size)
+    ratings, width = training.ratings.select(*PAIR, "rating"), len(penalties) * size
+    layout, shards = lay_out(training, width), Shards(ratings, USERS, training.size, width)
     start = F.flatten(F.array_repeat(uniform_vector("movie_id", size, seed), len(penalties)))
     movies = materialize(training.movies.select("movie_id", start.alias("features")), "start")
     vectors = {MOVIES: movies}
@@ -100,10 +90,10 @@ def fit_ridge(
     running, made = set(range(len(penalties))), [movies]
 
     for turn, side in enumerate(cycle((USERS, MOVIES)), start=1):
-        vectors[side] = solve_side(shards[side], vectors[side.other], problem)
+        vectors[side] = alternate(layout, side, vectors[side.other], problem)
         made.append(vectors[side])
         factors = Factors(vectors[USERS], vectors[MOVIES], size, len(penalties))
-        errors = dict(macro_rmse(factors.score_trials(shards[USERS]), "trial").collect())
+        errors = dict(macro_rmse(factors.score_trials(shards), "trial").collect())
         for trial in sorted(running):
             history, error = fit.errors[trial], errors.get(trial, math.nan)
             log.info("ridge penalty %g, turn %d: error %.6f", penalties[trial], turn, error)
@@ -137,6 +127,6 @@ def refresh_factors(
 ) -> Factors:
     """New user vectors from saved movie vectors, then new movie vectors from those."""
     problem = LeastSquares(size, (penalty,))
-    shards = shard_both_sides(training, size)
-    users = solve_side(shards[USERS], movies, problem)
-    return Factors(users, solve_side(shards[MOVIES], users, problem), size)
+    layout = lay_out(training, size)
+    users = alternate(layout, USERS, movies, problem)
+    return Factors(users, alternate(layout, MOVIES, users, problem), size)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from starcast.columns import MOVIES, PAIR, USERS, Side
 from starcast.functions.stars import rmse
 from starcast.functions.vectors import dot
-from starcast.models.descent import uniform_start
+from starcast.models.cells import Schedule
 from starcast.models.factors import Factors
-from starcast.models.stratified import Schedule, descend_in_blocks
+from starcast.models.starts import uniform_start
+from starcast.models.stratified import Plan, Vectors, by_descent, descend, descend_pass_by_pass
 from starcast.models.training import Training
 
 log = logging.getLogger(__name__)
@@ -86,31 +87,45 @@ def fit_sgd(
     training: Training, steps: Sequence[float], settings: SgdSettings, record_errors: bool = False
 ) -> SgdFit:
     """Fit one model per initial step size, all in the same Spark stages."""
-    mean, size, is_flat = training.mean, settings.size, settings.start == "global_mean"
+    schedule, errors = _schedule(training.mean, steps, settings), []
+    if not record_errors:
+        return _fit_of(*descend(training, [schedule]), training, len(steps), settings)
+    for vectors in descend_pass_by_pass(training, schedule):
+        fit = _fit_of(vectors, training, len(steps), settings)
+        predicted = fit.predict(training.ratings.select(*PAIR, "rating"))
+        by_trial = dict(predicted.groupBy("trial").agg(rmse()).collect())
+        errors.append([by_trial.get(trial) for trial in range(len(steps))])
+        log.info("gradient descent, pass %d: training error %s", len(errors), errors[-1])
+    return replace(fit, errors=errors)
+
+
+@by_descent
+def predict_sgd(training: Training, step: float = STEP, **settings: object) -> Plan:
+    """The unclipped dot product; ``settings`` are the fields of ``SgdSettings``."""
+    chosen = SgdSettings(**settings)
+
+    def predict(vectors: Vectors, pairs: DataFrame) -> DataFrame:
+        return _fit_of(vectors, training, 1, chosen).predict(pairs).drop("trial")
+
+    return Plan(_schedule(training.mean, [step], chosen), predict)
+
+
+def _schedule(mean: float | None, steps: Sequence[float], settings: SgdSettings) -> Schedule:
+    is_flat = settings.start == "global_mean"
     # Equal entries get equal updates, and the vector's length follows the same rule as a vector of
     # one entry. Only that number is fitted and shuffled; it is spread over the entries afterwards.
     fitted = replace(settings, size=1) if is_flat else settings
-    spread = f"flatten(transform(features, length -> array_repeat(length / sqrt({size}), {size})))"
 
     def start(side: Side, ids: np.ndarray, means: np.ndarray) -> np.ndarray:
-        return fitted.first_vectors(side, ids, np.full(len(ids), mean) if is_flat else means)
+        return fitted.first_vectors(side, ids, np.full(len(ids), mean or 0.0) if is_flat else means)
 
     by_pass = [[s / settings.decay ** (p + 1) for s in steps] for p in range(settings.passes)]
-    schedule, errors = Schedule(fitted.size, by_pass, start, seed=settings.seed), []
-    for tables in descend_in_blocks(training, schedule, every_pass=record_errors):
-        if is_flat:
-            tables = [table.withColumn("features", F.expr(spread)) for table in tables]
-        fit = SgdFit(Factors(*tables, size, len(steps)), errors, settings, mean)
-        if record_errors:
-            predicted = fit.predict(training.ratings.select(*PAIR, "rating"))
-            by_trial = dict(predicted.groupBy("trial").agg(rmse()).collect())
-            errors.append([by_trial.get(trial) for trial in range(len(steps))])
-            log.info("gradient descent, pass %d: training error %s", len(errors), errors[-1])
-    return fit
-
-
-def predict_sgd(
-    training: Training, pairs: DataFrame, step: float = STEP, **settings: object
-) -> DataFrame:
-    """The unclipped dot product; ``settings`` are the fields of ``SgdSettings``."""
-    return fit_sgd(training, [step], SgdSettings(**settings)).predict(pairs).drop("trial")
+    return Schedule(fitted.size, by_pass, start, seed=settings.seed)
+
+
+def _fit_of(vectors: Vectors, training: Training, trials: int, settings: SgdSettings) -> SgdFit:
+    size = settings.size
+    if settings.start == "global_mean":
+        entries = f"transform(features, length -> array_repeat(length / sqrt({size}), {size}))"
+        vectors = [table.withColumn("features", F.flatten(F.expr(entries))) for table in vectors]
+    return SgdFit(Factors(*vectors, size, trials), [], settings, training.mean)

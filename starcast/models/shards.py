@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR, Side
-from starcast.scratch import materialize
 from starcast.tasks import apply_per_task, task_count
 
 # A shard of r ratings may need a vector for each of them. These bound r times the vector's width.
@@ -23,20 +22,20 @@ _MOST_NUMBERS = 50_000_000
 _NARROWEST = 25
 
 
+def shard_count(spark: SparkSession, n_ratings: int, width: int) -> int:
+    """The number of tasks for ratings whose ids have ``width`` numbers each."""
+    return task_count(spark, n_ratings * max(width, _NARROWEST), _FEWEST_NUMBERS, _MOST_NUMBERS)
+
+
 class Shards:
     """Rows with a ``shard`` column: all rows of an id of ``side`` stay together, unless it is hot.
 
     An id is hot if it alone outweighs an average shard, so there are fewer hot ids than shards.
-    Their rows are salted over all shards. Work whose result depends on the sharding names a fixed
-    number of ``cores``, so that it does not depend on the cluster.
+    Their rows are salted over all shards.
     """
 
-    def __init__(
-        self, rows: DataFrame, side: Side, total: int, width: int, cores: int | None = None
-    ):
-        self.side = side
-        numbers = total * max(width, _NARROWEST)
-        self.count = task_count(rows.sparkSession, numbers, _FEWEST_NUMBERS, _MOST_NUMBERS, cores)
+    def __init__(self, rows: DataFrame, side: Side, total: int, width: int):
+        self.count = shard_count(rows.sparkSession, total, width)
         self.hot_ids = []
         if self.count > 1:
             sizes = rows.groupBy(side.key).count()
@@ -45,22 +44,13 @@ class Shards:
         is_hot = F.col(side.key).isin(self.hot_ids)
         spread = F.when(is_hot, F.xxhash64(*PAIR)).otherwise(F.xxhash64(side.key))
         self.rows = rows.withColumn("shard", F.pmod(spread, F.lit(self.count)).cast("int"))
-        self._routes: dict[str, DataFrame] = {}
-
-    def keep_routes(self, key: str) -> None:
-        """Store which shard needs which ids, for a loop that sends vectors again and again."""
-        if key not in self._routes:
-            self._routes[key] = materialize(self._needs(key), "routes")
 
     def address(self, vectors: DataFrame, key: str) -> DataFrame:
         """A copy of each row of ``vectors`` for every shard whose rows mention its ``key``."""
-        routes = self._routes[key] if key in self._routes else self._needs(key)
+        routes = self.rows.select("shard", key).distinct()
         # Spark takes an array for one number when it guesses sizes, so it must not choose here.
         return routes.hint("shuffle_hash").join(vectors, key)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *addressed: DataFrame) -> DataFrame:
         """Run ``work`` on each shard's rows and any rows addressed to it, one task per shard."""
         return apply_per_task([self.rows, *addressed], "shard", self.count, work, schema)
-
-    def _needs(self, key: str) -> DataFrame:
-        return self.rows.select("shard", key).distinct()

@@ -2,275 +2,251 @@
 
 Users and movies are each hashed into B blocks. The B cells of a *stratum* share no id, so they are
 learned side by side, and B strata make a pass. Inside a cell, ratings that share no id are learned
-in one array operation. Both only choose an order: the result is that of visiting the ratings one by
-one. B follows from the size of the data alone, never from the cluster.
+in one array operation, a *wave*. Both only choose an order: the result is that of visiting the
+ratings one by one. B follows from the size of the data alone, never from the cluster.
 
-An id with very many ratings would make all others wait for it. Such a *hot* id is counted, and its
-ratings are dealt to copies that learn like ids of their own. After each pass the copies are merged,
-first within each task and then across tasks.
+Cells and waves are laid out once. Between strata each task hands its block of movies to its
+neighbour, as one packed array. A pass begins with the stratum on which the one before it ended, so
+it takes B - 1 stages, and several models can share them.
+
+An id with very many ratings would make all others wait for it. The ratings of such a *hot* id are
+dealt to copies that learn like ids of their own, and whose changes are merged at every hand-over.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, wraps
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import MOVIES, PAIR, USERS, Side
-from starcast.functions.arrays import flat_values, list_column, matrix, slices, stable_order, values
-from starcast.models.training import Training
+from starcast.columns import MOVIES, PAIR, SIDES, USERS, Side
+from starcast.functions.arrays import list_column, values
+from starcast.models.cells import Cell, Members, Schedule, merge_copies
+from starcast.models.layout import Inbox, Layout, Letter, Step, by_block
+from starcast.models.training import Predictor, Training, shared
 from starcast.operators.keyed import lookup, union_all
 from starcast.parallel import run_each
-from starcast.scratch import discard, materialize
-from starcast.tasks import apply_per_task, map_batches
+from starcast.scratch import discard
 
-# The ratings that an id may have in one cell, on average, before it counts as hot.
+# An id is hot beyond so many ratings, or a quarter of that in each of the cells that it meets.
 RATINGS_PER_COPY = 1024
 
+_FEWEST_BLOCKS, _PLANNED_BLOCKS = 2, 4
+_SMALLEST_BLOCK_RATINGS = 40_000
 _CELL_RATINGS = 400_000
 _BLOCK_NUMBERS = 25_000_000
-_STRATA_PER_PLAN = 8
-_SIDES = (USERS, MOVIES)
-_ID = ["side", "id", "n_copies"]
 _EACH_COPY = "explode(sequence(0, n_copies - 1)) AS copy"
-# The ``trace`` of a hot id's copy is what it has changed in this pass, and under what load.
-_SCHEMA = "side int, id bigint, n_copies int, copy int, numbers array<float>, trace array<float>"
-_SUMS_SCHEMA = "side int, id bigint, n_copies int, sums array<double>"
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """``steps[p][t]`` is the step size of pass p in trial t. Without an intercept, no biases.
+class Vectors(NamedTuple):
+    """``(id, features)`` of each side: per trial the vector, followed by any bias."""
 
-    ``start`` gives the first vectors of one side from the ids and their mean ratings.
-    """
+    users: DataFrame
+    movies: DataFrame
 
-    size: int
-    steps: Sequence[Sequence[float]]
-    start: Callable[[Side, np.ndarray, np.ndarray], np.ndarray]
-    intercept: float | None = None
-    penalty: float = 0.0
-    seed: int = 0
 
-    @property
-    def shape(self) -> tuple[int, int]:
-        """Trials and entries. With biases, users end in (bias, 1) and movies in (1, bias)."""
-        return len(self.steps[0]), self.size + 2 * (self.intercept is not None)
+class Plan(NamedTuple):
+    """How a model learns, and how it then adds a ``prediction`` to pairs."""
 
+    schedule: Schedule
+    predict: Callable[[Vectors, DataFrame], DataFrame]
 
-class Vectors(NamedTuple):
-    """``(id, features)`` of each side: per trial the vector, followed by any bias."""
 
-    users: DataFrame
-    movies: DataFrame
+class _Visit(NamedTuple):
+    """A stage: the passes that it makes over a stratum, and the stratum that comes next."""
 
+    stratum: int
+    passes: tuple[int, ...]
+    then: int
 
-def block_count(n_ratings: int, n_numbers: int) -> int:
-    """Enough blocks to bound both the ratings of a cell and the parameters of a block."""
-    for_ratings = math.ceil(math.sqrt(n_ratings / _CELL_RATINGS))
-    return max(1, for_ratings, math.ceil(n_numbers / _BLOCK_NUMBERS))
 
+def by_descent(plan: Callable[..., Plan]) -> Predictor:
+    """Make a predictor ``(training, pairs, ...)`` of a function ``(training, ...)`` that plans it.
 
-def descend_in_blocks(
-    training: Training, schedule: Schedule, every_pass: bool = False
-) -> Iterator[Vectors]:
-    """The stored vectors after the last pass, or after each; the next one frees the one before."""
-    n_ids = sum(census.n_ids for census in run_each(training.spark, training.census, _SIDES))
-    blocks = block_count(training.size, n_ids * math.prod(schedule.shape))
-    cells, state = lay_out(training, blocks, schedule.seed)
-    if blocks > 1:
-        cells = materialize(cells.repartition("stratum", "task"), "cells", "stratum")
-    kept: list[DataFrame] = []
-
-    def store(rows: DataFrame) -> DataFrame:
-        kept.append(materialize(rows, "descent"))
-        discard(*kept[:-1])
-        del kept[:-1]
-        return kept[0]
-
-    def visit(rows: DataFrame, stratum: int, passes: slice) -> DataFrame:
-        def learn(ratings: pa.Table, held: pa.Table) -> pa.Table:
-            return _learn_cell(ratings, held, schedule, passes, holds_all_copies=blocks == 1)
-
-        task = F.pmod(_block("id", "copy", blocks) - F.col("side") * stratum, F.lit(blocks))
-        tables = [cells.where(F.col("stratum") == stratum), rows.withColumn("task", task)]
-        return apply_per_task(tables, "task", blocks, learn, _SCHEMA)
-
-    # A single block needs no exchange between passes, so one task may make them all.
-    n_passes = len(schedule.steps)
-    for passes in slices(n_passes, 1 if every_pass or blocks > 1 else n_passes):
-        for strata in slices(blocks, _STRATA_PER_PLAN):
-            for stratum in range(blocks)[strata]:
-                state = visit(state, stratum, passes)
-            state = store(state)
-        if blocks > 1 and any(_has_hot_ids(training, side, blocks) for side in _SIDES):
-            state = store(state.where("n_copies = 1").union(_merged_copies(state, schedule)))
-        if every_pass or passes.stop == n_passes:
-            yield Vectors(*(_features(state, side, schedule) for side in _SIDES))
-    discard(cells)
-
-
-def lay_out(training: Training, blocks: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The ratings with their ``stratum``, ``task`` and ``turn``, and a row per copy of each id."""
-    ratings, ids = training.ratings.select(*PAIR, "rating"), []
-    n_copies = F.ceil(F.col("n_ratings") / (RATINGS_PER_COPY * blocks)).cast("int")
-    for number, side in enumerate(_SIDES):
-        counted = training.of_side(side).withColumn("n_copies", n_copies)
+    It keeps that function as ``plan``, so that several such models can be learned together.
+    """
+
+    @wraps(plan)
+    def predict(training: Training, pairs: DataFrame, *args: object, **named: object) -> DataFrame:
+        schedule, finish = plan(training, *args, **named)
+        return finish(*descend(training, [schedule]), pairs)
+
+    predict.plan = plan
+    return predict
+
+
+def block_count(n_ratings: int, n_numbers: int) -> int:
+    """Enough blocks to share out the work, and to bound both a cell and a block's parameters."""
+    planned = min(_PLANNED_BLOCKS, math.ceil(n_ratings / _SMALLEST_BLOCK_RATINGS))
+    for_ratings = math.ceil(math.sqrt(n_ratings / _CELL_RATINGS))
+    return max(_FEWEST_BLOCKS, planned, for_ratings, math.ceil(n_numbers / _BLOCK_NUMBERS))
+
+
+def strata_of_pass(number: int, blocks: int) -> list[int]:
+    """The strata in the order in which a pass visits them."""
+    return [(place - number) % blocks for place in range(blocks)]
+
+
+def descend(training: Training, schedules: Sequence[Schedule]) -> list[Vectors]:
+    """The stored vectors of each schedule. Those with the same grid run in the same stages."""
+    by_grid: dict[Layout, dict[int, Schedule]] = {}
+    for number, schedule in enumerate(schedules):
+        by_grid.setdefault(_grid_for(training, schedule), {})[number] = schedule
+
+    fitted = {}
+    for grid, running in by_grid.items():
+        mail, done = _first_mail(grid, running), 0
+        for number, schedule in sorted(running.items(), key=lambda item: len(item[1].steps)):
+            visits = _overlapping_visits(len(schedule.steps), grid.count)
+            mail, done = grid.relay(mail, _steps(visits[done:], running)), len(visits)
+            fitted[number] = _vectors(grid, mail, number, schedule)[1]
+            running = {other: rest for other, rest in running.items() if other != number}
+        discard(mail)
+    return [fitted[number] for number in range(len(schedules))]
+
+
+def descend_pass_by_pass(training: Training, schedule: Schedule) -> Iterator[Vectors]:
+    """The stored vectors after each pass; the next ones free those before."""
+    grid, running = _grid_for(training, schedule), {0: schedule}
+    mail, outdated = _first_mail(grid, running), []
+    for number in range(len(schedule.steps)):
+        strata = strata_of_pass(number, grid.count)
+        visits = [_Visit(now, (number,), then) for now, then in pairwise([*strata, strata[-1]])]
+        mail = grid.relay(mail, _steps(visits, running))
+        table, vectors = _vectors(grid, mail, 0, schedule)
+        discard(*outdated)
+        outdated = [table]
+        yield vectors
+    discard(mail)
+
+
+def deal(training: Training, blocks: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The ratings with their ``block``, ``stratum`` and ``turn``, and a row per copy of each id."""
+    ratings, ids, per_copy = training.ratings.select(*PAIR, "rating"), [], _per_copy(blocks)
+    for number, side in enumerate(SIDES):
+        counted = training.of_side(side).selectExpr("*", f"ceil(n_ratings / {per_copy}) n_copies")
         named = f"{number} AS side", f"bigint({side.key}) AS id", f"{side.name}_mean AS mean"
         ids.append(counted.selectExpr(*named, "n_copies", _EACH_COPY))
         copy = F.lit(0)
-        if _has_hot_ids(training, side, blocks):
+        if training.census(side).most_ratings > per_copy:
             hot = counted.where("n_copies > 1").select(side.key, "n_copies")
-            most_hot_ids = training.size // (RATINGS_PER_COPY * blocks)
-            ratings = lookup(ratings, hot, side.key, n_keys=most_hot_ids)
-            copy = F.expr(f"int(pmod(xxhash64({side.other.key}), coalesce(n_copies, 1)))")
+            ratings = lookup(ratings, hot, side.key, n_keys=training.size // per_copy)
+            copy = F.expr(f"int(pmod(xxhash64('copy', {side.other.key}), coalesce(n_copies, 1)))")
         ratings = ratings.withColumn(f"{side.name}_copy", copy).drop("n_copies")
-    row, column = (_block(side.key, f"{side.name}_copy", blocks) for side in _SIDES)
-    places = {"stratum": F.pmod(column - row, F.lit(blocks)), "task": row}
-    return ratings.withColumns({**places, "turn": F.xxhash64(*PAIR, F.lit(seed))}), union_all(ids)
+    row, column = (_block(side.key, f"{side.name}_copy", blocks) for side in SIDES)
+    places = {"stratum": F.pmod(column - row, F.lit(blocks)), "block": row}
+    ratings = ratings.withColumns({**places, "turn": F.xxhash64(*PAIR, F.lit(seed))})
+    return ratings, union_all(ids).withColumn("block", _block("id", "copy", blocks))
 
 
-def _has_hot_ids(training: Training, side: Side, blocks: int) -> bool:
-    return training.census(side).most_ratings > RATINGS_PER_COPY * blocks
+def _per_copy(blocks: int) -> int:
+    return max(RATINGS_PER_COPY, RATINGS_PER_COPY * blocks // 4)
 
 
 def _block(key: str, copy: str, blocks: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64(bigint({key}), {copy}), {blocks}))")
-
-
-def _features(state: DataFrame, side: Side, schedule: Schedule) -> DataFrame:
-    width, constant = schedule.shape[1], schedule.size + (side == USERS)
-    features = F.col("numbers")
-    if schedule.intercept is not None:
-        features = F.filter(features, lambda _, place: place % width != constant)
-    own = state.where(f"side = {_SIDES.index(side)} AND copy = 0")
-    return own.select(F.col("id").alias(side.key), features.alias("features"))
-
-
-def _learn_cell(
-    ratings: pa.Table, held: pa.Table, schedule: Schedule, passes: slice, holds_all_copies: bool
-) -> pa.Table:
-    """Learn a cell's ratings in order of ``turn``, with the two blocks of parameters ``held``."""
-    held = held.sort_by([(name, "ascending") for name in ("side", "id", "copy")])
-    ratings = ratings.sort_by([(name, "ascending") for name in ("turn", *PAIR)])
-    is_hot, shape, size = values(held, "n_copies") > 1, schedule.shape, schedule.size
-    if "numbers" in held.column_names:
-        numbers = matrix(held, "numbers", *shape).copy()
-        trace = flat_values(held, "trace").reshape(-1, 2, *shape).copy()
-    else:
-        numbers = _first_numbers(held, schedule)
-        trace = np.zeros((is_hot.sum(), 2, *shape), np.float32)
-
-    users, movies = (_slots(ratings, held, side) for side in _SIDES)
-    targets = np.float32(values(ratings, "rating") - (schedule.intercept or 0))[:, None]
-    waves = [(users[wave], movies[wave], targets[wave]) for wave in _waves(users, movies)]
-    ends, partners = np.append(users, movies), np.append(movies, users)
-    hot_ends, partners = np.cumsum(is_hot)[ends[is_hot[ends]]] - 1, partners[is_hot[ends]]
-
-    # A step size that is too large ends in NaN, which the caller reports as divergence.
-    with np.errstate(over="ignore", invalid="ignore"):
-        for steps in np.float32(schedule.steps[passes])[:, :, None]:
-            before = numbers[is_hot]
-            _make_pass(numbers, waves, steps, schedule)
-            curvature = np.ones((len(partners), *shape), np.float32)
-            curvature[..., :size] = np.square(numbers[partners, :, :size]).sum(2, keepdims=True)
-            trace[:, 0] += numbers[is_hot] - before
-            np.add.at(trace[:, 1], hot_ends, steps * (curvature + schedule.penalty))
-            if holds_all_copies and is_hot.any():
-                sums = _add_up(_summands(held.filter(is_hot), numbers[is_hot], trace))
-                merged = _merge(sums).reshape(-1, *shape)
-                numbers[is_hot], trace[:] = np.repeat(merged, values(sums, "n_copies"), axis=0), 0
-
-    offsets = np.append(0, np.cumsum(is_hot * 2 * math.prod(shape))).astype(np.int32)
-    rows = held.select([*_ID, "copy"]).append_column("numbers", list_column(numbers))
-    return rows.append_column("trace", pa.ListArray.from_arrays(offsets, trace.ravel()))
-
-
-def _make_pass(numbers: np.ndarray, waves: list, steps: np.ndarray, schedule: Schedule) -> None:
-    """Each rating moves both its vectors by step size times error times the other vector."""
-    places = np.arange(schedule.shape[1])
-    user_steps, movie_steps = (steps * (places != schedule.size + end) for end in (1, 0))
-    user_decay, movie_decay = (1 - own * schedule.penalty for own in (user_steps, movie_steps))
-    for users, movies, targets in waves:
-        tastes, traits = numbers.take(users, axis=0), numbers.take(movies, axis=0)
-        errors = (targets - np.einsum("rtk,rtk->rt", tastes, traits))[:, :, None]
-        numbers[users] = tastes * user_decay + errors * user_steps * traits
-        numbers[movies] = traits * movie_decay + errors * movie_steps * tastes
-
-
-def _waves(users: np.ndarray, movies: np.ndarray) -> list[np.ndarray]:
-    """Put each rating in the first wave after those of its user's and its movie's earlier ones."""
-    next_free, waves = [0] * (max(users.max(initial=0), movies.max(initial=0)) + 1), []
-    for user, movie in zip(users.tolist(), movies.tolist()):
-        waves.append(max(next_free[user], next_free[movie]))
-        next_free[user] = next_free[movie] = waves[-1] + 1
-    waves = np.array(waves, np.int64)
-    return np.split(stable_order(waves), np.cumsum(np.bincount(waves))[:-1])
-
-
-def _slots(ratings: pa.Table, held: pa.Table, side: Side) -> np.ndarray:
-    own = np.flatnonzero(values(held, "side") == _SIDES.index(side))
-    known = pd.MultiIndex.from_arrays([values(held, name)[own] for name in ("id", "copy")])
-    wanted = [values(ratings, name) for name in (side.key, f"{side.name}_copy")]
-    return own[known.get_indexer(pd.MultiIndex.from_arrays(wanted))]
-
-
-def _first_numbers(held: pa.Table, schedule: Schedule) -> np.ndarray:
-    numbers = np.zeros((held.num_rows, *schedule.shape), np.float32)
-    for number, side in enumerate(_SIDES):
-        own = values(held, "side") == number
-        vectors = schedule.start(side, values(held, "id")[own], values(held, "mean")[own])
-        numbers[own, :, : schedule.size] = vectors[:, None]
-        if schedule.intercept is not None:
-            numbers[own, :, schedule.size + (side == USERS)] = 1
-    return numbers
-
-
-def _merged_copies(state: DataFrame, schedule: Schedule) -> DataFrame:
-    """The copies of the hot ids, all set to their merge."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.table, batches):
-            numbers, trace = matrix(rows, "numbers", -1), matrix(rows, "trace", 2, -1)
-            yield from _add_up(_summands(rows, numbers, trace)).to_batches()
-
-    def merge(parts: pa.Table) -> pa.Table:
-        sums = _add_up(parts)
-        return sums.select(_ID).append_column("numbers", list_column(_merge(sums)))
-
-    parts = map_batches(state.where("n_copies > 1"), add_up, _SUMS_SCHEMA)
-    merged = parts.groupBy("side", "id").applyInArrow(merge, state.select(*_ID, "numbers").schema)
-    no_trace = f"array_repeat(float(0), {2 * math.prod(schedule.shape)}) AS trace"
-    return merged.selectExpr(*_ID, _EACH_COPY, "numbers", no_trace)
-
-
-def _summands(copies: pa.Table, numbers: np.ndarray, trace: np.ndarray) -> pa.Table:
-    change, load = np.float64(trace).swapaxes(0, 1)
-    terms = np.stack([numbers - change, change, load, np.expm1(-load)], axis=1)
-    return copies.select(_ID).append_column("sums", list_column(terms))
-
-
-def _add_up(parts: pa.Table) -> pa.Table:
-    parts = parts.sort_by([("side", "ascending"), ("id", "ascending")])
-    sides, ids = values(parts, "side"), values(parts, "id")
-    firsts = np.flatnonzero(np.append(True, (sides[1:] != sides[:-1]) | (ids[1:] != ids[:-1])))
-    sums = np.add.reduceat(matrix(parts, "sums", -1), firsts)
-    return parts.select(_ID).take(firsts).append_column("sums", list_column(sums))
-
-
-def _merge(sums: pa.Table) -> np.ndarray:
-    """Add the copies' changes, damped as if the copies had learned one after the other.
-
-    The *load* of some steps is their size times the curvature of the error. A load of a removes the
-    share 1 - exp(-a) of an error, so light changes add up and settled ones are averaged.
-    """
-    starts, change, load, at_once = matrix(sums, "sums", 4, -1).swapaxes(0, 1)
-    damping = np.divide(np.expm1(-load), at_once, out=np.ones_like(load), where=at_once != 0)
-    return np.float32(starts / values(sums, "n_copies")[:, None] + change * damping)
+    """The copies of an id lie in consecutive blocks, so that each can tell where the others are."""
+    return F.expr(f"int((pmod(xxhash64(bigint({key})), {blocks}) + {copy}) % {blocks})")
+
+
+def _grid_for(training: Training, schedule: Schedule) -> Layout:
+    n_ids = sum(census.n_ids for census in run_each(training.spark, training.census, SIDES))
+    blocks = block_count(training.size, n_ids * math.prod(schedule.shape))
+    return _grid(training, blocks, schedule.seed)
+
+
+@shared
+def _grid(training: Training, blocks: int, seed: int) -> Layout:
+    """A page per stratum, and a last one with the block's own users and movies."""
+
+    def pack(block: int, ratings: pa.Table, ids: pa.Table) -> list:
+        by_stratum = by_block(values(ratings, "stratum"))
+        no_rows = np.empty(0, np.int64)
+        cells = [Cell.of(ratings.take(by_stratum.get(number, no_rows))) for number in range(blocks)]
+        own = (ids.filter(values(ids, "side") == number) for number in range(len(SIDES)))
+        return [*cells, [Members.of(rows, block, blocks) for rows in own]]
+
+    return Layout(blocks, pack, *deal(training, blocks, seed))
+
+
+def _overlapping_visits(n_passes: int, blocks: int) -> list[_Visit]:
+    """Stages in which the last stratum of a pass also begins the next, if the model makes one."""
+    if blocks == 1:
+        return [_Visit(0, (number,), 0) for number in range(n_passes)]
+    visits = []
+    for stage in range(n_passes * (blocks - 1) + 1):
+        number, place = divmod(stage, blocks - 1)
+        passes = (number - 1, number) if number and not place else (number,)
+        visits.append(_Visit(stage % blocks, passes, (stage + 1) % blocks))
+    return visits
+
+
+def _first_mail(grid: Layout, running: Mapping[int, Schedule]) -> DataFrame:
+    def write(both: list[Members]) -> Iterator[Letter]:
+        for side, members in zip(SIDES, both):
+            yield members.block, side, members._replace(means=None)
+            for number, schedule in running.items():
+                yield members.block, (side, number), schedule.first_numbers(side, members)
+
+    return grid.post(grid.count, write)
+
+
+def _steps(visits: Sequence[_Visit], running: Mapping[int, Schedule]) -> list[Step]:
+    return [Step(visit.stratum, partial(_visit, visit=visit, running=running)) for visit in visits]
+
+
+def _visit(
+    cell: Cell, inbox: Inbox, visit: _Visit, running: Mapping[int, Schedule]
+) -> Iterator[Letter]:
+    both = [_only(inbox, side) for side in SIDES]
+
+    def next_holder(side: Side, block: int) -> int:
+        return (block - visit.then * (side == MOVIES)) % both[0].n_blocks
+
+    for side, members in zip(SIDES, both):
+        yield next_holder(side, members.block), side, members
+    for number, schedule in running.items():
+        held = [_held(inbox, side, number) for side in SIDES]
+        traces = cell.learn(both, held, schedule, visit.passes)
+        for side, members, numbers, trace in zip(SIDES, both, held, traces):
+            yield next_holder(side, members.block), (side, number), numbers
+            for block, sums in members.address(trace):
+                yield next_holder(side, block), (side, number, "hot"), sums
+
+
+def _only(inbox: Inbox, topic: object) -> object:
+    (content,) = inbox[topic].values()
+    return content
+
+
+def _held(inbox: Inbox, side: Side, number: int) -> np.ndarray:
+    """A block's parameters as they arrive, with the changes of all copies of its hot ids."""
+    changes = inbox[side, number, "hot"].values()
+    return merge_copies(_only(inbox, side), _only(inbox, (side, number)), changes)
+
+
+def _vectors(
+    grid: Layout, mail: DataFrame, number: int, schedule: Schedule
+) -> tuple[DataFrame, Vectors]:
+    """The stored table of one model's parameters, and its two sides."""
+
+    def read(_: object, inbox: Inbox) -> pa.Table:
+        parts = []
+        for side in SIDES:
+            members = _only(inbox, side)
+            leads = members.copies == 0
+            features = list_column(schedule.features(side, _held(inbox, side, number)[leads]))
+            ids, is_user = members.ids[leads], np.full(len(features), side == USERS)
+            parts.append(pa.table({"is_user": is_user, "id": ids, "features": features}))
+        return pa.concat_tables(parts)
+
+    table = grid.unpack(mail, grid.count, read, "is_user boolean, id bigint, features array<float>")
+    users = table.where("is_user").selectExpr("id AS user_id", "features")
+    movies = table.where("NOT is_user").selectExpr("id AS movie_id", "features")
+    return table, Vectors(users, movies)

@@ -58,6 +58,23 @@ def materialize(
     return table
 
 
+def materialize_bucketed(
+    rows: DataFrame, label: str, key: str, buckets: int, reader: SparkSession
+) -> DataFrame:
+    """Like ``materialize``, but the table can be grouped or joined on ``key`` without a shuffle."""
+    folder = new_folder(reader, label)
+    name = f"`{rows.sparkSession.catalog.currentDatabase()}`.starcast_{uuid.uuid4().hex}"
+    _step_folders.get([]).append(folder)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+    try:
+        table = reader.table(name)
+    finally:
+        # Buckets can only be declared through the catalog. Once it is read, the entry has served.
+        reader.sql(f"DROP TABLE {name}")
+    _table_folders[table] = folder
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned and nothing reads any more; others are ignored."""
     for table in tables:

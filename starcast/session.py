@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -30,20 +32,46 @@ STARTUP_SETTINGS = {
     # Call sites and formatted plans, recorded for every column and stage, slow iteration down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregate clears a page of memory first, and fits run thousands of small ones.
+    "spark.buffer.pageSize": "2m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These sockets answer sooner, but their paths must be shorter than a cluster's scratch paths are.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
+# For loops whose partitions are fixed beforehand and hold a few large rows each.
+_ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. ``settings`` win over the defaults above."""
-    chosen = {**RUNTIME_DEFAULTS, **STARTUP_SETTINGS, **(settings or {})}
+    local = _LOCAL_SETTINGS if os.name == "posix" and (master or "").startswith("local[") else {}
+    chosen = {**RUNTIME_DEFAULTS, **STARTUP_SETTINGS, **local, **(settings or {})}
     builder = SparkSession.builder.appName("starcast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@lru_cache(maxsize=4)
+def iteration_session(spark: SparkSession) -> SparkSession:
+    """A twin of a session that plans a loop once, and frees its shuffles as they are stored."""
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(key, value)
+    for key, value in _ITERATION_SETTINGS.items():
+        twin.conf.set(key, value)
+    return twin
+
+
 def apply_runtime_defaults(spark: SparkSession) -> None:
     """Prepare a session that was started elsewhere."""
     for key, value in RUNTIME_DEFAULTS.items():

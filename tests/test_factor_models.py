@@ -4,23 +4,31 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import partial
-from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
 from starcast.columns import MOVIES, USERS
-from starcast.models import als, descent, ridge, sgd, shards, stratified
-from starcast.models.descent import Descent, Field, descend
-from starcast.models.machine import Machine
-from starcast.models.stratified import Schedule, descend_in_blocks, lay_out
+from starcast.functions.vectors import uniform_vector
+from starcast.models import als, alternation, ridge, sgd, shards, stratified
+from starcast.models.cells import Schedule
+from starcast.models.least_squares import LeastSquares
+from starcast.models.registry import (
+    STANDARD_MODELS,
+    predict_group,
+    predict_side_by_side,
+    work_groups,
+)
+from starcast.models.stratified import deal, descend, strata_of_pass
 from starcast.models.training import Training
 from starcast.plans import factors
 from starcast.plans.inputs import hold_out
+from starcast.scratch import materialize
 from starcast.sources.tables import load_ratings
-from tests.comparison import as_dict, collect_all
-from tests.tables import PAIRS, RATINGS, frame, planted_ratings
+from tests.comparison import as_dict, collect_all, plan_of
+from tests.tables import PAIRS, frame, planted_ratings
 
 VECTORS = "{} bigint, features array<double>"
 
@@ -65,7 +73,7 @@ def vectors_of(table):
     return {row[0]: np.array(row.features) for row in table.collect()}
 
 
-def solve_directly(rows, own, fixed, penalty):
+def solve_directly(rows, own, fixed, penalty, per_rating=False):
     groups = defaultdict(list)
     for row in rows:
         if row[1 - own] in fixed:
@@ -73,7 +81,8 @@ def solve_directly(rows, own, fixed, penalty):
     solved = {}
     for key, group in groups.items():
         x, y = np.array(group)[:, :-1], np.array(group)[:, -1]
-        solved[key] = np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)
+        price = penalty * (len(y) if per_rating else 1)
+        solved[key] = np.linalg.solve(x.T @ x + price * np.eye(x.shape[1]), x.T @ y)
     return solved
 
 
@@ -133,7 +142,6 @@ def test_nonnegative_vectors_fit_the_ratings(spark, medium_dir, held_out):
 
 def test_ridge_steps_are_exact_for_hot_ids(spark, hot_rows, many_shards):
     training, draw = Training(frame(spark, hot_rows)), np.random.default_rng(1)
-    assert all(s.hot_ids == [0] for s in ridge.shard_both_sides(training, 3).values())
     saved = {movie: draw.normal(size=3) for movie in range(50)}
     table = frame(spark, [(m, v.tolist()) for m, v in saved.items()], VECTORS.format("movie_id"))
     refreshed = ridge.refresh_factors(training, table, size=3, penalty=2.0)
@@ -170,16 +178,38 @@ def test_als_solves_its_last_side_exactly(spark, hot_rows, nonnegative):
     assert np.abs(slopes[vectors != 0]).max() < 1e-4 and slopes.min() > -1e-4
 
 
-def test_als_is_the_same_alone_in_one_shard_and_together_in_many(
-    spark, hot_rows, many_shards, monkeypatch
-):
+@pytest.mark.parametrize("blocks", [2, 6])
+def test_als_with_several_penalties_equals_direct_sweeps(spark, hot_rows, monkeypatch, blocks):
+    monkeypatch.setattr(shards, "task_count", lambda *_: blocks)
     training = Training(frame(spark, hot_rows))
-    alone = {sweeps: als.fit_als(training, size=3, penalty=0.5, sweeps=sweeps) for sweeps in (1, 2)}
-    monkeypatch.setattr(als, "ONE_SHARD_NUMBERS", 0)
-    together = als.fit_penalties(training, als.AlsSettings(size=3), [0.1, 0.5], stops=[1, 2])
-    for sweeps, expected in alone.items():
-        for side, table in together[sweeps].trial(1).by_side().items():
-            assert_same_vectors(vectors_of(table), vectors_of(expected.by_side()[side]))
+    together = als.fit_penalties(training, als.AlsSettings(size=3), [0.1, 0.5], stops=[1, 3])
+    start = uniform_vector("user_id", 3, seed=0).alias("features")
+    users = vectors_of(training.users.select("user_id", start))
+    for sweeps in range(1, 4):
+        movies = solve_directly(hot_rows, 1, users, 0.5, per_rating=True)
+        users = solve_directly(hot_rows, 0, movies, 0.5, per_rating=True)
+        if sweeps in together:
+            assert_same_vectors(vectors_of(together[sweeps].trial(1).users), users)
+            assert_same_vectors(vectors_of(together[sweeps].trial(1).movies), movies)
+
+
+def test_a_half_step_shuffles_no_ratings_and_no_block_holds_a_hot_id(spark, hot_rows, many_shards):
+    training, problem = Training(frame(spark, hot_rows)), LeastSquares(1, (1.0,))
+    layout = alternation.lay_out(training, 1)
+    assert alternation.lay_out(training, 3) is layout
+    ones = training.users.selectExpr("user_id", "array(1D) AS features")
+    mail = materialize(alternation.post_vectors(layout, USERS, ones, problem), "mail")
+    stepped = layout.step(mail, alternation.half_step(MOVIES, problem))
+    ratings_side, mail_side = plan_of(stepped).split("Bucketed: true")
+    assert "Exchange" not in ratings_side and mail_side.count("Exchange") == 1
+
+    def count_hot(home, _):
+        return pa.table({"n": [int((home.ratings.ids == 0).sum())], "lent": [len(home.lent.ids)]})
+
+    for page in (0, 1):
+        blocks = layout.unpack(mail, page, count_hot, "n bigint, lent bigint").toPandas()
+        assert len(blocks) == 6 and not blocks.n.any()
+        assert blocks.lent.sum() == 60 and blocks.lent.max() < 20
 
 
 def planted_schedule(passes, step):
@@ -189,7 +219,17 @@ def planted_schedule(passes, step):
     return Schedule(3, [[step]] * passes, start, intercept=3.3, penalty=0.05)
 
 
-@pytest.mark.parametrize("blocks", [1, 3])
+def in_learning_order(training, blocks, number_of_pass):
+    rows, strata = deal(training, blocks, 0)[0].collect(), strata_of_pass(number_of_pass, blocks)
+    return sorted(rows, key=lambda row: (strata.index(row.stratum), row.turn))
+
+
+def test_descent_runs_on_several_blocks_at_every_size():
+    sizes = (0, 20_000, 150_000, 10**9)
+    assert [stratified.block_count(n_ratings, 0) for n_ratings in sizes] == [2, 2, 4, 50]
+
+
+@pytest.mark.parametrize("blocks", [1, 3, 4])
 def test_descent_in_blocks_equals_learning_one_rating_at_a_time(spark, monkeypatch, blocks):
     monkeypatch.setattr(stratified, "block_count", lambda *_: blocks)
     rows = planted_ratings(40, 20, density=0.3)
@@ -198,24 +238,23 @@ def test_descent_in_blocks_equals_learning_one_rating_at_a_time(spark, monkeypat
         dict(zip(ids.tolist(), np.pad(schedule.start(side, ids, None), [(0, 0), (0, 1)])))
         for side, ids in zip((USERS, MOVIES), np.array(rows).T)
     )
-    for row in lay_out(training, blocks, seed=0)[0].sort("stratum", "turn").collect() * 2:
+    for row in in_learning_order(training, blocks, 0) + in_learning_order(training, blocks, 1):
         p, q = users[row.user_id], movies[row.movie_id]
         error = row.rating - (3.3 + p[-1] + q[-1] + p[:-1] @ q[:-1])
         users[row.user_id] = p + 0.05 * (error * np.append(q[:-1], 1) - 0.05 * p)
         movies[row.movie_id] = q + 0.05 * (error * np.append(p[:-1], 1) - 0.05 * q)
-    (fitted,) = descend_in_blocks(training, schedule)
+    (fitted,) = descend(training, [schedule])
     assert_same_vectors(vectors_of(fitted.users), users, atol=1e-5)
     assert_same_vectors(vectors_of(fitted.movies), movies, atol=1e-5)
 
 
 def test_blocks_and_copies_of_hot_ids_cost_no_accuracy(spark, monkeypatch):
     rows = planted_ratings(1500, 60, density=0.1)
-    training = Training(frame(spark, rows))
 
     def error(blocks, ratings_per_copy):
         monkeypatch.setattr(stratified, "block_count", lambda *_: blocks)
         monkeypatch.setattr(stratified, "RATINGS_PER_COPY", ratings_per_copy)
-        (fitted,) = descend_in_blocks(training, planted_schedule(passes=3, step=0.01))
+        (fitted,) = descend(Training(frame(spark, rows)), [planted_schedule(passes=3, step=0.01)])
         users, movies = map(vectors_of, fitted)
         p, q = (np.array([own[row[n]] for row in rows]) for n, own in enumerate((users, movies)))
         estimates = 3.3 + p[:, -1] + q[:, -1] + (p * q)[:, :-1].sum(axis=1)
@@ -223,16 +262,16 @@ def test_blocks_and_copies_of_hot_ids_cost_no_accuracy(spark, monkeypatch):
         return np.sqrt(np.mean(np.square(estimates - np.array(rows)[:, 2])))
 
     without_copies = error(1, 10_000)
-    assert [error(1, 200), error(2, 100)] == pytest.approx([without_copies] * 2, rel=0.005)
+    errors = [error(1, 200), error(2, 100), error(3, 60)]
+    assert errors == pytest.approx([without_copies] * 3, rel=0.005)
 
 
 def test_the_plain_model_follows_its_rule_and_records_each_pass(spark, hot_rows):
     training = Training(frame(spark, hot_rows))
     start = np.full(20, np.sqrt(training.mean / 20))
     users, movies, errors = defaultdict(lambda: start), defaultdict(lambda: start), []
-    in_order = lay_out(training, 1, seed=0)[0].sort("turn").collect()
-    for step in 0.03 / 1.2 ** np.arange(1, 4):
-        for row in in_order:
+    for done, step in enumerate(0.03 / 1.2 ** np.arange(1, 4)):
+        for row in in_learning_order(training, 2, done):
             p, q = users[row.user_id], movies[row.movie_id]
             push = step * (row.rating - p @ q)
             users[row.user_id], movies[row.movie_id] = p + push * q, q + push * p
@@ -264,60 +303,12 @@ def test_a_diverging_step_size_leaves_the_other_trials_alone(spark, hot_rows):
     assert not fit.errors[-1][1] < 100
 
 
-def test_copies_merge_alike_in_one_level_and_in_two(spark, many_shards, monkeypatch):
-    rows = [(user, movie, 1 + user * movie % 5) for user in range(60) for movie in (99, user % 20)]
-    fields = [Field("user_id"), Field("movie_id")]
-
-    def start(number, ratings):
-        return descent.uniform_start(ratings[fields[number].key].to_numpy(), 3, number)
-
-    def fit(copies_per_sum):
-        monkeypatch.setattr(descent, "COPIES_PER_SUM", copies_per_sum)
-        plan = Descent(2, [0.05, 0.05], intercept=3, passes_per_merge=1)
-        return vectors_of(descend(frame(spark, rows), len(rows), fields, start, plan)[fields[1]])
-
-    assert_same_vectors(fit(2), fit(6), atol=1e-5)
-
-
-@pytest.mark.parametrize("n_shards", [1, 6])
-def test_the_machine_follows_its_definition_and_its_gradient(spark, monkeypatch, n_shards):
-    monkeypatch.setattr(shards, "task_count", lambda *_: n_shards)
-    context = [Field("movie_id", pooled=True), Field("tag", weight="share")]
-    fields = [Field("user_id"), Field("movie_id"), *context]
-    rows = [(0, 0, 5, 0, 0.5), (0, 1, 2, 1, -0.25), (0, 2, 4, 0, 0.0), (1, 1, 1, 1, 1.0)]
-    rows += [(0, movie, 1 + movie % 5, 2, 0.1) for movie in range(3, 40)]
-    mean = np.mean([row[2] for row in rows])
-    start = np.random.default_rng(2).uniform(-0.3, 0.3, (len(fields), 40, 3))
-
-    def estimate(numbers, user, movie, _, tag, share):
-        history = [row[1] for row in rows if row[0] == user]
-        active = [numbers[0, user], numbers[1, movie], share * numbers[3, tag]]
-        active += [numbers[2, rated] / len(history) for rated in history]
-        products = sum(a[:-1] @ b[:-1] for a, b in combinations(active, 2))
-        return mean + sum(z[-1] for z in active) + products
-
-    def loss(numbers):
-        return sum((estimate(numbers, *row) - row[2]) ** 2 for row in rows) / 2
-
-    examples = frame(spark, rows, f"{RATINGS}, tag bigint, share double")
-    tables = {
-        field: frame(spark, list(enumerate(numbers.tolist())), VECTORS.format(field.key))
-        for field, numbers in zip(fields, start)
-    }
-    predicted = as_dict(Machine(Training(examples), 2, tables).predict(examples), "prediction")
-    assert predicted == pytest.approx({row[:2]: estimate(start, *row) for row in rows})
-
-    def given(number, ratings):
-        return start[number, ratings[fields[number].key].to_numpy()]
-
-    spread = shards.Shards(examples, USERS, len(rows), 12).rows.where("user_id = 0")
-    assert spread.select("shard").distinct().count() == n_shards
-    # The step is so small that forty simultaneous ones are hardly damped.
-    moved = descend(examples, len(rows), fields, given, Descent(2, [3e-5], intercept=mean))
-    for number, field in enumerate(fields):
-        for key, vector in vectors_of(moved[field]).items():
-            for entry, value in enumerate(vector):
-                nudged = start.copy()
-                nudged[number, key, entry] += 1e-6
-                slope = (loss(nudged) - loss(start)) / 1e-6
-                assert (start[number, key, entry] - value) / 3e-5 == pytest.approx(slope, abs=0.01)
+def test_models_that_descend_together_predict_as_they_do_alone(spark, hot_rows, monkeypatch):
+    monkeypatch.setattr(stratified, "RATINGS_PER_COPY", 20)
+    training, pairs = Training(frame(spark, hot_rows)), frame(spark, [(0, 1), (-1, 0)], PAIRS)
+    passes = {"fm_rescaled": 3, "mf_sgd_rescaled": 1, "biased_mf_rescaled": 3}
+    models = {name: STANDARD_MODELS[name].using(passes=n) for name, n in passes.items()}
+    assert work_groups({**models, "fm": STANDARD_MODELS["fm"]})[0] == models
+    together = as_dict(predict_group(training, pairs, models), "members")
+    alone = as_dict(predict_side_by_side(training, pairs, models), *models)
+    assert together == {pair: list(members) for pair, members in alone.items()}
