@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from starcast.columns import PAIR, Side
 from starcast.functions.arrays import best_first, run_starts, values
 from starcast.functions.stars import clip
-from starcast.models.baseline import BiasSettings, fit_biases, residuals
+from starcast.models.baseline import Biases, BiasSettings, fit_biases, residuals
 from starcast.models.training import Training
+from starcast.operators.neighbours.dense import BlockLimits, BlockMatrix, Limits, cheaper_limits
+from starcast.operators.neighbours.dense_votes import VOTES, dense_votes
 from starcast.operators.neighbours.measures import Measure, shrunk_cosine
-from starcast.operators.neighbours.overlap import MAX_HUBS, Overlap, TileLimits
+from starcast.operators.neighbours.overlap import MAX_HUBS, Overlap
 from starcast.operators.neighbours.tile import Tile
 from starcast.operators.ranking import top_k
 
-_SCHEMA = "entity bigint, link bigint, k int, n_neighbours bigint, weight double, weighted double"
-
 
 def predict_knn(
     training: Training,
@@ -29,7 +29,7 @@ def predict_knn(
     shrinkage: float = 100,
     biases: BiasSettings = BiasSettings(),
     explain: bool = False,
-    limits: TileLimits = TileLimits(),
+    limits: Limits = None,
 ) -> DataFrame:
     """The bias estimate plus the similarity-weighted mean residual of k neighbours, clipped.
 
@@ -48,20 +48,30 @@ def predict_for_each_k(
     lengths: Sequence[int],
     shrinkage: float = 100,
     biases: BiasSettings = BiasSettings(),
-    limits: TileLimits = TileLimits(),
+    limits: Limits = None,
 ) -> DataFrame:
     """Each pair once per ``k`` of ``lengths``, as ``predict_knn`` has it, from a single search."""
-    similarity, each_k = shrunk_cosine(shrinkage), F.explode(F.lit(list(lengths)))
-    # One shared link gives similarity 0, so those who meet on a single hub alone never count.
-    rest = residuals(training, biases)
-    overlap = Overlap(rest, side, wanted=pairs, max_hubs=MAX_HUBS, limits=limits)
-    votes = overlap.in_tiles(lambda tile: _sum_votes(tile, similarity, lengths), _SCHEMA)
-    if overlap.has_heavy:
-        witnesses = overlap.heavy_witnesses(similarity).where("measure > 0")
-        nearest = top_k(witnesses, ["entity", "link"], [F.desc("measure"), "other"], max(lengths))
-        nearest = nearest.withColumn("k", each_k).where("rank <= k")
-        sums = map(F.expr, ("count(*)", "sum(measure)", "sum(measure * y)"))
-        votes = votes.union(nearest.groupBy("entity", "link", "k").agg(*sums))
+    model, rest = fit_biases(training, biases), residuals(training, biases)
+    return correct_by_neighbours(model, rest, pairs, side, lengths, shrinkage, limits)
+
+
+def correct_by_neighbours(
+    model: Biases,
+    rest: DataFrame,
+    pairs: DataFrame,
+    side: Side,
+    lengths: Sequence[int],
+    shrinkage: float,
+    limits: Limits = None,
+) -> DataFrame:
+    """The same from a fitted bias model and the stored ``rest`` that it leaves of its ratings."""
+    similarity, limits = shrunk_cosine(shrinkage), limits or cheaper_limits(rest, side)
+    if isinstance(limits, BlockLimits):
+        votes = dense_votes(BlockMatrix(rest, side, limits), pairs, similarity, lengths)
+    else:
+        # One shared link gives similarity 0, so those who meet on a single hub alone never count.
+        overlap = Overlap(rest, side, wanted=pairs, max_hubs=MAX_HUBS, limits=limits)
+        votes = _sparse_votes(overlap, similarity, lengths)
     votes = votes.selectExpr(
         f"entity AS {side.key}",
         f"link AS {side.other.key}",
@@ -70,13 +80,23 @@ def predict_for_each_k(
         "try_divide(weighted, weight) AS _correction",
     )
 
-    model = fit_biases(training, biases)
-    rows = model.attach(pairs).withColumn("k", each_k).join(votes, [*PAIR, "k"], "left")
-    rows = rows.fillna(0, ["n_neighbours", "_correction"])
+    rows = model.attach(pairs).withColumn("k", F.explode(F.lit(list(lengths))))
+    rows = rows.join(votes, [*PAIR, "k"], "left").fillna(0, ["n_neighbours", "_correction"])
     prediction = clip(model.estimate() + F.col("_correction")).alias("prediction")
     return rows.select(*pairs.columns, "k", "n_neighbours", prediction)
 
 
+def _sparse_votes(overlap: Overlap, similarity: Measure, lengths: Sequence[int]) -> DataFrame:
+    votes = overlap.in_tiles(lambda tile: _sum_votes(tile, similarity, lengths), VOTES)
+    if not overlap.has_heavy:
+        return votes
+    witnesses = overlap.heavy_witnesses(similarity).where("measure > 0")
+    nearest = top_k(witnesses, ["entity", "link"], [F.desc("measure"), "other"], max(lengths))
+    nearest = nearest.withColumn("k", F.explode(F.lit(list(lengths)))).where("rank <= k")
+    sums = map(F.expr, ("count(*)", "sum(measure)", "sum(measure * y)"))
+    return votes.union(nearest.groupBy("entity", "link", "k").agg(*sums))
+
+
 def _sum_votes(tile: Tile, measure: Measure, lengths: Sequence[int]) -> Iterator[dict]:
     """Per wanted pair and k: the neighbours' number, total similarity and weighted residual."""
     count = np.zeros(tile.requests.num_rows, dtype=np.int64)

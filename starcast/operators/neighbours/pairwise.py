@@ -7,8 +7,9 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 
 from starcast.columns import Side
+from starcast.operators.neighbours.dense import BlockLimits, BlockMatrix, Limits, cheaper_limits
 from starcast.operators.neighbours.measures import SHARED_LINKS, Measure, pair_schema
-from starcast.operators.neighbours.overlap import Overlap, TileLimits
+from starcast.operators.neighbours.overlap import Overlap
 from starcast.operators.neighbours.tile import Tile
 
 
@@ -16,7 +17,7 @@ def pair_measures(
     ratings: DataFrame,
     side: Side,
     measures: Mapping[str, Measure],
-    limits: TileLimits = TileLimits(),
+    limits: Limits = None,
 ) -> DataFrame:
     """``(<side>_a, <side>_b, n_common)`` and a column per measure, with a smaller than b.
 
@@ -32,10 +33,14 @@ def pair_measures(
                 **{name: measure(pairs.sum_of) for name, measure in columns.items()},
             }
 
-    overlap = Overlap(ratings, side, limits=limits)
-    result = overlap.in_tiles(work, pair_schema(columns))
-    if overlap.has_heavy:
-        result = result.unionByName(overlap.heavy_pairs(columns).where("entity < other"))
+    limits = limits or cheaper_limits(ratings, side)
+    if isinstance(limits, BlockLimits):
+        result = BlockMatrix(ratings, side, limits).pairs(columns)
+    else:
+        overlap = Overlap(ratings, side, limits=limits)
+        result = overlap.in_tiles(work, pair_schema(columns))
+        if overlap.has_heavy:
+            result = result.unionByName(overlap.heavy_pairs(columns).where("entity < other"))
     return result.selectExpr(
         f"entity AS {side.name}_a", f"other AS {side.name}_b", "bigint(n_common)", *measures
     )

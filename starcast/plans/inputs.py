@@ -13,11 +13,18 @@ from starcast.sources.tables import STORED_FACTORS, load_factors, load_ratings
 
 def hold_out(
     spark: SparkSession, data_dir: str, one_in: int = 5, keep: tuple[str, ...] = ()
+) -> tuple[Training, DataFrame]:
+    """The current ratings of a data folder, as ``split_off`` divides them."""
+    return split_off(load_ratings(spark, data_dir), one_in, keep)
+
+
+def split_off(
+    ratings: DataFrame, one_in: int = 5, keep: tuple[str, ...] = ()
 ) -> tuple[Training, DataFrame]:
     """The training set, and the held-out ratings: those whose id is divisible by ``one_in``."""
     columns = [*PAIR, "rating", *keep]
     is_held = f"rating_id % {one_in} = 0 AS held"
-    stored = materialize(load_ratings(spark, data_dir).selectExpr(*columns, is_held), "hold-out")
+    stored = materialize(ratings.selectExpr(*columns, is_held), "hold-out")
     return Training(stored.where("NOT held").select(columns)), stored.where("held").select(columns)
 
 

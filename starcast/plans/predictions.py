@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.columns import PAIR
 from starcast.functions.stars import nearest_star, settle, star_above, star_below
 from starcast.models.direct import direct_scores, predict_direct, recovered_movie_means
-from starcast.models.registry import STANDARD_MODELS
-from starcast.parallel import run_each
+from starcast.models.registry import STANDARD_MODELS, predict_side_by_side
 from starcast.plans.inputs import hold_out
 from starcast.scratch import new_folder
 from starcast.sources.csv_files import read_deviations, write_deviations
@@ -80,12 +79,6 @@ def predict_rescaled_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compared(spark, data_dir, "knn_item_rescaled", "knn_user_rescaled")
 
 
-def _compared(spark: SparkSession, data_dir: str, first: str, second: str) -> DataFrame:
-    training, held_out = hold_out(spark, data_dir)
-
-    def predict(name: str) -> DataFrame:
-        rows = STANDARD_MODELS[name].predict(training, held_out)
-        return rows.withColumnRenamed("prediction", name)
-
-    left, right = run_each(spark, predict, [first, second])
-    return left.join(right.drop("rating"), PAIR)
+def _compared(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    models = {name: STANDARD_MODELS[name] for name in names}
+    return predict_side_by_side(*hold_out(spark, data_dir), models)

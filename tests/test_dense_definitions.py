@@ -10,6 +10,7 @@ from starcast.models.baseline import predict_baseline
 from starcast.models.knn import predict_for_each_k
 from starcast.models.training import Training
 from starcast.models.votes import METHODS, predict_by_votes, tune_list_length
+from starcast.operators.neighbours.dense import BlockLimits
 from starcast.operators.neighbours.measures import MSD
 from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import TileLimits
@@ -93,7 +94,13 @@ def test_the_bias_model(spark, training):
 
 
 @pytest.mark.parametrize(
-    ("side", "limits"), [(USERS, TileLimits()), (MOVIES, TileLimits(matches=600, reach=110))]
+    ("side", "limits"),
+    [
+        (USERS, TileLimits()),
+        (MOVIES, TileLimits(matches=600, reach=110)),
+        (MOVIES, BlockLimits()),
+        (USERS, BlockLimits(entities=11, links=3, ratings=100, similarities=200)),
+    ],
 )
 def test_knn_for_several_numbers_of_neighbours(spark, training, side, limits):
     rows = predict_for_each_k(training, frame(spark, HELD_OUT), side, LENGTHS, limits=limits)
