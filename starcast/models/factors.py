@@ -15,8 +15,7 @@ from starcast.functions.arrays import list_column, matrix, slices
 from starcast.functions.stars import clip
 from starcast.functions.vectors import dot
 from starcast.models.shards import Shards
-from starcast.models.training import Training
-from starcast.operators.keyed import rows_for
+from starcast.models.training import MovieMeans, Training
 
 _NUMBERS_AT_ONCE = 1 << 18
 
@@ -37,13 +36,6 @@ class Factors:
     def by_side(self) -> dict[Side, DataFrame]:
         return {USERS: self.users, MOVIES: self.movies}
 
-    def only_for(self, pairs: DataFrame, n_pairs: int) -> Factors:
-        """The vectors that counted pairs need. Few pairs get them without a shuffle of the rest."""
-        users, movies = (
-            rows_for(table, pairs, side.key, n_pairs) for side, table in self.by_side().items()
-        )
-        return replace(self, users=users, movies=movies)
-
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_features`` and ``movie_features``, null for an id without a vector."""
         users = self.users.selectExpr("user_id", "features AS user_features")
@@ -56,11 +48,11 @@ class Factors:
         product = dot("user_features", "movie_features", self.size)
         return self.attach(pairs).select(*pairs.columns, product.alias("prediction"))
 
-    def predict(self, training: Training, pairs: DataFrame, clipped: bool) -> DataFrame:
+    def predict(self, means: Training | MovieMeans, pairs: DataFrame, clipped: bool) -> DataFrame:
         """Add ``seen`` and ``prediction``, which falls back on mean ratings where not seen."""
         scored = self.score(pairs).withColumn("seen", F.isnotnull("prediction"))
         estimate = clip("prediction") if clipped else F.col("prediction")
-        return training.or_movie_mean(scored, estimate).select(*pairs.columns, "seen", "prediction")
+        return means.or_movie_mean(scored, estimate).select(*pairs.columns, "seen", "prediction")
 
     def trial(self, number: int) -> Factors:
         """The model of one trial."""

@@ -41,6 +41,20 @@ class Census(NamedTuple):
     most_ratings: int
 
 
+class MovieMeans(NamedTuple):
+    """What a factor model falls back on: ``(movie_id, movie_mean)`` and the overall mean."""
+
+    movies: DataFrame
+    overall: float | None
+
+    def or_movie_mean(self, pairs: DataFrame, estimate: Column) -> DataFrame:
+        """Set ``prediction``: the estimate, else the movie's mean, else the overall mean."""
+        means = self.movies.selectExpr("movie_id", "movie_mean AS _movie_mean")
+        prediction = F.coalesce(estimate, "_movie_mean", number(self.overall))
+        rows = pairs.join(means, "movie_id", "left").withColumn("prediction", prediction)
+        return rows.drop("_movie_mean")
+
+
 class Training:
     """Ratings ``(user_id, movie_id, rating)`` with one row per pair, from a stored table.
 
@@ -111,11 +125,7 @@ class Training:
         return Training.of(normalize(self.ratings, self.users))
 
     def or_movie_mean(self, pairs: DataFrame, estimate: Column) -> DataFrame:
-        """Set ``prediction``: the estimate, else the movie's mean, else the overall mean."""
-        means = self.movies.selectExpr("movie_id", "movie_mean AS _movie_mean")
-        prediction = F.coalesce(estimate, "_movie_mean", number(self.mean))
-        rows = pairs.join(means, "movie_id", "left").withColumn("prediction", prediction)
-        return rows.drop("_movie_mean")
+        return MovieMeans(self.movies, self.mean).or_movie_mean(pairs, estimate)
 
     @shared
     def _summary(self) -> Row:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from starcast.sources.lines import LINE_LOG_FORMAT, LINE_LOG_SCHEMA, logged_lines
+from starcast.sources.file_order import with_arrival_order
+from starcast.sources.lines import LINE_LOG_FORMAT, LINE_LOG_SCHEMA, logged_lines, named_lines
 from starcast.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, which also bounds a hot key's rows in a join.
@@ -23,16 +24,11 @@ def stream_plain_files(
 ) -> DataFrame:
     """The lines of ``Id,Prediction`` files, of which the last modified counts as written last.
 
-    A line's number is its file's time in nanoseconds less the lines that follow it. To count them,
-    one task reads a file whole, so deliver files of over some 100 MB in parts or as a line log.
+    Files of equal time count in order of name, as in a batch job. A large file is split over many
+    tasks, so ``line_id`` is not a number but the compound key of ``with_arrival_order``.
     """
-    files = _reader(spark, "content string", batch_bytes).text(folder, wholetext=True)
-    lines = files.selectExpr(
-        "_metadata.file_name",
-        "unix_micros(_metadata.file_modification_time) * 1000 AS written_at",
-        r"posexplode(reverse(split(content, '\n'))) AS (n_following, line)",
-    )
-    return lines.selectExpr("written_at - n_following AS line_id", "file_name", "line")
+    text = _reader(spark, "line string", batch_bytes).text(folder, lineSep="\n")
+    return with_arrival_order(named_lines(text), "line_id").select("line_id", "file_name", "line")
 
 
 def stream_table(

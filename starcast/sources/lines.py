@@ -13,7 +13,7 @@ from starcast.columns import PAIR
 from starcast.functions.pair_ids import PAIR_ID
 from starcast.operators.keyed import last_write
 from starcast.scratch import materialize
-from starcast.sources.file_order import with_file_order
+from starcast.sources.file_order import unescaped, with_file_order
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 # Spark puts the text of a record that it cannot parse into a column of this name.
@@ -40,8 +40,12 @@ _GOOD_TEMPLATE = rf"{_UP_TO_COMMA}[^,]*\z"
 def read_plain_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of a folder of files that were written in order of name."""
     text = spark.read.schema("line string").text(path, lineSep="\n")
-    lines = text.selectExpr("_metadata.file_name", "line", "_metadata")
-    return with_file_order(lines, "line_id").select("line_id", "file_name", "line")
+    return with_file_order(named_lines(text), "line_id").select("line_id", "file_name", "line")
+
+
+def named_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan with their ``file_name``, and the ``_metadata`` that orders them."""
+    return text.selectExpr(f"{unescaped('file_name')} AS file_name", "line", "_metadata")
 
 
 def read_line_log(spark: SparkSession, path: str) -> DataFrame:

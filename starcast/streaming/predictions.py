@@ -9,11 +9,12 @@ from starcast.columns import PAIR
 from starcast.functions.pair_ids import format_pair_id
 from starcast.functions.stars import clip, is_finite, number
 from starcast.functions.vectors import weighted_sum
-from starcast.models.factors import Factors
+from starcast.models.factor_store import FactorStore
 from starcast.models.training import Training
 from starcast.operators.blending import Weights, side_by_side
-from starcast.operators.keyed import rows_for
+from starcast.scratch import new_folder
 from starcast.sources import lines
+from starcast.sources.keyed_table import KeyedTable
 from starcast.streaming.sinks import Outputs, RunningJob
 from starcast.streaming.tables import BatchTable, UpsertTable
 
@@ -22,7 +23,7 @@ _BLENDED = "user_id bigint, movie_id bigint, prediction double, last_row_id bigi
 
 
 def answer_requests(
-    template_lines: DataFrame, factors: Factors, training: Training, outputs: Outputs
+    template_lines: DataFrame, factors: FactorStore, training: Training, outputs: Outputs
 ) -> RunningJob:
     """Append one row ``(id, prediction, source)`` to ``answers`` for each pair that is asked for.
 
@@ -31,9 +32,11 @@ def answer_requests(
     """
     judged = lines.judge_template_lines(template_lines)
     answers = BatchTable(training.spark, outputs.path("answers"), _ANSWERS)
+    means = training.movies.select("movie_id", "movie_mean")
+    means = KeyedTable.write(means, "movie_id", new_folder(training.spark, "movie-means"))
 
     def apply(pairs: DataFrame, batch_id: int) -> None:
-        answers.add(answer_pairs(pairs, factors, training), batch_id)
+        answers.add(answer_pairs(pairs, factors, means, training.mean), batch_id)
 
     new_pairs = lines.good_lines(judged).select(PAIR).dropDuplicates(PAIR)
     queries = [
@@ -43,17 +46,19 @@ def answer_requests(
     return RunningJob(queries, answers.read)
 
 
-def answer_pairs(pairs: DataFrame, factors: Factors, training: Training) -> DataFrame:
-    """The answers to a stored batch of pairs, from only the vectors and means that it needs."""
+def answer_pairs(
+    pairs: DataFrame, factors: FactorStore, movie_means: KeyedTable, mean: float | None
+) -> DataFrame:
+    """The answers to a stored batch of pairs, from only the buckets that it needs."""
     n_pairs = pairs.count()
     scored = factors.only_for(pairs, n_pairs).score(pairs)
-    means = rows_for(training.movies, pairs, "movie_id", n_pairs)
+    means = movie_means.rows_for(pairs, n_pairs)
     source = """CASE WHEN prediction IS NOT NULL THEN 'factors'
                      WHEN movie_mean IS NOT NULL THEN 'movie_mean'
                      ELSE 'global_mean' END AS source"""
     return scored.join(means, "movie_id", "left").select(
         format_pair_id().alias("id"),
-        F.coalesce(clip("prediction"), "movie_mean", number(training.mean)).alias("prediction"),
+        F.coalesce(clip("prediction"), "movie_mean", number(mean)).alias("prediction"),
         F.expr(source),
     )
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
 from starcast.functions.stars import clip
-from starcast.models.factors import Factors
+from starcast.models.factor_store import FactorStore
 from starcast.operators.normalization import with_deviation
 from starcast.sources import lines
 from starcast.sources.tables import valid_ratings
-from starcast.streaming.revisions import USER_TOTALS, user_increments
+from starcast.streaming.revisions import revised_pairs
 from starcast.streaming.sinks import Outputs, RunningJob
 from starcast.streaming.tables import TotalsTable, UpsertTable
 
-_RATINGS = "user_id bigint, movie_id bigint, rating int, line_id bigint, n_lines bigint"
+_USER_TOTALS = "user_id bigint, n_ratings bigint, stars bigint"
+_CORRECTIONS = "user_id bigint, movie_id bigint, correction bigint"
 _DAY_TOTALS = "day date, n_events bigint, n_scored bigint, errors double, squared_errors double"
 
 
@@ -25,7 +26,6 @@ def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
     Bad lines are appended to ``bad_rating_lines`` and never stop the stream.
     """
     judged = lines.judge_rating_lines(rating_lines)
-    table = UpsertTable(judged.sparkSession, outputs.path("ratings"), _RATINGS, PAIR)
     pairs = (
         lines.good_lines(judged)
         .groupBy(PAIR)
@@ -35,6 +35,8 @@ def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
             F.expr("count(*) AS n_lines"),
         )
     )
+    schema = pairs.schema.toNullable().toDDL()
+    table = UpsertTable(judged.sparkSession, outputs.path("ratings"), schema, PAIR)
     upserts = outputs.on_updates(pairs, "ratings", table.add)
     quarantine = outputs.append(lines.bad_lines(judged), "bad_rating_lines")
     return RunningJob([upserts, quarantine], table.read)
@@ -43,23 +45,33 @@ def keep_rating_table(rating_lines: DataFrame, outputs: Outputs) -> RunningJob:
 def keep_user_deviations(log: DataFrame, outputs: Outputs) -> RunningJob:
     """Keep ``users`` current over a rating log in which a new rating of a pair replaces the old.
 
-    A batch adds what it changes to the users' counts and sums, and reads no stored table. The
-    deviation moves for everyone whenever any mean does, so it is derived on reading.
+    A batch adds its new pairs to the users' counts and sums, and upserts the ``corrections`` of
+    pairs whose rating has changed since. It reads no stored table. The deviation moves for everyone
+    whenever any mean does, so it is derived on reading.
     """
-    users = TotalsTable(log.sparkSession, outputs.path("users"), USER_TOTALS, ["user_id"])
+    users = TotalsTable(log.sparkSession, outputs.path("users"), _USER_TOTALS, ["user_id"])
+    corrections = UpsertTable(log.sparkSession, outputs.path("corrections"), _CORRECTIONS, PAIR)
 
-    def apply(increments: DataFrame, batch_id: int) -> None:
-        sums = F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(stars) AS stars")
-        users.add(increments.groupBy("user_id").agg(*sums), batch_id)
+    def apply(pairs: DataFrame, batch_id: int) -> None:
+        sums = F.expr("count(*) AS n_ratings"), F.expr("sum(booked) AS stars")
+        users.add(pairs.where("is_new").groupBy("user_id").agg(*sums), batch_id)
+        corrections.add(pairs.select(*PAIR, "correction").dropna(), batch_id)
 
     def result() -> DataFrame:
-        means = users.read().selectExpr("user_id", "n_ratings", "stars / n_ratings AS mean_rating")
+        # Written last and read first, a correction never comes without its pair.
+        corrected = corrections.read().selectExpr("user_id", "0", "correction")
+        entries = users.read().union(corrected)
+        means = entries.groupBy("user_id").agg(
+            F.expr("sum(n_ratings) AS n_ratings"),
+            F.expr("sum(stars) / sum(n_ratings) AS mean_rating"),
+        )
         return with_deviation(means, "mean_rating")
 
-    return RunningJob([outputs.on_new_rows(user_increments(log), "users", apply)], result)
+    query = outputs.on_new_rows(revised_pairs(log), "users", apply, mode="update")
+    return RunningJob([query], result)
 
 
-def watch_daily_error(log: DataFrame, factors: Factors, outputs: Outputs) -> RunningJob:
+def watch_daily_error(log: DataFrame, factors: FactorStore, outputs: Outputs) -> RunningJob:
     """Keep ``daily_error``: the clipped error of a factor model on each day's ratings.
 
     A row that is sent twice counts once, and a late row counts on its own day.

@@ -1,79 +1,45 @@
-"""Turning a stream of ratings that may replace each other into increments that simply add up."""
+"""Following ratings that may replace each other, with a streaming aggregate and no Python.
 
-from __future__ import annotations
+An aggregate tells a pair's new value but not the one that it had before, so a change cannot be
+booked as a difference. It can, however, remember the value with which the pair first arrived. That
+one is booked once and for good, and whatever the current rating differs from it is a *correction*,
+of which only the latest counts. A pair's state is six numbers however often it is rated, and its
+rows are collapsed before the shuffle.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starcast.columns import PAIR
+from starcast.functions.stars import MAX_STARS
 from starcast.sources.tables import valid_ratings
-from starcast.tasks import ship_package
 
-# A patch spans 8 user ids and 2,048 movie ids, so its state never exceeds 16,384 pairs (512 KB).
-_USER_BITS, _MOVIE_BITS = 3, 11
-_COLUMNS = ["user_id", "movie_id", "rating_id", "rating"]
-_USER, _MOVIE, _RATING_ID, _STARS = range(len(_COLUMNS))
+# In a stream this is the start of the batch, which is logged and so is the same in a replay.
+_BATCH_TIME = "unix_millis(current_timestamp())"
+_STAR_VALUES = MAX_STARS + 1
 
-USER_TOTALS = "user_id bigint, n_ratings bigint, stars bigint"
 
+def revised_pairs(log: DataFrame) -> DataFrame:
+    """The updates ``(user_id, movie_id, is_new, booked, correction)`` of each batch's pairs.
 
-def user_increments(log: DataFrame) -> DataFrame:
-    """A stream of what each batch adds to users' ``n_ratings`` and to their sum of ``stars``.
-
-    A new pair adds one rating. A higher ``rating_id`` of a known pair adds the difference in stars,
-    and a late or repeated row adds nothing. That takes the pair's earlier value, which a streaming
-    aggregate does not tell, so the current ratings are kept as state in small patches of the rating
-    matrix. A batch loads only the patches it touches, and a hot user or movie spans many of them.
+    ``booked`` is the lowest rating of the batch in which the pair ``is_new``. The correction leads
+    from there to the rating with the highest ``rating_id``, and is null while all of them agree.
     """
-    ship_package(log.sparkSession)
-    rows = valid_ratings(log).select(*(F.col(name).cast("bigint") for name in _COLUMNS))
-    patch = {
-        "user_patch": F.shiftright("user_id", _USER_BITS),
-        "movie_patch": F.shiftright("movie_id", _MOVIE_BITS),
-    }
-    patches = rows.mapInPandas(_collapse, rows.schema).withColumns(patch).groupBy(*patch)
-    return patches.applyInPandasWithState(
-        _revise, USER_TOTALS, "ratings binary", "append", GroupStateTimeout.NoTimeout
+    rows = valid_ratings(log).selectExpr(*PAIR, "rating_id", "rating", f"{_BATCH_TIME} AS seen_at")
+    pairs = rows.groupBy(PAIR).agg(
+        F.expr(f"min(seen_at * {_STAR_VALUES} + rating) AS opening"),
+        F.expr("max(seen_at) AS last_seen_at"),
+        F.expr("max_by(rating, rating_id) AS rating"),
+        F.expr("min(rating) < max(rating) AS is_disputed"),
+    )
+    is_new = f"""CASE WHEN opening div {_STAR_VALUES} < {_BATCH_TIME} THEN false
+                      WHEN last_seen_at = {_BATCH_TIME} THEN true
+                      ELSE raise_error('the clock is behind that of an earlier batch') END"""
+    return pairs.selectExpr(
+        *PAIR,
+        f"{is_new} AS is_new",
+        f"opening % {_STAR_VALUES} AS booked",
+        f"if(is_disputed, rating - opening % {_STAR_VALUES}, NULL) AS correction",
     )
-
-
-def _collapse(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the rows of a hot pair from all travelling to one task."""
-    for chunk in chunks:
-        yield pd.DataFrame(_last_writes(_as_array(chunk)), columns=_COLUMNS)
-
-
-def _revise(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = state.get[0] if state.exists else b""
-    before = after = np.frombuffer(stored, np.int64).reshape(-1, len(_COLUMNS))
-    for chunk in chunks:
-        after = _last_writes(np.concatenate([after, _as_array(chunk)]))
-    state.update((after.tobytes(),))
-
-    users = np.unique(after[:, _USER])
-    gains = _totals(after, users) - _totals(before, users)
-    changed = np.column_stack([users, gains])[gains.any(axis=1)]
-    yield pd.DataFrame(changed, columns=["user_id", "n_ratings", "stars"])
-
-
-def _as_array(chunk: pd.DataFrame) -> np.ndarray:
-    return np.column_stack([chunk[name].to_numpy(np.int64) for name in _COLUMNS])
-
-
-def _last_writes(rows: np.ndarray) -> np.ndarray:
-    rows = rows[np.lexsort((rows[:, _RATING_ID], rows[:, _MOVIE], rows[:, _USER]))]
-    pairs = rows[:, [_USER, _MOVIE]]
-    is_last = np.ones(len(rows), bool)
-    is_last[:-1] = (pairs[1:] != pairs[:-1]).any(axis=1)
-    return rows[is_last]
-
-
-def _totals(rows: np.ndarray, users: np.ndarray) -> np.ndarray:
-    """The count and the sum of stars for each of the sorted ``users``."""
-    place = np.searchsorted(users, rows[:, _USER])
-    sums = [np.bincount(place, weights, len(users)) for weights in (None, rows[:, _STARS])]
-    return np.column_stack(sums).astype(np.int64)

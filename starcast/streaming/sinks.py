@@ -52,8 +52,10 @@ class Outputs:
         """Hand the rows of an aggregate that each batch changed to ``apply``."""
         return self._start(rows.writeStream.outputMode("update").foreachBatch(apply), name)
 
-    def on_new_rows(self, rows: DataFrame, name: str, apply: OnBatch) -> StreamingQuery:
-        """Hand each batch's new rows to ``apply`` as a stored table of the job's own session.
+    def on_new_rows(
+        self, rows: DataFrame, name: str, apply: OnBatch, mode: str = "append"
+    ) -> StreamingQuery:
+        """Hand the rows of each batch to ``apply`` as a stored table of the job's own session.
 
         Unlike a stateful stream's session, that one plans adaptively and so splits hot join keys.
         """
@@ -65,7 +67,7 @@ class Outputs:
             finally:
                 discard(stored)
 
-        return self._start(rows.writeStream.foreachBatch(on_batch), name)
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(on_batch), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import date, datetime
 
 import pytest
 
+from starcast.models.factor_store import FactorStore
 from starcast.models.factors import Factors
 from starcast.models.training import Training
 from starcast.sources import lines
@@ -16,6 +18,7 @@ from starcast.sources.tables import SCHEMAS
 from starcast.streaming import predictions, ratings
 from starcast.streaming.sinks import Outputs
 from starcast.streaming.tables import BatchTable, TotalsTable, UpsertTable
+from tests.comparison import as_dict, plan_of
 from tests.tables import NAN, PAIRS, frame
 
 JANUARY, JUNE = datetime(2024, 1, 1, 23, 59), datetime(2024, 6, 30)
@@ -58,10 +61,11 @@ def interrupt(deliver, monkeypatch):
     return deliver_and_stop
 
 
-@pytest.fixture
-def factors(spark):
+@pytest.fixture(scope="module")
+def factors(spark, tmp_path_factory):
     users = frame(spark, [(1, [2.0])], SCHEMAS["user_factors"])
-    return Factors(users, frame(spark, [(1, [2.0]), (2, [9.0])], SCHEMAS["movie_factors"]), 1)
+    movies = frame(spark, [(1, [2.0]), (2, [9.0])], SCHEMAS["movie_factors"])
+    return FactorStore.publish(Factors(users, movies, 1), str(tmp_path_factory.mktemp("factors")))
 
 
 def test_the_highest_line_wins_even_if_it_came_first(spark, deliver, interrupt, tmp_path):
@@ -92,6 +96,31 @@ def test_plain_files_are_ingested_or_else_quarantined(spark, tmp_path):
     assert reasons == [["bad_shape"], ["bad_record"] * 5]
 
 
+def test_split_files_of_equal_time_give_the_batch_result(spark, tmp_path):
+    inbox, draw = tmp_path / "inbox", random.Random(3)
+    inbox.mkdir()
+    # Escaped as in a URL, these names would sort in another order.
+    for name in ("a.csv", "a b.csv", "a!b.csv", "a+b.csv", "a|b.csv"):
+        pairs = (f"r{draw.randrange(60)}_c{draw.randrange(9)}" for _ in range(700))
+        (inbox / name).write_text("".join(f"{pair},{draw.randint(1, 5)}\n" for pair in pairs))
+        os.utime(inbox / name, (1_700_000_000, 1_700_000_000))
+    written = [line for file in sorted(inbox.iterdir()) for line in file.read_text().split()]
+    numbers = [tuple(map(int, re.findall("[0-9]+", line))) for line in written]
+    expected = {(user, movie): stars for user, movie, stars in numbers}
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    job = ratings.keep_rating_table(stream_plain_files(session, str(inbox)), Outputs(str(tmp_path)))
+    job.wait()
+    judged = lines.judge_rating_lines(lines.read_plain_files(session, str(inbox)))
+    assert as_dict(lines.delivered_ratings(judged), "rating") == expected
+    assert as_dict(job.result(), "rating") == expected
+    keys = [row.line_id for row in job.result().collect()]
+    assert len(set(keys)) == len(keys) and len({key.split_start for key in keys}) >= 3
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_a_batch_that_is_stopped_half_way_is_applied_once(deliver, interrupt, stored):
     job = ratings.keep_user_deviations
@@ -125,8 +154,14 @@ def test_a_small_batch_touches_only_its_own_state_and_users(spark, deliver, tmp_
     deliver(job, "ratings", [(user, user, 1, 3, JUNE) for user in range(800)])
     deliver(job, "ratings", [(800, 5, 1, 1, JUNE)])
     (state,) = jobs[-1].queries[0].lastProgress.stateOperators
-    assert (state.numRowsTotal, state.numRowsUpdated) == (100, 1)
-    assert spark.read.parquet(f"{tmp_path}/users/v00002-batch-1-level-0").collect() == [(5, 0, -2)]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (800, 1)
+    users, corrections = (
+        spark.read.parquet(f"{tmp_path}/{table}/v00002-batch-1-level-0").collect()
+        for table in ("users", "corrections")
+    )
+    assert users == [] and corrections == [(5, 1, -2)]
+    plan = plan_of(jobs[-1].queries[0])
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
 
 
 def test_a_batch_takes_only_its_own_vectors(spark, factors):
