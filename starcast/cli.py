@@ -7,17 +7,21 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import scratch
 from starcast.jobs import ensemble, ingest, outside_folds, recipes, submit, tuning
+from starcast.models.factor_store import FactorStore
 from starcast.models.registry import STANDARD_MODELS, Model, configured
 from starcast.operators import submissions
+from starcast.operators.keyed import small_table
 from starcast.plans.catalogue import QUERIES
 from starcast.plans.inputs import saved_factors, train_on_all
 from starcast.session import build_session
 from starcast.sources import arrivals, csv_files, lines
+from starcast.sources.filesystem import qualified
 from starcast.sources.prediction_files import read_predictions
 from starcast.sources.versioned import newest_in, write_table
 from starcast.streaming import predictions as prediction_streams
@@ -47,6 +51,8 @@ TUNINGS = {
     "sgd": tuning.tune_sgd,
 }
 
+Job = Callable[[SparkSession, Namespace], DataFrame]
+
 _STANDARD = "standard"
 _SHOWN_ROWS = 40
 
@@ -87,40 +93,48 @@ def build_parser() -> ArgumentParser:
         "--inbox": {"required": True, "help": "folder in which new files arrive"},
         "--interval": {"help": "keep running at this pace, such as '1 minute'; else catch up once"},
         "--data": {"required": True, "help": "folder of Parquet tables"},
+        "--factors": {"help": "store of publish-factors to use, not the factor tables of --data"},
+        "--file": {"help": "also write the submission as this one file, replacing an earlier one"},
+        "--model": {"default": "baseline", "choices": STANDARD_MODELS, "metavar": "MODEL"},
         "--out": {"required": True, "help": "folder for the outputs; nothing is overwritten"},
         "--master": {"help": "Spark master, if it is not set already"},
         "--conf": {**repeated, "help": "a Spark setting"},
     }
 
-    def command(name: str, run: Callable, *flags: str, choices: Sequence[str] = ()) -> None:
+    def command(name: str, run: Job, *flags: str, choices: Sequence[str] = ()) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=_then_one_file(run) if "--file" in flags else run)
         if choices:
             sub.add_argument("name", choices=choices, metavar="NAME", help=", ".join(choices))
         for flag in (*flags, "--out", "--master", "--conf"):
             sub.add_argument(flag, **arguments[flag])
+        return sub
 
     ratings, stream = ("--ratings", "--line-log"), ("--inbox", "--interval")
     task, parameters = (*ratings, "--template"), ("--set", "--settings")
     models = ("--models", *parameters)
     folds = (*models, "--folds")
-    command("predict", _predict, *task, *models, "--weights", "--stored", "--skip-unweighted")
+    blend = ("--weights", "--stored", "--file")
+    command("predict", _predict, *task, *models, *blend, "--skip-unweighted")
+    hand_in = command("hand-in", _hand_in, *task, "--model", *parameters)
+    hand_in.add_argument("path", metavar="FILE", help="the file to write or replace")
     command("cross-validate", _cross_validate, *ratings, *folds, "--redo", "--fold-files")
-    command("prune-blend", _prune_blend, *task, *folds, "--keep")
-    command("tune-blend", _tune_blend, *task, *folds, "--grid")
+    command("prune-blend", _prune_blend, *task, *folds, "--keep", "--file")
+    command("tune-blend", _tune_blend, *task, *folds, "--grid", "--file")
     command("fit-fold-files", _fit_fold_files, *ratings, "--fold-files", "--members")
     command("save-model", _save_model, *task, *parameters, choices=list(STANDARD_MODELS))
-    command("blend", _blend, "--weights", "--stored")
+    command("blend", _blend, *blend)
     command("submit", _submit, *task, choices=list(SUBMISSIONS))
-    command("tune", _tune, *task, choices=list(TUNINGS))
+    command("tune", _tune, *task, "--file", choices=list(TUNINGS))
     command("prepare", _prepare, *ratings, choices=list(PREPARATIONS))
     command("stretch", _stretch, "--submission")
     command("check", _check, "--submission", "--template", "--line-log")
     command("compare", _compare, "--submission")
+    command("publish-factors", _publish_factors, "--data")
     command("stream-ratings", _stream_ratings, *stream, "--line-log")
     command("stream-deviations", _stream_deviations, *stream)
-    command("stream-errors", _stream_errors, *stream, "--data")
-    command("stream-answers", _stream_answers, *stream, "--line-log", "--data")
+    command("stream-errors", _stream_errors, *stream, "--data", "--factors")
+    command("stream-answers", _stream_answers, *stream, "--line-log", "--data", "--factors")
     command("stream-blend", _stream_blend, *stream, "--weights")
     command("query", _query, "--data", choices=sorted(QUERIES))
     return parser
@@ -140,6 +154,13 @@ def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _hand_in(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train one model and write the one ordered CSV file that is handed in."""
+    _refuse_inputs(spark, options, options.path)
+    (model,) = _models(spark, options, STANDARD_MODELS, [options.model]).values()
+    return submit.hand_in(*_task(spark, options), options.path, model)
+
+
 def _cross_validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Cross-validate the models, resuming after a stop, and fit blend weights."""
     ratings, models = _lines(spark, options, options.ratings), _validated(spark, options)
@@ -218,6 +239,13 @@ def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
     return write_table(submissions.compare(entries), f"{options.out}/comparison")
 
 
+def _publish_factors(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Save the factor model in buckets by id, for streams that look up a few ids at a time."""
+    store = FactorStore.publish(saved_factors(spark, options.data), options.out)
+    sizes = [(table.key, table.all_rows().count(), table.n_buckets) for table in store.tables]
+    return small_table(spark, sizes, "key string, n_vectors bigint, n_buckets int")
+
+
 def _stream_ratings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the rating table current as rating files arrive."""
     arriving = _arriving_lines(spark, options)
@@ -233,14 +261,14 @@ def _stream_deviations(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream_errors(spark: SparkSession, options: Namespace) -> DataFrame:
     """Watch the saved factor model's daily error as Parquet files of ratings arrive."""
     arriving = arrivals.stream_table(spark, options.inbox, "ratings")
-    factors = saved_factors(spark, options.data)
+    factors = _factor_store(spark, options)
     return _follow(options, rating_streams.watch_daily_error, arriving, factors)
 
 
 def _stream_answers(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer arriving files of wanted pairs with the saved factor model."""
     arriving = _arriving_lines(spark, options)
-    model = saved_factors(spark, options.data), train_on_all(spark, options.data)
+    model = _factor_store(spark, options), train_on_all(spark, options.data)
     return _follow(options, prediction_streams.answer_requests, arriving, *model)
 
 
@@ -259,6 +287,34 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return write_table(result, f"{options.out}/result")
 
 
+def _then_one_file(job: Job) -> Job:
+    def run(spark: SparkSession, options: Namespace) -> DataFrame:
+        if not options.file:
+            return job(spark, options)
+        _refuse_inputs(spark, options, options.file)
+        result = job(spark, options)
+        submission = csv_files.read_submission(spark, f"{options.out}/submission")
+        csv_files.write_submission_file(submission, options.file)
+        return result
+
+    return run
+
+
+def _refuse_inputs(spark: SparkSession, options: Namespace, path: str) -> None:
+    """Submissions have the format of the inputs, so a slip could replace one or join its folder."""
+    target = PurePosixPath(qualified(spark, path))
+    for given in filter(None, map(vars(options).get, ("ratings", "template"))):
+        if target.is_relative_to(qualified(spark, given)):
+            raise ValueError(f"{path} would overwrite or join the input {given}")
+
+
+def _factor_store(spark: SparkSession, options: Namespace) -> FactorStore:
+    if options.factors:
+        return FactorStore(spark, options.factors)
+    folder = scratch.new_folder(spark, "factor-store")
+    return FactorStore.publish(saved_factors(spark, options.data), folder)
+
+
 def _follow(options: Namespace, start: Callable[..., RunningJob], *inputs: object) -> DataFrame:
     job = start(*inputs, Outputs(options.out, options.interval))
     job.wait()

@@ -68,10 +68,11 @@ def ingest_task(rating_lines: DataFrame, template_lines: DataFrame, out_dir: str
 
 
 def export_zero_based(rating_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``zero_based_ratings``, whose ids are matrix positions: the files' ids less one."""
+    """Write ``zero_based_ratings``, whose indices are matrix positions: the files' ids less one."""
     ratings = ingest_ratings(rating_lines, out_dir).withColumn("id", format_pair_id())
     shifted = ratings.withColumns(parse_pair_id("id", offset=-1)).select("id", *PAIR, "rating")
-    return write_table(shifted, f"{out_dir}/zero_based_ratings")
+    named = shifted.toDF("id", "user_index", "movie_index", "rating")
+    return write_table(named, f"{out_dir}/zero_based_ratings")
 
 
 def export_tables(rating_lines: DataFrame, out_dir: str) -> DataFrame:

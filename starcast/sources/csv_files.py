@@ -1,7 +1,8 @@
 """CSV files that jobs exchange: submissions, model predictions, deviations, weights and settings.
 
 A written "file" is a folder of parts that each start with the header. Where rows are ordered, the
-parts in order of name continue each other. Small outputs come as a single part.
+parts in order of name continue each other. Small outputs come as a single part, and a submission
+can also be written as one physical file.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from starcast.columns import PAIR
 from starcast.functions.pair_ids import format_pair_id, parse_pair_id
 from starcast.operators.keyed import collect_bounded, small_table, union_all
 from starcast.sources.file_order import with_file_order
+from starcast.sources.single_file import publish_file
 from starcast.sources.versioned import VersionedFolder, newest_in
 
 SUBMISSION_SCHEMA = "Id string, Prediction double"
@@ -34,9 +36,20 @@ def write_csv(rows: DataFrame, root: str, *partition_by: str) -> str:
 
 def write_submission(predictions: DataFrame, root: str, *one_per: str) -> str:
     """Write ``Id,Prediction`` rows ordered by movie, then user; a file per value of ``one_per``."""
-    ordered = predictions.orderBy(*one_per, "movie_id", "user_id")
-    columns = [format_pair_id().alias("Id"), F.col("prediction").alias("Prediction")]
-    return write_csv(ordered.select(*one_per, *columns), root, *one_per)
+    return write_csv(_submission_rows(predictions, *one_per), root, *one_per)
+
+
+def write_submission_file(predictions: DataFrame, path: str) -> None:
+    """Write the same rows as one physical file with one header, in place of any earlier file."""
+    rows = _submission_rows(predictions)
+    publish_file(rows.sparkSession, path, f"{','.join(rows.columns)}\n".encode(), rows.write.csv)
+
+
+def read_submission_file(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_no, id, prediction)`` for the lines of one file after its header, which is line 1."""
+    rows = _read(spark, path, SUBMISSION_SCHEMA, mode="FAILFAST").select("*", "_metadata")
+    numbered = with_file_order(rows, "row")
+    return numbered.selectExpr("row + 2 AS line_no", "Id AS id", "Prediction AS prediction")
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
@@ -99,6 +112,11 @@ def read_settings(spark: SparkSession, path: str) -> dict[str, dict[str, object]
     return settings
 
 
+def _submission_rows(predictions: DataFrame, *one_per: str) -> DataFrame:
+    columns = [format_pair_id().alias("Id"), F.col("prediction").alias("Prediction")]
+    return predictions.orderBy(*one_per, "movie_id", "user_id").select(*one_per, *columns)
+
+
 def _read(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
     """``path`` is a file, a folder of parts, or a job's output folder with its versions.
 

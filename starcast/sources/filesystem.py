@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
+def hadoop_array(spark: SparkSession, name: str, items: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(hadoop_class(spark, name), len(items))
+    for place, item in enumerate(items):
+        array[place] = item
+    return array
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = hadoop_class(spark, "fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme of the store that Spark takes it to be in."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, hadoop_path = locate(spark, path)
     return filesystem.exists(hadoop_path)

@@ -63,7 +63,7 @@ def task(spark, files):
 def finished(run, task, tmp_path_factory):
     """The result and the output folder of each job that submits."""
     out = tmp_path_factory.mktemp("jobs")
-    grid = [AlsSettings(size=-1), AlsSettings(3, 5, 3), AlsSettings(3, 0.1, 3)]
+    grid = [AlsSettings(size=-1), *(AlsSettings(3, penalty, 3) for penalty in (5, 0.1, 0))]
     jobs = {name: lambda n=name: run(f"submit {n} {{task}}", out / n) for name in cli.SUBMISSIONS}
     jobs |= {name: lambda n=name: run(f"tune {n} {{task}}", out / n) for name in ("ridge", "sgd")}
     jobs["als"] = lambda: tuning.tune_als(*task, f"{out}/als", grid)
@@ -109,8 +109,8 @@ def test_the_fixed_mix_and_the_rescaled_model_fall_back_on_the_mean(finished):
 
 def test_a_failed_fit_is_reported_and_the_search_goes_on(finished):
     report = finished("als")[0].sort_values("validation_rmse")
-    assert list(report.penalty[:2]) == [0.1, 5] and list(report.is_best) == [True, False, False]
-    assert list(report.validation_rmse.isna()) == [False, False, True]
+    assert list(report.penalty[:2]) == [0.1, 5] and list(report.is_best) == [True, *[False] * 3]
+    assert list(report.validation_rmse.isna()) == [False, False, True, True]
     assert report.test_rmse.notna().equals(report.is_best)
 
 
@@ -175,7 +175,25 @@ def test_a_trained_member_without_numbers_is_named_and_nothing_is_submitted(task
 
 def test_zero_based_ids_are_the_ids_of_the_files_less_one(run, tmp_path):
     rows = run("prepare zero-based --ratings {files}/train.csv", tmp_path)
-    assert as_dict(rows, "rating") == {(user - 1, movie - 1): stars for user, movie, stars in ROWS}
+    assert rows.columns == ["id", "user_index", "movie_index", "rating"]
+    assert sorted(rows.collect()) == sorted((f"r{u}_c{m}", u - 1, m - 1, n) for u, m, n in ROWS)
+
+
+def test_one_file_is_handed_in_and_a_second_run_replaces_it(run, files, tmp_path):
+    file = tmp_path / "hand-in" / "submission.csv"
+    rows = run(f"hand-in {file} {{task}}", tmp_path).toPandas().sort_values("line_no")
+    written = pd.read_csv(file, float_precision="round_trip")
+    assert list(written.Id) == list(rows.id) == IDS
+    assert list(written.Prediction) == list(rows.prediction)
+    assert list(rows.line_no) == list(range(2, 2 + len(IDS)))
+
+    (tmp_path / "weights.csv").write_text("model,weight\nglobal_mean,1")
+    blend = f"--weights {tmp_path}/weights.csv --models global_mean"
+    run(f"predict {{task}} {blend} --file {file}", tmp_path)
+    assert list(file.parent.iterdir()) == [file]
+    assert list(pd.read_csv(file).Id) == IDS and pd.read_csv(file).Prediction.nunique() == 1
+    with pytest.raises(ValueError, match="overwrite"):
+        run(f"hand-in {files}/train.csv {{task}}", tmp_path)
 
 
 def test_cross_validation_resumes_and_its_weights_feed_a_prediction(run, task, tmp_path):
@@ -196,6 +214,13 @@ def test_cross_validation_resumes_and_its_weights_feed_a_prediction(run, task, t
     np.testing.assert_allclose(rows.prediction, np.clip(blend, 1, 5))
 
 
+def test_a_description_never_stands_for_two_models():
+    plain = STANDARD_MODELS["baseline"]
+    assert plain.describe() != plain.rescaled().describe()
+    assert all(model.is_described for model in STANDARD_MODELS.values())
+    assert not Model(lambda training, pairs: pairs).is_described
+
+
 def test_stored_models_are_run_again_only_when_asked(run, tmp_path):
     command = "cross-validate --ratings {files}/train.csv --folds 2 --models global_mean"
     for flag, versions in (("", 1), ("", 1), ("--redo", 2)):
