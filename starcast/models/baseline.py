@@ -46,6 +46,10 @@ class Biases:
         """The unclipped estimate for rows that went through ``attach``."""
         return number(self.mean) + F.col("user_bias") + F.col("movie_bias")
 
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add both biases, and the estimate clipped to the star range as ``prediction``."""
+        return self.attach(pairs).withColumn("prediction", clip(self.estimate()))
+
 
 @shared
 def fit_biases(training: Training, settings: BiasSettings) -> Biases:
@@ -99,8 +103,7 @@ def predict_baseline(
     explain: bool = False,
 ) -> DataFrame:
     """The estimate, clipped to the star range. ``explain`` keeps the two biases."""
-    biases = fit_biases(training, settings)
-    rows = biases.attach(pairs).withColumn("prediction", clip(biases.estimate()))
+    rows = fit_biases(training, settings).predict(pairs)
     return rows if explain else rows.drop("user_bias", "movie_bias")
 
 
