@@ -1,4 +1,8 @@
-"""Opening files of a shared store from inside a task."""
+"""Opening files of a shared store from inside a task.
+
+To a task, a path without a scheme is on its own disk. Callers therefore hand out ``qualified``
+paths.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,6 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
-
-from starcast.sources.filesystem import locate
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme of the store that Spark takes it to be in.
-
-    Call it before a path goes to tasks: to them a path without a scheme is on their own disk.
-    """
-    filesystem, hadoop_path = locate(spark, path)
-    return filesystem.makeQualified(hadoop_path).toString()
 
 
 def open_for_ranges(path: str) -> pa.NativeFile:

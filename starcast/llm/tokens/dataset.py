@@ -28,7 +28,7 @@ from starcast.llm.tokens.encoding import TextEncoder, worker_encoder
 from starcast.llm.tokens.token_file import TokenFileReader, TokenFileWriter
 from starcast.operators.keyed import lookup, small_table, union_all
 from starcast.scratch import discard
-from starcast.sources.filesystem import exists
+from starcast.sources.filesystem import exists, qualified
 from starcast.tasks import map_batches, task_count
 
 FILE_BYTES = 256 << 20
@@ -56,7 +56,7 @@ class PackedTokens:
 
     def documents(self) -> DataFrame:
         """``(doc_id, start, n_tokens, token_bytes)``; ``start`` counts all earlier ids."""
-        folder, files = storage.qualified(self.spark, self.folder), self.manifest()
+        folder, files = qualified(self.spark, self.folder), self.manifest()
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -77,7 +77,7 @@ class PackedTokens:
         """
         if not 0 < length <= _IDS_AT_ONCE:
             raise ValueError(f"a window has 1 to {_IDS_AT_ONCE} ids")
-        folder = storage.qualified(self.spark, self.folder)
+        folder = qualified(self.spark, self.folder)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -125,7 +125,7 @@ def write_tokens(
     columns are ignored, and no rows give a manifest without files.
     """
     spark = documents.sparkSession
-    folder, definition = storage.qualified(spark, folder), Path(tokenizer_path).read_text("utf-8")
+    folder, definition = qualified(spark, folder), Path(tokenizer_path).read_text("utf-8")
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds tokens already")
     if end_id < 0:
