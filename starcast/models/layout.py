@@ -8,6 +8,7 @@ stored in the shared folder, the mail every few steps, so a lost executor costs
 
 from __future__ import annotations
 
+import gc
 import pickle
 import threading
 from collections import defaultdict
@@ -171,7 +172,14 @@ def _unpacked(rows: pa.Table) -> Iterator[tuple[int, Any]]:
         yield label, pickle.loads(b"".join(part["bytes"] for part in parts))
 
 
+@cache
+def _spare_loaded_modules() -> None:
+    """A worker collects garbage after each task; walking its modules takes longer than a step."""
+    gc.freeze()
+
+
 def _page(rows: pa.Table) -> Any:
+    _spare_loaded_modules()
     ((_, page),) = _unpacked(rows)
     return page
 

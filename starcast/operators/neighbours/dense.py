@@ -71,7 +71,7 @@ class Shape(NamedTuple):
 
     @classmethod
     def of(cls, ratings: DataFrame, side: Side) -> Shape:
-        distinct = (F.approx_count_distinct(own.key) for own in (side, side.other))
+        distinct = (F.approx_count_distinct(own.key, rsd=0.1) for own in (side, side.other))
         return cls(*ratings.agg(F.count("*"), *distinct).first())
 
 
