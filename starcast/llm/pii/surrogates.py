@@ -119,7 +119,9 @@ def _ipv4(draw: Draw) -> str:
 
 
 def _ipv6(draw: Draw) -> str:
+    """The first group stays. Where only zeros follow it, the last of them is drawn anew."""
     scope, rest = draw.value[:4], draw.value[4:]
+    rest = "::0" if rest == "::" else rest
     return scope + re.sub("[0-9a-f]+", lambda group: _hex_group(draw, len(group[0])), rest)
 
 

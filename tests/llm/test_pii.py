@@ -239,3 +239,17 @@ def test_the_sample_loses_its_personal_data_and_nothing_else(spark, medium_dir):
         assert not any(original in result.text for original in originals)
         assert re.sub(personal, "", result.text) == re.sub(personal, "", row["text"])
     assert not masked
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.sampled_from(["fe80", "2001"]), st.lists(st.sampled_from(["0", "1", "beef"]), max_size=6))
+def test_every_network_address_has_another_one_to_take_its_place(scope, groups):
+    (mentions,) = find_mentions(pa.array([f"route {scope}::{':'.join(groups)} here"])).to_pylist()
+    assert len(mentions) == bool(groups)
+    for value in (mention["value"] for mention in mentions):
+        assert len({draw_surrogate(KEY, "ipv6", value, None, n) for n in range(9)} - {value}) > 3
+
+
+def test_an_address_of_only_zeros_is_replaced(spark):
+    (row,) = replace_personal_data(documents(spark, [(1, "route fe80::0 here")]), KEY).collect()
+    assert re.fullmatch("route fe80::[1-9a-f] here", row.text)
