@@ -53,8 +53,9 @@ def exact_top_k(
     """``(query_id, rank, vec_id, score)`` from two tables of ``(vec_id, embedding)``.
 
     Ties go to the smaller id, and a query gets all rows if there are fewer than k. Inner products
-    of integer vectors are exact integers, and vectors too long for that are refused; other scores
-    are doubles. Shorter vectors are padded with zeros; see ``usable_vectors`` for odd rows.
+    of integer vectors are exact integers, and it is an error if one that is among the best does not
+    fit 64 bits; other scores are doubles. Shorter vectors are padded with zeros; see
+    ``usable_vectors`` for odd rows.
     """
     spark = embeddings.sparkSession
     data, asked = (stored(usable_vectors(rows), "vectors") for rows in (embeddings, queries))
@@ -69,8 +70,6 @@ def exact_top_k(
 
     length = F.expr("sqrt(aggregate(vector, 0d, (total, x) -> total + double(x) * x))")
     width, longest = data.union(asked).agg(F.max(F.size("vector")), F.max(length)).first()
-    if in_integers and longest**2 >= 2**63:
-        raise ValueError("the inner products of these vectors do not fit 64-bit integers")
     space, width = measure(longest), max(width, 1)
     n_pivots = min(MAX_PIVOTS, math.isqrt(n_rows))
     sample = data.orderBy(F.xxhash64("vec_id")).limit(n_pivots * _SAMPLE_PER_PIVOT).toArrow()
@@ -160,13 +159,16 @@ def _best_in_tile(
     query_ids, ids = values(queries, "vec_id"), values(rows, "vec_id")
     asked, vectors = (padded(table["vector"], width).astype(exact) for table in (queries, rows))
     points, last = space.place_data(vectors), min(k + skip_own_id, len(ids)) - 1
+    # Python's own integers are slow, but a product beyond 64 bits cannot wrap around in them.
+    unbounded = object if exact is np.int64 and space.longest**2 >= 2**62 else exact
     found = [(query_ids[:0], ids[:0], np.zeros(0, exact))]
     for part in slices(len(query_ids) if len(ids) else 0, _QUERIES_AT_ONCE):
         squares = voronoi.squared_distances(space.place_queries(asked[part]), points)
         for query_id, query, own in zip(query_ids[part], asked[part], squares):
             close = np.flatnonzero(own <= np.partition(own, last)[last] + space.slack**2)
             close = close[ids[close] != query_id] if skip_own_id else close
-            scores = space.scores(query, vectors[close])
+            scores = space.scores(query.astype(unbounded), vectors[close])
             best = np.lexsort((ids[close], -scores if space.highest_is_best else scores))[:k]
-            found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
+            chosen = ids[close[best]], scores[best].astype(exact)
+            found.append((np.full(len(best), query_id), *chosen))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

@@ -12,6 +12,8 @@ and the search is repeated with wider beams until it finds enough of those answe
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,8 @@ from starcast.operators.ranking import top_k
 from starcast.scratch import discard, lasting_tables, temporary_tables
 from starcast.tasks import apply_per_task, map_batches
 
+log = logging.getLogger(__name__)
+
 PROBE_QUERIES = 256
 # A beam and all that it reaches in a step are one row. Beyond this width the exact join takes over.
 WIDEST_BEAM = 4096
@@ -50,8 +54,8 @@ def search_graph(
     The score is the exact Euclidean distance in double precision, and ties go to the smaller id.
     The beam starts at ``beam_width`` and doubles until a hash sample of up to ``PROBE_QUERIES``
     queries has the share ``min_recall`` of its true neighbours. If no beam up to ``WIDEST_BEAM``
-    achieves that, all queries are answered exactly. A graph no larger than the beam is searched
-    completely. Queries follow the rules of ``usable_vectors``, and an empty graph answers none.
+    achieves that, all queries are answered exactly. The recall is logged. Queries follow the rules
+    of ``usable_vectors``, and an empty graph answers none.
     """
     spark = queries.sparkSession
     use_small_batches(spark)
@@ -71,6 +75,7 @@ def search_graph(
             found = stored(_nearest_rows(graph, beams, k, skip_own_id), "nearest")
             discard(beams)
             share = recall(found, expected)
+            log.info("a beam of %d has a recall of %s", beam_width, share)
             if share is None or share >= min_recall:
                 return found
             discard(found)
@@ -90,7 +95,7 @@ def _settled_beams(graph: NeighbourGraph, asked: DataFrame, beam_width: int) ->
     """The stored beams of ``asked (query_id, query)`` once no step changes them."""
     width = max(graph.width, asked.agg(F.max(F.size("query"))).first()[0] or 0)
     beams = asked.withColumn("beam", F.array().cast(_BEAM))
-    reached = _entry_points(graph, beams, beam_width)
+    reached = _entry_points(graph, beams, min(beam_width, math.isqrt(graph.n_nodes) + 1))
     while True:
         previous, beams = beams, stored(_step(graph, beams, reached, beam_width, width), "beams")
         discard(previous)

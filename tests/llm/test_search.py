@@ -166,3 +166,32 @@ def test_clustered_rows_are_replicated_only_to_their_own_group(spark):
 def test_the_exact_query_equals_its_sql(spark, medium_dir):
     expected = run_sql(queries_sql.EXACT_TOP_INNER_PRODUCTS, medium_dir)
     assert_same_table(queries.exact_top_inner_products(spark, medium_dir), expected)
+
+
+def test_both_queries_cope_with_huge_zero_and_unusable_vectors(spark, tmp_path):
+    usable = [(0, [1.0, -0.3]), (1, [4e6, 0.0]), (2, [-0.0005, 2.0]), (3, [0.0, 0.0])]
+    unusable = [(100, [math.nan, 1.0]), (200, None), (4, [math.inf, 1.0]), (5, [1.0, None])]
+    table_of(spark, usable + unusable).write.parquet(f"{tmp_path}/embeddings.parquet")
+    in_units = [(n, [math.floor(1024 * x) for x in vector]) for n, vector in usable]
+    products = queries.exact_top_inner_products(spark, str(tmp_path))
+    assert rows_of(products) == brute_force(in_units, [0], 10, by_product=True)
+    nearest = queries.graph_nearest_neighbours(spark, str(tmp_path))
+    assert rows_of(nearest) == brute_force(usable[:3], [0], 10)
+
+
+def test_only_a_product_that_is_returned_must_fit(spark):
+    table = table_of(spark, [(0, [2**40]), (1, [-(2**40)]), (2, [3])], "bigint")
+    asked = table.where("vec_id = 0")
+    assert rows_of(exact_top_k(table, asked, 1, InnerProduct)) == [(0, 1, 2, 3 * 2**40)]
+    with pytest.raises(Exception, match="OverflowError"):
+        exact_top_k(table, asked, 2, InnerProduct).collect()
+
+
+def test_a_small_table_is_searched_along_its_edges_too(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(300, 8)).tolist()))
+    table = table_of(spark, rows)
+    graph = build_graph(table, degree=8)
+    without_edges = replace(graph, links=graph.links.limit(0))
+    found = search_graph(without_edges, table.where("vec_id % 20 = 0"), min_recall=0)
+    expected = {(query, other) for query, _, other, _ in brute_force(rows, range(0, 300, 20), 10)}
+    assert len({(row.query_id, row.vec_id) for row in found.collect()} & expected) < 30
