@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import bounded_slices, use_small_batches
+from starcast.operators.keyed import small_table
 from starcast.tasks import map_batches
 
 Model = TypeVar("Model")
 Example = tuple[np.ndarray, np.ndarray]
 
+# A text is very long if it takes more than this share of a sample's characters.
+_LONG_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -68,30 +74,50 @@ def fit_on_sample(
 ) -> Model:
     """Run ``fit(texts, labels)`` in a task on a bounded sample, and return its model.
 
-    ``labels`` has ``doc_id``, ``label`` and ``priority``. Whole texts are taken by rising priority
-    until there are ``max_examples`` of them or ``max_chars`` are reached. Only their ids are
-    broadcast and only their texts are shuffled. Neither partitioning nor cores change the sample.
+    ``labels`` has ``doc_id``, ``label`` and ``priority``. The ``max_examples`` whole texts of
+    lowest priority are candidates, and ``_within_budget`` takes about ``max_chars`` of them. That
+    is decided from their lengths, so only the texts that are used are shuffled. They come in order
+    of priority. Neither partitioning nor cores change the sample.
     """
-    use_small_batches(documents.sparkSession)
-    chosen = labels.orderBy("priority", "doc_id", "label").limit(max_examples)
+    spark, in_order = documents.sparkSession, ["priority", "doc_id", "label", "digest"]
+    use_small_batches(spark)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    labelled = labels.orderBy("priority", "doc_id", "label").limit(max_examples)
+    candidates = (
+        texts.join(F.broadcast(labelled), "doc_id")
+        .selectExpr(*labels.columns, "xxhash64(text) AS digest", "length(text) AS n_chars")
+        .distinct()
+    )
+    taken = _within_budget(candidates.orderBy(in_order).limit(max_examples).collect(), max_chars)
     sample = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        texts.join(F.broadcast(small_table(spark, taken, candidates.schema.toDDL())), "doc_id")
+        .where("xxhash64(text) = digest")
         .distinct()
         .repartition(1)
-        .sortWithinPartitions("priority", "doc_id", "label", "text")
+        .sortWithinPartitions(in_order)
     )
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks, chars = [], [], 0
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                if len(texts) < max_examples and chars < max_chars:
-                    texts.append(text)
-                    marks.append(label)
-                    chars += len(text)
-        texts = pa.array(texts, pa.string())
-        yield pa.record_batch({"model": [pickle.dumps(fit(texts, marks))]})
+        if parts := list(batches):
+            rows = pa.Table.from_batches(parts)
+            model = fit(rows["text"].combine_chunks(), rows["label"].to_pylist())
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
 
     (fitted,) = map_batches(sample, train, "model binary").collect() or [None]
     return pickle.loads(fitted.model) if fitted else fit(pa.array([], pa.string()), [])
+
+
+def _within_budget(candidates: list[Row], max_chars: int) -> list[Row]:
+    """Take texts until ``max_chars`` are reached, letting no label or text crowd out the rest.
+
+    Each label offers its texts in order, the very long ones last, and the next to be taken is the
+    one that leaves its label with the fewest characters.
+    """
+    loads: Counter = Counter()
+    offers = []
+    for text in sorted(candidates, key=lambda text: text.n_chars > max_chars * _LONG_SHARE):
+        loads[text.label] += text.n_chars
+        offers.append((loads[text.label], text))
+    texts = [text for _, text in sorted(offers, key=itemgetter(0))]
+    before = accumulate((text.n_chars for text in texts), initial=0)
+    return [text for text, n_chars in zip(texts, before) if n_chars < max_chars]

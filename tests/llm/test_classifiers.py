@@ -140,3 +140,12 @@ def test_confidence_is_calibrated_on_short_texts(medium_dir):
     right = guesses == np.array([truth for _, truth in short])
     assert confidence.mean() == pytest.approx(right.mean(), abs=0.03)
     assert right[accepted].mean() > 0.98 > right[~accepted].mean()
+
+
+@pytest.mark.parametrize("huge_label", ["aa", "en"])
+def test_one_huge_text_does_not_use_up_the_sample(spark, huge_label):
+    marks = [huge_label, *["de", "en"] * 200]
+    rows = documents(spark, [(0, "x" * 5_000), *((n, "ten chars.") for n in range(1, len(marks)))])
+    ranked = [(n, mark, n) for n, mark in enumerate(marks)]
+    labels = small_table(spark, ranked, "doc_id bigint, label string, priority int")
+    assert fit_on_sample(rows, labels, lambda _, taken: taken, 1_000, 2_000) == ["de", "en"] * 100
