@@ -26,6 +26,7 @@ from starcast.llm.archives.warc import format_record
 from starcast.llm.batches import use_small_batches
 from starcast.llm.storage import create
 from starcast.llm.tables import attach, stored
+from starcast.sources.filesystem import qualified
 from starcast.tasks import map_batches
 
 PACKAGE_BYTES = 256 << 20
@@ -55,6 +56,7 @@ def write_packages(
     and white space in one is percent-encoded. Other columns are ignored, and no rows give no files.
     """
     use_small_batches(pages.sparkSession)
+    folder = qualified(pages.sparkSession, folder)
     captured_at = (captured_at or datetime.now(UTC)).astimezone(UTC)
     rows = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -70,7 +72,7 @@ def write_packages(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (row for batch in batches for row in batch.to_pylist())
         for first in waiting:
-            path = f"{folder.rstrip('/')}/pages-{uuid.uuid4().hex}.wacz"
+            path = f"{folder}/pages-{uuid.uuid4().hex}.wacz"
             n_records = _write_package(path, chain([first], waiting), captured_at, package_bytes)
             yield pa.record_batch({"package": [path], "n_records": [n_records]})
 

@@ -103,7 +103,9 @@ def test_written_packages_are_valid_and_give_the_pages_back(spark, tmp_path):
     pages = small_table(spark, [*rows, (60, "a b\r\nWARC-Type: x", "")], PAGES).coalesce(2)
     packages = write_packages(pages, str(tmp_path), package_bytes=3000)
     assert packages.count() > 4
-    with zipfile.ZipFile(packages.first().package) as package:
+    scheme, _, path = packages.first().package.partition(":")
+    assert scheme == "file"
+    with zipfile.ZipFile(path) as package:
         assert package.testzip() is None
         for listed in json.loads(package.read("datapackage.json"))["resources"]:
             assert listed["hash"] == f"sha256:{sha256(package.read(listed['path'])).hexdigest()}"
