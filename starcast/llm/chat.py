@@ -35,12 +35,16 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     """One training example per participant and part of ``turns (conv_id, turn, role, text)``.
 
     The result has ``conv_id``, ``speaker``, ``first_turn``, ``piece``, the rendered ``text``, its
-    ``messages (turn, role, name, start, end)``, the ``loss_spans (start, end)`` and
+    ``messages (turn, role, name, is_context, start, end)``, the ``loss_spans (start, end)`` and
     ``n_loss_chars``. Offsets count code points from 0 and exclude the end; a span covers a
     message's content and its end marker. A perspective's parts continue each other in the order of
     ``first_turn``, null last, and ``piece``. A conversation is one part, however its turns are
     numbered, unless it has over ``turns_per_part`` messages or more text than a part may hold.
 
+    A later part opens with its *context*, which carries no loss: the conversation's first system
+    turn, if that came earlier, and the message just before the part. Where the participant says
+    nothing in a part, ``n_loss_chars`` is 0 and the row has nothing to teach.
+
     Every ``role`` but ``system`` is a participant, and a null role is ``unknown``; a conversation
     of system turns alone has no perspective. A null text is empty, null turns come last, and null
     is a conversation id like any other. Rows equal in all four columns count once; others that
@@ -61,8 +65,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     ).where("speaker IS NOT NULL")
 
     rendered = F.transform("seen", lambda one: F.concat(one.header, one.body, F.lit("\n")))
-    own = F.filter("messages", lambda one: one.role == "assistant")
-    loss_spans = F.transform(own, lambda one: one.dropFields("turn", "role", "name"))
+    own = F.filter("messages", lambda one: (one.role == "assistant") & ~one.is_context)
+    loss_spans = F.transform(own, lambda one: one.dropFields("turn", "role", "name", "is_context"))
     n_loss_chars = F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span.end - span.start)
     return (
         views.withColumn("seen", F.transform("said", _as_seen))
@@ -86,7 +90,10 @@ def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     """
     limit = turns_per_part * CHARS_PER_TURN
     messages = messages.withColumn("tie", F.shiftrightunsigned(F.xxhash64("speaker", "content"), 1))
-    sizes = messages.groupBy(*_MESSAGE).agg(F.max(F.octet_length("content")).alias("n_bytes"))
+    sizes = messages.groupBy(*_MESSAGE).agg(
+        F.max(F.octet_length("content")).alias("n_bytes"),
+        F.bool_or(F.col("speaker") == SYSTEM).alias("is_system"),
+    )
     sizes = stored(sizes, "message-sizes")
     is_overfull = (F.count("*") > turns_per_part) | (F.sum("n_bytes") > limit)
     overfull = sizes.groupBy("conv_id").agg(is_overfull.alias("is_overfull")).where("is_overfull")
@@ -94,17 +101,19 @@ def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
     to_cut = attach(sizes, overfull, conv_id=F.col("conv_id")).where("is_overfull")
     packed = stored(_packed(to_cut, turns_per_part, limit), "packed")
     discard(sizes, overfull)
-    in_order = F.struct(F.isnull("turn"), "turn", "tie", "speaker", "content")
+    in_order = F.struct(F.isnull("turn"), "turn", "tie", "speaker", "content", "is_context")
+    first_turn = F.expr("min(turn) FILTER (WHERE NOT is_context) AS first_turn")
     return (
         attach(messages, packed, **{name: F.col(name) for name in _MESSAGE})
+        .fillna(False, "is_context")
         .groupBy("conv_id", "part", F.coalesce("piece", F.lit(0)).alias("piece"))
-        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(in_order)).alias("said"))
+        .agg(first_turn, F.sort_array(F.collect_set(in_order)).alias("said"))
         .select("conv_id", "first_turn", "piece", "said")
     )
 
 
 def _packed(sizes: DataFrame, turns_per_part: int, limit: int) -> DataFrame:
-    """``(conv_id, turn, tie, part, piece)``. A part is named by the position of its first message.
+    """``(conv_id, turn, tie, part, piece, is_context)``. A part is named by its first position.
 
     A conversation is cut after every ``turns_per_part`` messages, and within such a stretch before
     each message that would take its part over ``limit`` bytes. Pieces number the parts that begin
@@ -133,9 +142,24 @@ def _packed(sizes: DataFrame, turns_per_part: int, limit: int) -> DataFrame:
     )
     piece = F.row_number().over(Window.partitionBy("conversation", "turn").orderBy("part")) - 1
     pieces = placed.where("position = part").select("conversation", "part", piece.alias("piece"))
-    return placed.join(pieces, ["conversation", "part"]).select(
-        "conversation.conv_id", "turn", "tie", "part", "piece"
+    pieces = stored(pieces, "pieces")
+    own = placed.join(pieces, ["conversation", "part"]).withColumn("is_context", F.lit(False))
+    context = _context(numbered, pieces).withColumn("is_context", F.lit(True))
+    columns = "conversation.conv_id", "turn", "tie", "part", "piece", "is_context"
+    return own.select(*columns).union(context.select(*columns))
+
+
+def _context(numbered: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``pieces`` with the ``turn`` and ``tie`` of each earlier message that they repeat."""
+    prompts = (
+        numbered.where("is_system")
+        .groupBy("conversation")
+        .agg(F.min(F.struct("position", "turn", "tie")).alias("prompt"))
+        .select("conversation", "prompt.*")
     )
+    preceding = numbered.selectExpr("conversation", "position + 1 AS part", "turn", "tie")
+    prompted = pieces.join(prompts, "conversation").where("position + 1 < part").drop("position")
+    return prompted.unionByName(pieces.join(preceding, ["conversation", "part"]))
 
 
 def _as_seen(message: Column) -> Column:
@@ -151,6 +175,7 @@ def _as_seen(message: Column) -> Column:
         message.turn.alias("turn"),
         role.alias("role"),
         name.alias("name"),
+        message.is_context.alias("is_context"),
         F.concat(F.lit(START), F.concat_ws(" ", role, label), F.lit("\n")).alias("header"),
         F.concat(_defused(message.content), F.lit(END)).alias("body"),
     )
@@ -171,5 +196,5 @@ def _located(seen: Column) -> Column:
         spanned = message.withField("start", start).withField("end", start + F.length(message.body))
         return F.concat(located, F.array(spanned.dropFields("header", "body")))
 
-    fields = "turn: bigint, role: string, name: string, start: int, end: int"
+    fields = "turn: bigint, role: string, name: string, is_context: boolean, start: int, end: int"
     return F.aggregate(seen, F.array().cast(f"array<struct<{fields}>>"), append)

@@ -24,6 +24,14 @@ def learned(row) -> list[str]:
     return [row.text[span.start : span.end] for span in row.loss_spans]
 
 
+def own_turns(row) -> list[int]:
+    return [message.turn for message in row.messages if not message.is_context]
+
+
+def own_text(row) -> str:
+    return row.text[max((one.end + 1 for one in row.messages if one.is_context), default=0) :]
+
+
 def test_each_of_three_speakers_is_the_assistant_once(spark):
     said = [("system", "Be brief"), ("ann", "Hi 🙂"), ("bo", "Yes?"), ("cy", "Hm"), ("ann", "Bye")]
     table = small_table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
@@ -61,7 +69,7 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_add_up(spark):
     views = (rotate_perspectives(table, size).where("speaker = 'a'") for size in (8, 1024))
     parts, (whole,) = (view.sort("first_turn", "piece").collect() for view in views)
     assert max(len(part.messages) for part in parts) < 32
-    assert "".join(part.text for part in parts) == whole.text
+    assert "".join(map(own_text, parts)) == whole.text
     assert [text for part in parts for text in learned(part)] == learned(whole)
 
 
@@ -78,8 +86,8 @@ def test_only_an_oversized_turn_stands_alone(spark):
     rows = [(1, n, "ab"[n % 2], "word " * (1_000_000 if n == 4 else 1)) for n in range(9)]
     views = rotate_perspectives(small_table(spark, rows, TURNS)).where("speaker = 'b'")
     parts = views.sort("first_turn").collect()
-    assert [[one.turn for one in p.messages] for p in parts] == [[0, 1, 2, 3], [4], [5, 6, 7, 8]]
-    assert "".join(part.text for part in parts) == render([row[2:] for row in rows], "b")
+    assert list(map(own_turns, parts)) == [[0, 1, 2, 3], [4], [5, 6, 7, 8]]
+    assert "".join(map(own_text, parts)) == render([row[2:] for row in rows], "b")
 
 
 def test_parts_are_filled_by_count_and_by_bytes(spark):
@@ -90,12 +98,23 @@ def test_parts_are_filled_by_count_and_by_bytes(spark):
     ]
     parts = rotate_perspectives(small_table(spark, rows, TURNS), turns_per_part=4)
     parts = parts.sort("conv_id", "first_turn", "piece").collect()
-    assert [(p.conv_id, p.first_turn, p.piece, len(p.messages)) for p in parts] == [
+    assert [(p.conv_id, p.first_turn, p.piece, len(own_turns(p))) for p in parts] == [
         *[(None, 0, 0, 4), (None, 4000, 0, 4), (None, 8000, 0, 2)],
         *[(1, 0, 0, 3), (1, 3, 0, 1), (2, None, 0, 4), (2, None, 1, 2)],
     ]
 
 
+def test_every_part_keeps_the_system_prompt_and_the_turn_before_it(spark):
+    said = [("system", "Be brief"), *(("ab"[n % 2], f"text {n}") for n in range(1, 9))]
+    table = small_table(spark, [(1, n, *turn) for n, turn in enumerate(said)], TURNS)
+    parts = rotate_perspectives(table, turns_per_part=4).sort("speaker", "first_turn").collect()
+    shown = [said[:4], [said[0], *said[3:8]], [said[0], *said[7:]]]
+    assert [part.text for part in parts] == [render(own, name) for name in "ab" for own in shown]
+    assert list(map(learned, parts)) == [
+        [f"text {n}{END}" for n in own] for own in ([2], [4, 6], [8], [1, 3], [5, 7], [])
+    ]
+
+
 def test_the_sample_is_rendered_without_python(spark, medium_dir):
     turns = sorted(read_rows(medium_dir, "conversations"), key=itemgetter("conv_id", "turn"))
     expected = {}
