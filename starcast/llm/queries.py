@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,8 @@ from starcast.llm.trie.prefixes import build_trie
 from starcast.operators.keyed import lookup
 from starcast.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 GOOD_SCORE = 0.7
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -167,14 +170,17 @@ def standard_mix(measured: DataFrame) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> bytes:
     """The session's key. The fallback is public, so it serves for trials but protects nothing."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "public trial key").encode()
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so surrogates come from a public key", SURROGATE_KEY_SETTING)
+    return (key or "public trial key").encode()
 
 
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and digests of the ids and of their decoded text."""
     path = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(documents, path), path).withColumns(
+    return bpe.round_trip(documents, path).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "ids_sha256": F.sha2(in_decimal, 256),

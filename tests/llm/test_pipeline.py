@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starcast.llm.tables import load, stored
-from tests.llm.corpus import documents, read_rows, with_clashing_columns
+from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
@@ -40,6 +41,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     assert all(row.n_tokens == len(row.token_ids) for row in after["bpe"])
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_odd_rows_pass_every_later_stage(spark, small_dir, name, stage):
+    rows = [(1, None), (2, ""), (3, prose(40_000, 3)), (None, prose(9, 0)), *[(4, prose(9, 4))] * 2]
+    result = stage(spark, with_clashing_columns(documents(spark, rows)), small_dir)
+    n_twins = 1 if name == "near_dedup" else 2
+    kept = Counter(row.doc_id for row in result.collect())
+    assert kept == {1: 1, 2: 1, 3: 1, None: 1, 4: n_twins}
+
+
 def test_an_empty_corpus_runs_through(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         load(spark, small_dir, name).where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
