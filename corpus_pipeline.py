@@ -21,7 +21,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what the classifier, trained on the labelled documents of ``sf_dir``, rejects.
 
     Null and wordless texts are scored like the rest. Without any label nothing reaches the score
-    that it takes to stay.
+    that it takes to stay. Very long texts are scored whole, repeated rows share their fate, other
+    columns pass through whatever their names, and no rows give no rows.
     """
     score = spare_name(docs, "score")
     scored = quality.score(docs, queries.quality_model(spark, sf_dir), score)
@@ -31,7 +32,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of the documents that share 80% of their shingles of five words.
 
-    Repeated rows become one. Wordless texts and rows without an id are duplicates of nothing.
+    Repeated rows become one. Wordless texts and rows without an id are duplicates of nothing. Very
+    long texts are compared whole, other columns pass through whatever their names, and no rows give
+    no rows.
     """
     return dedup.drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
@@ -39,7 +42,9 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and count the changed texts' ``n_chars`` anew.
 
-    Every row stays, and one without personal data stays exactly as it is.
+    Every row stays, and one without personal data stays exactly as it is, null and empty texts
+    included. Very long texts are searched whole, repeated rows are changed alike, other columns
+    pass through whatever their names, and no rows give no rows.
     """
     spans = spare_name(docs, "spans")
     masked = replace_personal_data(docs, queries.surrogate_key(spark), spans)
@@ -50,13 +55,19 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, three times at most, until the sources weigh 1, 2, 3, ...
 
-    Null is the last source. Wordless texts weigh nothing but are taken at their source's rate.
+    Null is the last source. Wordless texts weigh nothing but are taken at their source's rate. A
+    very long text is taken whole or not at all, repeated rows each count, other columns pass
+    through whatever their names, and no rows give no rows.
     """
     return mixing.take_mix(docs, queries.standard_mix(mixing.measure(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, and a digest of the text they decode to. Null has no tokens."""
+    """The token ids of every row, and a digest of the text they decode to.
+
+    Null and empty texts have no tokens, very long ones are encoded whole, and repeated rows stay
+    repeated. Other columns than id, language and source are dropped, and no rows give no rows.
+    """
     tokens = queries.tokenized(docs)
     return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded_sha256")
 
