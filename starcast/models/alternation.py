@@ -67,7 +67,7 @@ class _Vectors(NamedTuple):
 
 
 class _Home(NamedTuple):
-    """One side of a block. ``routes`` point into ``ids``; ``lent`` are its ratings of hot ids."""
+    """A block's page for one side. ``routes`` point into ``ids``; ``lent`` rate hot ids."""
 
     ratings: _Ratings
     ids: np.ndarray
@@ -130,10 +130,10 @@ def _lay_out(training: Training, count: int) -> Layout:
         hot = counted.where(F.col("n_ratings") > training.size / most_hot)
         flags = hot.selectExpr(side.key, f"true AS hot_{side.name}")
         ratings = lookup(ratings, flags, side.key, n_keys=most_hot)
-        hot_ids.append(hot.selectExpr(f"{SIDES.index(side)} AS side", f"bigint({side.key}) AS id"))
+        hot_ids.append(hot.selectExpr(f"{SIDES.index(side)} AS page", f"bigint({side.key}) AS id"))
 
     ends = ", ".join(
-        f"struct({number} AS side, bigint({own.key}) AS id, bigint({own.other.key}) AS partner, "
+        f"struct({number} AS page, bigint({own.key}) AS id, bigint({own.other.key}) AS partner, "
         f"hot_{own.name} <=> true AS is_hot, hot_{own.other.name} <=> true AS partner_is_hot)"
         for number, own in enumerate(SIDES)
     )
@@ -143,35 +143,28 @@ def _lay_out(training: Training, count: int) -> Layout:
         .withColumn("partner_home", _home("partner", count))
     )
     tables = (table.withColumn("block", _home("id", count)) for table in (rows, union_all(hot_ids)))
-    return Layout(count, partial(_pack, count=count), *tables)
+    return Layout(count, len(SIDES), partial(_pack, count=count), *tables)
 
 
 def _home(key: str, count: int) -> Column:
     return F.expr(f"int(pmod(xxhash64({key}), {count}))")
 
 
-def _pack(_: int, ratings: pa.Table, hot_ids: pa.Table, count: int) -> list[_Home]:
-    homes = []
-    for side in range(len(SIDES)):
-        rows = ratings.filter(values(ratings, "side") == side)
-        hot = values(hot_ids, "id")[values(hot_ids, "side") == side]
-        is_lent = values(rows, "partner_is_hot")
-        lent, plain = rows.filter(is_lent), rows.filter(~is_lent)
-
-        senders = np.append(values(plain, "id"), np.repeat(hot, count))
-        receivers = np.append(values(plain, "partner_home"), np.tile(np.arange(count), len(hot)))
-        ids, sender = np.unique(senders, return_inverse=True)
-        sender, receivers = np.divmod(np.unique(sender * count + receivers), count)
-        homes.append(
-            _Home(
-                _Ratings.of(rows.filter(~values(rows, "is_hot")), "id", "partner"),
-                ids,
-                {block: np.int32(sender[at]) for block, at in by_block(receivers).items()},
-                _Ratings.of(lent, "partner", "id"),
-                dict(zip(lent["partner"].to_pylist(), lent["partner_home"].to_pylist())),
-            )
-        )
-    return homes
+def _pack(_block: int, _side: int, rows: pa.Table, hot_ids: pa.Table, count: int) -> _Home:
+    hot, is_lent = values(hot_ids, "id"), values(rows, "partner_is_hot")
+    lent, plain = rows.filter(is_lent), rows.filter(~is_lent)
+
+    senders = np.append(values(plain, "id"), np.repeat(hot, count))
+    receivers = np.append(values(plain, "partner_home"), np.tile(np.arange(count), len(hot)))
+    ids, sender = np.unique(senders, return_inverse=True)
+    sender, receivers = np.divmod(np.unique(sender * count + receivers), count)
+    return _Home(
+        _Ratings.of(rows.filter(~values(rows, "is_hot")), "id", "partner"),
+        ids,
+        {block: np.int32(sender[at]) for block, at in by_block(receivers).items()},
+        _Ratings.of(lent, "partner", "id"),
+        dict(zip(lent["partner"].to_pylist(), lent["partner_home"].to_pylist())),
+    )
 
 
 def _solve_and_send(home: _Home, inbox: Inbox, problem: LeastSquares) -> Iterator[Letter]:

@@ -51,31 +51,32 @@ class Step(NamedTuple):
 
 
 class Layout:
-    """``count`` blocks. ``pack`` turns a block's number and its rows of each table into *pages*.
+    """``count`` blocks of ``n_pages`` *pages*, of which a step needs one.
 
-    Every table has a ``block`` column, and the caller sees to it that no block outgrows a task.
+    Every table has the columns ``block`` and ``page``. ``pack`` makes a page from those two numbers
+    and its rows of each table. The caller sees to it that no page outgrows a task.
     """
 
-    def __init__(self, count: int, pack: Callable[..., Sequence], *tables: DataFrame):
+    def __init__(self, count: int, n_pages: int, pack: Callable[..., Any], *tables: DataFrame):
         self.count, self.spark = count, tables[0].sparkSession
         ship_package(self.spark)
         self._addresses = addresses = _address_per_bucket(self.spark, count)
         self._lock, self._n_relays = threading.Lock(), 0
         names = [f"table_{number}" for number in range(len(tables))]
 
-        def pack_block(key: tuple, rows: pa.Table) -> pa.Table:
-            address = key[0].as_py()
+        def pack_page(key: tuple, rows: pa.Table) -> pa.Table:
+            address, page = (part.as_py() for part in key)
             own = (pa.Table.from_struct_array(rows[n].combine_chunks().drop_null()) for n in names)
-            pages = pack(addresses.index(address), *own)
-            return _packed((address, number, page) for number, page in enumerate(pages))
+            return _packed([(address, page, pack(addresses.index(address), page, *own))])
 
-        # A block without rows gets its pages too, for mail may have to pass through it.
-        rows = self.spark.range(0, count, 1, 1).select(self._address_of("id"))
+        # A page without rows is made too, for mail may have to pass through its block.
+        every_page = self.spark.range(0, count * n_pages, 1, 1)
+        rows = every_page.select(self._address_of(f"id % {count}"), F.expr(f"id div {count} page"))
         for name, table in zip(names, tables):
-            nested = table.select(self._address_of("block"), F.struct("*").alias(name))
+            nested = table.select(self._address_of("block"), "page", F.struct("*").alias(name))
             rows = rows.unionByName(nested, allowMissingColumns=True)
-        blocks = rows.repartition(count, "address").groupBy("address")
-        pages = blocks.applyInArrow(pack_block, from_arrow_schema(_PACKED))
+        grouped = rows.repartition(count, "address").groupBy("address", "page")
+        pages = grouped.applyInArrow(pack_page, from_arrow_schema(_PACKED))
         reader = iteration_session(self.spark)
         self.table = materialize_bucketed(pages, "layout", "address", count, reader)
         self._pages = cache(lambda page: self.table.where(f"label = {page}").groupBy("address"))

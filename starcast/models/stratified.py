@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starcast.columns import MOVIES, PAIR, SIDES, USERS, Side
 from starcast.functions.arrays import list_column, values
 from starcast.models.cells import Cell, Members, Schedule, merge_copies
-from starcast.models.layout import Inbox, Layout, Letter, Step, by_block
+from starcast.models.layout import Inbox, Layout, Letter, Step
 from starcast.models.training import Predictor, Training, shared
 from starcast.operators.keyed import lookup, union_all
 from starcast.parallel import run_each
@@ -165,14 +165,15 @@ def _grid_for(training: Training, schedule: Schedule) -> Layout:
 def _grid(training: Training, blocks: int, seed: int) -> Layout:
     """A page per stratum, and a last one with the block's own users and movies."""
 
-    def pack(block: int, ratings: pa.Table, ids: pa.Table) -> list:
-        by_stratum = by_block(values(ratings, "stratum"))
-        no_rows = np.empty(0, np.int64)
-        cells = [Cell.of(ratings.take(by_stratum.get(number, no_rows))) for number in range(blocks)]
+    def pack(block: int, page: int, ratings: pa.Table, ids: pa.Table) -> Cell | list[Members]:
+        if page < blocks:
+            return Cell.of(ratings)
         own = (ids.filter(values(ids, "side") == number) for number in range(len(SIDES)))
-        return [*cells, [Members.of(rows, block, blocks) for rows in own]]
+        return [Members.of(rows, block, blocks) for rows in own]
 
-    return Layout(blocks, pack, *deal(training, blocks, seed))
+    ratings, ids = deal(training, blocks, seed)
+    paged = ratings.withColumnRenamed("stratum", "page"), ids.withColumn("page", F.lit(blocks))
+    return Layout(blocks, blocks + 1, pack, *paged)
 
 
 def _overlapping_visits(n_passes: int, blocks: int) -> list[_Visit]:

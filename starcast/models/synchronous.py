@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
 from starcast.functions.arrays import Groups, list_column, places_in, spans, values
@@ -84,8 +85,11 @@ def descend_on_sums(
     width = _NUMBERS_PER_PARAMETER * len(fields) * (descent.size + 1)
     count = shards or max(_FEWEST_SHARDS, shard_count(ratings.sparkSession, total, width))
     rows, has_split_users = deal(ratings, total, count)
-    layout = Layout(count, lambda block, own: [_Shard.of(block, count, own, fields), block], rows)
 
+    def pack(block: int, page: int, own: pa.Table) -> _Shard | int:
+        return _Shard.of(block, count, own, fields) if page == _SHARD else block
+
+    layout = Layout(count, 2, pack, rows.withColumn("page", F.lit(_SHARD)))
     steps = [Step(_OWNER, partial(_begin, fields=fields, descent=descent))]
     for done in range(len(descent.steps)):
         if has_split_users and any(field.pooled for field in fields):
