@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starcast.functions.arrays import Groups, best_first, run_starts, stable_order
-from starcast.models.minibatch import Sharers
+from starcast.functions.arrays import Groups, best_first, places_in, run_starts, stable_order
+from starcast.models.cells import Members, Trace, merge_copies
+from starcast.models.layout import by_block
 
 SMALL_KEYS = st.lists(st.integers(0, 5), min_size=1, max_size=40)
 POSITIONS = st.sampled_from([0, 1, 2, 2**30])
@@ -41,13 +42,20 @@ def test_group_members(keys, asked):
 
 
 @given(SMALL_KEYS)
-def test_sums_by_shared_key(keys):
-    sharers, rows = Sharers(np.array(keys)), np.arange(2.0 * len(keys)).reshape(-1, 2)
-    expected = [rows[np.array(keys) == key].sum(axis=0) for key in sharers.keys]
-    np.testing.assert_array_equal(sharers.sum(rows), expected)
+def test_routing_lists(keys):
+    routes = {block: places.tolist() for block, places in by_block(np.array(keys)).items()}
+    assert routes == {own: [at for at, key in enumerate(keys) if key == own] for own in keys}
+
+
+@given(st.lists(st.integers(0, 5), unique=True), SMALL_KEYS)
+def test_places_in(known, wanted):
+    expected = [known.index(key) if key in known else -1 for key in wanted]
+    assert places_in(np.array(known), np.array(wanted)).tolist() == expected
 
 
 @pytest.mark.parametrize(("load", "share"), [(0.0, 1), (1e-9, 1), (50.0, 1 / 4)])
 def test_light_changes_add_up_and_settled_ones_are_averaged(load, share):
-    damping = Sharers(np.array([7, 7, 3, 7, 7])).damping(np.full(5, load))
-    assert damping.ravel() == pytest.approx([share, 1])
+    members = Members(0, 4, np.array([3, 7]), np.array([0, 0]), np.array([1, 4]), None)
+    of_one_copy = Trace(np.array([7]), np.array([1, load, np.expm1(-load)]).reshape(1, 3, 1, 1))
+    merged = merge_copies(members, np.zeros((2, 1, 1)), [of_one_copy] * 4)
+    assert merged.ravel() == pytest.approx([0, 4 * share])
