@@ -13,7 +13,6 @@ and the search is repeated with wider beams until it finds enough of those answe
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +36,8 @@ PROBE_QUERIES = 256
 # A beam and all that it reaches in a step are one row. Beyond this width the exact join takes over.
 WIDEST_BEAM = 4096
 
+# However small the graph, a search begins on a small share of it and finds the rest along edges.
+_NODES_PER_ENTRY = 16
 _BEAM = "array<struct<distance: double, node: bigint>>"
 _REQUESTS = "query_id bigint, query array<double>, radius double, shard int, nodes array<bigint>"
 
@@ -69,9 +70,10 @@ def search_graph(
         expected = _exact_rows(graph, probe, k, skip_own_id)
         with lasting_tables():
             expected = stored(expected, "probe")
+    n_entries = min(beam_width, 1 + graph.n_nodes // _NODES_PER_ENTRY)
     try:
         while True:
-            beams = _settled_beams(graph, asked, beam_width)
+            beams = _settled_beams(graph, asked, beam_width, n_entries)
             found = stored(_nearest_rows(graph, beams, k, skip_own_id), "nearest")
             discard(beams)
             share = recall(found, expected)
@@ -79,7 +81,7 @@ def search_graph(
             if share is None or share >= min_recall:
                 return found
             discard(found)
-            beam_width *= 2
+            n_entries = beam_width = 2 * beam_width
             if beam_width > WIDEST_BEAM:
                 return _exact_rows(graph, asked, k, skip_own_id)
     finally:
@@ -91,11 +93,13 @@ def _exact_rows(graph: NeighbourGraph, asked: DataFrame, k: int, skip_own_id: bo
     return exact_top_k(rows, queries, k, skip_own_id=skip_own_id)
 
 
-def _settled_beams(graph: NeighbourGraph, asked: DataFrame, beam_width: int) -> DataFrame:
+def _settled_beams(
+    graph: NeighbourGraph, asked: DataFrame, beam_width: int, n_entries: int
+) -> DataFrame:
     """The stored beams of ``asked (query_id, query)`` once no step changes them."""
     width = max(graph.width, asked.agg(F.max(F.size("query"))).first()[0] or 0)
     beams = asked.withColumn("beam", F.array().cast(_BEAM))
-    reached = _entry_points(graph, beams, min(beam_width, math.isqrt(graph.n_nodes) + 1))
+    reached = _entry_points(graph, beams, n_entries)
     while True:
         previous, beams = beams, stored(_step(graph, beams, reached, beam_width, width), "beams")
         discard(previous)

@@ -112,12 +112,16 @@ def test_a_query_starts_on_its_own_island(spark, islands):
 
 
 @pytest.mark.parametrize(("first", "widest"), [(50, 400), (4, 4)], ids=["widened", "exact"])
-def test_a_search_that_misses_neighbours_goes_on(spark, islands, monkeypatch, first, widest):
+def test_a_search_that_misses_neighbours_goes_on(
+    spark, islands, monkeypatch, caplog, first, widest
+):
+    caplog.set_level("INFO", graph_search.__name__)
     monkeypatch.setattr(graph_search, "WIDEST_BEAM", widest)
     rows, graph = islands
     asked = [(1000 + n, [x + 0.001 for x in vector]) for n, vector in rows[::10]]
     found = search_graph(graph, table_of(spark, asked), 3, beam_width=first, min_recall=1)
     assert rows_of(found) == [row for one in asked for row in brute_force([*rows, one], one[:1], 3)]
+    assert caplog.messages[-1].endswith("recall of 1.0") == (widest > first)
 
 
 def test_graph_search_of_odd_rows(spark):
