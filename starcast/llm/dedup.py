@@ -6,9 +6,11 @@
    signatures, then, where the estimate leaves room for a link, by their texts. A tile returns at
    most one link per node, never its pairs.
 4. A leader with too many members for one tile has them dealt to several. That settles a crowd of
-   close copies in linear time. Whatever such a crowd holds outside its largest class is then
+   close copies in linear time. Its *strays*, the members outside its largest class, are then
    compared with all its members, block by block, so no bucket is ever cut short.
-5. The links are closed into connected components.
+5. A crowd with more than one block of strays, such as the pages of one template, is first broken
+   up by the rarest shingles of its texts. That loses no link either.
+6. The links are closed into connected components.
 
 Only the texts of nodes that share a bucket are stored or moved to tiles.
 """
@@ -16,14 +18,15 @@ Only the texts of nodes that share a bucket are stored or moved to tiles.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import matrix, values
 from starcast.llm.batches import batch_function
 from starcast.llm.components import connected_components
 from starcast.llm.minhash import SKETCH_TYPE, MinHash
-from starcast.llm.tables import attach, spare_name, stored
+from starcast.llm.prefix_filter import crowds_by_rare_shingles
+from starcast.llm.tables import attach, spare_name, stored, text_digest
 from starcast.operators.keyed import lookup
 from starcast.scratch import discard
 
@@ -42,11 +45,12 @@ def duplicate_classes(
     ``component_id`` is the smallest id that links lead to, the row's own included. Words are split
     at ASCII white space and A-Z is lower-cased. A text with fewer words than a shingle has them all
     as its one shingle. A null or wordless text has none and is linked with nothing, and neither is
-    a row without an id. Rows that repeat an id are each judged by their own text.
+    a row without an id. Rows that repeat an id are each judged by their own text. Very long texts
+    are compared whole, other columns are ignored whatever their names, and no rows give no rows.
     """
     sketch = batch_function(documents.sparkSession, minhash.sketch, SKETCH_TYPE)
     sketches = documents.select(
-        "doc_id", _digest().alias("text_sha256"), sketch("text").alias("sketch")
+        "doc_id", text_digest().alias("text_sha256"), sketch("text").alias("sketch")
     )
     sketches = stored(sketches.select("doc_id", "text_sha256", "sketch.*"), "sketches")
     nodes = stored(_distinct_texts(sketches), "nodes")
@@ -81,17 +85,13 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
         .where(f"NOT {is_first} OR n > 1")
     )
     contested = stored(contested.drop("n"), "contested")
-    judged = attach(documents, contested, doc_id=F.col("doc_id"), text_sha256=_digest())
+    judged = attach(documents, contested, doc_id=F.col("doc_id"), text_sha256=text_digest())
     kept = judged.where(F.isnull(is_first))
     if not contested.where(is_first).isEmpty():
         kept = kept.union(judged.where(is_first).dropDuplicates(["doc_id", "text"]))
     return kept.drop(is_first)
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
-
-
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
     """One numbered row per text that has shingles. The numbering affects no result."""
     return (
@@ -121,7 +121,7 @@ def _candidates(documents: DataFrame, nodes: DataFrame, members: DataFrame) -> D
     )
     texts = documents.select("doc_id", "text")
     return (
-        attach(texts, stored(wanted, "wanted"), doc_id=F.col("doc_id"), text_sha256=_digest())
+        attach(texts, stored(wanted, "wanted"), doc_id=F.col("doc_id"), text_sha256=text_digest())
         .where("node IS NOT NULL")
         .drop("doc_id")
         .distinct()
@@ -141,9 +141,10 @@ def _classes(
     dealt_out = crowds.where("n_blocks > 1")
     if not dealt_out.isEmpty():
         unsettled = dealt_out.join(roots, "node", "left").selectExpr(
-            "leader", "node", "load", "coalesce(root, node) AS root"
+            "leader", "node", "load", "coalesce(root, node) AS root", "true AS anchors"
         )
-        tiles = _block_tiles(stored(unsettled, "unsettled"), block_shingles)
+        unsettled = _broken_up(stored(unsettled, "unsettled"), candidates, minhash, block_shingles)
+        tiles = _block_tiles(unsettled, block_shingles)
         roots = connected_components(roots.union(_links(tiles, candidates, minhash)))
     discard(crowds)
     return roots
@@ -161,30 +162,52 @@ def _leader_tiles(crowds: DataFrame) -> DataFrame:
     )
 
 
-def _block_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of a crowd's *strays*, those outside its largest class, with all others."""
-    crowds = (
+def _with_strays(members: DataFrame) -> DataFrame:
+    """``(leader, main_root, stray_load)`` of the crowds that hold more than one class."""
+    return (
         members.groupBy("leader", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("leader")
         .agg(F.max(F.struct("load", "root")).alias("largest"), F.sum("load").alias("total"))
-        .where("total > largest.load")
-        .selectExpr(
-            "leader",
-            "largest.root AS main_root",
-            f"ceil(largest.load / {block_shingles}) AS n_main",
-            f"ceil((total - largest.load) / {block_shingles}) AS n_stray",
-        )
+        .selectExpr("leader", "largest.root AS main_root", "total - largest.load AS stray_load")
+        .where("stray_load > 0")
     )
-    block = (
-        "if(root = main_root, n_stray + pmod(xxhash64(node), n_main), "
-        "pmod(xxhash64(node), n_stray))"
+
+
+def _broken_up(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int
+) -> DataFrame:
+    """Replace the crowds with more than one block of strays by crowds that share a rare shingle."""
+    tangled = _with_strays(members).where(f"stray_load > {block_shingles}")
+    if tangled.isEmpty():
+        return members
+    marked = lookup(members, stored(tangled, "tangled"), "leader")
+    nodes = marked.where("stray_load IS NOT NULL").select("node", "root").distinct()
+    finer = crowds_by_rare_shingles(candidates.select("node", "text").join(nodes, "node"), minhash)
+    # Nodes are never negative, so the new crowds cannot be mistaken for those that stay.
+    finer = finer.withColumn("leader", -1 - F.col("leader"))
+    staying = marked.where("stray_load IS NULL").select(*members.columns)
+    return stored(staying.unionByName(finer.join(candidates["node", "load"], "node")), "finer")
+
+
+def _block_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles in which two members of a crowd meet if either is a stray and either ``anchors``.
+
+    Those two marks give four sorts of members, each dealt to blocks of its own. Two blocks make a
+    tile if their sorts have both marks between them.
+    """
+    marked = lookup(members, _with_strays(members), "leader", "inner").withColumn(
+        "sort", F.expr("if(root = main_root, 0, 2) + int(anchors)")
     )
-    partners = "sequence(0, n_stray + if(root = main_root, 0, n_main) - 1)"
+    counts = (f"ceil(sum(if(sort = {sort}, load, 0)) / {block_shingles})" for sort in range(4))
+    crowds = marked.groupBy("leader").agg(F.array(*map(F.expr, counts)).alias("n_blocks"))
     return (
-        lookup(members, crowds, "leader", "inner")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.explode(F.array_remove(F.expr(partners), F.col("block"))))
+        lookup(marked, crowds, "leader", "inner")
+        .withColumn("block", F.expr("4 * pmod(xxhash64(node), n_blocks[sort]) + sort"))
+        .select("*", F.posexplode("n_blocks").alias("other_sort", "n_others"))
+        .where("(sort | other_sort) = 3 AND n_others > 0")
+        .withColumn("partner", F.expr("explode(sequence(other_sort, 4 * n_others - 1, 4))"))
+        .where("partner <> block")
         .selectExpr(
             "leader AS crowd",
             "least(block, partner) AS low_block",

@@ -61,8 +61,13 @@ class MinHash:
         chances = (math.comb(n, k) * agrees**k * (1 - agrees) ** (n - k) for k in range(n + 1))
         return self._corrected(sum(total <= self.miss_rate for total in accumulate(chances)))
 
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's number of distinct shingles, packed signature and bucket in every band."""
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it was written, so that a pair right on it is not lost to rounding."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6)
+
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """The 64-bit hashes of each text's distinct shingles."""
         words = Words(pc.ascii_lower(texts))
         owners, shingles = words.shingles(self.shingle_words)
         word_hashes = np.append(hash_strings(words.vocabulary), np.uint64(0))
@@ -70,11 +75,19 @@ class MinHash:
         for codes in shingles.T:
             hashes = hashes * GOLDEN + word_hashes[codes]
 
-        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        for start, end in pairwise(offsets.tolist()):
+        numbers = np.arange(len(texts) + 1)
+        for start, end in pairwise(np.searchsorted(owners, numbers).tolist()):
             hashes[start:end].sort()
-        repeats = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
-        sizes = np.diff(offsets) - np.bincount(owners[1:][repeats], minlength=len(texts))
+        is_new = np.ones(len(owners), bool)
+        is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        offsets = np.searchsorted(owners[is_new], numbers).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, hashes[is_new].view(np.int64))
+
+    def sketch(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's number of distinct shingles, packed signature and bucket in every band."""
+        sets = self.shingle_hashes(texts)
+        hashes, offsets = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        sizes = np.diff(offsets).astype(np.int64)
 
         # Multiplying by an odd number permutes the 32-bit integers.
         multipliers = scramble(np.arange(self.permutations)).astype(np.uint32) | 1
@@ -116,7 +129,7 @@ class MinHash:
         connected, so a group of close copies costs one comparison per document.
         """
         sets = _ShingleSets(texts, self.shingle_words)
-        wanted = Fraction(str(self.threshold)).limit_denominator(10**6)
+        wanted = self.exact_threshold
 
         def suffices(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
             union = sets.sizes[one] + sets.sizes[others] - common

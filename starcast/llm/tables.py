@@ -37,6 +37,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the column ``text``, which stands for it in narrow tables."""
+    return F.unhex(F.sha2("text", 256))
+
+
 def spare_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
@@ -53,6 +58,15 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(spare, record).withColumns(fields).drop(spare)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table has few enough rows, and bytes in memory, to go to every executor."""
+    row_bytes = _bytes_of(F.col("row"), table.schema)
+    n_rows, n_bytes = (
+        table.select(F.struct("*").alias("row")).agg(F.count("*"), F.sum(row_bytes)).first()
+    )
+    return may_broadcast(n_rows) and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     """Add the other columns of a stored, narrow ``table`` to the rows whose ``keys`` match it.
 
@@ -63,9 +77,7 @@ def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     """
     spare = spare_name(rows, "attached")
     packed = table.select(F.struct("*").alias(spare))
-    row_bytes = _bytes_of(F.col(spare), table.schema)
-    n_rows, n_bytes = packed.agg(F.count("*"), F.sum(row_bytes)).first()
-    if may_broadcast(n_rows) and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         packed = F.broadcast(packed)
     else:
         # Left to itself, Spark would broadcast a large table whose files compress well.

@@ -14,6 +14,7 @@ import pytest
 from starcast.llm import dedup, queries, queries_sql
 from starcast.llm.components import connected_components
 from starcast.llm.minhash import MinHash
+from starcast.llm.prefix_filter import crowds_by_rare_shingles
 from starcast.operators.keyed import small_table
 from tests.comparison import assert_same_table
 from tests.llm.corpus import documents, prose, run_sql, with_clashing_columns
@@ -78,14 +79,66 @@ def test_a_crowd_that_is_dealt_to_many_tiles_loses_no_link(spark):
     assert classes_of(documents(spark, rows), MinHash(4), block_shingles=2000) == expected
 
 
-def test_blocks_pair_every_stray_with_every_member_in_small_tiles(spark):
-    members = spark.range(300).selectExpr("0L leader", "id node", "1 load", "least(id, 40) root")
+def tiles_of(members, block_shingles: int) -> tuple[list[set], set[tuple]]:
+    """The nodes of each tile, and all pairs that meet in one."""
     tiles: dict[tuple, set] = {}
-    for row in dedup._block_tiles(members, 20).collect():
+    for row in dedup._block_tiles(members, block_shingles).collect():
         tiles.setdefault(row[:3], set()).add(row.node)
     met = {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)}
-    assert met >= {(stray, other) for stray in range(40) for other in range(stray + 1, 300)}
-    assert max(map(len, tiles.values())) < 70
+    return list(tiles.values()), met
+
+
+@pytest.mark.parametrize("step", [1, 7])
+def test_blocks_pair_every_stray_with_every_member_if_either_anchors(spark, step):
+    members = spark.range(300).selectExpr(
+        "0L leader", "id node", "1 load", "least(id, 40) root", f"id % {step} = 0 anchors"
+    )
+    tiles, met = tiles_of(members, 20)
+    due = {(stray, other) for stray in range(40) for other in range(stray + 1, 300)}
+    assert met >= {pair for pair in due if any(node % step == 0 for node in pair)}
+    assert max(map(len, tiles)) < 70
+
+
+def template_page(number: int, n_own: int) -> str:
+    return " ".join([prose(200, 5), *(f"own{number}-{place}" for place in range(n_own))])
+
+
+def test_tiles_grow_in_proportion_to_the_pages_of_a_template(spark, monkeypatch):
+    tile_rows, links = Counter(), dedup._links
+
+    def counted(tiles, *others):
+        tile_rows[n_pages] += tiles.count()
+        return links(tiles, *others)
+
+    monkeypatch.setattr(dedup, "_links", counted)
+    for n_pages in (200, 400):
+        # The first two pages are linked, and short enough for all others to be worth a look.
+        rows = [(n, template_page(n, 20 if n < 2 else 35 + n % 30)) for n in range(n_pages)]
+        found = classes_of(documents(spark, rows), MinHash(4), block_shingles=5000)
+        assert found == brute_force(rows, 4)
+        assert len({component for _, _, component in found}) == n_pages - 1
+    assert tile_rows[400] < 2.4 * tile_rows[200]
+
+
+def test_every_linked_pair_meets_at_a_rare_shingle(spark):
+    words, draw = prose(60, 6).split(), random.Random(0)
+    cut = [" ".join(words[draw.randrange(12) : 60 - draw.randrange(12)]) for _ in range(150)]
+    texts = [edited(text, seed % 3, seed % 11) for seed, text in enumerate(cut)]
+    rows = [(node, node // 2, text) for node, text in enumerate(texts)]
+    table = small_table(spark, rows, "node long, root long, text string")
+    crowds: dict[int, list] = {}
+    for row in crowds_by_rare_shingles(table, MinHash(4)).orderBy("node").collect():
+        crowds.setdefault(row.leader, []).append(row)
+    pairs = (pair for crowd in crowds.values() for pair in combinations(crowd, 2))
+    met = {(one.node, other.node) for one, other in pairs if one.anchors or other.anchors}
+    sets = [shingle_set(text, 4) for text in texts]
+    linked = {
+        (one, other)
+        for one, other in combinations(range(len(texts)), 2)
+        if one // 2 != other // 2
+        and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+    }
+    assert len(linked) > 500 and met >= linked
 
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
