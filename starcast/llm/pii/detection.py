@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import ipaddress
 import re
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -19,13 +18,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from starcast.llm.pii.names import GENDER_OF, HAN_SURNAMES, HAN_TITLES, PARTICLES, TITLES
+from starcast.llm.pii.names import (
+    BETWEEN_NAMES,
+    CAPITALISED,
+    GAP,
+    GENDER_OF,
+    HAN_SURNAMES,
+    HAN_TITLES,
+    NAME_WORD,
+    PARTICLES,
+    STREETS_AFTER,
+    STREETS_BEFORE,
+    STREETS_JOINED,
+    TITLES,
+    any_of,
+    family_name,
+    plain,
+)
 
 MENTIONS_TYPE = "array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
 # How the keys of some well-known services begin.
 KEY_PREFIX = r"A[KS]IA|gh[opsur]_|xox[abp]-|sk_live_|AIza"
 _SHORTEST_IBAN = 15
-_GAP = r"[ \xa0]"
 
 
 class Mention(NamedTuple):
@@ -90,6 +104,12 @@ def _phone(written: str) -> str | None:
     return f"+{digits}" if 8 <= len(digits) <= 15 else None
 
 
+def _national_phone(written: str) -> str | None:
+    """All digits of a number that begins with the trunk prefix 0 instead of a country code."""
+    digits = _digits(written)
+    return digits if 10 <= len(digits) <= 12 else None
+
+
 @dataclass(frozen=True)
 class Formatted:
     """Recognises entities by their format. ``canonical`` gives the value, or None to reject.
@@ -116,16 +136,6 @@ class Formatted:
                 yield Mention(match.start(part), done, self.kind, value)
 
 
-def _any_of(words: Iterable[str]) -> str:
-    return "|".join(word.replace(".", r"\.") for word in sorted(words, key=len, reverse=True))
-
-
-def _plain(name: str) -> str:
-    """A name without case and accents, which capitals and foreign keyboards tend to lose."""
-    letters = unicodedata.normalize("NFD", name.casefold())
-    return "".join(letter for letter in letters if not unicodedata.combining(letter))
-
-
 class Names:
     """Recognises a title or a known given name that is followed by capitalised words.
 
@@ -136,26 +146,29 @@ class Names:
     introduced a person, each is also found alone, so "Mary Lee", "Ms. Lee" and "MARY" stay one.
     """
 
-    _titles, _particles = _any_of(TITLES), _any_of(PARTICLES)
-    _given = _any_of(map(str.title, GENDER_OF))
-    _word = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]++\b"
-    _between = rf"{_GAP}(?:(?:(?:\p{{Lu}}\.){{1,2}}|{_particles}){_GAP}){{0,3}}"
+    _titles, _particles = any_of(TITLES), any_of(PARTICLES)
+    _given = any_of(map(str.title, GENDER_OF))
     _person = regex.compile(
-        rf"\b(?:(?P<title>{_titles})|(?P<name>(?:{_given})(?:-{_word})?))"
-        rf"(?:{_between}(?!(?:{_titles}){_GAP})(?P<name>{_word}(?:-{_word})?)){{1,4}}"
+        rf"\b(?:(?P<title>{_titles})|(?P<name>(?:{_given})(?:-{NAME_WORD})?))"
+        rf"(?:{BETWEEN_NAMES}(?!(?:{_titles}){GAP})(?P<name>{NAME_WORD}(?:-{NAME_WORD})?)){{1,4}}"
+        # Two words in capitals stand out as a name only if their neighbours are not in capitals.
+        rf"|\b(?<!\p{{Lu}}{GAP})(?P<name>{_given.upper()}){GAP}(?P<name>\p{{Lu}}{{2,}}+)\b"
+        rf"(?!{GAP}\p{{Lu}}{{2}})"
+    )
+    cue = (
+        rf"(?:{_titles}|{_given}|{_given.upper()})(?:-|{GAP}(?:(?:{_particles}){GAP})?)\p{{Lu}}"
     )
-    _capitalised = regex.compile(rf"\b(?:{_word}|(?:\p{{Lu}}['’])?\p{{Lu}}{{2,}}+\b)")
-    cue = rf"(?:{_titles}|{_given})(?:-|{_GAP}(?:(?:{_particles}){_GAP})?)\p{{Lu}}"
 
     def find(self, text: str) -> Iterator[Mention]:
         known: dict[str, tuple[str, str, str | None]] = {}
         for match in self._person.finditer(text, overlapped=True):
-            for kind, value, gender in self._entities(match["title"], match.captures("name")):
-                known.setdefault(value, (kind, value, gender))
-        loosely = {_plain(value): entity for value, entity in reversed(known.items())}
+            for kind, word, gender in self._entities(match["title"], match.captures("name")):
+                value = family_name(word) if kind == "surname" else word
+                known.setdefault(word, (kind, value, gender))
+        loosely = {plain(word): entity for word, entity in reversed(known.items())}
         done = 0
-        for match in self._capitalised.finditer(text, overlapped=True):
-            entity = known.get(match[0].lower()) or loosely.get(_plain(match[0]))
+        for match in CAPITALISED.finditer(text, overlapped=True):
+            entity = known.get(match[0].lower()) or loosely.get(plain(match[0]))
             if entity and match.start() >= done:
                 done = match.end()
                 yield Mention(*match.span(), *entity)
@@ -180,7 +193,7 @@ class Names:
 class HanNames:
     """Recognises a Chinese name by the form of address after it, and then wherever it recurs."""
 
-    cue = _any_of(HAN_TITLES)
+    cue = any_of(HAN_TITLES)
     _person = regex.compile(rf"([{HAN_SURNAMES}])(\p{{Han}}{{0,2}}?)({cue})")
 
     def find(self, text: str) -> Iterator[Mention]:
@@ -201,6 +214,9 @@ _SECRET_NAME = (
     r"(?i:password|passwd|secret|token|(?:access|api|private|secret)[_-]?key)[\"']? {0,3}[:=]"
 )
 _HEX_PAIR = "[0-9A-Fa-f]{2}"
+_HOUSE, _PLACE = "[1-9][0-9]{0,4}[A-Za-z]?", "[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
+_AFTER, _JOINED, _BEFORE = map(any_of, (STREETS_AFTER, STREETS_JOINED, STREETS_BEFORE))
+_NAMED_STREET = rf"(?:{_BEFORE}) (?:(?:{any_of(PARTICLES)}) )?{_PLACE}(?:[ -]{_PLACE})?"
 
 # In order of precedence: what an earlier recogniser has found, a later one no longer sees.
 RECOGNISERS = (
@@ -281,6 +297,28 @@ RECOGNISERS = (
         _phone,
         open_ended=True,
     ),
+    Formatted(
+        "phone",
+        "0[1-9][0-9]{0,3}[ ./)-]+[0-9]{2}",
+        rf"{_STARTS}(?<![0-9][ -])(?:0[1-9]([ .])(?:[0-9]{{2}}\1){{3}}[0-9]{{2}}"
+        r"|(?:\(0[1-9][0-9]{1,3}\) ?|0[1-9][0-9]{1,3}[ /-])[0-9]{3,8}(?:[ -][0-9]{3,4})?)"
+        rf"{_ENDS}",
+        _national_phone,
+        open_ended=True,
+    ),
+    # Ten bare digits that are valid in North America, unless they are part of an id, path or sum.
+    Formatted(
+        "phone",
+        "[2-9][0-9]{9}",
+        rf"{_STARTS}(?<![#$/=_-])[2-9][0-8][0-9][2-9][0-9]{{6}}(?![/_-]){_ENDS}",
+    ),
+    Formatted(
+        "street",
+        rf"[0-9][A-Za-z]? (?:[^ ]+ ){{1,3}}(?:{_AFTER})\b|(?:{_JOINED}) [1-9]|(?:{_BEFORE}) ",
+        rf"\b(?:{_HOUSE} (?:{_PLACE} ){{1,3}}(?:{_AFTER})|{_PLACE}(?:{_JOINED}) {_HOUSE}"
+        rf"|{_HOUSE},? {_NAMED_STREET}|{_NAMED_STREET},? {_HOUSE})\b",
+        str.lower,
+    ),
     Names(),
     HanNames(),
 )

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import regex
+
 FEMALE, MALE = "female", "male"
 
 
@@ -16,7 +19,7 @@ class Script:
     consonants: str
     vowels: str
     given_endings: dict[str, list[str]]
-    surname_endings: dict[str, list[str]]
+    surname_endings: list[str]
 
 
 def _by_gender(female: str, male: str) -> dict[str, list[str]]:
@@ -36,7 +39,7 @@ SCRIPTS = {
         "bdfgklmnprstv",
         "aeiou",
         _by_gender("lia na ra rina", "ric mund ron nald"),
-        _by_gender("berg ley man son ton", "berg ley man son ton"),
+        "berg ley man son ton".split(),
     ),
     "CYRILLIC": Script(
         _by_gender(
@@ -46,7 +49,7 @@ SCRIPTS = {
         "бвгдзклмнпрст",
         "аеиоу",
         _by_gender("лина мила рина", "дим мир слав"),
-        _by_gender("кова лина рева", "ков лин рев"),
+        "ненко чук шко".split(),
     ),
     "GREEK": Script(
         _by_gender(
@@ -56,7 +59,7 @@ SCRIPTS = {
         "βγδκλμνπρστ",
         "αειο",
         _by_gender("λία νίκη ρίνα", "λάος νίδης ράτης"),
-        _by_gender("δάκη λίδου πούλου", "δάκης λίδης πουλος"),
+        "γλου ρίου".split(),
     ),
 }
 
@@ -84,12 +87,63 @@ PARTICLES = [
     *("de la", "van de", "van den", "van der", "von der"),
 ]
 
+# How one family's name ends for its women and for its men, in languages that mark it.
+FAMILY_ENDINGS = {
+    **{f"{ending}а": ending for ending in ("ов", "ев", "ёв", "ин", "ын")},
+    "кая": "кий",
+    "άκη": "άκης",
+    "ίδου": "ίδης",
+    "οπούλου": "όπουλος",
+}
+# How women's given names tend to end. It decides only where no list or title tells the gender.
+FEMININE_ENDINGS = ("a", "elle", "ette", "ie", "ine", "а", "я", "α", "η")
+
+# Kinds of street: those that follow its name, are joined to its name, and stand before its name.
+STREETS_AFTER = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street Terrace".split()
+STREETS_JOINED = "allee gasse platz strasse straße weg".split()
+STREETS_BEFORE = "Avenida Calle avenue boulevard chemin rue".split()
+
 # Chinese names: forms of address that follow them, common surnames, characters of given names.
 HAN_TITLES = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"
+# Further surnames, which serve as surrogates even in a corpus that holds all the common ones.
+HAN_SPARE_SURNAMES = "郑梁谢宋唐许韩冯邓曹彭曾肖田董袁潘于蒋蔡余杜叶程苏魏吕丁任沈姚卢姜崔钟谭陆汪范金"
 HAN_GIVEN = {FEMALE: "芳娜敏静丽艳娟霞秀玲婷雪", MALE: "伟强磊军勇杰涛明超刚辉鹏"}
 
 
 def script_of(letter: str) -> str:
     """The first word of a letter's Unicode name, such as LATIN, CYRILLIC or CJK."""
     return unicodedata.name(letter, "").partition(" ")[0]
+
+
+def plain(name: str) -> str:
+    """A name without case and accents, which capitals and foreign keyboards tend to lose."""
+    letters = unicodedata.normalize("NFD", name.casefold())
+    return "".join(letter for letter in letters if not unicodedata.combining(letter))
+
+
+def family_name(surname: str) -> str:
+    """The men's form of a lower-case surname, which stands for the whole family."""
+    for feminine, masculine in FAMILY_ENDINGS.items():
+        if surname.endswith(feminine):
+            return surname.removesuffix(feminine) + masculine
+    return surname
+
+
+def inflected_like(mention: str, family: str) -> str:
+    """The women's form of a family's name if ``mention`` has that ending, or else the name."""
+    for feminine, masculine in FAMILY_ENDINGS.items():
+        if family.endswith(masculine) and plain(mention).endswith(plain(feminine)):
+            return family.removesuffix(masculine) + feminine
+    return family
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for the longest of some words."""
+    return "|".join(word.replace(".", r"\.") for word in sorted(words, key=len, reverse=True))
+
+
+GAP = r"[ \xa0]"
+NAME_WORD = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}[\p{Ll}\p{M}]++\b"
+BETWEEN_NAMES = rf"{GAP}(?:(?:(?:\p{{Lu}}\.){{1,2}}|{any_of(PARTICLES)}){GAP}){{0,3}}"
+CAPITALISED = regex.compile(rf"\b(?:{NAME_WORD}|(?:\p{{Lu}}['’])?\p{{Lu}}{{2,}}+\b)")

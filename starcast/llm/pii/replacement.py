@@ -4,21 +4,28 @@ One entity gets one surrogate in all documents, however it is written, so refere
 survive. Different entities get different surrogates, and no surrogate is any entity of the corpus.
 Both are checked by an aggregate over all distinct entities; those that lose a draw try again.
 
-Documents without a mention are neither stored nor shuffled. Entities are made distinct before they
-are shuffled, and adaptive execution splits the lookup of one that very many documents mention.
+Each text is searched once. Its findings and edits are kept under its digest, so copies share them,
+and texts are shuffled only if the edits are too many to broadcast. Entities are made distinct before
+they are shuffled, and adaptive execution splits the lookup of one that very many texts mention.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.batches import batch_function, struct_array
 from starcast.llm.pii.detection import MENTIONS_TYPE, find_mentions
+from starcast.llm.pii.guesses import GUESSES_TYPE, guess_names
+from starcast.llm.pii.lexicon import names_by_text
+from starcast.llm.pii.names import CAPITALISED, family_name
 from starcast.llm.pii.surrogates import draw_surrogate, written_like
-from starcast.llm.tables import spare_name, stored, with_fields
-from starcast.operators.keyed import union_all
+from starcast.llm.tables import attach, spare_name, stored, text_digest, with_fields
+from starcast.operators.keyed import lookup, union_all
 from starcast.scratch import discard
 
 # Each draw gives the entities that are still waiting four times as many attempts as the last.
@@ -28,36 +35,59 @@ _SPANS_TYPE = "array<struct<start: int, end: int, kind: string>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
 
 
+class Edit(NamedTuple):
+    """A surrogate for a span or, without one, for a name wherever the text capitalises it."""
+
+    start: int | None
+    end: int | None
+    kind: str
+    value: str
+    surrogate: str
+
+
 def replace_personal_data(documents: DataFrame, key: bytes, spans: str = "replaced") -> DataFrame:
     """Every row with surrogates in its whole ``text``, and their ``spans (start, end, kind)``.
 
     Spans count code points of the new text from 0, exclude the end, and replace any column of that
     name. Other columns and texts without a mention, null and empty ones included, are unchanged,
     and repeated rows stay repeated. The same key and corpus give the same result. An entity keeps
-    its surrogate in another corpus too, unless it collides there.
+    its surrogate in another corpus too, unless it collides there. Very long texts are searched
+    whole, and no rows give no rows.
     """
-    spark = documents.sparkSession
-    row, mentions = spare_name(documents, "row"), spare_name(documents, "mentions")
-    # Marked as unrepeatable only so that Spark does not run it for the filter a second time.
-    find_once = batch_function(spark, find_mentions, MENTIONS_TYPE).asNondeterministic()
-    touched = documents.withColumn(mentions, find_once("text")).where(F.size(mentions) > 0)
-    touched = stored(touched.withColumn(row, F.monotonically_increasing_id()), "mentions")
-
-    each = touched.select(row, F.inline(mentions))
-    surrogates = assign_surrogates(each.groupBy(*_ENTITY).agg(F.min("gender").alias("gender")), key)
-    edit = F.struct("start", "end", "kind", "surrogate")
-    edits = each.join(surrogates, _ENTITY).groupBy(row).agg(F.collect_list(edit).alias(mentions))
-    rewrite = batch_function(spark, _rewritten, f"struct<text: string, spans: {_SPANS_TYPE}>")
-    result = rewrite("text", F.sort_array(mentions))
-    changed = with_fields(
-        touched.drop(mentions).join(edits, row),
-        F.struct(result.text.alias("text"), result.spans.alias(spans)),
-        ["text", spans],
+    texts = documents.select(text_digest().alias("text_sha256"), "text")
+    findings = stored(_findings(texts), "findings")
+    each = findings.select("text_sha256", F.inline("mentions")).unionByName(
+        names_by_text(texts, findings), allowMissingColumns=True
     )
+    surrogates = assign_surrogates(each.groupBy(*_ENTITY).agg(F.min("gender").alias("gender")), key)
+    edits = spare_name(documents, "edits")
+    by_text = lookup(each, surrogates, _ENTITY, "inner").groupBy("text_sha256")
+    by_text = by_text.agg(F.sort_array(F.collect_list(F.struct(*Edit._fields))).alias(edits))
+    edited = attach(documents, stored(by_text, "edits"), text_sha256=text_digest())
+    discard(findings)
 
-    find = batch_function(spark, find_mentions, MENTIONS_TYPE)
-    clean = documents.where(F.size(find("text")) == 0)
-    return clean.withColumn(spans, F.array().cast(_SPANS_TYPE)).union(changed.drop(row, mentions))
+    returns = f"struct<text: string, spans: {_SPANS_TYPE}>"
+    result = batch_function(documents.sparkSession, _rewritten, returns)("text", edits)
+    fields = F.struct(F.coalesce(result.text, "text").alias("text"), result.spans.alias(spans))
+    return with_fields(edited, fields, ["text", spans])
+
+
+def _findings(texts: DataFrame) -> DataFrame:
+    """``(text_sha256, n_rows, mentions, guesses)`` for the distinct texts that have either."""
+
+    def search(batch: pa.Array) -> pa.StructArray:
+        return struct_array(mentions=find_mentions(batch), guesses=guess_names(batch))
+
+    returns = f"struct<mentions: {MENTIONS_TYPE}, guesses: {GUESSES_TYPE}>"
+    # Marked as unrepeatable only so that Spark does not run it for the filter a second time.
+    search_once = batch_function(texts.sparkSession, search, returns).asNondeterministic()
+    return (
+        texts.select("text_sha256", search_once("text").alias("found"))
+        .where("size(found.mentions) + size(found.guesses) > 0")
+        .groupBy("text_sha256")
+        .agg(F.count("*").alias("n_rows"), F.first("found").alias("found"))
+        .select("text_sha256", "n_rows", "found.*")
+    )
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -97,14 +127,31 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def _rewritten(texts: pa.Array, edits: pa.Array) -> pa.StructArray:
-    results, spans = [], []
-    for text, own_edits in zip(texts.to_pylist(), edits.to_pylist()):
-        pieces, own_spans, done, shift = [], [], 0, 0
-        for start, end, kind, surrogate in map(dict.values, own_edits):
+    """The new texts and the spans of their surrogates. A text without edits gives null."""
+    results, spans = [None] * len(texts), [[] for _ in range(len(texts))]
+    for number, own_edits in enumerate(edits.to_pylist()):
+        if not own_edits:
+            continue
+        text, pieces, done, shift = texts[number].as_py(), [], 0, 0
+        for start, end, kind, _, surrogate in _placed(text, [Edit(**one) for one in own_edits]):
             written = written_like(text[start:end], kind, surrogate)
             pieces += [text[done:start], written]
-            own_spans.append((start + shift, start + shift + len(written), kind))
+            spans[number].append((start + shift, start + shift + len(written), kind))
             done, shift = end, shift + len(written) - (end - start)
-        results.append("".join([*pieces, text[done:]]))
-        spans.append(own_spans)
+        results[number] = "".join([*pieces, text[done:]])
     return struct_array(text=pa.array(results, pa.string()), spans=pa.array(spans, _SPANS))
+
+
+def _placed(text: str, edits: list[Edit]) -> Iterator[Edit]:
+    """The edits in order, with a span for each name wherever it stands between the others."""
+    names = {family_name(edit.value): edit for edit in edits if edit.start is None}
+    done = 0
+    for following in [*(edit for edit in edits if edit.start is not None), None]:
+        end = following.start if following else len(text)
+        for word in CAPITALISED.finditer(text, done, end, overlapped=True) if names else ():
+            if word.start() >= done and (name := names.get(family_name(word[0].lower()))):
+                done = word.end()
+                yield name._replace(start=word.start(), end=done)
+        if following:
+            done = following.end
+            yield following

@@ -17,16 +17,36 @@ from itertools import count, zip_longest
 from typing import TypeVar
 
 from starcast.llm.pii.detection import KEY_PREFIX, iban_remainder, luhn_remainder
-from starcast.llm.pii.names import FEMALE, HAN_GIVEN, HAN_SURNAMES, MALE, SCRIPTS, script_of
+from starcast.llm.pii.names import (
+    FAMILY_ENDINGS,
+    FEMALE,
+    FEMININE_ENDINGS,
+    HAN_GIVEN,
+    HAN_SPARE_SURNAMES,
+    MALE,
+    PARTICLES,
+    SCRIPTS,
+    STREETS_AFTER,
+    STREETS_BEFORE,
+    STREETS_JOINED,
+    any_of,
+    inflected_like,
+    script_of,
+)
 
 Option = TypeVar("Option")
 
 # After each so many attempts a surrogate may stray one step further from the original's length.
 _ATTEMPTS_PER_STEP = 3
 _OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(11, 100), 3: range(128, 224)}
-# How the surnames of women end where the language marks it.
-_FEMALE_ENDINGS = ("а", "ая", "α", "η", "ου")
-_PATRONYMIC = re.compile("[ое]в(?:ич|на)$")
+# The steps after which a Chinese surname may have one more character.
+_STEPS_PER_HAN_SURNAME = 8
+# The endings of patronymics and of families' names, which their surrogates keep.
+_KEPT_ENDING = re.compile(f"(?:[ое]в(?:ич|на)|{any_of(FAMILY_ENDINGS.values())})$")
+_STREET_WORDS = any_of([*STREETS_AFTER, *STREETS_BEFORE, *PARTICLES]).lower()
+_ADDRESS_PART = re.compile(
+    rf"(?P<house>[0-9]\w*)|(?:{_STREET_WORDS})\b|(?P<name>\w+?)(?:{any_of(STREETS_JOINED)})?\b"
+)
 
 
 class Draw:
@@ -56,6 +76,8 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
     """A surrogate with the punctuation, grouping and case of one mention."""
     if kind == "secret":
         return surrogate
+    if kind == "surname":
+        surrogate = inflected_like(mention, surrogate)
     if mention.isupper():
         surrogate = surrogate.upper()
     if kind in ("card", "iban", "mac", "phone", "ssn"):
@@ -64,7 +86,7 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
         filled = [signs.pop() if sign.isalnum() and signs else sign for sign in reversed(mention)]
         return "".join(reversed(filled))
     # An address is replaced sign for sign. Of a name, only the first letter has a counterpart.
-    model = mention if kind == "email" else mention[0]
+    model = mention if kind in ("email", "street") else mention[0]
     pairs = zip_longest(model, surrogate, fillvalue="")
     return "".join(new.upper() if old.isupper() else new for old, new in pairs)
 
@@ -138,11 +160,27 @@ def _mac(draw: Draw) -> str:
 def _phone(draw: Draw) -> str:
     if draw.value.startswith("+"):
         return draw.value[:3] + draw.alike(draw.value[3:])
-    return f"{draw.pick(range(200, 1000))}{draw.pick(range(200, 1000))}{draw.alike('0000')}"
+    if draw.value.startswith("0"):
+        return draw.value[:2] + draw.alike(draw.value[2:])
+    area = f"{draw.pick(range(2, 10))}{draw.pick(range(90)):02d}"
+    return f"{area}{draw.pick(range(200, 1000))}{draw.alike('0000')}"
+
+
+def _street(draw: Draw) -> str:
+    """Another house number and name of the same lengths. The kind of street stays."""
+
+    def redrawn(part: re.Match) -> str:
+        if part["house"]:
+            return draw.pick("123456789") + draw.alike(part[0][1:] + "0" * draw.freedom)
+        length = len(part["name"] or "")
+        return _syllables(draw, "LATIN", length)[:length] + part[0][length:]
+
+    return _ADDRESS_PART.sub(redrawn, draw.value)
 
 
 def _given_name(draw: Draw) -> str:
-    gender, script = draw.gender or draw.pick([FEMALE, MALE]), script_of(draw.value[0])
+    gender = draw.gender or (FEMALE if draw.value.endswith(FEMININE_ENDINGS) else MALE)
+    script = script_of(draw.value[0])
     if script == "CJK":
         return "".join(draw.pick(HAN_GIVEN[gender]) for _ in range(len(draw.value) + draw.freedom))
     if script not in SCRIPTS:
@@ -155,14 +193,13 @@ def _given_name(draw: Draw) -> str:
 def _surname(draw: Draw) -> str:
     script = script_of(draw.value[0])
     if script == "CJK":
-        return "".join(draw.pick(HAN_SURNAMES) for _ in range(1 + draw.freedom))
+        length = 1 + draw.freedom // _STEPS_PER_HAN_SURNAME
+        return "".join(draw.pick(HAN_SPARE_SURNAMES) for _ in range(length))
     if script not in SCRIPTS:
         return draw.alike(draw.value + draw.value[0] * draw.freedom)
-    if patronymic := _PATRONYMIC.search(draw.value):
-        return _syllables(draw, script, 3 + draw.freedom)[:-1] + patronymic[0]
-    gender = draw.gender or (FEMALE if draw.value.endswith(_FEMALE_ENDINGS) else MALE)
-    ending = draw.pick(SCRIPTS[script].surname_endings[gender])
-    return _syllables(draw, script, 2 + draw.freedom) + ending
+    if ending := _KEPT_ENDING.search(draw.value):
+        return _syllables(draw, script, 3 + draw.freedom)[:-1] + ending[0]
+    return _syllables(draw, script, 2 + draw.freedom) + draw.pick(SCRIPTS[script].surname_endings)
 
 
 def _syllables(draw: Draw, script: str, number: int) -> str:
@@ -180,6 +217,7 @@ _MAKERS: dict[str, Callable[[Draw], str]] = {
     "ipv6": _ipv6,
     "mac": _mac,
     "phone": _phone,
+    "street": _street,
     "given_name": _given_name,
     "surname": _surname,
 }

@@ -25,6 +25,13 @@ FORMATTED = [
     ("phone", "+1 (017) 555-7713"),
     ("phone", "212.555.0143"),
     ("phone", "+44 20 7946 0958"),
+    ("phone", "020 7946 0958"),
+    ("phone", "01 99 00 12 34"),
+    ("phone", "2125550143"),
+    ("street", "221B Long Quill Street"),
+    ("street", "Musterstraße 12"),
+    ("street", "8, rue de la Plume"),
+    ("street", "Calle Pluma, 3"),
     ("card", "4111 1111 1111 1111"),
     ("card", "9807915762804490"),
     ("card", "3782-822463-10005"),
