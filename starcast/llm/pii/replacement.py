@@ -5,8 +5,8 @@ survive. Different entities get different surrogates, and no surrogate is any en
 Both are checked by an aggregate over all distinct entities; those that lose a draw try again.
 
 Each text is searched once. Its findings and edits are kept under its digest, so copies share them,
-and texts are shuffled only if the edits are too many to broadcast. Entities are made distinct before
-they are shuffled, and adaptive execution splits the lookup of one that very many texts mention.
+and texts are shuffled only if the edits are too many to broadcast. Entities are made distinct
+before they are shuffled, and adaptive execution splits the lookup of one that many texts mention.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def replace_personal_data(documents: DataFrame, key: bytes, spans: str = "replac
     returns = f"struct<text: string, spans: {_SPANS_TYPE}>"
     result = batch_function(documents.sparkSession, _rewritten, returns)("text", edits)
     fields = F.struct(F.coalesce(result.text, "text").alias("text"), result.spans.alias(spans))
-    return with_fields(edited, fields, ["text", spans])
+    return with_fields(edited, fields, ["text", spans]).drop(edits)
 
 
 def _findings(texts: DataFrame) -> DataFrame:
