@@ -27,7 +27,11 @@ _PLAN = ["source", "share", "source_size", "target", "epochs"]
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Store ``(doc_id, source, size, position)`` of every row. Size is words; null text has 0."""
+    """Store ``(doc_id, source, size, position)`` of every row. Size is words; null text has 0.
+
+    Very long texts are counted whole, repeated rows each count, other columns are ignored whatever
+    their names, and no rows give no rows.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     rows = documents.select("doc_id", "source", size.alias("size"), _position().alias("position"))
     return stored(rows, "sizes")
@@ -76,7 +80,11 @@ def count_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def take_mix(documents: DataFrame, plan: DataFrame, share: float = 1.0) -> DataFrame:
-    """The rows of ``documents``, unchanged, each as often as the mix of one budget takes it."""
+    """The rows of ``documents``, unchanged, each as often as the mix of one budget takes it.
+
+    Repeated rows share their fate, other columns pass through whatever their names, and no rows
+    give no rows.
+    """
     rule = spare_name(documents, "rule")
     rules = plan.where(F.col("share") == share).select(
         "source", F.struct("epochs", "threshold").alias(rule)
