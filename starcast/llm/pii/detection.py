@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -155,9 +155,7 @@ class Names:
         rf"|\b(?<!\p{{Lu}}{GAP})(?P<name>{_given.upper()}){GAP}(?P<name>\p{{Lu}}{{2,}}+)\b"
         rf"(?!{GAP}\p{{Lu}}{{2}})"
     )
-    cue = (
-        rf"(?:{_titles}|{_given}|{_given.upper()})(?:-|{GAP}(?:(?:{_particles}){GAP})?)\p{{Lu}}"
-    )
+    cue = rf"(?:{_titles}|{_given}|{_given.upper()})(?:-|{GAP}(?:(?:{_particles}){GAP})?)\p{{Lu}}"
 
     def find(self, text: str) -> Iterator[Mention]:
         known: dict[str, tuple[str, str, str | None]] = {}
