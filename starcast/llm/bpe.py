@@ -15,7 +15,8 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -25,12 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starcast.llm.batches import batch_function, struct_array
+from starcast.llm.packed_cache import PackedCache
 from starcast.llm.pretokenizer import Pretokenizer, byte_alphabet
 from starcast.llm.tables import with_fields
 
-# Each worker remembers the ids of this many chunks, which takes about 110 MB.
-_REMEMBERED_CHUNKS = 690_000
-_LONGEST_REMEMBERED = 32
 _REMOVED = -1
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -101,11 +100,10 @@ class Merges:
         return [symbol for symbol in symbols if symbol != _REMOVED]
 
 
-class ChunkIds(dict):
-    """The ids of chunks of text as packed 32-bit integers, merged on first use."""
+class ChunkIds:
+    """The ids of lists of chunks as packed 32-bit integers. A word is merged on first use."""
 
     def __init__(self, model: dict, words_of: Callable[[str], list[str]]):
-        super().__init__()
         if used := [option for option in _UNSUPPORTED if model.get(option)]:
             raise ValueError(f"unsupported BPE options: {used}")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -114,22 +112,28 @@ class ChunkIds(dict):
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._merges, self._words_of = Merges(merges, max(ids.values()) + 1), words_of
+        self._known = PackedCache()
 
-    def __missing__(self, chunk: str) -> bytes:
-        if (words := self._words_of(chunk)) == [chunk]:
-            raw = chunk.encode()
+    def __call__(self, chunks: list[list[str]]) -> pa.Array:
+        return self._joined(chunks, self._of_chunks)
+
+    def _joined(self, lists: list[list[str]], compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each list's strings end to end. Only unknown strings go to ``compute``."""
+        strings = pa.array(lists, pa.list_(pa.string()))
+        distinct = strings.flatten().dictionary_encode()
+        packed = self._known.values(distinct.dictionary, compute).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(strings.offsets, packed), b"")
+
+    def _of_chunks(self, chunks: pa.Array) -> pa.Array:
+        return self._joined(list(map(self._words_of, chunks.to_pylist())), self._of_words)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        packed = []
+        for raw in words.cast(pa.binary()).to_pylist():
             symbols = [self._inner[byte] for byte in raw]
             symbols[-1] = self._final[raw[-1]]
-            packed = array("i", self._merges.apply(symbols)).tobytes()
-        else:
-            packed = b"".join([self[word] for word in words])
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_CHUNKS:
-                # Frequent chunks are met early, so the newest are the ones to forget.
-                for _ in range(_REMEMBERED_CHUNKS // 4):
-                    self.popitem()
-            self[chunk] = packed
-        return packed
+            packed.append(array("i", self._merges.apply(symbols)).tobytes())
+        return pa.array(packed, pa.binary())
 
 
 class Encoder:
@@ -144,21 +148,24 @@ class Encoder:
         self._cut_at_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         pretokenizer = Pretokenizer(definition)
         self._chunks = pretokenizer.chunks
-        self._ids_of = ChunkIds(definition["model"], pretokenizer.words).__getitem__
+        self._ids_of = ChunkIds(definition["model"], pretokenizer.words)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._packed_ids(text or "") for text in texts.to_pylist()]
+        cut = [self._pieces(text or "") for text in texts.to_pylist()]
+        chunks = [self._chunks(piece) for pieces in cut for piece in pieces[::2]]
+        plain = iter(self._ids_of(chunks).to_pylist())
+        packed = [
+            b"".join(self._added[piece] if n % 2 else next(plain) for n, piece in enumerate(pieces))
+            for pieces in cut
+        ]
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    def _packed_ids(self, text: str) -> bytes:
+    def _pieces(self, text: str) -> list[str]:
+        """Plain text and added tokens in turn."""
         has_added = any(token in text for token in self._added)
-        pieces = self._cut_at_added.split(text) if has_added else [text]
-        return b"".join(
-            self._added[piece] if place % 2 else b"".join(map(self._ids_of, self._chunks(piece)))
-            for place, piece in enumerate(pieces)
-        )
+        return self._cut_at_added.split(text) if has_added else [text]
 
 
 class Decoder:
@@ -204,15 +211,20 @@ class Codec:
         return struct_array(token_ids=token_ids, decoded=self.decode(token_ids))
 
 
-@lru_cache(maxsize=1)
-def _codec(content: bytes) -> Codec:
-    """A worker's codec, which outlives its tasks together with the chunks that it remembers."""
-    return Codec(content)
+@dataclass(frozen=True)
+class _TokenizerFile:
+    """Broadcast, it keeps a worker's codec from task to task, until a task no longer needs it."""
+
+    content: bytes
+
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(self.content)
 
 
 def _in_tasks(spark: SparkSession, path: str, step: str, returns: str) -> Callable[..., Column]:
     content = Path(path).read_bytes()
     # Refuse an unsupported file here, not in every task.
-    _codec(content)
-    shared = spark.sparkContext.broadcast(content)
-    return batch_function(spark, lambda rows: getattr(_codec(shared.value), step)(rows), returns)
+    Codec(content)
+    shared = spark.sparkContext.broadcast(_TokenizerFile(content))
+    return batch_function(spark, lambda rows: getattr(shared.value.codec, step)(rows), returns)

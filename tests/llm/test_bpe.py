@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from functools import cache
@@ -16,6 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starcast.llm import bpe, queries
+from starcast.llm.batches import batch_function
 from starcast.operators.keyed import small_table
 from tests.llm.corpus import documents, read_rows, with_clashing_columns
 
@@ -104,3 +106,14 @@ def test_the_digests_are_those_of_the_library(spark, small_dir):
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         expected.append((row["doc_id"], len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
     assert sorted(map(tuple, queries.token_digests(spark, small_dir).collect())) == sorted(expected)
+
+
+def test_workers_free_their_codec_when_they_go_on_to_other_work(spark):
+    def live_codecs(texts: pa.Array) -> pa.Array:
+        n_codecs = sum(type(thing).__qualname__ == "ChunkIds" for thing in gc.get_objects())
+        return pa.array([n_codecs] * len(texts))
+
+    rows = spark.range(16, numPartitions=16).selectExpr("string(id) AS text")
+    bpe.encode(rows, os.path.join(os.environ["TOKENIZER_DIR"], WORD_ENDS)).collect()
+    counts = rows.select(batch_function(spark, live_codecs, "bigint")("text"))
+    assert {n_codecs for (n_codecs,) in counts.collect()} == {0}
