@@ -72,3 +72,14 @@ def test_a_search_in_groups_finds_the_same_errors_and_keeps_only_the_best(rating
     best, left = grid[together.index(min(together))], labels(made, only_left=True)
     assert "parameters" not in left and left.count("best") == 2
     assert search.error_on(judges, best) == pytest.approx(min(together))
+
+
+def test_large_estimators_are_judged_in_turn(ratings, large_model):
+    class Estimator:
+        def fit(self, rows):
+            return self
+
+        def transform(self, rows):
+            return large_model.predict(None, rows)
+
+    assert fold_errors(ratings, {"large": Estimator()}).count() == 2
