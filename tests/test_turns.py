@@ -83,3 +83,8 @@ def test_large_estimators_are_judged_in_turn(ratings, large_model):
             return large_model.predict(None, rows)
 
     assert fold_errors(ratings, {"large": Estimator()}).count() == 2
+
+
+def test_large_folds_are_predicted_in_turn(ratings, large_model):
+    predicted = CrossValidation(ratings).predict({"large": large_model})
+    assert predicted.where("members = array(3D)").count() == ratings.count()
