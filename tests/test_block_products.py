@@ -14,6 +14,7 @@ from starcast.operators.neighbours.overlap import TileLimits
 from starcast.operators.neighbours.pairwise import pair_measures
 from tests.tables import frame, planted_ratings
 from tests.test_neighbours import brute_force_lists, by_user, collected, sharing, similarity
+from tests.test_rater_lists import assert_same_votes_in_waves
 
 # Everyone rates movie 0 and user 0 rates everything; the last user meets no one.
 ROWS = [*planted_ratings(45, 14, density=0.25), (-5, 2**62, 3)]
@@ -50,6 +51,11 @@ def test_hot_ids_are_spread_over_panels_and_no_ratings_give_no_pairs(spark):
     assert pair_measures(frame(spark, []), USERS, USER_MEASURES, CRAMPED).collect() == []
 
 
+def test_products_and_bands_that_outgrow_the_disk_run_in_waves(spark, monkeypatch):
+    limits = BlockLimits(entities=20, links=3, ratings=100)
+    assert_same_votes_in_waves(spark, monkeypatch, limits)
+
+
 def test_products_are_chosen_for_a_well_filled_matrix(spark):
     cells = spark.range(60_000).selectExpr("id div 20 AS user_id", "hash(id) AS drawn")
     dense, sparse = (cells.selectExpr("*", f"pmod(drawn, {n}) AS movie_id") for n in (200, 2000))
