@@ -88,3 +88,8 @@ def test_large_estimators_are_judged_in_turn(ratings, large_model):
 def test_large_folds_are_predicted_in_turn(ratings, large_model):
     predicted = CrossValidation(ratings).predict({"large": large_model})
     assert predicted.where("members = array(3D)").count() == ratings.count()
+
+
+def test_large_members_of_a_blend_are_trained_in_turn(ratings, large_model):
+    tables, _ = run_models(Training(ratings), ratings, {"a": large_model, "b": large_model})
+    assert [rows.where("prediction = 3").count() for rows in tables] == [ratings.count()] * 2
