@@ -93,3 +93,11 @@ def test_large_folds_are_predicted_in_turn(ratings, large_model):
 def test_large_members_of_a_blend_are_trained_in_turn(ratings, large_model):
     tables, _ = run_models(Training(ratings), ratings, {"a": large_model, "b": large_model})
     assert [rows.where("prediction = 3").count() for rows in tables] == [ratings.count()] * 2
+
+
+def test_large_rescaled_factor_models_run_in_turn(spark, ratings, large_model, monkeypatch):
+    monkeypatch.setattr(factors, "hold_out", lambda *_: (Training(ratings), ratings))
+    for name in factors.FACTOR_MODELS:
+        monkeypatch.setitem(factors.STANDARD_MODELS, f"{name}_rescaled", large_model)
+    predicted = factors.predict_rescaled_factor_models(spark, "")
+    assert predicted.where("prediction = 3").count() == 5 * ratings.count()
