@@ -101,3 +101,25 @@ def test_large_rescaled_factor_models_run_in_turn(spark, ratings, large_model, m
         monkeypatch.setitem(factors.STANDARD_MODELS, f"{name}_rescaled", large_model)
     predicted = factors.predict_rescaled_factor_models(spark, "")
     assert predicted.where("prediction = 3").count() == 5 * ratings.count()
+
+
+def test_ridge_penalties_in_groups_give_the_same_report(ratings, monkeypatch, tmp_path):
+    fit_ridge, fitted = ridge.fit_ridge, []
+
+    def fit_briefly(training, penalties):
+        fitted.append(list(penalties))
+        return fit_ridge(training, penalties, tolerance=float("inf"))
+
+    def report(name):
+        rows = tuning.tune_ridge(None, None, str(tmp_path / name), [10, 11, 12]).collect()
+        return [value for row in sorted(rows) for value in row]
+
+    wanted = ratings.select("user_id", "movie_id")
+    monkeypatch.setattr(tuning, "ingest_task", lambda *_: (Training(ratings), wanted))
+    monkeypatch.setattr(ridge, "fit_ridge", fit_briefly)
+    monkeypatch.setattr(ridge, "predict_ridge", lambda *_: wanted.withColumn("prediction", F.pi()))
+    monkeypatch.setattr(shards, "task_count", lambda *_: 2)
+    together = report("together")
+    monkeypatch.setattr(shards, "_MOST_NUMBERS", 1)
+    assert report("in-groups") == pytest.approx(together)
+    assert fitted == [[10, 11, 12], [10, 11], [12]]
