@@ -103,6 +103,11 @@ def test_large_rescaled_factor_models_run_in_turn(spark, ratings, large_model, m
     assert predicted.where("prediction = 3").count() == 5 * ratings.count()
 
 
+def test_large_models_are_compared_in_turn(ratings, large_model):
+    rows = predict_side_by_side(Training(ratings), ratings, {"a": large_model, "b": large_model})
+    assert rows.where("a = 3 AND b = 3").count() == ratings.count()
+
+
 def test_ridge_penalties_in_groups_give_the_same_report(ratings, monkeypatch, tmp_path):
     fit_ridge, fitted = ridge.fit_ridge, []
 
