@@ -9,6 +9,7 @@ import numpy as np
 from starcast import scratch
 from starcast.models import layout
 from starcast.models.stratified import descend
+from starcast.models.synchronous import Descent, Field, descend_on_sums
 from starcast.models.training import Training
 from tests.disk import labels, record_tables
 from tests.tables import frame, planted_ratings
@@ -29,6 +30,14 @@ def test_large_parameters_are_stored_sooner_and_come_out_the_same(spark, monkeyp
         assert_same_vectors(vectors_of(found), vectors_of(expected), atol=0)
 
 
+def test_large_gradient_sums_are_stored_after_every_pass(spark, monkeypatch):
+    rows, made = planted_ratings(20, 10, density=0.3), record_tables(monkeypatch)
+    monkeypatch.setattr(scratch, "SHUFFLE_BYTES_PER_CORE", 1)
+    descent = Descent(1, [0.1], lambda _, ids: np.ones((len(ids), 2)), intercept=3.0)
+    descend_on_sums(frame(spark, rows), len(rows), [Field("user_id"), Field("movie_id")], descent)
+    assert labels(made).count("mail") == 2
+
+
 def test_a_worker_keeps_nothing_of_the_letters_that_it_has_sent():
     vectors = np.ones(1 << 17)
     layout._packed([(0, 0, vectors)])
