@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from starcast import scratch
 from starcast.models import layout
@@ -56,3 +57,25 @@ def test_letters_of_many_rows_arrive_whole_in_any_order(monkeypatch):
     contents = {3: list(range(40)), 5: "", 9: {"topic": 1.5}}
     rows = layout._packed((0, sender, content) for sender, content in contents.items())
     assert dict(layout._unpacked(rows[::-1])) == contents
+
+
+def test_pages_are_made_from_plain_columns_and_stored_in_short_rows(spark, monkeypatch):
+    plans, store = [], layout.materialize_bucketed
+
+    def note_plan(rows, *others):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows, *others)
+
+    def pack(_block, _page, *tables):
+        return [sorted(rows["id"].to_pylist(), key=str) for rows in tables], np.ones(1 << 17)
+
+    monkeypatch.setattr(layout, "materialize_bucketed", note_plan)
+    numbers = spark.range(2).selectExpr(f"id + {2**62} AS id", "0 AS block", "0 AS page")
+    texts = spark.range(2).selectExpr("if(id = 0, 'a', NULL) AS id", "0 AS block", "0 AS page")
+    laid_out = layout.Layout(2, 1, pack, numbers, texts)
+    mail = laid_out.post(0, lambda _: [])
+    pages = laid_out.unpack(mail, 0, lambda own, _: pa.table({"ids": [str(own[0])]}), "ids string")
+    expected = {str([[2**62, 2**62 + 1], [None, "a"]]), "[[], []]"}
+    assert {row.ids for row in pages.collect()} == expected
+    assert "struct(" not in plans[0]
+    assert laid_out.table.selectExpr("max(length(bytes))").first()[0] <= 1 << 16
