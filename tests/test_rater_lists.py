@@ -12,6 +12,7 @@ from starcast.columns import USERS
 from starcast.models.baseline import BiasSettings
 from starcast.models.knn import predict_knn
 from starcast.models.training import Training
+from starcast.operators.neighbours.delivery import addresses, rows_by_tile
 from starcast.operators.neighbours.measures import USER_MEASURES
 from starcast.operators.neighbours.nearest import NeighbourSearch
 from starcast.operators.neighbours.overlap import TileLimits
@@ -53,6 +54,33 @@ def test_tiles_share_tasks_and_a_rating_in_stars_travels_in_four_bytes(spark, mo
     assert collected(search.lists(frame(spark, rows))) == brute_force_lists(by_user(rows), sharing)
 
 
+def test_a_list_travels_once_per_core_however_many_tiles_need_it(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    rows = planted_ratings(120, 30, density=0.2)
+    search = NeighbourSearch(USERS, USER_MEASURES, K, limits=TileLimits(matches=200))
+    ratings = frame(spark, rows)
+    plan = search.plan(ratings)
+    assert plan.tiles > 64 and plan.tasks == 2
+    found = search.lists(ratings, only=ratings)
+    assert collected(found) == brute_force_lists(by_user(rows), sharing)
+
+
+def test_the_tiles_of_a_list_are_grouped_by_task():
+    found = addresses(pa.record_batch({"tiles": [[700, 3, 4], [], [1]]}), tasks=2)
+    assert found["task"].to_pylist() == [[0, 1], [], [1]]
+    assert found["tiles"].to_pylist() == [[[700, 4], [3]], [], [[1]]]
+
+
+@pytest.mark.parametrize("room", [0, 60, 10**6])
+def test_tiles_get_the_same_rows_whether_those_wait_in_memory_or_on_disk(room):
+    entries, tiles = [b"a", None, b"b", None, None], [[0, 90], [90], [90], [0], [5]]
+    rows = pa.table({"link": range(5), "entries": entries, "tiles": tiles})
+    by_tile = rows_by_tile(rows.to_batches(2), room, at_once=2)
+    found = [[own["link"].to_pylist() for own in both] for both in by_tile]
+    assert found == [[[3], [0]], [[4], []], [[1], [0, 2]]]
+    assert not list(rows_by_tile([], room, at_once=2))
+
+
 def assert_same_votes_in_waves(spark, monkeypatch, limits):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     training = Training(frame(spark, planted_ratings(40, 14, density=0.4)))
