@@ -79,3 +79,18 @@ def test_pages_are_made_from_plain_columns_and_stored_in_short_rows(spark, monke
     assert {row.ids for row in pages.collect()} == expected
     assert "struct(" not in plans[0]
     assert laid_out.table.selectExpr("max(length(bytes))").first()[0] <= 1 << 16
+
+
+def test_rows_reach_their_page_without_copies_of_its_numbers(spark):
+    def pack(block, page, *tables):
+        return [block, page, *(rows.to_pydict() for rows in tables)]
+
+    first = spark.range(4).selectExpr("id", "id % 2 AS block", "id div 2 AS page")
+    second = spark.range(1).selectExpr("'a' AS name", "1 AS block", "1 AS page")
+    stored = layout.Layout(2, 2, pack, first, second).table.toArrow().to_batches(1)
+    assert sorted(layout._page(pa.table(row)) for row in stored) == [
+        [0, 0, {"id": [0]}, {"name": []}],
+        [0, 1, {"id": [2]}, {"name": []}],
+        [1, 0, {"id": [1]}, {"name": []}],
+        [1, 1, {"id": [3]}, {"name": ["a"]}],
+    ]
