@@ -11,7 +11,7 @@ from starcast import scratch
 from starcast.models import layout
 from starcast.models.stratified import descend
 from starcast.models.synchronous import Descent, Field, descend_on_sums
-from starcast.models.training import Training
+from starcast.models.training import Training, shared_while_used
 from tests.disk import labels, record_tables
 from tests.tables import frame, planted_ratings
 from tests.test_factor_models import assert_same_vectors, planted_schedule, vectors_of
@@ -94,3 +94,25 @@ def test_rows_reach_their_page_without_copies_of_its_numbers(spark):
         [1, 0, {"id": [1]}, {"name": []}],
         [1, 1, {"id": [3]}, {"name": ["a"]}],
     ]
+
+
+def test_descent_leaves_no_copy_of_the_ratings(spark, monkeypatch):
+    training = Training(frame(spark, planted_ratings(20, 10, density=0.3)))
+    made = record_tables(monkeypatch)
+    (fitted,) = descend(training, [planted_schedule(passes=1, step=0.05)])
+    assert "layout" in labels(made) and "layout" not in labels(made, only_left=True)
+    assert fitted.users.count() == training.users.count()
+
+
+def test_what_is_shared_is_freed_by_the_last_to_use_it(spark):
+    training, freed = Training(spark.range(0)), []
+
+    def make(_training):
+        return object()
+
+    with shared_while_used(training, make, free=freed.append) as first:
+        with shared_while_used(training, make, free=freed.append) as second:
+            assert second is first
+        assert not freed
+    with shared_while_used(training, make, free=freed.append) as third:
+        assert freed == [first] and third is not first
