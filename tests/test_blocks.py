@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,18 @@ def packed(rows):
     return alternation._pack(0, 0, rows, pa.table({"id": np.empty(0, np.int64)}), N_BLOCKS)
 
 
+def peak_of(work):
+    """The most bytes that numpy held during ``work``, and all that Arrow asked for."""
+    before = pa.default_memory_pool().total_bytes_allocated()
+    tracemalloc.start()
+    try:
+        work()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return peak + pa.default_memory_pool().total_bytes_allocated() - before
+
+
 def test_a_rating_in_whole_stars_is_stored_in_a_few_bytes():
     assert len(pickle.dumps(packed(block_rows(1000)))) < 7 * N_RATINGS
 
@@ -36,3 +49,9 @@ def test_stored_ratings_lose_nothing(stars):
     found = pa.table({"id": own.ids, "partner": own.partners[own.partner], "rating": own.stars})
     expected = rows.sort_by([("id", "ascending"), ("partner", "ascending")])
     assert found.to_pydict() == expected.select(found.column_names).to_pydict()
+
+
+def test_packing_a_block_takes_less_than_three_times_its_rows():
+    rows = block_rows(1000)
+    packed(rows.slice(0, 10))
+    assert peak_of(lambda: packed(rows)) < 3 * rows.nbytes
