@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.models import alternation
+from starcast.models import alternation, layout
+from starcast.models.least_squares import LeastSquares
 
 N_RATINGS, N_BLOCKS = 200_000, 8
 
@@ -55,3 +56,19 @@ def test_packing_a_block_takes_less_than_three_times_its_rows():
     rows = block_rows(1000)
     packed(rows.slice(0, 10))
     assert peak_of(lambda: packed(rows)) < 3 * rows.nbytes
+
+
+def test_a_block_holds_one_copy_of_the_vectors_that_it_receives():
+    home, problem = packed(block_rows(N_RATINGS)), LeastSquares(20, (19.0,))
+    parts = (np.arange(sender, N_RATINGS, N_BLOCKS) for sender in range(N_BLOCKS))
+    sent = (alternation._Vectors(ids, np.ones((len(ids), 1, 20))) for ids in parts)
+    mail = layout._packed((0, sender, {"vectors": own}) for sender, own in enumerate(sent))
+    peak = peak_of(lambda: alternation._solve(home, layout.Inbox(mail), problem))
+    assert peak < 1.5 * mail.nbytes
+
+
+def test_taking_one_topic_leaves_the_others():
+    sent = [(0, 2, {"a": "late", "b": 2}), (0, 1, {"a": "early"}), (0, 0, {"b": 0})]
+    inbox = layout.Inbox(layout._packed(sent))
+    assert list(inbox.take("a")) == ["early", "late"]
+    assert list(inbox["b"].items()) == [(0, 0), (2, 2)] and not inbox["a"]
