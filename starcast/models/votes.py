@@ -86,6 +86,9 @@ def voters_in_lists(
 
 
 def _with_voter_means(training: Training, voters: DataFrame, side: Side) -> DataFrame:
+    """Voters that do not bring their means may have to be shuffled, a row per vote."""
+    if "voter_mean" in voters.columns:
+        return voters
     means = training.of_side(side).select(side.key, f"{side.name}_mean")
     return voters.join(means.toDF("neighbour_id", "voter_mean"), "neighbour_id")
 
