@@ -112,11 +112,12 @@ def _judge_heavy(overlap: Overlap, measures: Mapping[str, Measure]) -> DataFrame
         F.expr(f"struct({digest.format(1)}, {digest.format(2)}) AS profile"),
         F.expr("count(*) AS n_shared"),
         F.expr("sum(close) AS total"),
+        F.expr("bit_or(shiftleft(1L, hash(link) & 63)) AS summary"),
         *sum_columns(measures.values()),
     )
     others = materialize(others, "pareto-others")
     speakers = others.groupBy("entity", "profile", "n_shared", "total").agg(
-        F.min("other").alias("other")
+        F.min("other").alias("other"), F.bit_or("summary").alias("summary")
     )
     speakers, key = materialize(speakers, "pareto-speakers"), ["entity", "other"]
     cells = lookup(matches.drop("x", "y"), speakers.drop("profile"), key, "inner")
@@ -142,24 +143,29 @@ def salted_duels(cells: DataFrame, rivals: DataFrame, tasks: int) -> DataFrame:
     """``(entity, other, rival, salt)`` for the rivals that could dominate a profile on its pivot.
 
     The profiles of a crowded pivot are dealt to several salts, and its rivals go to each of them.
+    Cells may have a ``summary``, with one of 64 bits set for each movie of the profile. A rival
+    that lacks one of those bits lacks a movie, and is ruled out before all movies are compared.
     """
+    if "summary" not in cells.columns:
+        cells, rivals = (table.withColumn("summary", F.lit(0)) for table in (cells, rivals))
     key = ["entity", "link"]
     crowds = cells.groupBy(key).agg(F.count("*").alias("crowd"))
     n_salts = F.expr(f"int(ceil(crowd * count / {DUELS_PER_SALT})) AS n_salts")
     crowds = crowds.join(rivals.groupBy(key).count(), key).select(*key, "crowd", n_salts)
     pivots = (
         lookup(cells, crowds, key, "inner")
-        .groupBy("entity", "other", "total")
+        .groupBy("entity", "other", "total", "summary")
         .agg(F.expr("min(struct(crowd, link, close, n_salts)) AS pivot"))
-        .select("entity", "other", "total", "pivot.*")
+        .select("entity", "other", "total", "summary", "pivot.*")
         .withColumn("salt", F.expr("pmod(hash(other), n_salts)"))
     )
     each_salt = F.expr("explode(sequence(0, n_salts - 1)) AS salt")
-    salted = lookup(_as_rivals(rivals), crowds.select(*key, each_salt), key, "inner")
+    rivals = _as_rivals(rivals, "summary AS rival_summary")
+    salted = lookup(rivals, crowds.select(*key, each_salt), key, "inner")
     return (
         pivots.repartition(tasks, *key, "salt")
         .join(salted, [*key, "salt"])
-        .where("rival_close >= close AND rival_total > total")
+        .where("rival_close >= close AND rival_total > total AND (summary & ~rival_summary) = 0")
         .select("entity", "other", "rival", "salt")
     )
 
@@ -178,9 +184,9 @@ def _losers(duels: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def _as_rivals(cells: DataFrame) -> DataFrame:
+def _as_rivals(cells: DataFrame, *more: str) -> DataFrame:
     named = "other AS rival", "close AS rival_close", "total AS rival_total"
-    return cells.selectExpr("entity", "link", *named)
+    return cells.selectExpr("entity", "link", *named, *more)
 
 
 def _fronts(tile: Tile, depth: int) -> Iterator[_Front]:

@@ -14,3 +14,11 @@ def test_profiles_are_judged_under_the_id_of_their_speaker(spark):
     ]
     cells = spark.createDataFrame(rows, ["entity", "other", "link", "close", "n_shared", "total"])
     assert sorted(pareto._dominated_profiles(cells, 2).collect()) == [(0, 2), (0, 4)]
+
+
+def test_a_rival_that_lacks_a_movie_is_ruled_out_before_the_duel(spark):
+    summaries = [0b011, 0b101, 0b111, 0b001 - 2**63, 0b111 - 2**63]
+    rows = [(0, 0, other, 1, other, summary) for other, summary in enumerate(summaries)]
+    cells = spark.createDataFrame(rows, ["entity", "link", "other", "close", "total", "summary"])
+    duels = pareto.salted_duels(cells, cells, 2).select("other", "rival")
+    assert sorted(duels.collect()) == [(0, 2), (0, 4), (1, 2), (1, 4), (2, 4), (3, 4)]
