@@ -58,6 +58,12 @@ def test_packing_a_block_takes_less_than_three_times_its_rows():
     assert peak_of(lambda: packed(rows)) < 3 * rows.nbytes
 
 
+def test_packing_a_block_takes_little_more_than_its_rows():
+    rows = block_rows(1000)
+    packed(rows.slice(0, 10))
+    assert peak_of(lambda: packed(rows)) < 1.25 * rows.nbytes
+
+
 def test_a_block_holds_one_copy_of_the_vectors_that_it_receives():
     home, problem = packed(block_rows(N_RATINGS)), LeastSquares(20, (19.0,))
     parts = (np.arange(sender, N_RATINGS, N_BLOCKS) for sender in range(N_BLOCKS))
