@@ -78,3 +78,16 @@ def test_taking_one_topic_leaves_the_others():
     inbox = layout.Inbox(layout._packed(sent))
     assert list(inbox.take("a")) == ["early", "late"]
     assert list(inbox["b"].items()) == [(0, 0), (2, 2)] and not inbox["a"]
+
+
+def test_the_rows_of_a_page_are_not_held_twice_while_they_are_joined():
+    rows, usual = block_rows(1000, stars=(1.0, 2.0, 1 / 3)), pa.default_memory_pool()
+    watched = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(watched)
+    try:
+        batches = [own.take(np.arange(len(own))) for own in rows.to_batches(10_000)]
+        is_same = layout._joined(batches).equals(rows)
+    finally:
+        batches = None
+        pa.set_memory_pool(usual)
+    assert is_same and watched.max_memory() < 1.4 * rows.nbytes
