@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -118,6 +119,17 @@ def test_biases_are_the_same_when_they_are_too_many_to_broadcast(spark, monkeypa
     assert_same_table(shuffled, broadcast)
 
 
+def test_biases_too_many_to_broadcast_are_fitted_without_joining_the_ratings(spark, monkeypatch):
+    ratings = frame(spark, planted_ratings(60, 60, density=0.005)).withColumn(
+        "rating", F.col("rating") / 3
+    )
+    settings = BiasSettings(sweeps=3, user_damping=0, movie_damping=2.5)
+    joined = predict_baseline(Training(ratings), ratings, settings, explain=True).toArrow()
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.delattr(baseline, "_refit")
+    assert_same_table(predict_baseline(Training(ratings), ratings, settings, explain=True), joined)
+
+
 def test_biases_are_the_same_when_a_hot_user_rules_out_the_layout_by_user(spark, monkeypatch):
     ratings = frame(spark, planted_ratings(60, 60, density=0.017))
     by_user = predict_baseline(Training(ratings), ratings, BiasSettings(sweeps=2)).toArrow()
