@@ -30,3 +30,21 @@ def test_a_long_wave_is_learned_without_a_copy_of_the_parameters():
     for side, numbers in zip(SIDES, held):
         assert np.allclose(schedule.features(side, numbers), [0.101] * 100 + [0.01])
         assert (numbers[..., ~schedule.learned(side)] == 1).all()
+
+
+def test_a_cell_is_arranged_in_little_more_memory_than_its_rows():
+    draw, size = np.random.default_rng(0), 100_000
+    keys = {name: draw.integers(0, 20_000, size) for name in ("user_id", "movie_id")}
+    copies = dict.fromkeys(("user_copy", "movie_copy"), np.zeros(size, np.int32))
+    rows = pa.table({**keys, **copies, "turn": draw.permutation(size), "rating": np.ones(size)})
+    Cell.of(rows.slice(0, 10))
+    tracemalloc.start()
+    try:
+        cell = Cell.of(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 1.25 * rows.nbytes
+    for end in cell.ends:
+        assert all(len(set(wave)) == len(wave) for wave in np.split(end.of_rating, cell.bounds))
