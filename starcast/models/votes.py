@@ -43,7 +43,12 @@ def tune_list_length(
 ) -> DataFrame:
     """``(method, k, n, rmse, is_best)`` for each list length, from the voters of the longest."""
     each_length = F.explode(F.lit(sorted(set(lengths)))).alias("k")
-    votes = _with_voter_means(training, voters, side).select("*", each_length).where("rank <= k")
+    votes = _with_voter_means(training, voters, side)
+    if "voter_mean" not in voters.columns:
+        # The join has scattered the votes of a pair, so sums made here would take up to a row per
+        # vote and length. Each vote goes back to its pair first, once.
+        votes = votes.repartition(*PAIR)
+    votes = votes.select("*", each_length).where("rank <= k")
     sums = votes.groupBy(*PAIR, "k").agg(*_vote_sums())
     cases = _with_means(training, held_out, side).select("*", each_length)
     estimates = cases.join(sums, [*PAIR, "k"], "left").select("k", "rating", *_estimates())

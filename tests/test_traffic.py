@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from starcast.columns import USERS
+from starcast.models.training import Training
+from starcast.models.votes import tune_list_length
 from starcast.operators.neighbours.overlap import Overlap
 from tests.tables import frame, planted_ratings
 from tests.traffic import as_if_large, shuffles
@@ -22,3 +24,12 @@ def test_raters_are_gathered_only_after_their_shuffle(spark):
     lists = Overlap(frame(spark, ROWS), USERS, max_hubs=1)._rater_lists()
     by_link = [sent for sent in shuffles(lists) if "link" in sent[0]]
     assert by_link and all("entity" in columns for columns, _ in by_link)
+
+
+def test_a_vote_is_not_shuffled_once_per_list_length(spark):
+    ratings, held_out = frame(spark, ROWS), frame(spark, [(1 << 33, 5, 4)])
+    rows = [(1 << 33, 5, user << 33, user - 1, 0.5, 3.0) for user in range(2, 42)]
+    schema = "user_id long, movie_id long, neighbour_id long, rank int, similarity double"
+    voters = frame(spark, rows, f"{schema}, vote double")
+    scores = tune_list_length(Training(ratings), held_out, voters, USERS, range(40, 60))
+    assert max(n_rows for columns, n_rows in shuffles(scores) if "movie_id" in columns) <= len(rows)
