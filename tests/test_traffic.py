@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from starcast.columns import USERS
+from starcast.columns import MOVIES, USERS
 from starcast.models.training import Training
 from starcast.models.votes import tune_list_length
-from starcast.operators.neighbours.overlap import Overlap
+from starcast.operators.neighbours.overlap import Overlap, TileLimits
 from tests.tables import frame, planted_ratings
 from tests.traffic import as_if_large, shuffles
 
 ROWS = planted_ratings(60, 12, density=0.3)
+# Only the movie that everyone rated reaches further.
+ONE_HEAVY = TileLimits(reach=len(ROWS) - 1)
 
 
 @pytest.fixture(autouse=True)
@@ -33,3 +35,10 @@ def test_a_vote_is_not_shuffled_once_per_list_length(spark):
     voters = frame(spark, rows, f"{schema}, vote double")
     scores = tune_list_length(Training(ratings), held_out, voters, USERS, range(40, 60))
     assert max(n_rows for columns, n_rows in shuffles(scores) if "movie_id" in columns) <= len(rows)
+
+
+@pytest.mark.parametrize("limits", [TileLimits(), ONE_HEAVY])
+def test_ratings_are_shuffled_once_to_list_the_raters_for_everyone(spark, limits):
+    overlap = Overlap(frame(spark, ROWS), MOVIES, limits=limits)
+    assert overlap.has_heavy == (limits == ONE_HEAVY)
+    assert [n_rows for _, n_rows in shuffles(overlap._rater_lists())] == [len(ROWS)]
