@@ -42,3 +42,9 @@ def test_ratings_are_shuffled_once_to_list_the_raters_for_everyone(spark, limits
     overlap = Overlap(frame(spark, ROWS), MOVIES, limits=limits)
     assert overlap.has_heavy == (limits == ONE_HEAVY)
     assert [n_rows for _, n_rows in shuffles(overlap._rater_lists())] == [len(ROWS)]
+
+
+def test_ratings_are_shuffled_once_to_meet_a_heavy_movie(spark):
+    overlap = Overlap(frame(spark, ROWS), MOVIES, limits=ONE_HEAVY)
+    n_raters = sum(movie == 0 for _, movie, _ in ROWS)
+    assert sum(n_rows for _, n_rows in shuffles(overlap.heavy_matches())) <= len(ROWS) + n_raters
