@@ -48,3 +48,8 @@ def test_ratings_are_shuffled_once_to_meet_a_heavy_movie(spark):
     overlap = Overlap(frame(spark, ROWS), MOVIES, limits=ONE_HEAVY)
     n_raters = sum(movie == 0 for _, movie, _ in ROWS)
     assert sum(n_rows for _, n_rows in shuffles(overlap.heavy_matches())) <= len(ROWS) + n_raters
+
+
+def test_a_user_with_one_rating_is_sent_to_no_tile(spark):
+    ratings = frame(spark, [(1, 10, 5), (1, 11, 3), (2, 10, 4), (3, 12, 1)])
+    assert [row.link for row in Overlap(ratings, MOVIES)._rater_lists().collect()] == [1]
