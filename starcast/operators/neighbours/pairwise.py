@@ -37,7 +37,7 @@ def pair_measures(
     if isinstance(limits, BlockLimits):
         result = BlockMatrix(ratings, side, limits).pairs(columns)
     else:
-        overlap = Overlap(ratings, side, limits=limits)
+        overlap = Overlap(ratings, side, larger_ids_only=True, limits=limits)
         result = overlap.in_tiles(work, pair_schema(columns))
         if overlap.has_heavy:
             result = result.unionByName(overlap.heavy_pairs(columns).where("entity < other"))

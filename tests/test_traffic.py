@@ -53,3 +53,11 @@ def test_ratings_are_shuffled_once_to_meet_a_heavy_movie(spark):
 def test_a_user_with_one_rating_is_sent_to_no_tile(spark):
     ratings = frame(spark, [(1, 10, 5), (1, 11, 3), (2, 10, 4), (3, 12, 1)])
     assert [row.link for row in Overlap(ratings, MOVIES)._rater_lists().collect()] == [1]
+
+
+def test_a_list_is_not_sent_for_its_last_movie_when_pairs_are_listed_one_way(spark):
+    ratings = frame(spark, [(user, movie, 3) for user in range(20) for movie in (user, user + 1)])
+    overlap = Overlap(ratings, MOVIES, larger_ids_only=True, limits=TileLimits(matches=4))
+    tile_of = dict(overlap.entities.select("entity", "tile").collect())
+    sent = dict(overlap._rater_lists().select("link", "tiles").collect())
+    assert len(set(tile_of.values())) > 1 and sent == {user: [tile_of[user]] for user in range(20)}
